@@ -43,6 +43,14 @@ class Location:
         if not self._files.rename(unfinished, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
+    def move_into(self, folder: "Location") -> None:
+        """Make this file or folder appear in another folder all at once."""
+        if not self._files.rename(self._path, self._hadoop_path(folder._path, self._path.getName())):
+            raise OSError(f"could not move {self._path.toString()}")
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def remove_on_exit(self) -> None:
         """Have this folder removed when the application ends. Only for folders that the caller has just made."""
         self._files.deleteOnExit(self._path)

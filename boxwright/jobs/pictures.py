@@ -58,8 +58,8 @@ def prepare_training_inputs(
 ) -> DataFrame:
     """Build one epoch of padded input tensors from the train pictures, and store the list of unreadable ones."""
     tables = Tables(spark, data_dir)
-    inputs = InputBatches.plan(tables.split("train"), tables.picture_files(), tables.augmentations, batches, sides)
-    output_store(spark, output, "training-inputs").replace({"unreadable": inputs.unreadable})
+    inputs = InputBatches.of(tables.split("train"), tables.picture_files(), tables.augmentations, batches, sides)
+    output_store(spark, output, "training-inputs").replace({"unreadable": inputs.unreadable()})
     return inputs.per_slot()
 
 

@@ -83,6 +83,17 @@ class AnchorSettings:
             for template, (ratio, step) in enumerate(shapes)
         ]
 
+    def as_array(self, height: int, width: int) -> np.ndarray:
+        """The corners of all anchors on one picture, in order, for use inside tasks."""
+        sides = np.array([(entry["template_width"], entry["template_height"]) for entry in self.templates()])
+        whole = math.ceil if self.partial_cells else math.floor
+        per_level = []
+        for level, stride, halves in zip(self.levels, self.strides, np.split(sides / 2, len(self.levels))):
+            rows, columns = np.indices((whole(height / 2**level), whole(width / 2**level)))
+            centres = (np.stack([columns, rows], axis=2).reshape(-1, 1, 2) + 0.5) * stride
+            per_level.append(np.concatenate([centres - halves, centres + halves], axis=2).reshape(-1, 4))
+        return np.concatenate(per_level)
+
     def cells(self, side: str, level: int | str) -> str:
         """The number of grid cells along a side of the image."""
         cell = f"shiftleft(1, {level})"

@@ -98,14 +98,15 @@ class Journal:
         found = Location(self.spark, self.folder).glob(f"entry_*/v[0-9]*/{MANIFEST}")
         return dict(sorted((int(path.split("/")[-3].removeprefix("entry_")), path) for path in found))
 
-    def read(self, name: str) -> DataFrame | None:
-        """One table's rows from all whole entries, in a single scan; ``None`` before the first entry."""
-        manifests = list(self.manifests().values())
-        if not manifests:
-            return None
-        schema = Version.from_manifest(self.spark, manifests[-1]).schemas[name]
+    def read(self, name: str, schema: StructType | str, since: int | None = None) -> DataFrame:
+        """One table's rows from all whole entries, or from those numbered ``since`` or higher, in a single scan."""
+        manifests = [path for number, path in self.manifests().items() if since is None or number >= since]
         return self.spark.read.schema(schema).parquet(*(path.removesuffix(MANIFEST) + name for path in manifests))
 
+    def read_last(self, name: str, schema: StructType | str) -> DataFrame:
+        """One table's rows from the newest whole entry."""
+        return self.read(name, schema, since=max(self.manifests(), default=0))
+
 
 def output_store(spark: SparkSession, folder: str | None, purpose: str) -> Store:
     """The store in ``folder``, or in a new folder on the shared storage if none is given."""
