@@ -2,7 +2,9 @@
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,15 +15,37 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
 _PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 _INDEXED = 3
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
 
-def decode(content: bytes) -> np.ndarray | None:
-    """The stored samples as 8-bit BGR, without alpha or colour correction; ``None`` unless the file is whole."""
-    try:
-        return _decode(content)
-    except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
-        return None
+class _Pass(NamedTuple):
+    """Where a pass lies in the picture, each of its rows' filter, and its bytes by row, pixel and byte."""
+
+    place: tuple[slice, slice]
+    filters: np.ndarray
+    data: np.ndarray
+
+
+class _Inflated(NamedTuple):
+    shape: tuple[int, int, int]
+    depth: int
+    palette: np.ndarray | None
+    passes: list[_Pass]
+
+
+def decode_all(contents: Iterable[bytes]) -> list[np.ndarray | None]:
+    """Each file's stored samples as 8-bit BGR, without alpha or colour correction; ``None`` unless the file is whole."""
+    files, by_size = [], defaultdict(list)
+    for content in contents:
+        try:
+            files.append(_inflate(content))
+        except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
+            files.append(None)
+    for part in (part for file in files if file for part in file.passes):
+        by_size[part.data.shape[0] // 48, part.data.shape[1] // 48].append(part)
+    for alike in by_size.values():
+        _unfilter(alike)
+    return [file and _to_pixels(file) for file in files]
 
 
 def encode(pixels: np.ndarray) -> bytes:
@@ -29,7 +53,8 @@ def encode(pixels: np.ndarray) -> bytes:
     height, width, _ = pixels.shape
     rows = np.zeros((height, 1 + 3 * width), np.uint8)
     rows[:, 1:] = pixels[:, :, ::-1].reshape(height, -1)
-    chunks = (b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0), b"IDAT" + zlib.compress(rows, 3), b"IEND")
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(rows, 3), b"IEND")
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return SIGNATURE + b"".join(framed)
 
@@ -47,7 +72,7 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         position = end + 4
 
 
-def _decode(content: bytes) -> np.ndarray:
+def _inflate(content: bytes) -> _Inflated:
     chunks = list(_chunks(content))
     by_kind = dict(chunks)
     width, height, depth, colour_type, compression, filtering, interlace = struct.unpack(">IIBBBBB", by_kind[b"IHDR"])
@@ -55,60 +80,62 @@ def _decode(content: bytes) -> np.ndarray:
     if not width or not height or depth not in depths or compression or filtering or interlace > 1:
         raise ValueError("invalid header")
 
-    passes = [(x, y, dx, dy) for x, y, dx, dy in (_PASSES if interlace else [(0, 0, 1, 1)]) if x < width and y < height]
-    shapes = [(len(range(y, height, dy)), len(range(x, width, dx))) for x, y, dx, dy in passes]
-    sizes = [rows * (1 + (columns * channels * depth + 7) // 8) for rows, columns in shapes]
-    inflater = zlib.decompressobj()
-    raw = inflater.decompress(b"".join(body for kind, body in chunks if kind == b"IDAT"), sum(sizes) + 1)
-    if len(raw) != sum(sizes) or not inflater.eof:
+    inflater, passes = zlib.decompressobj(), []
+    pending = b"".join(body for kind, body in chunks if kind == b"IDAT")
+    for x, y, dx, dy in _PASSES if interlace else [(0, 0, 1, 1)]:
+        n_rows, row_bytes = len(range(y, height, dy)), (len(range(x, width, dx)) * channels * depth + 7) // 8
+        if n_rows and row_bytes:
+            raw = inflater.decompress(pending, n_rows * (1 + row_bytes))
+            lines, pending = np.frombuffer(raw, np.uint8).reshape(n_rows, 1 + row_bytes), inflater.unconsumed_tail
+            data = lines[:, 1:].reshape(n_rows, -1, max(1, channels * depth // 8)).copy()
+            passes.append(_Pass(np.s_[y::dy, x::dx], lines[:, :1], data))
+    if inflater.decompress(pending, 1) or not inflater.eof or any(part.filters.max() > _PAETH for part in passes):
         raise ValueError("pixel data does not fit the header")
+    palette = np.frombuffer(by_kind[b"PLTE"], np.uint8).reshape(-1, 3) if colour_type == _INDEXED else None
+    return _Inflated((height, width, channels), depth, palette, passes)
 
-    samples = np.empty((height, width, channels), np.uint8)
-    blocks = np.split(np.frombuffer(raw, np.uint8), np.cumsum(sizes[:-1], dtype=int))
-    for (x, y, dx, dy), (rows, columns), block in zip(passes, shapes, blocks):
-        packed = _unfilter(block.reshape(rows, -1), max(1, channels * depth // 8))
-        samples[y::dy, x::dx] = _unpack(packed, depth)[:, : columns * channels].reshape(rows, columns, channels)
 
-    if colour_type == _INDEXED:
-        return np.frombuffer(by_kind[b"PLTE"], np.uint8).reshape(-1, 3)[:, ::-1].take(samples[:, :, 0], axis=0)
-    if channels < 3:
-        return np.repeat(samples[:, :, :1] * np.uint8(255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
-    return np.ascontiguousarray(samples[:, :, 2::-1])
-
-
-def _unpack(packed: np.ndarray, depth: int) -> np.ndarray:
-    """One byte per sample: small samples are taken apart, and 16-bit ones keep their high byte."""
-    if depth >= 8:
-        return packed[:, :: depth // 8]
-    shifts = np.arange(8 - depth, -1, -depth, dtype=np.uint8)
-    return ((packed[:, :, None] >> shifts) & (2**depth - 1)).reshape(len(packed), -1)
-
-
-def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
-    """Undo the row filters.
+def _unfilter(passes: Sequence[_Pass]) -> None:
+    """Undo the row filters in place.
 
     A pixel is predicted from its left, upper and upper left neighbours, so the pixels of one anti-diagonal do not
-    depend on each other. The picture is swept one anti-diagonal at a time, each in a few array operations.
+    depend on each other. The pictures are stacked, and all are swept together one anti-diagonal at a time.
     """
-    filters, height = lines[:, :1], len(lines)
-    if filters.max() > _PAETH:
-        raise ValueError("unknown row filter")
-    width = (lines.shape[1] - 1) // pixel_bytes
-    framed = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
-    framed[1:, 1:] = lines[:, 1:].reshape(height, width, pixel_bytes)
-    flat = framed.reshape(-1, pixel_bytes)
-    is_paeth = filters == _PAETH
-    # Every other filter predicts a weighted sum of the left and upper pixel, here in halves.
+    height, width, _ = map(max, zip(*(part.data.shape for part in passes)))
+    ends = np.cumsum([part.data.shape[2] for part in passes])
+    framed, filters = np.zeros((height + 1, width + 1, ends[-1]), np.int16), np.zeros((height, ends[-1]), np.uint8)
+    views = []
+    for part, end in zip(passes, ends):
+        rows, columns, lanes = part.data.shape
+        views.append(framed[1 : rows + 1, 1 : columns + 1, end - lanes : end])
+        views[-1][:], filters[:rows, end - lanes : end] = part.data, part.filters
+
+    # All filters but Paeth's predict a weighted sum of the left and upper pixel, here in halves.
     of_left, of_above = ((2 * (filters == own) + (filters == _AVERAGE)).astype(np.int16) for own in (_SUB, _UP))
-    for diagonal in range(height + width - 1 if filters.max() > _NONE else 0):
-        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start = top * width + diagonal
-        stop = start + (bottom - top - 1) * width + 1
+    flat, of_nearest = framed.reshape(-1, ends[-1]), (filters == _PAETH).astype(np.int16)
+    for diagonal in range(height + width - 1 if filters.any() else 0):
+        rows = slice(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        start, stop = rows.start * width + diagonal, (rows.stop - 1) * width + diagonal + 1
         corner, above, left, here = (flat[start + n : stop + n : width] for n in (0, 1, width + 1, width + 2))
         up_step, left_step = above - corner, left - corner
-        from_left, from_above, from_corner = np.abs(up_step), np.abs(left_step), np.abs(up_step + left_step)
-        nearest = np.where(from_above <= from_corner, above, corner)
-        np.copyto(nearest, left, where=from_left <= np.minimum(from_above, from_corner))
-        here += np.where(is_paeth[top:bottom], nearest, (left * of_left[top:bottom] + above * of_above[top:bottom]) >> 1)
-        here &= 255
-    return framed[1:, 1:].astype(np.uint8).reshape(height, -1)
+        from_left, from_above, from_corner = abs(up_step), abs(left_step), abs(up_step + left_step)
+        step = np.where(from_left <= np.minimum(from_above, from_corner), left_step, up_step * (from_above <= from_corner))
+        blend = (left * of_left[rows] + above * of_above[rows]) >> 1
+        here[:] = (here + (corner + step) * of_nearest[rows] + blend) & 255
+    for part, view in zip(passes, views):
+        part.data[:] = view
+
+
+def _to_pixels(file: _Inflated) -> np.ndarray | None:
+    samples = np.empty(file.shape, np.uint8)
+    for place, _, data in file.passes:
+        # Samples below 8 bits are taken apart, and 16-bit ones keep their high byte.
+        if file.depth < 8:
+            data = (data >> np.arange(8 - file.depth, -1, -file.depth, dtype=np.uint8)) & (2**file.depth - 1)
+        target = samples[place]
+        target[:] = data.reshape(len(data), -1)[:, :: max(1, file.depth // 8)][:, : target[0].size].reshape(target.shape)
+    if file.palette is not None:
+        return file.palette[:, ::-1].take(samples[:, :, 0], axis=0) if samples.max() < len(file.palette) else None
+    if file.shape[2] < 3:
+        return np.repeat(samples[:, :, :1] * np.uint8(255 // (2 ** min(file.depth, 8) - 1)), 3, axis=2)
+    return np.ascontiguousarray(samples[:, :, 2::-1])

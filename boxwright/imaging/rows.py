@@ -11,7 +11,9 @@ from boxwright.imaging import png
 Row = Mapping[str, Any]
 Work = Callable[[np.ndarray | None, Row], Iterable[Row]]
 
-_MAX_PENDING_BYTES = 32 << 20
+# How many bytes of rows a task decodes, and hands back, at a time.
+_DECODED_TOGETHER = 512 << 10
+_RETURNED_TOGETHER = 16 << 20
 
 
 class Outlet(NamedTuple):
@@ -24,10 +26,14 @@ class Outlet(NamedTuple):
     emit: Callable[[np.ndarray], Row]
 
 
-def pixels_of(row: Row) -> np.ndarray | None:
-    """A row's decoded ``pixels`` if it has them, else its ``content`` decoded; ``None`` if that is unreadable."""
-    if row.get("pixels") is None:
-        return png.decode(row.get("content") or b"")
+def with_pixels(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray | None, Row]]:
+    """Each row with its ``pixels`` if it has them, else its decoded ``content``; ``None`` if that is unreadable."""
+    for group in _bounded(rows, _DECODED_TOGETHER):
+        for decoded, row in zip(png.decode_all(row.get("content") or b"" for row in group), group):
+            yield (decoded if row.get("pixels") is None else _stored_pixels(row)), row
+
+
+def _stored_pixels(row: Row) -> np.ndarray:
     samples = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], -1)
     # Spark's image source also gives one channel for grey and four with alpha.
     return samples.repeat(3, axis=2) if samples.shape[2] == 1 else np.ascontiguousarray(samples[:, :, :3])
@@ -62,14 +68,22 @@ def describe(pixels: np.ndarray, outlet: Outlet) -> Row:
     return {"height": pixels.shape[0], "width": pixels.shape[1], **outlet.emit(pixels)}
 
 
+def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def in_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into Arrow batches of bounded size, however large their binary values are."""
-    pending, size = [], 0
+    return (pa.RecordBatch.from_pylist(group, schema) for group in _bounded(rows, _RETURNED_TOGETHER))
+
+
+def _bounded(rows: Iterable[Row], max_bytes: int) -> Iterator[list[Row]]:
+    group, size = [], 0
     for row in rows:
-        pending.append(row)
-        size += sum(len(value) if isinstance(value, bytes) else 256 for value in row.values())
-        if size > _MAX_PENDING_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
+        group.append(row)
+        size += sum(len(value) if isinstance(value, bytes) else 64 for value in row.values())
+        if size >= max_bytes:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

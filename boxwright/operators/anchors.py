@@ -4,15 +4,17 @@ Anchors are numbered by level, row, column and template. Because that numbering
 to join with the full anchor table, which has some 200,000 rows per image shape.
 """
 
+import json
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX, CORNERS, Box
-from boxwright.functions.sql import ceil_div, double, exprs, literal, named, whole_range
+from boxwright.functions.sql import double, exprs, literal, named, whole_range
 from boxwright.plans.shaping import computed_once, spread
 
 ANCHOR = Box.named("anchor_")
@@ -73,13 +75,15 @@ class AnchorSettings:
         shapes = [(float(np.float32(ratio)), float(np.float32(step))) for ratio in self.ratios for step in self.steps]
         return [
             {
+                "level_no": level_no,
                 "level": level,
-                "template": template,
+                "cells_per_pixel": 0.5**level,
                 "stride": stride,
+                "template": template,
                 "template_width": size * step / math.sqrt(ratio),
                 "template_height": size * step / math.sqrt(ratio) * ratio,
             }
-            for level, size, stride in zip(self.levels, self.sizes, self.strides)
+            for level_no, (level, size, stride) in enumerate(zip(self.levels, self.sizes, self.strides))
             for template, (ratio, step) in enumerate(shapes)
         ]
 
@@ -94,19 +98,20 @@ class AnchorSettings:
             per_level.append(np.concatenate([centres - halves, centres + halves], axis=2).reshape(-1, 4))
         return np.concatenate(per_level)
 
-    def cells(self, side: str, level: int | str) -> str:
+    def cells(self, side: str, cells_per_pixel: str = "cells_per_pixel") -> str:
         """The number of grid cells along a side of the image."""
-        cell = f"shiftleft(1, {level})"
-        return ceil_div(side, cell) if self.partial_cells else f"({side} DIV {cell})"
+        return f"{'ceil' if self.partial_cells else 'floor'}({side} * {cells_per_pixel})"
 
-    def level_starts(self, height: str, width: str) -> list[str]:
-        """The number of the first anchor of each level, followed by the number of all anchors."""
-        cells = [f"{self.cells(height, level)} * {self.cells(width, level)}" for level in self.levels]
-        return [f"({self.per_cell} * ({' + '.join(['0L', *cells[:n]])}))" for n in range(len(cells) + 1)]
+    def level_starts(self, height: str, width: str) -> str:
+        """An array with the number of the first anchor of each level, followed by the number of all anchors."""
+        shares = [double(0.5**level) for level in self.levels]
+        cells = [f"{self.cells(height, share)} * {self.cells(width, share)}" for share in shares]
+        return "array(0L, " + ", ".join(f"{self.per_cell} * ({total})" for total in accumulate(cells, "{} + {}".format)) + ")"
 
-    def count(self, height: str, width: str) -> str:
-        """The number of anchors on an image."""
-        return self.level_starts(height, width)[-1]
+    @property
+    def count(self) -> str:
+        """The number of anchors on an image, given its ``level_starts``."""
+        return f"level_starts[{len(self.levels)}]"
 
     @property
     def index(self) -> str:
@@ -126,16 +131,20 @@ class AnchorSettings:
 
 def with_templates(rows: DataFrame, height: str, width: str, settings: AnchorSettings) -> DataFrame:
     """Repeat each row for every template, with its level's grid on an image of the given size."""
-    return rows.selectExpr("*", f"inline({literal(settings.templates())})").withColumns(_grid(height, width, settings))
+    levelled = computed_once(rows, level_starts=settings.level_starts(height, width))
+    repeated = levelled.selectExpr("*", f"inline({_template_array(settings)})")
+    return repeated.withColumns(_grid(height, width, settings)).drop("level_starts")
+
+
+def _template_array(settings: AnchorSettings) -> str:
+    """The templates as a constant. One JSON literal is planned much faster than hundreds of numbers."""
+    fields = """level_no int, level int, cells_per_pixel double, stride double, template int,
+                template_width double, template_height double"""
+    return f"from_json({literal(json.dumps(settings.templates()))}, 'array<struct<{fields}>>')"
 
 
 def _grid(height: str, width: str, settings: AnchorSettings) -> dict[str, Column]:
-    starts = zip(settings.levels, settings.level_starts(height, width))
-    return exprs(
-        grid_rows=settings.cells(height, "level"),
-        grid_cols=settings.cells(width, "level"),
-        level_start="CASE level " + " ".join(f"WHEN {level} THEN {start}" for level, start in starts) + " END",
-    )
+    return exprs(grid_rows=settings.cells(height), grid_cols=settings.cells(width), level_start="level_starts[level_no]")
 
 
 def generate_anchors(shapes: DataFrame, settings: AnchorSettings = AnchorSettings()) -> DataFrame:
@@ -159,24 +168,25 @@ def summarise_anchors(anchors: DataFrame) -> DataFrame:
 
 
 def names_an_anchor(settings: AnchorSettings) -> str:
-    """True if ``anchor_idx`` exists on an image of ``resized_height`` and ``resized_width``."""
-    return f"(anchor_idx >= 0 AND anchor_idx < {settings.count('resized_height', 'resized_width')})"
+    """True if ``anchor_idx`` exists on an image with these ``level_starts``."""
+    return f"(anchor_idx >= 0 AND anchor_idx < {settings.count})"
 
 
 def locate_anchors(rows: DataFrame, settings: AnchorSettings = AnchorSettings()) -> DataFrame:
-    """Add the box (``anchor_x1`` to ``anchor_y2``) of each row's ``anchor_idx`` on its resized image.
+    """Add the box (``anchor_x1`` to ``anchor_y2``) of each row's ``anchor_idx``, dropping rows that name no anchor.
 
-    ``is_outside`` says whether the anchor's centre lies beyond the image. Rows that name no anchor are dropped.
+    The rows need their image's ``level_starts``, ``resized_height`` and ``resized_width``. ``is_outside`` says whether
+    the anchor's centre lies beyond the image.
     """
-    starts = list(enumerate(settings.level_starts("resized_height", "resized_width")[1:]))
-    level_no = "CASE " + " ".join(f"WHEN anchor_idx < {end} THEN {n}" for n, end in starts) + " END"
-    template_no = f"int({level_no} * {settings.per_cell} + anchor_idx % {settings.per_cell})"
+    level_no = " + ".join(["0", *(f"int(anchor_idx >= level_starts[{n}])" for n in range(1, len(settings.levels)))])
+    template = f"{_template_array(settings)}[int(({level_no}) * {settings.per_cell} + anchor_idx % {settings.per_cell})]"
     cell = f"((anchor_idx - level_start) DIV {settings.per_cell})"
     return (
-        computed_once(rows.where(names_an_anchor(settings)), _template=f"{literal(settings.templates())}[{template_no}]")
-        .select(*rows.columns, "_template.*")
+        rows.where(names_an_anchor(settings))
+        .selectExpr("*", f"inline(array({template}))")
         .withColumns(_grid("resized_height", "resized_width", settings))
         .withColumns(exprs(grid_row=f"{cell} DIV grid_cols", grid_col=f"{cell} % grid_cols"))
         .withColumns({**CELL_ANCHOR.columns("anchor_"), "is_outside": F.expr(IS_OUTSIDE)})
         .select(*rows.columns, *ANCHOR, "is_outside")
+        .drop("level_starts")
     )

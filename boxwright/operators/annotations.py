@@ -30,7 +30,7 @@ class FlagRules:
 
 
 def _with_status(annotations: DataFrame, images: DataFrame, how: str) -> DataFrame:
-    sized = annotations.join(images.select("image_id", "width", "height"), "image_id", how)
+    sized = annotations.drop("width", "height").join(images.select("image_id", "width", "height"), "image_id", how)
     return sized.withColumns(exprs(status=_STATUS))
 
 

@@ -17,9 +17,9 @@ from boxwright.functions.sql import double, exprs, literal, named, whole_range
 from boxwright.operators.anchors import CELL_ANCHOR, IS_OUTSIDE, OFFSETS, AnchorSettings, with_templates
 from boxwright.operators.annotations import IS_COMPLETE, valid_boxes
 from boxwright.operators.detections import Geometry
+from boxwright.operators.overlap import crowded_with_boxes
 from boxwright.operators.resizing import SideLimits, rescale_boxes, with_input_size
 from boxwright.plans.crowds import Crowds
-from boxwright.plans.limits import Limits
 from boxwright.plans.ordered import top_per_group
 from boxwright.plans.shaping import spread
 
@@ -77,11 +77,6 @@ def match_anchors(
     return matched.unionByName(best_per_anchor(spread(crowds.inside(boxes), "ann_id"))) if crowds else matched
 
 
-def crowded_with_boxes(boxes: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
-    """The images whose anchors are too many to be settled in one task."""
-    return Crowds.find(boxes, keys, Limits.of(boxes).join_partners)
-
-
 def _anchors_within_reach(boxes: DataFrame, min_iou: float, anchors: AnchorSettings, grid: tuple[str, str]) -> DataFrame:
     """Every pair of a box and an anchor with an IoU of ``min_iou`` or more.
 
@@ -133,17 +128,16 @@ def anchor_balance(assigned: DataFrame, images: DataFrame, geometry: Geometry =
     anchors = geometry.anchors
 
     def centres_inside(side: str, level: int, stride: int) -> str:
-        return f"least({anchors.cells(side, level)}, ceil({side} / {stride} - 0.5D))"
+        return f"least({anchors.cells(side, double(0.5**level))}, ceil({side} / {stride} - 0.5D))"
 
     inside = " + ".join(
         f"{centres_inside('resized_height', *level)} * {centres_inside('resized_width', *level)}"
         for level in zip(anchors.levels, anchors.strides)
     )
-    n_anchors = anchors.count("resized_height", "resized_width")
-    totals = named(n_anchors=n_anchors, n_outside=f"{n_anchors} - {anchors.per_cell} * ({inside})")
+    totals = named(n_anchors=anchors.count, n_outside=f"{anchors.count} - {anchors.per_cell} * ({inside})")
     states = named(n_positive=f"count_if(state = {POSITIVE})", n_ignored=f"count_if(state = {IGNORED})")
     return (
-        with_input_size(images, geometry.sides)
+        geometry.of_images(images)
         .select("image_id", *totals)
         .join(assigned.groupBy("image_id").agg(*states), "image_id", "left")
         .fillna(0, ["n_positive", "n_ignored"])

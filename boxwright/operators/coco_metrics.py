@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from boxwright.functions.boxes import BOX, intersection, iou
 from boxwright.functions.sql import double, exprs, literal, named
 from boxwright.operators.classes import for_every_class, with_known_label
-from boxwright.operators.detections import DETECTION_COLUMNS, scoring_at_least
+from boxwright.operators.detections import best_distinct, scoring_at_least
 from boxwright.operators.overlap import OTHER, nearby_join
 from boxwright.operators.precision import BY_FALLING_SCORE
-from boxwright.plans.ordered import OrderedGroups, over, top_per_group
+from boxwright.operators.suppression import crowded_images
+from boxwright.plans.lookups import lookup_table
+from boxwright.plans.ordered import OrderedGroups, over
 from boxwright.plans.shaping import computed_once
 from boxwright.plans.workspace import materialize
 
@@ -76,7 +78,7 @@ def coco_metrics(
 ) -> DataFrame:
     """The twelve standard figures per epoch, as ``metric`` and ``value``; -1 for a size without true boxes."""
     truth = _true_boxes(annotations, class_map)
-    truth_counts = _truth_counts(truth)
+    truth_counts = lookup_table(_truth_counts(truth))
     outcomes = materialize(_by_size(_match(_ranked_detections(detections, class_map, score_threshold), truth)))
     totals = _precision_totals(outcomes, truth_counts).unionByName(_recall_totals(outcomes, truth_counts))
     metrics = literal({"metric": name, "figure": figure, "size": size} for name, (figure, size) in METRICS.items())
@@ -114,7 +116,7 @@ def _truth_counts(truth: DataFrame) -> DataFrame:
 
 def _ranked_detections(detections: DataFrame, class_map: DataFrame, score_threshold: float) -> DataFrame:
     usable = with_known_label(scoring_at_least(detections, score_threshold), class_map)
-    return top_per_group(usable.select(*DETECTION_COLUMNS).distinct(), _GROUP, ["-score", "det_id"], max(CAPS), "rank")
+    return best_distinct(usable, _GROUP, max(CAPS), crowded_images(detections))
 
 
 def _candidates(ranked: DataFrame, truth: DataFrame) -> DataFrame:

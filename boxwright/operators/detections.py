@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import all_finite, double, exprs, finite, literal, named
 from boxwright.operators.anchors import ANCHOR, OFFSETS, AnchorSettings, locate_anchors, names_an_anchor
-from boxwright.operators.resizing import SideLimits, join_input_size
+from boxwright.operators.resizing import INPUT_SIZE, SideLimits, with_input_size
 from boxwright.operators.suppression import crowded_images, suppress
-from boxwright.plans.ordered import top_per_group
+from boxwright.plans.crowds import Crowds
+from boxwright.plans.ordered import over, top_per_group
 
 DETECTION_COLUMNS = ("det_id", "epoch", "image_id", "label", "score", *BOX)
 IS_FINITE_DETECTION = finite("score", *BOX)
@@ -25,6 +26,11 @@ class Geometry:
     sides: SideLimits = SideLimits()
     anchors: AnchorSettings = AnchorSettings()
 
+    def of_images(self, images: DataFrame) -> DataFrame:
+        """The scale, resized size and anchor ``level_starts`` of every image that has a size."""
+        starts = named(level_starts=self.anchors.level_starts("resized_height", "resized_width"))
+        return with_input_size(images, self.sides).select("image_id", *INPUT_SIZE, *starts)
+
 
 @dataclass(frozen=True)
 class FilterSettings:
@@ -50,7 +56,7 @@ class FilterSettings:
 
 def anchored_predictions(predictions: DataFrame, images: DataFrame, geometry: Geometry = Geometry()) -> DataFrame:
     """The usable predictions, each with its image's input size and its anchor. Repeated rows stay."""
-    sized = join_input_size(predictions.where(IS_FINITE_PREDICTION), images, geometry.sides)
+    sized = predictions.where(IS_FINITE_PREDICTION).join(geometry.of_images(images), "image_id")
     return locate_anchors(sized, geometry.anchors)
 
 
@@ -60,7 +66,7 @@ def skipped_predictions(predictions: DataFrame, images: DataFrame, geometry: Geo
                       WHEN NOT {names_an_anchor(geometry.anchors)} THEN 'no_such_anchor'
                       WHEN NOT is_finite THEN 'not_finite' END"""
     checked = predictions.select("image_id", "anchor_idx", *named(is_finite=IS_FINITE_PREDICTION))
-    sized = join_input_size(checked, images, geometry.sides, "left")
+    sized = checked.join(geometry.of_images(images), "image_id", "left")
     return sized.select("image_id", "anchor_idx", *named(reason=reason)).where("reason IS NOT NULL").distinct()
 
 
@@ -95,7 +101,7 @@ def _candidates(predictions: DataFrame, images: DataFrame, settings: FilterSetti
     """Decoded boxes above the score threshold. The score arrays are gone before anything is shuffled."""
     with_classes = _with_every_class if settings.per_class else _with_best_class
     scored = with_classes(predictions.where(IS_FINITE_PREDICTION)).where(f"score > {double(settings.score_threshold)}")
-    anchored = locate_anchors(join_input_size(scored, images, geometry.sides), geometry.anchors)
+    anchored = locate_anchors(scored.join(geometry.of_images(images), "image_id"), geometry.anchors)
     return _apply_offsets(anchored, geometry.anchors)
 
 
@@ -166,5 +172,18 @@ def non_max_suppression(
 
 def top_k_detections(detections: DataFrame, score_threshold: float = 0.05, k: int = 100) -> DataFrame:
     """The ``k`` best distinct detections of each epoch and image, across labels, with their ``rank``."""
-    distinct = scoring_above(detections, score_threshold).select(*DETECTION_COLUMNS).distinct()
-    return top_per_group(distinct, ["image_id", "epoch"], ["-score", "det_id"], k, "rank")
+    candidates = scoring_above(detections, score_threshold)
+    return best_distinct(candidates, ["image_id", "epoch"], k, crowded_images(detections))
+
+
+def best_distinct(detections: DataFrame, keys: Sequence[str], k: int, crowds: Crowds) -> DataFrame:
+    """The ``k`` best distinct detections of each group within an image, with their ``rank``.
+
+    One shuffle by image serves the removal of repeats, the ranking and whatever is done per image afterwards. Only
+    the images in ``crowds`` are first cut down to their best rows, by shuffles that spread them.
+    """
+    rows, order = detections.select(*DETECTION_COLUMNS), ["-score", "det_id"]
+    if crowds:
+        rows = crowds.outside(rows).unionByName(top_per_group(crowds.inside(rows).distinct(), keys, order, k))
+    ranks = exprs(rank=f"dense_rank() {over(keys, order)}", is_repeat=f"det_id <=> lag(det_id) {over(keys, order)}")
+    return rows.repartition("image_id").withColumns(ranks).where(f"rank <= {k} AND NOT is_repeat").drop("is_repeat")

@@ -13,7 +13,7 @@ from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, finite, literal, named, truncate
 from boxwright.operators.classes import with_class_names
 from boxwright.operators.detections import FilterSettings, Geometry, filter_detections, scoring_above
-from boxwright.operators.overlap import PAIR_IOU, nearby_join
+from boxwright.operators.overlap import PAIR_IOU, crowded_with_boxes, nearby_join
 from boxwright.operators.resizing import to_original_size
 from boxwright.plans.ordered import top_per_group
 from boxwright.plans.workspace import materialize
@@ -82,6 +82,18 @@ def _distinct_words(ocr_words: DataFrame) -> DataFrame:
     return usable_words(ocr_words).select("image_id", "word_id", *BOX, "conf_ocr", "text").distinct()
 
 
+def _beside_words(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettings, keep_unpaired: bool) -> DataFrame:
+    return nearby_join(
+        logos,
+        _distinct_words(ocr_words),
+        ["image_id"],
+        settings.is_pair,
+        min_iou=settings.iou_threshold,
+        keep_unpaired=keep_unpaired,
+        crowds=crowded_with_boxes(ocr_words),
+    )
+
+
 def with_fused_class(pairs: DataFrame, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """Add ``iou``, ``class`` and ``prob`` to pairs of a logo and a word.
 
@@ -101,9 +113,7 @@ def with_fused_class(pairs: DataFrame, settings: FusionSettings = FusionSettings
 
 def fuse_ocr(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """Every pair of a logo and a word on top of it, with the pair's ``iou``, ``class`` and ``prob``."""
-    words = _distinct_words(ocr_words)
-    pairs = nearby_join(logos.distinct(), words, ["image_id"], settings.is_pair, min_iou=settings.iou_threshold)
-    return with_fused_class(pairs, settings)
+    return with_fused_class(_beside_words(logos.distinct(), ocr_words, settings, keep_unpaired=False), settings)
 
 
 def merge_logos_and_words(
@@ -115,9 +125,8 @@ def merge_logos_and_words(
     lone words. An image without any pair keeps all its logos and all its words; a word's ``prob`` stays on the OCR
     service's scale of 0 to 100. Logos go by falling confidence, then by the column that ``entry`` names.
     """
-    words = _distinct_words(ocr_words)
     logos = logos.select("image_id", F.col(entry).cast("bigint").alias("entry"), "class_name", "conf", *BOX)
-    pairs = nearby_join(logos, words, ["image_id"], settings.is_pair, min_iou=settings.iou_threshold, keep_unpaired=True)
+    pairs = _beside_words(logos, ocr_words, settings, keep_unpaired=True)
     first_pairs = top_per_group(pairs, ["image_id", "entry"], ["word_id IS NULL", "word_id"])
     unless_lone = {
         "source": "IF(word_id IS NULL, 'logo', 'pair')",
@@ -130,7 +139,7 @@ def merge_logos_and_words(
     paired_images = marks.where("source = 'pair'").select("image_id").distinct().withColumns(exprs(has_pair="true"))
     same_spot = ["image_id", *BOX, "IF(has_pair, NULL, entry)"]
     kept = top_per_group(marks.join(paired_images, "image_id", "left"), same_spot, ["word_id IS NULL", "-conf", "entry"])
-    lone_words = words.join(paired_images, "image_id", "left_anti").selectExpr(
+    lone_words = _distinct_words(ocr_words.join(paired_images, "image_id", "left_anti")).selectExpr(
         "image_id", "'ocr' AS source", "word_id AS entry", "word_id", *BOX, "text AS class", "conf_ocr AS prob"
     )
     return kept.select(*RESULT_COLUMNS, "class_name").unionByName(lone_words, allowMissingColumns=True)

@@ -24,6 +24,11 @@ _BOXES_PER_TILE = 4
 _MAX_TILES_PER_SIDE = 256
 
 
+def crowded_with_boxes(boxes: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
+    """The groups with more boxes than a row may be compared with."""
+    return Crowds.find(boxes, keys, Limits.of(boxes).join_partners)
+
+
 def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str], min_iou: float = 0.0) -> DataFrame:
     """Pair the boxes that agree in ``on`` and whose inclusive ``iou`` is positive and at least ``min_iou``.
 
@@ -34,14 +39,19 @@ def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str], min_iou:
 
 
 def best_overlap(
-    left: DataFrame, truth: DataFrame, on: Sequence[str], row_key: Sequence[str], min_iou: float = 0.0
+    left: DataFrame,
+    truth: DataFrame,
+    on: Sequence[str],
+    row_key: Sequence[str],
+    min_iou: float = 0.0,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Give each left row the true box that it overlaps most, the lowest ``ann_id`` on ties.
 
     ``row_key`` tells apart the left rows that agree in ``on``; copies collapse into one row. ``iou`` and the true
     box's columns are null where no box touches the row and reaches ``min_iou``.
     """
-    pairs = nearby_join(left, truth, on, _reaches(min_iou), min_iou=min_iou, keep_unpaired=True)
+    pairs = nearby_join(left, truth, on, _reaches(min_iou), min_iou=min_iou, keep_unpaired=True, crowds=crowds)
     scored = pairs.withColumn("iou", F.expr(f"IF(ann_id IS NULL, NULL, {PAIR_IOU})"))
     return top_per_group(scored, [*row_key, *on], ["-coalesce(iou, 0D)", "ann_id"])
 
@@ -54,22 +64,23 @@ def nearby_join(
     *,
     min_iou: float = 0.0,
     keep_unpaired: bool = False,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Join boxes under a condition that only touching boxes with an inclusive IoU of ``min_iou`` or more can meet.
 
     With ``keep_unpaired``, every left row appears at least once, if need be with nulls for the right side. In a
     crowded image such null rows may also stand beside real pairs, so use it only ahead of an aggregation.
+    Pass ``crowds`` if a cheaper table than ``right`` reveals the crowded images.
     """
     right = right.withColumnsRenamed(dict(zip(BOX, OTHER)))
     output = [*left.columns, *(name for name in right.columns if name not in on)]
-    limit = Limits.of(left).join_partners
-    crowds = Crowds.find(right, on, limit)
+    crowds = crowded_with_boxes(right, on) if crowds is None else crowds
     keys = list(on)
     if crowds:
         grids = _fit_grids(crowds.inside(right), keys, _core(OTHER, min_iou))
         left = _tiled(left, grids, keys, _core(BOX, min_iou), "_left")
         right = _tiled(right, grids, keys, _core(OTHER, min_iou), "_right")
-        left, right = _in_lanes(left, right, [*keys, "_tile_x", "_tile_y"], limit)
+        left, right = _in_lanes(left, right, [*keys, "_tile_x", "_tile_y"])
         keys += ["_tile_x", "_tile_y", "_lane"]
         # Two boxes may share several tiles; only the first of those reports the pair.
         first_shared = "_tile_x = greatest(_left_x, _right_x) AND _tile_y = greatest(_left_y, _right_y)"
@@ -125,12 +136,12 @@ def _tiled(rows: DataFrame, grids: DataFrame, keys: list[str], core: Box, side:
     return rows.drop(*(name for name in grids.columns if name not in keys))
 
 
-def _in_lanes(left: DataFrame, right: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Salt the tiles where boxes pile up: each right row takes one lane, and each left row visits them all."""
-    piles = Crowds.find(right, keys, limit)
+    piles = crowded_with_boxes(right, keys)
     if not piles:
         return left.withColumns(exprs(_lane="0")), right.withColumns(exprs(_lane="0"))
-    lanes = f"coalesce({ceil_div('crowd_size', limit)}, 1)"
+    lanes = f"coalesce({ceil_div('crowd_size', Limits.of(right).join_partners)}, 1)"
     own_lane = F.pmod(F.xxhash64(*right.columns), F.expr(lanes))
     return (
         left.join(piles.groups, keys, "left").withColumns(exprs(_lane=f"explode(sequence(0, {lanes} - 1))")),

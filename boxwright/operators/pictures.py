@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from boxwright.functions.sql import exprs, named
 from boxwright.imaging import colour, png, resample
-from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, in_batches, pixels_of
+from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, from_batches, in_batches, with_pixels
 from boxwright.operators.augmentation import COLOURS, size_free_transforms
 from boxwright.operators.resizing import SideLimits
 
@@ -44,8 +44,11 @@ def map_pictures(
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        made = ({**{name: row[name] for name in keep}, **result} for row in rows for result in work(pixels_of(row), row))
+        made = (
+            {**{name: row[name] for name in keep}, **result}
+            for pixels, row in with_pixels(from_batches(batches))
+            for result in work(pixels, row)
+        )
         return in_batches(made, arrow_schema)
 
     return pictures.select(*dict.fromkeys([*keep, *uses, *picture_columns(pictures)])).mapInArrow(run, output)

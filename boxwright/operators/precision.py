@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from boxwright.functions.sql import clamp, double, exprs, literal, named
 from boxwright.operators.classes import for_every_class
 from boxwright.operators.matching import Trial, is_hit
+from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import OrderedGroups, over, top_per_group
 from boxwright.plans.workspace import materialize
 
@@ -37,7 +38,7 @@ def _curve(trial: Trial, outcomes: DataFrame) -> DataFrame:
 
 def pr_curve(trial: Trial) -> DataFrame:
     """One point per detection of a class that has true boxes. ``envelope`` is the best precision from there on."""
-    points = _curve(trial, stored_outcomes(trial)).join(trial.truth_counts(), "label")
+    points = _curve(trial, stored_outcomes(trial)).join(lookup_table(trial.truth_counts()), "label")
     figures = named(n_fp="rank - n_tp", recall="n_tp / n_truth", precision="n_tp / rank")
     return points.select(*trial.class_keys, "rank", "det_id", "score", "n_tp", *figures, "envelope")
 
@@ -100,7 +101,7 @@ def best_score_thresholds(trial: Trial) -> DataFrame:
     per_score = trial.matches().groupBy(*keys, "score").agg(*named(n="count(*)", hits="count_if(is_tp)"))
     cuts = OrderedGroups.of(materialize(per_score), keys, ["-score"]).running_sums(n_kept="n", n_tp="hits").result()
     figures = named(precision="n_tp / n_kept", recall="n_tp / n_truth", f1="2 * n_tp / (n_kept + n_truth)")
-    rated = cuts.join(trial.truth_counts(), "label").select(
+    rated = cuts.join(lookup_table(trial.truth_counts()), "label").select(
         *keys, *named(threshold="score"), "n_kept", "n_tp", "n_truth", *figures
     )
     return top_per_group(rated, keys, ["-f1", "-threshold"])

@@ -16,7 +16,7 @@ from boxwright.functions.boxes import Box, iou
 from boxwright.functions.sql import double, named
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
-from boxwright.plans.ordered import top_per_group
+from boxwright.plans.ordered import gather_in_order, top_per_group
 from boxwright.plans.shaping import computed_once
 from boxwright.plans.workspace import materialize
 
@@ -70,21 +70,18 @@ class _Rule:
 
     def fold(self, entries: DataFrame) -> DataFrame:
         """One row per group, with its survivors in the array ``kept``."""
-        comes_first = f"IF(a.score != b.score, a.score > b.score, a.{self.row_id} < b.{self.row_id})"
-        compare = f"(a, b) -> CASE WHEN {comes_first} THEN -1 WHEN a.{self.row_id} = b.{self.row_id} THEN 0 ELSE 1 END"
         step = f"IF(size(kept) >= {self.limit} OR {self._is_covered}, kept, array_append(kept, entry))"
-        folded = f"aggregate(array_sort(entries, {compare}), slice(entries, 1, 0), (kept, entry) -> {step})"
-        grouped = entries.groupBy(*self.keys).agg(*named(entries="collect_list(entry)"))
+        folded = f"aggregate(entries, slice(entries, 1, 0), (kept, entry) -> {step})"
+        grouped = gather_in_order(entries, self.keys, self._order, entries="entry")
         return computed_once(grouped, kept=f"IF(size(entries) = 1, entries, {folded})").drop("entries")
 
     def fold_in_blocks(self, entries: DataFrame) -> DataFrame:
         """The result of ``fold`` without ever gathering more than a block of a group."""
         block_size = min(_MAX_BLOCK, Limits.of(entries).fold_rows)
-        order = ["-entry.score", f"entry.{self.row_id}"]
         waiting = materialize(entries)
         settled = waiting.limit(0)
         while True:
-            block = top_per_group(waiting, self.keys, order, block_size)
+            block = top_per_group(waiting, self.keys, self._order, block_size)
             survivors = materialize(self.fold(settled.unionByName(block)))
             open_groups = survivors.where(f"size(kept) < {self.limit}")
             waiting = materialize(waiting.join(open_groups, self.keys).where(f"NOT {self._is_covered}").drop("kept"))
@@ -92,6 +89,10 @@ class _Rule:
                 return survivors
             settled = survivors.select(*self.keys, F.explode("kept").alias("entry"))
 
+    @property
+    def _order(self) -> list[str]:
+        return ["-entry.score", f"entry.{self.row_id}"]
+
     @property
     def _is_covered(self) -> str:
         """True if ``entry`` is already among ``kept`` or overlaps one of them too much."""

@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from boxwright.functions.sql import named
-from boxwright.plans.limits import Limits
-from boxwright.plans.workspace import materialize
+from boxwright.plans.lookups import measured
 
 
 @dataclass(frozen=True)
@@ -26,14 +24,9 @@ class Crowds:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "Crowds":
         """Count the rows per key, which reads only the key columns, and keep the groups above ``limit``."""
-        groups = rows.groupBy(*keys).agg(*named(crowd_size="count(*)")).where(f"crowd_size > {limit}")
-        most = Limits.of(rows).broadcast_rows
-        listed = groups.orderBy(*keys).limit(most + 1).toArrow()
-        if listed.num_rows == 0:
-            return cls(list(keys), None)
-        if listed.num_rows <= most:
-            return cls(list(keys), F.broadcast(rows.sparkSession.createDataFrame(listed, groups.schema)))
-        return cls(list(keys), materialize(groups))
+        sizes = rows.groupBy(*keys).agg(*named(crowd_size="count(*)"))
+        groups, found = measured(sizes.where(f"crowd_size > {limit}"))
+        return cls(list(keys), groups if found else None)
 
     def __bool__(self) -> bool:
         return self.groups is not None

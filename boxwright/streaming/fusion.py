@@ -92,7 +92,8 @@ def keep_results_current(
             "detections": scoring_above(batch, settings.confidence).select(*DETECTION_COLUMNS),
             "words": batch.where("word_id IS NOT NULL").select(*_WORD_COLUMNS),
         }
-        known = {name: on_images(journal.read(name, new.schema), touched).union(new) for name, new in arrived.items()}
+        earlier = {name: on_images(journal.read(name, rows.schema), touched) for name, rows in arrived.items()}
+        known = {name: rows.unionByName(earlier[name]) for name, rows in arrived.items()}
         newest = known["epochs"].groupBy("image_id").agg(*named(epoch="max(epoch)"))
         current = known["detections"].join(newest, ["image_id", "epoch"], "left_semi")
         logos = logos_from_stored(non_max_suppression(current, settings.confidence), class_map, settings)

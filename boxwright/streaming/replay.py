@@ -1,7 +1,6 @@
 """Feeding stored tables through a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,20 +23,21 @@ def replay(
     staged = Store(spark, f"{folder}/undelivered").build_once(
         lambda: {name: _in_deliveries(table, deliveries) for name, table in tables.items()}, ["delivery"]
     )
-    streams = {}
-    for name, table in tables.items():
-        Location(spark, f"{folder}/inbox/{name}").make_folder()
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        streams[name] = reader.parquet(f"{folder}/inbox/{name}")
-
-    job = build(**streams)
-    with _state_partitions(spark, max(table.rdd.getNumPartitions() for table in tables.values())):
-        for delivery in range(deliveries):
-            for name in tables:
-                for part in Location(spark, staged.path(name)).glob(f"delivery={delivery}"):
-                    Location(spark, part).move_into(Location(spark, f"{folder}/inbox/{name}"))
-            job.catch_up()
-    return job
+    inboxes = {name: f"{folder}/inbox/{name}" for name in tables}
+    for inbox in inboxes.values():
+        Location(spark, inbox).make_folder()
+
+    def job_in(session: SparkSession) -> StreamJob:
+        readers = {name: session.readStream.schema(table.schema) for name, table in tables.items()}
+        return build(**{name: readers[name].parquet(inboxes[name], recursiveFileLookup=True) for name in tables})
+
+    job = job_in(_sized_for(spark, max(table.rdd.getNumPartitions() for table in tables.values())))
+    for delivery in range(deliveries):
+        for name, inbox in inboxes.items():
+            for part in Location(spark, staged.path(name)).glob(f"delivery={delivery}"):
+                Location(spark, part).move_into(Location(spark, inbox))
+        job.catch_up()
+    return job_in(spark)
 
 
 def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:
@@ -47,13 +47,10 @@ def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:
     return use_all_cores(placed).join(lengths, "_file").select(*table.columns, *delivery)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, input_partitions: int) -> Iterator[None]:
-    """Size the state by the input: its partition count is fixed at the first start and never adapts."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, max(1, input_partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _sized_for(spark: SparkSession, input_partitions: int) -> SparkSession:
+    """A like session whose streaming state follows the input's size, since state partitions never adapt later."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", max(1, input_partitions))
+    return session

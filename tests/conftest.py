@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from boxwright.session import build_session
+from tests import awkward_tables
+from tests.support import stored_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, which the JVM's optimising compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
@@ -43,3 +47,25 @@ def small(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root: Path) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def cramped(spark: SparkSession) -> SparkSession:
+    """A session whose limits are so low that small data takes the plans meant for oversized groups and large tables."""
+    session = spark.newSession()
+    for name, value in {"join_partners": 6, "fold_rows": 40, "window_rows": 3}.items():
+        session.conf.set(f"spark.boxwright.{name}", value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tiny: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without any rows, apart from the class lists and the model."""
+    fixed = {name: stored_rows(tiny, name) for name in ("class_map", "meta_files")}
+    return write_tables(tmp_path_factory.mktemp("empty"), **fixed)

@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -74,24 +74,31 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, **limits: int) -> SparkSession:
+    """A separate session with other per-task limits."""
+    session = spark.newSession()
+    for name, value in limits.items():
+        session.conf.set(f"spark.boxwright.{name}", value)
+    return session
 
 
-def limits(spark: SparkSession, **values: int):
-    """Lower the per-task limits, so that small data takes the plans meant for oversized groups."""
-    return session_settings(spark, {f"spark.boxwright.{name}": value for name, value in values.items()})
+def run_ahead(work: Callable[[Hashable], object], cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
+    """For a fixture: work through the cases several at a time, since a tiny job leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(work, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def plain_iou(a: Sequence[float], b: Sequence[float], edge: int) -> float:
+    across, down = min(a[2], b[2]) - max(a[0], b[0]) + edge, min(a[3], b[3]) - max(a[1], b[1]) + edge
+    if across <= 0 or down <= 0:
+        return 0.0
+    area_a, area_b = ((x2 - x1 + edge) * (y2 - y1 + edge) for x1, y1, x2, y2 in (a, b))
+    return across * down / (area_a + area_b - across * down)
+
+
+def is_finite(*values: float | None) -> bool:
+    return all(value is not None and math.isfinite(value) for value in values)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[Mapping], rel: float = 1e-9) -> None:
@@ -99,18 +106,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[M
     actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
     expected = list(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    names = list(actual[0]) if actual else []
-    in_order = [sorted((tuple(row[name] for name in names) for row in rows), key=_sort_key) for rows in (actual, expected)]
+    names = sorted(actual[0] if actual else [], key=lambda name: any(isinstance(row[name], float) for row in actual))
+    in_order = [sorted((tuple(row[n] for n in names) for row in rows), key=_sort_key) for rows in (actual, expected)]
     for got, wanted in zip(*in_order):
         assert all(_close(a, b, rel) for a, b in zip(got, wanted)), f"{names}: {got} instead of {wanted}"
 
 
-def _sort_key(values: tuple) -> tuple:
-    exact = [(value is None, repr(value) if isinstance(value, list) else value) for value in values]
-    return (
-        [(False, 0) if isinstance(value, float) else key for value, key in zip(values, exact)],
-        [round(value, 6) for value in values if isinstance(value, float)],
-    )
+def _sort_key(values: tuple) -> list:
+    plain = (repr(v) if isinstance(v, list) else round(v, 6) if isinstance(v, float) else v for v in values)
+    return [(value is None, value) for value in plain]
 
 
 def _close(a: object, b: object, rel: float) -> bool:

@@ -2,8 +2,17 @@
 
 import pytest
 
-from boxwright.jobs import evaluation, evaluation_sql, inference, inference_sql, preparation, preparation_sql
-from tests.support import assert_same_rows, sql_result
+from boxwright.jobs import (
+    evaluation,
+    evaluation_sql,
+    inference,
+    inference_sql,
+    preparation,
+    preparation_sql,
+    streams,
+    streams_sql,
+)
+from tests.support import assert_same_rows, run_ahead, sql_result
 
 STATED = {
     preparation.filter_invalid_boxes: preparation_sql.BOX_STATUS_SQL,
@@ -46,15 +55,26 @@ STATED = {
     evaluation.focal_loss: evaluation_sql.FOCAL_LOSS_SQL,
     evaluation.smooth_l1_loss: evaluation_sql.SMOOTH_L1_LOSS_SQL,
     evaluation.validation_loss: evaluation_sql.SPLIT_LOSSES_SQL,
+    streams.stream_logo_counts: streams_sql.HOURLY_LOGO_COUNTS_SQL,
+    streams.stream_evaluation: streams_sql.RUNNING_PRECISION_SQL,
+    streams.stream_fuse_ocr: streams_sql.TIMELY_PAIRS_SQL,
+    streams.stream_upsert_results: streams_sql.CURRENT_RESULTS_SQL,
 }
 
 
-def check(spark, job, data_dir):
-    actual, expected = job(spark, data_dir).toArrow(), sql_result(data_dir, STATED[job])
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+@pytest.fixture(
+    scope="module",
+    params=[("spark", "small"), ("cramped", "awkward")],
+    ids=["sample tables", "odd rows under low limits"],
+)
+def results(request):
+    session, data_dir = map(request.getfixturevalue, request.param)
+    yield from run_ahead(lambda job: (job(session, data_dir).toArrow(), sql_result(data_dir, STATED[job])), STATED)
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_sample_tables(spark, small, job):
-    check(spark, job, small)
+def test_job_returns_what_its_sql_states(results, job):
+    actual, expected = results[job].result()
+    assert actual.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
