@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on whichever file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +53,12 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def remove_on_exit(self) -> None:
-        """Have this folder removed when the application ends. Only for folders that the caller has just made."""
+    def remove_on_exit(self) -> Callable[[], None]:
+        """Have a folder that the caller has just made removed when the application ends, or by the returned function."""
         self._files.deleteOnExit(self._path)
+
+        def remove_now() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove_now

@@ -81,9 +81,15 @@ def _bounded(rows: Iterable[Row], max_bytes: int) -> Iterator[list[Row]]:
     group, size = [], 0
     for row in rows:
         group.append(row)
-        size += sum(len(value) if isinstance(value, bytes) else 64 for value in row.values())
+        size += sum(map(_rough_size, row.values()))
         if size >= max_bytes:
             yield group
             group, size = [], 0
     if group:
         yield group
+
+
+def _rough_size(value: object) -> int:
+    if isinstance(value, bytes):
+        return len(value)
+    return 256 * len(value) if isinstance(value, list) else 64

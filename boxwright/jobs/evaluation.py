@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX
+from boxwright.functions.sql import literal
 from boxwright.operators import coco_metrics, diagnostics, losses, overlap, precision
 from boxwright.operators.annotations import on_images
+from boxwright.operators.batching import BatchSettings, plan_batches
 from boxwright.operators.detections import FilterSettings, Geometry, filter_at_thresholds, filter_detections
 from boxwright.operators.matching import MatchSettings, Trial
 from boxwright.plans.workspace import fresh_folder
 from boxwright.sinks.coco_results import read_coco_results, write_coco_results
-from boxwright.sinks.history import log_new_epochs, read_metrics
+from boxwright.sinks.history import as_metrics, log_new_epochs, read_metrics
 from boxwright.sinks.store import Journal, output_store
 from boxwright.sources.tables import Tables
 
@@ -123,15 +126,30 @@ def log_epoch_metrics(spark: SparkSession, data_dir: str, output: str | None = N
     The first epoch is logged by a run of its own. A second run, which knows only what the folder holds, does the rest.
     """
     tables = Tables(spark, data_dir)
-    images = tables.split("val")
-    folder = output or fresh_folder(spark, "history")
-    epochs = sorted(row.epoch for row in tables.detections.select("epoch").distinct().collect())
-    inputs = on_images(tables.detections, images), on_images(tables.annotations, images), tables.class_map
-    log_new_epochs(Journal(spark, folder), *inputs, epochs[:1])
-    log_new_epochs(Journal(spark, folder), *inputs, epochs)
+    folder, epochs = output or fresh_folder(spark, "history"), _epochs(tables)
+
+    def measure(pending: list[int]) -> DataFrame:
+        trial = Trial.of_stored(*_validation_tables(tables, pending))
+        return as_metrics(precision.evaluate(trial.with_runs("epoch", pending)))
+
+    log_new_epochs(Journal(spark, folder), epochs[:1], measure)
+    log_new_epochs(Journal(spark, folder), epochs, measure)
     return read_metrics(Journal(spark, folder))
 
 
+def log_coco_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the history of each epoch's twelve COCO figures on the validation images up to date, and return it."""
+    tables = Tables(spark, data_dir)
+    history = Journal(spark, output or fresh_folder(spark, "coco-history"))
+
+    def measure(pending: list[int]) -> DataFrame:
+        epochs = spark.sql(f"SELECT explode({literal(pending)}) AS epoch")
+        return coco_metrics.coco_metrics(*_validation_tables(tables, pending), epochs=epochs)
+
+    log_new_epochs(history, _epochs(tables), measure)
+    return read_metrics(history)
+
+
 def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's classification loss."""
     return _image_losses(Tables(spark, data_dir)).selectExpr("image_id", "n_positive", "n_background", "focal AS loss")
@@ -148,10 +166,25 @@ def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.split_losses(_image_losses(tables), tables.images)
 
 
+def batch_loss(spark: SparkSession, data_dir: str, batches: BatchSettings = BatchSettings()) -> DataFrame:
+    """Both losses as training sees them: summed over each planned batch and divided by its positive anchors."""
+    tables = Tables(spark, data_dir)
+    return losses.batch_losses(_image_losses(tables), plan_batches(tables.images, batches))
+
+
+def _epochs(tables: Tables) -> list[int]:
+    return sorted(row.epoch for row in tables.detections.select("epoch").distinct().collect())
+
+
+def _validation_tables(tables: Tables, epochs: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    images, detections = tables.split("val"), tables.detections.where(F.col("epoch").isin(epochs))
+    return on_images(detections, images), on_images(tables.annotations, images), tables.class_map
+
+
 def _stored_trial(spark: SparkSession, data_dir: str, settings: MatchSettings = MatchSettings()) -> Trial:
     tables = Tables(spark, data_dir)
     return Trial.of_stored(tables.detections, tables.annotations, tables.class_map, settings)
 
 
 def _image_losses(tables: Tables) -> DataFrame:
-    return losses.batch_losses(losses.anchor_losses(tables.predictions, tables.annotations, tables.images))
+    return losses.image_losses(losses.anchor_losses(tables.predictions, tables.annotations, tables.images))

@@ -6,7 +6,14 @@ from boxwright.jobs.inference_sql import (
     TOP_DETECTIONS_SQL,
     filtered_detections,
 )
-from boxwright.jobs.preparation_sql import CLASS_NAMES_SQL, FINITE_BOX, RESIZED_IMAGES_SQL, TRAINING_BOXES_SQL, iou
+from boxwright.jobs.preparation_sql import (
+    BATCH_PLAN_SQL,
+    CLASS_NAMES_SQL,
+    FINITE_BOX,
+    RESIZED_IMAGES_SQL,
+    TRAINING_BOXES_SQL,
+    iou,
+)
 
 KNOWN_LABEL = "label IN (SELECT label FROM class_map)"
 TRUE_BOXES_SQL = f"SELECT * FROM annotations WHERE {KNOWN_LABEL} AND {FINITE_BOX}"
@@ -183,14 +190,22 @@ WITH best AS (
                list_sum(list_transform(errors, lambda e: IF(e < 1 / 9, 4.5 * e * e, e - 1 / 18))) AS error_sum
         FROM stated)
 SELECT image_id, split, count(*) FILTER (positive) AS n_positive, count(*) FILTER (background) AS n_background,
-       coalesce(sum(focal_sum) FILTER (positive OR background), 0) / greatest(1, n_positive) AS focal,
-       coalesce(sum(error_sum) FILTER (positive), 0) / greatest(1, n_positive) AS smooth_l1
+       coalesce(sum(focal_sum) FILTER (positive OR background), 0) AS focal_total,
+       coalesce(sum(error_sum) FILTER (positive), 0) AS error_total,
+       focal_total / greatest(1, n_positive) AS focal, error_total / greatest(1, n_positive) AS smooth_l1
 FROM summed GROUP BY image_id, split
 """
 
 FOCAL_LOSS_SQL = f"SELECT image_id, n_positive, n_background, focal AS loss FROM ({_IMAGE_LOSSES})"
 SMOOTH_L1_LOSS_SQL = f"SELECT image_id, n_positive, smooth_l1 AS loss FROM ({_IMAGE_LOSSES})"
 
+BATCH_LOSSES_SQL = f"""
+SELECT split, batch_id, count(*) AS n_images, sum(n_positive)::BIGINT AS n_positive,
+       sum(focal_total) / greatest(1, sum(n_positive)) AS classification_loss,
+       sum(error_total) / greatest(1, sum(n_positive)) AS regression_loss, classification_loss + regression_loss AS loss
+FROM ({_IMAGE_LOSSES}) JOIN ({BATCH_PLAN_SQL}) USING (image_id, split) GROUP BY split, batch_id
+"""
+
 SPLIT_LOSSES_SQL = f"""
 SELECT split, count(*) AS n_images, sum(n_positive)::BIGINT AS n_positive, avg(focal) AS classification_loss,
        avg(smooth_l1) AS regression_loss, avg(focal) + avg(smooth_l1) AS loss

@@ -139,6 +139,13 @@ def merged_marks(logos: str, entry: str) -> str:
 
 DETECTED_LOGOS_SQL = merged_marks(CONFIDENT_LOGOS_SQL, "rank")
 
+NEWEST_MARKS_SQL = merged_marks(
+    stored_logos(f"""
+        FROM ({SUPPRESSED_DETECTIONS_SQL})
+        JOIN (SELECT image_id, max(epoch) AS epoch FROM detections GROUP BY image_id) USING (image_id, epoch)"""),
+    "det_id",
+)
+
 BRAND_EXPOSURE_SQL = f"""
 SELECT make_timestamp(epoch_us(added_at))::DATE AS day, regexp_replace(class_name, '_[^_]*$', '') AS brand,
        count(*) AS n_marks, count(*) FILTER (source = 'pair') AS n_with_text, count(DISTINCT m.image_id) AS n_images,

@@ -10,8 +10,10 @@ from boxwright.imaging.rows import MAGNITUDES, MEANS
 from boxwright.operators import overlays, pictures, scoring
 from boxwright.operators.annotations import on_images
 from boxwright.operators.batching import BatchSettings
+from boxwright.operators.detections import Geometry
 from boxwright.operators.fusion import RESULT_COLUMNS, logos_from_resized, merge_logos_and_words
 from boxwright.operators.matching import Trial
+from boxwright.operators.models import colour_model
 from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
 from boxwright.operators.training_set import InputBatches
@@ -40,13 +42,15 @@ def preprocess_images(spark: SparkSession, data_dir: str, sides: SideLimits = Si
 def warp_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each image's affine augmentation to its pixels, under every interpolation and border rule."""
     tables = Tables(spark, data_dir)
-    return pictures.warp_images(_catalogued(tables), tables.augmentations, INTERPOLATIONS, BORDERS, outlet=MEANS)
+    settings = pictures.with_paths(tables.augmentations, tables.images)
+    return pictures.warp_images(tables.picture_files(), settings, INTERPOLATIONS, BORDERS, outlet=MEANS)
 
 
 def adjust_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each image's contrast, brightness, hue and saturation settings to its pixels."""
     tables = Tables(spark, data_dir)
-    return pictures.adjust_colors(_catalogued(tables), tables.augmentations, MEANS)
+    settings = pictures.with_paths(tables.augmentations, tables.images)
+    return pictures.adjust_colors(tables.picture_files(), settings, MEANS)
 
 
 def prepare_training_inputs(
@@ -68,7 +72,7 @@ def score_images(
 ) -> DataFrame:
     """Run a model, by default the project's colour model, over every file; store its output and the unreadable files."""
     tables = Tables(spark, data_dir)
-    model = model or scoring.colour_model(tables.model_definition())
+    model = model or colour_model(tables.model_definition())
     scored = {"scored": scoring.score_images(tables.picture_files(), model)}
     stored = output_store(spark, output, "scores").replace(scored, divide_by=["readable"])
     return scoring.model_outputs(stored.read("scored"), "path")
@@ -77,13 +81,18 @@ def score_images(
 def detect_logos_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
 ) -> DataFrame:
-    """Inference from picture files: store and return each image's marks, beside the list of unreadable files."""
+    """Inference from picture files: store and return each image's marks, beside the list of unreadable files.
+
+    A logo's ``entry`` is its rank. The default model finds each class at most once, so there it is the label.
+    """
     tables = Tables(spark, data_dir)
-    model = model or scoring.colour_model(tables.model_definition())
-    scored = materialize(scoring.score_images(_catalogued(tables), model, ["image_id", "path"]))
-    logos = logos_from_resized(scoring.model_outputs(scored, "image_id", "scale"), tables.class_map)
-    marks = merge_logos_and_words(logos, on_images(tables.ocr_words, scored.where("readable")), "label")
-    results = {"logos": marks.select(*RESULT_COLUMNS), "unreadable": scored.where("NOT readable").select("image_id", "path")}
+    model, entry = (model, "rank") if model else (colour_model(tables.model_definition()), "label")
+    catalogue = tables.images.select("path", "image_id")
+    scored = materialize(scoring.score_images(tables.picture_files(), model).join(catalogue, "path"))
+    logos = logos_from_resized(scoring.ranked_detections(scored, model), tables.class_map)
+    marks = merge_logos_and_words(logos, on_images(tables.ocr_words, scored.where("readable")), entry)
+    unreadable = scored.where("NOT readable").select("image_id", "path")
+    results = {"logos": marks.select(*RESULT_COLUMNS), "unreadable": unreadable}
     return output_store(spark, output, "logos").replace(results).read("logos")
 
 
@@ -91,12 +100,23 @@ def render_overlays(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store and return every picture with its true boxes and each epoch's detections outlined."""
     tables = Tables(spark, data_dir)
     trial = Trial.of_stored(tables.detections, tables.annotations, tables.class_map)
-    rendered = {"overlays": overlays.render_overlays(_catalogued(tables), trial)}
-    stored = output_store(spark, output, "overlays").replace(rendered, divide_by=["readable"])
-    return stored.read("overlays").where("readable").select(
+    rendered = overlays.render_overlays(tables.picture_files(), tables.images_with_files(), trial)
+    return _stored_renderings(rendered, output).select(
         "epoch", "image_id", "width", "height", "n_truth", "n_detections", "captions", "png"
     )
 
 
-def _catalogued(tables: Tables) -> DataFrame:
-    return pictures.catalogued(tables.picture_files(), tables.images)
+def render_anchor_coverage(
+    spark: SparkSession, data_dir: str, output: str | None = None, geometry: Geometry = Geometry()
+) -> DataFrame:
+    """Store and return every picture with the boxes that train outlined in green, and those that never do in red."""
+    tables = Tables(spark, data_dir)
+    images = tables.images_with_files()
+    rendered = overlays.render_anchor_coverage(tables.picture_files(), images, tables.annotations, geometry)
+    return _stored_renderings(rendered, output).select("image_id", "n_training", "n_idle", "png")
+
+
+def _stored_renderings(rendered: DataFrame, output: str | None) -> DataFrame:
+    """Store the renderings, with the unreadable files in a partition of their own, and return the others."""
+    stored = output_store(rendered.sparkSession, output, "overlays").replace({"overlays": rendered}, ["readable"])
+    return stored.read("overlays").where("readable")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxwright.operators.scoring import colour_model
+from boxwright.operators.models import colour_model
 from boxwright.plans.workspace import fresh_folder, materialize
 from boxwright.sources.csv_format import accepted_classes, parse_class_file
 from boxwright.sources.tables import Tables

@@ -1,13 +1,7 @@
 """What the streaming jobs end up with, in DuckDB SQL over the standard tables."""
 
 from boxwright.jobs.evaluation_sql import KNOWN_LABEL, picks, truth_counts
-from boxwright.jobs.inference_sql import (
-    FINITE_DETECTIONS_SQL,
-    SUPPRESSED_DETECTIONS_SQL,
-    logo_word_pairs,
-    merged_marks,
-    stored_logos,
-)
+from boxwright.jobs.inference_sql import FINITE_DETECTIONS_SQL, logo_word_pairs, stored_logos
 
 HOURLY_LOGO_COUNTS_SQL = f"""
 SELECT to_timestamp(floor(epoch(scored_at) / 3600) * 3600) AS window_start, epoch, label, class_name,
@@ -28,10 +22,3 @@ SELECT det_id, word_id, epoch, image_id, iou, class, prob, greatest(scored_at, r
 FROM ({logo_word_pairs(stored_logos(FINITE_DETECTIONS_SQL))})
 WHERE abs(epoch_us(read_at) - epoch_us(scored_at)) <= 3600e6
 """
-
-CURRENT_RESULTS_SQL = merged_marks(
-    stored_logos(f"""
-        FROM ({SUPPRESSED_DETECTIONS_SQL})
-        JOIN (SELECT image_id, max(epoch) AS epoch FROM detections GROUP BY image_id) USING (image_id, epoch)"""),
-    "det_id",
-)

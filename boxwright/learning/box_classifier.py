@@ -19,16 +19,16 @@ from boxwright.sinks.store import Version
 _BOXES_PER_TASK_ROW = 1024
 
 
-def box_features(pictures: DataFrame, boxes: DataFrame) -> DataFrame:
-    """``features`` for each valid box on a readable picture that has its ``declared_width`` and ``declared_height``."""
-    records = group_annotations(boxes, pictures, _BOXES_PER_TASK_ROW).where("n_boxes > 0")
-    schema = "ann_id bigint, label bigint, features array<double>"
-    uses = ["boxes", "declared_width", "declared_height"]
-    return map_pictures(pictures.join(records, "image_id"), _describe_boxes, schema, ["image_id", "split"], uses)
+def box_features(files: DataFrame, images: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``features`` for each valid box whose picture is readable and has the size that the catalogue declares."""
+    declared = images.selectExpr("image_id", "path", "split", "array(height, width) AS declared_shape")
+    records = group_annotations(boxes, images, _BOXES_PER_TASK_ROW).where("n_boxes > 0").join(declared, "image_id")
+    schema, uses = "ann_id bigint, label bigint, features array<double>", ["boxes", "declared_shape"]
+    return map_pictures(files.join(records, "path"), _describe_boxes, schema, ["image_id", "split"], uses)
 
 
 def _describe_boxes(pixels: np.ndarray | None, row: Row) -> Iterator[Row]:
-    if pixels is None or pixels.shape[:2] != (row["declared_height"], row["declared_width"]):
+    if pixels is None or list(pixels.shape[:2]) != row["declared_shape"]:
         return
     for box in row["boxes"]:
         patch = to_unit_range(pixels[int(box["y1"]) : math.ceil(box["y2"]), int(box["x1"]) : math.ceil(box["x2"])])

@@ -64,6 +64,12 @@ def on_images(rows: DataFrame, images: DataFrame) -> DataFrame:
     return rows.join(images, "image_id", "left_semi")
 
 
+def split_by_ids(rows: DataFrame, listed: DataFrame, split: str = "val") -> DataFrame:
+    """Move to ``split`` the rows that agree with some row of ``listed`` in all of its columns. Repeats do no harm."""
+    moved = rows.join(listed.distinct().withColumn("_listed_as", F.lit(split)), listed.columns, "left")
+    return moved.withColumn("split", F.coalesce("_listed_as", "split")).select(*rows.columns)
+
+
 def group_annotations(annotations: DataFrame, images: DataFrame, record_size: int | None = None) -> DataFrame:
     """One record per image, with its complete boxes as a list in the order of ``ann_id``.
 

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from boxwright.functions.sql import named
 
 
-def per_label(class_map: DataFrame, column: str = "class_name") -> DataFrame:
-    """One row per label with its value of ``column``. Where names share a label, the last line wins."""
-    return class_map.groupBy("label").agg(*named(**{column: f"max_by({column}, line_no)"}))
+def map_labels(rows: DataFrame, class_map: DataFrame, source: str, target: str) -> DataFrame:
+    """Look ``target`` up by ``source``, each one of ``class_name``, ``label`` and ``category_id``.
+
+    Where several lines of the class map match, the last one wins. Rows that match none are dropped.
+    """
+    return rows.join(_last_lines(class_map, source, target), source)
+
+
+def _last_lines(class_map: DataFrame, source: str, target: str) -> DataFrame:
+    return class_map.groupBy(source).agg(*named(**{target: f"max_by({target}, line_no)"}))
 
 
 def with_class_names(rows: DataFrame, class_map: DataFrame) -> DataFrame:
     """Add each label's ``class_name``, dropping rows whose label the class map lacks."""
-    return rows.join(per_label(class_map), "label")
+    return map_labels(rows, class_map, "label", "class_name")
 
 
 def with_known_label(rows: DataFrame, class_map: DataFrame) -> DataFrame:
@@ -23,5 +30,5 @@ def with_known_label(rows: DataFrame, class_map: DataFrame) -> DataFrame:
 
 def for_every_class(groups: DataFrame, class_map: DataFrame) -> DataFrame:
     """Give each report group, such as an epoch or a split, one line per class, so that absent classes show as 0."""
-    classes = per_label(class_map).agg(F.expr("collect_list(struct(label, class_name))")).scalar()
+    classes = _last_lines(class_map, "label", "class_name").agg(F.expr("collect_list(struct(*))")).scalar()
     return groups.withColumn("_classes", classes).select(*groups.columns, F.inline("_classes"))

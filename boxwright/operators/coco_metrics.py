@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from boxwright.functions.boxes import BOX, intersection, iou
 from boxwright.functions.sql import double, exprs, literal, named
 from boxwright.operators.classes import for_every_class, with_known_label
-from boxwright.operators.detections import best_distinct, scoring_at_least
+from boxwright.operators.detections import PER_SNAPSHOT, best_distinct, scoring_at_least
 from boxwright.operators.overlap import OTHER, nearby_join
 from boxwright.operators.precision import BY_FALLING_SCORE
 from boxwright.operators.suppression import crowded_images
@@ -74,16 +74,24 @@ def coco_match_counts(
 
 
 def coco_metrics(
-    detections: DataFrame, annotations: DataFrame, class_map: DataFrame, score_threshold: float = 0.05
+    detections: DataFrame,
+    annotations: DataFrame,
+    class_map: DataFrame,
+    score_threshold: float = 0.05,
+    epochs: DataFrame | None = None,
 ) -> DataFrame:
-    """The twelve standard figures per epoch, as ``metric`` and ``value``; -1 for a size without true boxes."""
+    """The twelve standard figures per epoch, as ``metric`` and ``value``; -1 for a size without true boxes.
+
+    The epochs reported are those in the table ``epochs``, by default those of the detections.
+    """
     truth = _true_boxes(annotations, class_map)
     truth_counts = lookup_table(_truth_counts(truth))
     outcomes = materialize(_by_size(_match(_ranked_detections(detections, class_map, score_threshold), truth)))
     totals = _precision_totals(outcomes, truth_counts).unionByName(_recall_totals(outcomes, truth_counts))
     metrics = literal({"metric": name, "figure": figure, "size": size} for name, (figure, size) in METRICS.items())
     return (
-        detections.select("epoch")
+        (detections if epochs is None else epochs)
+        .select("epoch")
         .distinct()
         .selectExpr("epoch", f"inline({metrics})")
         .join(truth_counts.groupBy("size").agg(*named(n_labels="count(*)")), "size", "left")
@@ -116,7 +124,7 @@ def _truth_counts(truth: DataFrame) -> DataFrame:
 
 def _ranked_detections(detections: DataFrame, class_map: DataFrame, score_threshold: float) -> DataFrame:
     usable = with_known_label(scoring_at_least(detections, score_threshold), class_map)
-    return best_distinct(usable, _GROUP, max(CAPS), crowded_images(detections))
+    return best_distinct(usable, _GROUP, max(CAPS), crowded_images(detections, PER_SNAPSHOT))
 
 
 def _candidates(ranked: DataFrame, truth: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from boxwright.plans.crowds import Crowds
 from boxwright.plans.ordered import over, top_per_group
 
 DETECTION_COLUMNS = ("det_id", "epoch", "image_id", "label", "score", *BOX)
+PER_SNAPSHOT = ("image_id", "epoch")
 IS_FINITE_DETECTION = finite("score", *BOX)
 IS_FINITE_PREDICTION = f"({finite(*OFFSETS)} AND {all_finite('scores')})"
 
@@ -166,21 +167,21 @@ def non_max_suppression(
 ) -> DataFrame:
     """Remove overlapping duplicates from stored detections, per epoch, image and label."""
     candidates = scoring_above(detections, score_threshold)
-    crowds = crowded_images(detections, ["image_id", "epoch"])
-    return suppress(candidates, ["image_id", "epoch", "label"], "det_id", iou_threshold, limit, crowds)
+    crowds = crowded_images(detections, PER_SNAPSHOT)
+    return suppress(candidates, [*PER_SNAPSHOT, "label"], "det_id", iou_threshold, limit, crowds)
 
 
 def top_k_detections(detections: DataFrame, score_threshold: float = 0.05, k: int = 100) -> DataFrame:
     """The ``k`` best distinct detections of each epoch and image, across labels, with their ``rank``."""
     candidates = scoring_above(detections, score_threshold)
-    return best_distinct(candidates, ["image_id", "epoch"], k, crowded_images(detections))
+    return best_distinct(candidates, PER_SNAPSHOT, k, crowded_images(detections, PER_SNAPSHOT))
 
 
 def best_distinct(detections: DataFrame, keys: Sequence[str], k: int, crowds: Crowds) -> DataFrame:
     """The ``k`` best distinct detections of each group within an image, with their ``rank``.
 
     One shuffle by image serves the removal of repeats, the ranking and whatever is done per image afterwards. Only
-    the images in ``crowds`` are first cut down to their best rows, by shuffles that spread them.
+    the groups in ``crowds`` are first cut down to their best rows, by shuffles that spread them.
     """
     rows, order = detections.select(*DETECTION_COLUMNS), ["-score", "det_id"]
     if crowds:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, finite, literal, named, truncate
 from boxwright.operators.classes import with_class_names
-from boxwright.operators.detections import FilterSettings, Geometry, filter_detections, scoring_above
+from boxwright.operators.detections import (
+    DETECTION_COLUMNS,
+    FilterSettings,
+    Geometry,
+    filter_detections,
+    non_max_suppression,
+    scoring_above,
+)
 from boxwright.operators.overlap import PAIR_IOU, crowded_with_boxes, nearby_join
 from boxwright.operators.resizing import to_original_size
 from boxwright.plans.ordered import top_per_group
@@ -145,6 +152,22 @@ def merge_logos_and_words(
     return kept.select(*RESULT_COLUMNS, "class_name").unionByName(lone_words, allowMissingColumns=True)
 
 
+def newest_marks(
+    detections: DataFrame,
+    epochs: DataFrame,
+    ocr_words: DataFrame,
+    class_map: DataFrame,
+    settings: FusionSettings = FusionSettings(),
+) -> DataFrame:
+    """Each image's marks from its suppressed stored detections in the highest epoch that ``epochs`` lists for it."""
+    newest = epochs.groupBy("image_id").agg(*named(epoch="max(epoch)"))
+    # A detection that is not confident cannot suppress one that is.
+    confident = scoring_above(detections, settings.confidence).select(*DETECTION_COLUMNS)
+    current = materialize(confident.join(newest, ["image_id", "epoch"], "left_semi"))
+    logos = logos_from_stored(non_max_suppression(current, settings.confidence), class_map, settings)
+    return merge_logos_and_words(logos, ocr_words, "det_id", settings)
+
+
 def on_one_scale(marks: DataFrame) -> DataFrame:
     """Bring the ``prob`` of lone words from 0 to 100 down to the 0 to 1 of all other marks."""
     return marks.withColumns(exprs(prob="IF(source = 'ocr', prob / 100, prob)"))

@@ -1,7 +1,8 @@
 """Jobs over tables of pictures.
 
 A picture is a row with either the encoded file in ``content``, or ``pixels`` (8-bit BGR, row by row) with ``height``
-and ``width``. Every operator takes both forms. Join first and decode last: then only encoded bytes are shuffled.
+and ``width``. Every operator takes both forms. Settings are matched to pictures by ``image_id``, or by ``path``
+if the pictures have no id. Decoding comes last, so only encoded bytes are shuffled.
 """
 
 import hashlib
@@ -54,9 +55,13 @@ def map_pictures(
     return pictures.select(*dict.fromkeys([*keep, *uses, *picture_columns(pictures)])).mapInArrow(run, output)
 
 
-def catalogued(files: DataFrame, images: DataFrame, *columns: str) -> DataFrame:
-    """The picture files that the catalogue lists, with their ``image_id`` and the named catalogue columns."""
-    return files.join(images.select("path", "image_id", *columns), "path")
+def with_paths(rows: DataFrame, images: DataFrame) -> DataFrame:
+    """Give rows about images their file's ``path``, so that the files need to be shuffled for one join only."""
+    return rows.join(images.select("image_id", "path"), "image_id")
+
+
+def _with_settings(pictures: DataFrame, settings: DataFrame) -> DataFrame:
+    return pictures.join(settings, "image_id" if "image_id" in pictures.columns else "path")
 
 
 def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -126,10 +131,12 @@ def invertible_transforms(augmentations: DataFrame) -> DataFrame:
     return size_free_transforms(augmentations).where("m00 * m11 - m01 * m10 != 0")
 
 
-def warp_by(pixels: np.ndarray, row: Row, interpolation: str, border: str, fill: int = 0) -> np.ndarray:
+def warp_by(
+    pixels: np.ndarray, row: Row, interpolation: str, border: str, fill: int = 0, relative_shift: bool = True
+) -> np.ndarray:
     """Warp pixels by the ``TRANSFORM`` columns of their row."""
     linear = np.array([[row["m00"], row["m01"]], [row["m10"], row["m11"]]])
-    move = np.array([row["move_x"] * pixels.shape[1], row["move_y"] * pixels.shape[0]])
+    move = np.multiply([row["move_x"], row["move_y"]], pixels.shape[1::-1] if relative_shift else 1)
     return resample.warp(pixels, linear, move, interpolation, border, fill)
 
 
@@ -139,6 +146,7 @@ def warp_images(
     interpolations: Sequence[str] = ("linear",),
     borders: Sequence[str] = ("nearest",),
     fill: int = 0,
+    relative_shift: bool = True,
     outlet: Outlet = PIXELS,
 ) -> DataFrame:
     """Apply each picture's affine augmentation, once for every interpolation and border rule.
@@ -151,10 +159,10 @@ def warp_images(
 
     def work(pixels: np.ndarray | None, row: Row) -> Iterator[Row]:
         for interpolation, border in variants if pixels is not None else ():
-            warped = warp_by(pixels, row, interpolation, border, fill)
+            warped = warp_by(pixels, row, interpolation, border, fill, relative_shift)
             yield {"interpolation": interpolation, "border": border, **describe(warped, outlet)}
 
-    moved = pictures.join(invertible_transforms(augmentations), "image_id")
+    moved = _with_settings(pictures, invertible_transforms(augmentations))
     schema = f"interpolation string, border string, {SHAPE}, {outlet.schema}"
     return map_pictures(moved, work, schema, ["image_id"], TRANSFORM)
 
@@ -171,5 +179,5 @@ def adjust_colors(pictures: DataFrame, augmentations: DataFrame, outlet: Outlet
         if pixels is not None:
             yield describe(recolour_by(pixels, row), outlet)
 
-    tinted = pictures.join(augmentations.select("image_id", *COLOURS), "image_id")
+    tinted = _with_settings(pictures, augmentations)
     return map_pictures(tinted, work, f"{SHAPE}, {outlet.schema}", ["image_id"], COLOURS)

@@ -16,8 +16,8 @@ from boxwright.functions.boxes import Box, iou
 from boxwright.functions.sql import double, named
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
-from boxwright.plans.ordered import gather_in_order, top_per_group
-from boxwright.plans.shaping import computed_once
+from boxwright.plans.ordered import top_per_group
+from boxwright.plans.shaping import computed_once, spread
 from boxwright.plans.workspace import materialize
 
 # The largest top-k that Spark applies ahead of the shuffle by default.
@@ -70,31 +70,32 @@ class _Rule:
 
     def fold(self, entries: DataFrame) -> DataFrame:
         """One row per group, with its survivors in the array ``kept``."""
+        first, second = (f"struct(-{entry}.score AS turn, {entry}.{self.row_id} AS id)" for entry in "ab")
+        in_order = f"array_sort(entries, (a, b) -> IF({first} < {second}, -1, int({first} > {second})))"
         step = f"IF(size(kept) >= {self.limit} OR {self._is_covered}, kept, array_append(kept, entry))"
-        folded = f"aggregate(entries, slice(entries, 1, 0), (kept, entry) -> {step})"
-        grouped = gather_in_order(entries, self.keys, self._order, entries="entry")
+        folded = f"aggregate({in_order}, slice(entries, 1, 0), (kept, entry) -> {step})"
+        grouped = entries.groupBy(*self.keys).agg(*named(entries="collect_list(entry)"))
         return computed_once(grouped, kept=f"IF(size(entries) = 1, entries, {folded})").drop("entries")
 
     def fold_in_blocks(self, entries: DataFrame) -> DataFrame:
         """The result of ``fold`` without ever gathering more than a block of a group."""
         block_size = min(_MAX_BLOCK, Limits.of(entries).fold_rows)
-        waiting = materialize(entries)
+        waiting = materialize(spread(entries))
         settled = waiting.limit(0)
         while True:
-            block = top_per_group(waiting, self.keys, self._order, block_size)
-            survivors = materialize(self.fold(settled.unionByName(block)))
+            block = top_per_group(waiting, self.keys, ["-entry.score", f"entry.{self.row_id}"], block_size)
+            survivors = materialize(self.fold(spread(settled.unionByName(block), *self.keys)))
             open_groups = survivors.where(f"size(kept) < {self.limit}")
             waiting = materialize(waiting.join(open_groups, self.keys).where(f"NOT {self._is_covered}").drop("kept"))
             if waiting.isEmpty():
                 return survivors
             settled = survivors.select(*self.keys, F.explode("kept").alias("entry"))
 
-    @property
-    def _order(self) -> list[str]:
-        return ["-entry.score", f"entry.{self.row_id}"]
-
     @property
     def _is_covered(self) -> str:
         """True if ``entry`` is already among ``kept`` or overlaps one of them too much."""
         overlap = iou(Box.named("winner."), Box.named("entry."), inclusive=False)
-        return f"exists(kept, winner -> winner.{self.row_id} = entry.{self.row_id} OR {overlap} > {self.threshold})"
+        # Most boxes lie apart, and four comparisons show that far sooner than the IoU does.
+        meet = "winner.x1 < entry.x2 AND entry.x1 < winner.x2 AND winner.y1 < entry.y2 AND entry.y1 < winner.y2"
+        is_copy = f"winner.{self.row_id} = entry.{self.row_id}"
+        return f"exists(kept, winner -> {is_copy} OR ({meet} AND {overlap} > {self.threshold}))"

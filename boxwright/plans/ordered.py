@@ -43,16 +43,6 @@ def top_per_group(
     return kept.drop(rank).withColumnRenamed("_place", rank) if rank else kept.drop("_place")
 
 
-def gather_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **lists: str) -> DataFrame:
-    """One row per group with an ordered list of each formula's values. The caller must have bounded the groups.
-
-    A window needs one sort for this, where ``collect_list`` over many small groups falls back to two and loses order.
-    """
-    whole = over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    gathered = named(**{name: f"collect_list({value}) {whole}" for name, value in lists.items()})
-    return rows.select(*keys, *gathered, *named(_place=f"row_number() {over(keys, order)}")).where("_place = 1").drop("_place")
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number the rows of each group from ``start``. Reads ``rows`` more than once, so materialize costly input."""
     numbered = OrderedGroups.of(rows, keys, order).running_sums(**{name: "1"}).result()

@@ -12,7 +12,7 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by key ahead of a step that multiplies them.
+    """Partition rows, by key if one is given, ahead of a step that multiplies them or works long on each.
 
     The count is explicit because adaptive execution sizes partitions by bytes, and would merge these.
     """

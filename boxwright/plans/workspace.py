@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.filesystem import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("interim_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -30,10 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read on from there.
 
     The table outlives lost executors, lets later steps read single columns, and shows the optimizer its true size.
-    It is removed when the application ends.
+    It is removed when the application or the enclosing ``interim_scope`` ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "interim")
     rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
+    remove = Location(spark, folder).remove_on_exit()
+    if scope := _scope.get():
+        scope.callback(remove)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block at its end, so that long runs leave no pile."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import exprs, named
 from boxwright.operators.annotations import on_images
-from boxwright.operators.classes import per_label
+from boxwright.operators.classes import map_labels
 from boxwright.operators.detections import DETECTION_COLUMNS, scoring_at_least
 from boxwright.plans.ordered import over
 from boxwright.sinks.store import Store, Version
@@ -29,7 +29,7 @@ def write_coco_results(
     Without any result no file is written, and earlier output is superseded by an empty version.
     """
     usable = on_images(scoring_at_least(detections, score_threshold), images).select(*DETECTION_COLUMNS)
-    results = usable.join(per_label(class_map, "category_id"), "label")
+    results = map_labels(usable, class_map, "label", "category_id")
     if results.isEmpty():
         return store.draft().publish() if store.current() else None
 

@@ -79,7 +79,7 @@ def load_csv_dataset(
     accepted = parsed.where("reason IS NULL").select(*BOX_COLUMNS)
 
     first_seen = accepted.groupBy("split", "image_key").agg(*named(first="min(struct(file, position))"))
-    images = number_rows(first_seen, ["split"], ["first.file", "first.position"], "image_ord")
+    images = number_rows(materialize(first_seen), ["split"], ["first.file", "first.position"], "image_ord")
     boxes = number_rows(accepted.where("label IS NOT NULL"), ["image_key", "split"], ["file", "position"], "box_no", 1)
     bad_classes = class_lines.where("status != 'ok'").select("path", "line_no", "status", "line")
     return Dataset(

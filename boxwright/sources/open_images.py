@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boxwright.filesystem import Location
 from boxwright.functions.sql import exprs, literal, named
 from boxwright.functions.text import csv_fields, extract, is_blank, number
+from boxwright.operators.annotations import split_by_ids
 from boxwright.operators.pictures import sizes_by_path
 from boxwright.operators.resizing import HAS_SIZE
 from boxwright.plans.ordered import over
@@ -114,7 +115,8 @@ def load_open_images(
         .withColumns(exprs(reason=reason, split="kind", position="line_no"))
     )
     if CHALLENGE in editions:
-        boxes = _split_by_list(boxes, records.where(f"kind = 'val_ids' AND edition = '{CHALLENGE}'"))
+        held_out = records.where(f"kind = 'val_ids' AND edition = '{CHALLENGE}'").select("edition", "image_key")
+        boxes = split_by_ids(boxes, held_out, "validation")
     raw = "IF(reason IS NULL, NULL, line) AS raw"
     checked = materialize(boxes.selectExpr("edition", *BOX_COLUMNS, "path", "width", "height", "reason", raw))
 
@@ -128,12 +130,6 @@ def load_open_images(
     ).checked(strict)
 
 
-def _split_by_list(boxes: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Move the boxes of the listed images to the validation split."""
-    listed = held_out.select("edition", "image_key").distinct().withColumns(exprs(listed_as="'validation'"))
-    return boxes.join(listed, ["edition", "image_key"], "left").withColumns(exprs(split="coalesce(listed_as, split)"))
-
-
 def _present(spark: SparkSession, folder: str, edition: str, usual: Mapping[str, str]) -> dict[str, str]:
     """For each role, the pattern that finds the edition's files: the usual one, or else the published name."""
     root, found = Location(spark, folder), {}

@@ -60,3 +60,7 @@ class Tables:
     def picture_files(self) -> DataFrame:
         """``image_files``, in enough partitions for work on pixels, which costs far more than the files' size suggests."""
         return use_all_cores(self.image_files)
+
+    def images_with_files(self) -> DataFrame:
+        """The images whose file is held."""
+        return self.images.join(self.image_files, "path", "left_semi")

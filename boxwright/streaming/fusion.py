@@ -7,14 +7,8 @@ from pyspark.sql.types import StructType
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, named
 from boxwright.operators.annotations import on_images
-from boxwright.operators.detections import DETECTION_COLUMNS, non_max_suppression, scoring_above
-from boxwright.operators.fusion import (
-    FusionSettings,
-    logos_from_stored,
-    merge_logos_and_words,
-    usable_words,
-    with_fused_class,
-)
+from boxwright.operators.detections import DETECTION_COLUMNS, scoring_above
+from boxwright.operators.fusion import FusionSettings, logos_from_stored, newest_marks, usable_words, with_fused_class
 from boxwright.operators.overlap import OTHER
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
@@ -84,20 +78,19 @@ def keep_results_current(
     results = UpsertTable(journal, ["image_id"], StructType.fromDDL(_RESULTS))
 
     def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        batch = materialize(batch)
-        touched = batch.groupBy("image_id").agg(*named(epoch="max(epoch)"))
-        # A detection that is not confident can move its image to a newer epoch, but cannot suppress a confident one.
+        touched = materialize(batch.groupBy("image_id").agg(*named(epoch="max(epoch)")))
         arrived = {
             "epochs": touched,
             "detections": scoring_above(batch, settings.confidence).select(*DETECTION_COLUMNS),
             "words": batch.where("word_id IS NOT NULL").select(*_WORD_COLUMNS),
         }
-        earlier = {name: on_images(journal.read(name, rows.schema), touched) for name, rows in arrived.items()}
-        known = {name: rows.unionByName(earlier[name]) for name, rows in arrived.items()}
-        newest = known["epochs"].groupBy("image_id").agg(*named(epoch="max(epoch)"))
-        current = known["detections"].join(newest, ["image_id", "epoch"], "left_semi")
-        logos = logos_from_stored(non_max_suppression(current, settings.confidence), class_map, settings)
-        marks = merge_logos_and_words(logos, known["words"], "det_id", settings)
+        # Where ids rise with time, this range lets the scan skip all files but the recent ones.
+        in_range = F.col("image_id").between(*touched.agg(F.min("image_id"), F.max("image_id")).first())
+        known = {
+            name: rows.unionByName(on_images(journal.read(name, rows.schema).where(in_range), touched))
+            for name, rows in arrived.items()
+        }
+        marks = newest_marks(known["detections"], known["epochs"], known["words"], class_map, settings)
         return arrived | results.changes(marks, number, touched)
 
     events = detections.select(*DETECTION_COLUMNS).unionByName(

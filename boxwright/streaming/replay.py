@@ -52,5 +52,5 @@ def _sized_for(spark: SparkSession, input_partitions: int) -> SparkSession:
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", max(1, input_partitions))
+    session.conf.set("spark.sql.shuffle.partitions", max(spark.sparkContext.defaultParallelism, input_partitions))
     return session

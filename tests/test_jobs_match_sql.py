@@ -37,6 +37,7 @@ STATED = {
     inference.top_k_detections: inference_sql.TOP_DETECTIONS_SQL,
     inference.confident_logos: inference_sql.CONFIDENT_LOGOS_SQL,
     inference.fuse_ocr: inference_sql.FUSED_PAIRS_SQL,
+    inference.merge_logo_ocr: inference_sql.NEWEST_MARKS_SQL,
     inference.detect_logos: inference_sql.DETECTED_LOGOS_SQL,
     inference.brand_exposure: inference_sql.BRAND_EXPOSURE_SQL,
     evaluation.overlap_join: evaluation_sql.OVERLAPS_SQL,
@@ -55,10 +56,11 @@ STATED = {
     evaluation.focal_loss: evaluation_sql.FOCAL_LOSS_SQL,
     evaluation.smooth_l1_loss: evaluation_sql.SMOOTH_L1_LOSS_SQL,
     evaluation.validation_loss: evaluation_sql.SPLIT_LOSSES_SQL,
+    evaluation.batch_loss: evaluation_sql.BATCH_LOSSES_SQL,
     streams.stream_logo_counts: streams_sql.HOURLY_LOGO_COUNTS_SQL,
     streams.stream_evaluation: streams_sql.RUNNING_PRECISION_SQL,
     streams.stream_fuse_ocr: streams_sql.TIMELY_PAIRS_SQL,
-    streams.stream_upsert_results: streams_sql.CURRENT_RESULTS_SQL,
+    streams.stream_upsert_results: inference_sql.NEWEST_MARKS_SQL,
 }
 
 

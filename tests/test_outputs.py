@@ -3,11 +3,12 @@ import json
 import pytest
 
 from boxwright.jobs import evaluation
-from boxwright.sinks.history import log_new_epochs, read_metrics
+from boxwright.operators.coco_metrics import coco_metrics
+from boxwright.sinks.history import HISTORY_SCHEMA, log_new_epochs, read_metrics
 from boxwright.sinks.store import Journal, Store
 from boxwright.sources.files import read_lines
 from boxwright.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, tuples, write_files
+from tests.support import assert_same_rows, frame, rows_of, tuples, write_files
 
 
 def test_readers_see_the_old_version_until_the_new_one_is_whole(spark, tmp_path):
@@ -56,10 +57,16 @@ def test_no_results_write_nothing_and_supersede_earlier_ones(spark, awkward, emp
     assert evaluation.export_coco_results(spark, empty, str(tmp_path)).isEmpty()
 
 
-def test_history_goes_on_after_a_restart_and_keeps_earlier_rows(spark, awkward, tmp_path):
-    tables, history = Tables(spark, awkward), Journal(spark, str(tmp_path))
-    assert log_new_epochs(history, tables.detections, tables.annotations, tables.class_map, [1]) == [1]
-    first = rows_of(read_metrics(history))
-    assert log_new_epochs(history, tables.detections, tables.annotations.limit(0), tables.class_map, [4, 1]) == [4]
-    assert_same_rows(read_metrics(history).where("epoch = 1"), first)
-    assert tuples(read_metrics(history).where("epoch = 4 AND metric LIKE '%mAP'"), "value") == [(None,), (None,)]
+def test_history_goes_on_after_a_restart_and_keeps_earlier_rows(spark, tmp_path):
+    def measured_as(value):
+        return lambda epochs: frame(spark, HISTORY_SCHEMA, [(epoch, "mAP", value) for epoch in epochs])
+
+    assert log_new_epochs(Journal(spark, str(tmp_path)), [2], measured_as(0.25)) == [2]
+    assert log_new_epochs(Journal(spark, str(tmp_path)), [10, 2, 9], measured_as(None)) == [9, 10]
+    assert tuples(read_metrics(Journal(spark, str(tmp_path))), "epoch", "value") == [(2, 0.25), (9, None), (10, None)]
+
+
+def test_the_coco_history_holds_the_figures_of_the_validation_images(spark, awkward):
+    tables, in_validation = Tables(spark, awkward), "image_id IN (1, 4)"
+    found, truth = tables.detections.where(f"{in_validation} OR label = -1"), tables.annotations.where(in_validation)
+    assert_same_rows(evaluation.log_coco_metrics(spark, awkward), rows_of(coco_metrics(found, truth, tables.class_map)))

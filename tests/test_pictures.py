@@ -8,12 +8,16 @@ import math
 import numpy as np
 import pytest
 
+from boxwright.functions.boxes import BOX
 from boxwright.imaging import colour, draw, png, resample
 from boxwright.jobs import pictures as jobs
 from boxwright.jobs import preparation_sql, streams
 from boxwright.operators import pictures
+from boxwright.operators.anchors import AnchorSettings
 from boxwright.operators.augmentation import MATRIX
 from boxwright.operators.batching import BatchSettings
+from boxwright.operators.detections import Geometry
+from boxwright.operators.models import onnx_model
 from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
 from boxwright.operators.training_set import InputBatches
@@ -21,6 +25,7 @@ from boxwright.sinks.store import Store
 from boxwright.sources.files import read_pictures
 from boxwright.sources.tables import MODEL_FILE, Tables
 from tests import plain_pixels
+from tests.onnx_files import constant_network
 from tests.support import NOON, assert_same_rows, box, rows_of, sql_result, tuples, write_files, write_tables
 
 SIDES = SideLimits(15, 24)
@@ -130,7 +135,7 @@ def test_adjust_colors(spark, gallery):
 
 def test_operators_chain_on_decoded_pixels(spark, gallery, matrix):
     tables = Tables(spark, gallery)
-    tinted = pictures.adjust_colors(pictures.catalogued(tables.image_files, tables.images), tables.augmentations)
+    tinted = pictures.adjust_colors(tables.image_files, pictures.with_paths(tables.augmentations, tables.images))
     warped = pictures.warp_images(tinted, tables.augmentations)
     [row] = rows_of(pictures.preprocess_images(warped, {"half": lambda p: p / 2}, SideLimits(10, 99), keep=["image_id"]))
     expected = plain_pixels.warp(plain_pixels.adjust(PIXELS[1], *AUGMENTATIONS[1][8:]), matrix, "linear", "nearest")
@@ -201,12 +206,38 @@ def test_logos_from_files(spark, gallery, tmp_path):
     assert tuples(Store(spark, str(tmp_path)).current().read("unreadable"), "path") == [("5.png",), ("6.png",)]
 
 
-def test_the_model_is_exchangeable(spark, gallery):
-    def whole_picture(pixels):
-        return [{"label": 1, "score": 0.75, "x1": 0, "y1": 0, "x2": pixels.shape[1], "y2": pixels.shape[0]}]
-
-    marks = jobs.detect_logos_from_files(spark, gallery, model=Model(lambda: whole_picture, sides=SideLimits(30, 99)))
-    assert tuples(marks.where("image_id = 1 AND source = 'logo'"), "class", "x2", "y2") == [("Other", 12, 10)]
+def test_a_model_may_find_one_class_several_times(spark, gallery):
+    def halves(pixels):
+        height, width, _ = pixels.shape
+        return [{"label": 1, "score": 0.75, **box(left, 0, left + width / 2, height)} for left in (width / 2, 0)]
+
+    model = Model(lambda: halves, geometry=Geometry(SideLimits(30, 99)))
+    marks = jobs.detect_logos_from_files(spark, gallery, model=model).where("image_id = 3")
+    assert tuples(marks, "entry", "class", *BOX) == [(1, "Other", 0, 0, 10, 8), (2, "Other", 10, 0, 20, 8)]
+
+
+@pytest.mark.parametrize(
+    ("outputs", "raw"),
+    [
+        ([[[[1, 2, 8, 6], [-1] * 4]], [[0.75, -1]], [[1, -1]]], False),
+        ([[[[0.625, 1.25, 0, -1.25], [0] * 4]], [[[0.25, 0.75], [0, 0]]]], True),
+    ],
+)
+def test_exported_networks_with_and_without_their_own_filtering(spark, gallery, tmp_path, outputs, raw):
+    pytest.importorskip("onnxruntime")
+    folder = write_files(tmp_path, {"network.onnx": constant_network(outputs)})
+    geometry = Geometry(SideLimits(8, 99), AnchorSettings((3,), (8,), (8,), (1,), (1,)))
+    model = onnx_model(spark, f"{folder}/network.onnx", raw, geometry=geometry)
+    marks = jobs.detect_logos_from_files(spark, gallery, model=model).where("image_id = 3")
+    assert tuples(marks, "class", "prob", *BOX) == [("Other", 0.75, 1, 2, 8, 6)]
+
+
+def test_boxes_that_never_train_are_drawn_in_red(spark, gallery):
+    geometry = Geometry(SideLimits(10, 99), AnchorSettings((4,), (4,), (4,), (1,), (1,)))
+    for settings, counts, painted in ((geometry, (1, 1), draw.GREEN), (Geometry(geometry.sides), (0, 2), draw.RED)):
+        rendered = jobs.render_anchor_coverage(spark, gallery, geometry=settings)
+        assert tuples(rendered.drop("png")) == [(1, *counts), (2, 0, 0), (3, 0, 0)]
+        assert tuple(png.decode_all([rendered.where("image_id = 1").first().png])[0][0, 0]) == painted
 
 
 def test_overlays(spark, gallery):
