@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the standard tables")
     parser.add_argument("options", nargs="*", metavar="NAME=VALUE", help="such as output=DIR or batches.size=16")
-    parser.add_argument("--save", metavar="DIR", help="write the result to this new Parquet table instead of showing it")
+    parser.add_argument("--save", metavar="DIR", help="write the result to a new Parquet table instead of showing it")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     given = parser.parse_intermixed_args(arguments)
     try:

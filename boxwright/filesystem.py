@@ -54,7 +54,7 @@ class Location:
         self._files.mkdirs(self._path)
 
     def remove_on_exit(self) -> Callable[[], None]:
-        """Have a folder that the caller has just made removed when the application ends, or by the returned function."""
+        """Have a folder that the caller just made removed when the application ends, or by the returned function."""
         self._files.deleteOnExit(self._path)
 
         def remove_now() -> None:

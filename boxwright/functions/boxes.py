@@ -52,6 +52,9 @@ class Box(NamedTuple):
         """Apply one formula to every corner."""
         return Box(*(f"({formula(corner)})" for corner in self))
 
+    def cast(self, sql_type: str) -> "Box":
+        return self.map(lambda corner: f"cast({corner} AS {sql_type})")
+
     def times(self, scale: str) -> "Box":
         return self.map(lambda corner: f"{corner} * {scale}")
 

@@ -34,7 +34,7 @@ class _Inflated(NamedTuple):
 
 
 def decode_all(contents: Iterable[bytes]) -> list[np.ndarray | None]:
-    """Each file's stored samples as 8-bit BGR, without alpha or colour correction; ``None`` unless the file is whole."""
+    """Each file's samples as 8-bit BGR, without alpha or colour correction; ``None`` unless the file is whole."""
     files, by_size = [], defaultdict(list)
     for content in contents:
         try:
@@ -119,7 +119,8 @@ def _unfilter(passes: Sequence[_Pass]) -> None:
         corner, above, left, here = (flat[start + n : stop + n : width] for n in (0, 1, width + 1, width + 2))
         up_step, left_step = above - corner, left - corner
         from_left, from_above, from_corner = abs(up_step), abs(left_step), abs(up_step + left_step)
-        step = np.where(from_left <= np.minimum(from_above, from_corner), left_step, up_step * (from_above <= from_corner))
+        left_is_nearest = from_left <= np.minimum(from_above, from_corner)
+        step = np.where(left_is_nearest, left_step, up_step * (from_above <= from_corner))
         blend = (left * of_left[rows] + above * of_above[rows]) >> 1
         here[:] = (here + (corner + step) * of_nearest[rows] + blend) & 255
     for part, view in zip(passes, views):
@@ -133,7 +134,8 @@ def _to_pixels(file: _Inflated) -> np.ndarray | None:
         if file.depth < 8:
             data = (data >> np.arange(8 - file.depth, -1, -file.depth, dtype=np.uint8)) & (2**file.depth - 1)
         target = samples[place]
-        target[:] = data.reshape(len(data), -1)[:, :: max(1, file.depth // 8)][:, : target[0].size].reshape(target.shape)
+        values = data.reshape(len(data), -1)[:, :: max(1, file.depth // 8)]
+        target[:] = values[:, : target[0].size].reshape(target.shape)
     if file.palette is not None:
         return file.palette[:, ::-1].take(samples[:, :, 0], axis=0) if samples.max() < len(file.palette) else None
     if file.shape[2] < 3:

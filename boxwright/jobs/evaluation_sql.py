@@ -59,7 +59,8 @@ def _curve(matches: str) -> str:
 def _report(matches: str, truth: str = TRUE_BOXES_SQL, epochs: str = _EPOCHS) -> str:
     return f"""
     SELECT *, avg(ap) FILTER (n_truth > 0) OVER (PARTITION BY epoch) AS mean_ap,
-           sum(ap * n_truth) OVER (PARTITION BY epoch) / nullif(sum(n_truth) OVER (PARTITION BY epoch), 0) AS weighted_ap
+           sum(ap * n_truth) OVER (PARTITION BY epoch) / nullif(sum(n_truth) OVER (PARTITION BY epoch), 0)
+               AS weighted_ap
     FROM (SELECT epoch, label, class_name, coalesce(max(n_truth), 0) AS n_truth, count(det_id) AS n_detections,
                  count(*) FILTER (is_tp) AS n_tp, coalesce(sum(envelope) FILTER (is_tp) / max(n_truth), 0) AS ap
           FROM (SELECT * FROM ({epochs}), ({CLASS_NAMES_SQL}))
@@ -99,7 +100,8 @@ WITH nearest AS (
         FROM ({_EVALUATED}) AS d JOIN ({TRUE_BOXES_SQL}) AS t ON t.image_id = d.image_id AND t.label != d.label
         GROUP BY det_id),
      kinds AS (
-        SELECT epoch, label, CASE WHEN is_tp THEN 'tp' WHEN iou >= 0.5 THEN 'duplicate' WHEN other_iou >= 0.5 THEN 'class'
+        SELECT epoch, label, CASE WHEN is_tp THEN 'tp' WHEN iou >= 0.5 THEN 'duplicate'
+                                  WHEN other_iou >= 0.5 THEN 'class'
                                   WHEN iou >= 0.1::DOUBLE THEN 'loose' ELSE 'background' END AS kind
         FROM ({MATCHES_SQL}) LEFT JOIN nearest USING (det_id))
 SELECT epoch, label, count(*) FILTER (kind = 'tp') AS n_tp, count(*) FILTER (kind = 'duplicate') AS n_duplicate,

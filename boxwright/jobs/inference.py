@@ -52,9 +52,7 @@ def confident_logos(spark: SparkSession, data_dir: str, settings: FusionSettings
     """Each image's confident detections as named logos, in whole pixels of the original image."""
     tables = Tables(spark, data_dir)
     logos = fusion.confident_logos(tables.predictions, tables.images, tables.class_map, settings)
-    return logos.withColumns(BOX.map("int({})".format).columns()).select(
-        "image_id", "rank", "label", "class_name", "conf", *BOX
-    )
+    return logos.withColumns(BOX.cast("int").columns()).select("image_id", "rank", "label", "class_name", "conf", *BOX)
 
 
 def fuse_ocr(spark: SparkSession, data_dir: str, settings: FusionSettings = FusionSettings()) -> DataFrame:

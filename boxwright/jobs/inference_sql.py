@@ -39,7 +39,8 @@ FROM (SELECT DISTINCT * FROM predictions WHERE {_FINITE_SCORES})
 """
 
 BEST_CLASS_SQL = f"""
-SELECT * FROM ({_CLASS_SCORES}) QUALIFY row_number() OVER (PARTITION BY image_id, anchor_idx ORDER BY score DESC, label) = 1
+SELECT * FROM ({_CLASS_SCORES})
+QUALIFY row_number() OVER (PARTITION BY image_id, anchor_idx ORDER BY score DESC, label) = 1
 """
 
 
@@ -81,7 +82,8 @@ SELECT det_id, epoch, image_id, label, score, x1, y1, x2, y2 FROM ({FINITE_DETEC
 SUPPRESSED_DETECTIONS_SQL = suppressed(_CANDIDATES, "epoch, image_id, label", "det_id")
 
 TOP_DETECTIONS_SQL = f"""
-SELECT det_id, epoch, image_id, row_number() OVER (PARTITION BY epoch, image_id ORDER BY score DESC, det_id)::INT AS rank,
+SELECT det_id, epoch, image_id,
+       row_number() OVER (PARTITION BY epoch, image_id ORDER BY score DESC, det_id)::INT AS rank,
        label, score, x1, y1, x2, y2
 FROM ({_CANDIDATES}) QUALIFY rank <= 100
 """
@@ -131,7 +133,8 @@ def merged_marks(logos: str, entry: str) -> str:
             SELECT image_id, 'pair' AS source, entry, word_id, x1, y1, x2, y2, class, prob, conf FROM pairs
             UNION ALL SELECT image_id, 'logo', entry, NULL, x1, y1, x2, y2, class_name, conf, conf FROM logos)
     SELECT * EXCLUDE (conf) FROM listed WHERE image_id IN (SELECT image_id FROM pairs)
-    QUALIFY row_number() OVER (PARTITION BY image_id, x1, y1, x2, y2 ORDER BY source DESC, conf DESC, entry, word_id) = 1
+    QUALIFY 1 = row_number() OVER (PARTITION BY image_id, x1, y1, x2, y2
+                                   ORDER BY source DESC, conf DESC, entry, word_id)
     UNION ALL SELECT * EXCLUDE (conf) FROM listed WHERE image_id NOT IN (SELECT image_id FROM pairs)
     UNION ALL SELECT image_id, 'ocr', word_id, word_id, x1, y1, x2, y2, text, conf_ocr
               FROM ({WORDS_SQL}) WHERE image_id NOT IN (SELECT image_id FROM pairs)"""

@@ -169,7 +169,8 @@ def _ingest_open_images(
     spark: SparkSession, data_dir: str, editions: Sequence[str], output: str | None, strict: bool
 ) -> DataFrame:
     store = output_store(spark, output, "open-images")
-    stored = Dataset.stored(store, lambda: _open_images(Tables(spark, data_dir), editions, strict), ["edition", "split"])
+    tables = Tables(spark, data_dir)
+    stored = Dataset.stored(store, lambda: _open_images(tables, editions, strict), ["edition", "split"])
     return stored.boxes.selectExpr(
         "file", "position AS line_no", "edition", "split", "image_key", "width", "height", "label", *BOX
     )

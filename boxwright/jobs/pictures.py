@@ -70,7 +70,7 @@ def prepare_training_inputs(
 def score_images(
     spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
 ) -> DataFrame:
-    """Run a model, by default the project's colour model, over every file; store its output and the unreadable files."""
+    """Run a model, by default the colour model, over every file; store its output and the unreadable files."""
     tables = Tables(spark, data_dir)
     model = model or colour_model(tables.model_definition())
     scored = {"scored": scoring.score_images(tables.picture_files(), model)}

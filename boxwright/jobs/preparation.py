@@ -81,7 +81,8 @@ def shuffle_batches(
 ) -> DataFrame:
     """A fresh, reproducible order of the train batches for every epoch."""
     plan = batching.plan_batches(Tables(spark, data_dir).split("train"), batches)
-    return batching.shuffle_batches(plan, epochs, batches.seed).select("epoch", "batch_id", "first_image_id", "position")
+    shuffled = batching.shuffle_batches(plan, epochs, batches.seed)
+    return shuffled.select("epoch", "batch_id", "first_image_id", "position")
 
 
 def batch_padding_waste(spark: SparkSession, data_dir: str) -> DataFrame:

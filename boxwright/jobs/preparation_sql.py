@@ -35,7 +35,9 @@ FROM (SELECT ann_id, image_id,
       FROM annotations LEFT JOIN images USING (image_id))
 """
 
-VALID_BOXES_SQL = f"SELECT * FROM annotations WHERE ann_id IN (SELECT ann_id FROM ({BOX_STATUS_SQL}) WHERE status = 'valid')"
+VALID_BOXES_SQL = f"""
+SELECT * FROM annotations WHERE ann_id IN (SELECT ann_id FROM ({BOX_STATUS_SQL}) WHERE status = 'valid')
+"""
 
 UNFLAGGED_BOXES_SQL = f"""
 SELECT ann_id, image_id, label, x1, y1, x2, y2 FROM annotations
@@ -45,7 +47,8 @@ WHERE label IS NOT NULL AND {FINITE_BOX} AND x2 - x1 >= 1 AND y2 - y1 >= 1
 
 GROUPED_ANNOTATIONS_SQL = f"""
 SELECT image_id, count(ann_id) AS n_boxes, count(DISTINCT label) AS n_labels,
-       coalesce(list(struct_pack(ann_id, label, x1, y1, x2, y2) ORDER BY ann_id) FILTER (ann_id IS NOT NULL), []) AS boxes
+       coalesce(list(struct_pack(ann_id, label, x1, y1, x2, y2) ORDER BY ann_id) FILTER (ann_id IS NOT NULL), [])
+           AS boxes
 FROM images LEFT JOIN (SELECT * FROM annotations WHERE label IS NOT NULL AND {FINITE_BOX}) USING (image_id)
 GROUP BY image_id
 """

@@ -50,7 +50,7 @@ def run_stages(
 
 
 def run_stages_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rehearse recovery on one folder: a run that stops during preparation, one that resumes, one with nothing to do."""
+    """Rehearse recovery: a run that stops during preparation, one that resumes, and one with nothing left to do."""
     folder = output or fresh_folder(spark, "stages")
     first, second, third = (
         run_stages(spark, data_dir, folder, stop_in=stop_in).select(*named(run=str(run)), "*")

@@ -18,7 +18,8 @@ def fit(examples: DataFrame, prior_weight: float = 5) -> DataFrame:
     over all classes. Each class is drawn towards it as if it had ``prior_weight`` further examples there, which is
     ridge regression on the class, solved by one aggregation.
     """
-    sums = {offset: f"sum(({true} - {found}) / {side})" for offset, true, found, side in zip(OFFSETS, OTHER, BOX, _SIDES)}
+    errors = (f"({true} - {found}) / {side}" for true, found, side in zip(OTHER, BOX, _SIDES))
+    sums = {offset: f"sum({error})" for offset, error in zip(OFFSETS, errors)}
     per_label = examples.groupBy("label").agg(*named(n="count(*)", **sums))
     overall = per_label.agg(*named(**{offset: f"sum({offset}) / sum(n)" for offset in OFFSETS}))
     weight = double(prior_weight)

@@ -31,7 +31,8 @@ def _isotonic(histogram: pa.Table) -> pa.Table:
         pools.append(pool)
     n, hits, positions = np.transpose(pools)
     edges = np.interp(np.arange(BINS + 1), positions / n, hits / n)
-    return pa.table({"epoch": pa.repeat(histogram["epoch"][0], BINS), "bin": range(BINS), "low": edges[:-1], "high": edges[1:]})
+    epoch = pa.repeat(histogram["epoch"][0], BINS)
+    return pa.table({"epoch": epoch, "bin": range(BINS), "low": edges[:-1], "high": edges[1:]})
 
 
 def predict(detections: DataFrame, model: DataFrame) -> DataFrame:

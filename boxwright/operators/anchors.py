@@ -106,7 +106,8 @@ class AnchorSettings:
         """An array with the number of the first anchor of each level, followed by the number of all anchors."""
         shares = [double(0.5**level) for level in self.levels]
         cells = [f"{self.cells(height, share)} * {self.cells(width, share)}" for share in shares]
-        return "array(0L, " + ", ".join(f"{self.per_cell} * ({total})" for total in accumulate(cells, "{} + {}".format)) + ")"
+        ends = (f"{self.per_cell} * ({total})" for total in accumulate(cells, "{} + {}".format))
+        return f"array(0L, {', '.join(ends)})"
 
     @property
     def count(self) -> str:
@@ -144,7 +145,8 @@ def _template_array(settings: AnchorSettings) -> str:
 
 
 def _grid(height: str, width: str, settings: AnchorSettings) -> dict[str, Column]:
-    return exprs(grid_rows=settings.cells(height), grid_cols=settings.cells(width), level_start="level_starts[level_no]")
+    rows, columns = settings.cells(height), settings.cells(width)
+    return exprs(grid_rows=rows, grid_cols=columns, level_start="level_starts[level_no]")
 
 
 def generate_anchors(shapes: DataFrame, settings: AnchorSettings = AnchorSettings()) -> DataFrame:
@@ -179,7 +181,8 @@ def locate_anchors(rows: DataFrame, settings: AnchorSettings = AnchorSettings())
     the anchor's centre lies beyond the image.
     """
     level_no = " + ".join(["0", *(f"int(anchor_idx >= level_starts[{n}])" for n in range(1, len(settings.levels)))])
-    template = f"{_template_array(settings)}[int(({level_no}) * {settings.per_cell} + anchor_idx % {settings.per_cell})]"
+    template_no = f"int(({level_no}) * {settings.per_cell} + anchor_idx % {settings.per_cell})"
+    template = f"{_template_array(settings)}[{template_no}]"
     cell = f"((anchor_idx - level_start) DIV {settings.per_cell})"
     return (
         rows.where(names_an_anchor(settings))

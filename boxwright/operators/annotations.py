@@ -89,7 +89,8 @@ def group_annotations(annotations: DataFrame, images: DataFrame, record_size: in
 def dataset_summary(annotations: DataFrame, images: DataFrame, class_map: DataFrame, batch_size: int = 8) -> DataFrame:
     """Boxes and images per split and class, beside the split's size and the class count that a network needs."""
     members = images.where("split IS NOT NULL").select("image_id", "split")
-    splits = members.groupBy("split").agg(*named(split_images="count(*)", split_batches=ceil_div("count(*)", batch_size)))
+    split_size = named(split_images="count(*)", split_batches=ceil_div("count(*)", batch_size))
+    splits = members.groupBy("split").agg(*split_size)
     per_image = annotations.groupBy("image_id", "label").count().join(members, "image_id")
     per_class = per_image.groupBy("split", "label").agg(*named(n_boxes="sum(count)", n_images="count(*)"))
     return (

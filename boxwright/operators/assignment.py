@@ -77,7 +77,9 @@ def match_anchors(
     return matched.unionByName(best_per_anchor(spread(crowds.inside(boxes), "ann_id"))) if crowds else matched
 
 
-def _anchors_within_reach(boxes: DataFrame, min_iou: float, anchors: AnchorSettings, grid: tuple[str, str]) -> DataFrame:
+def _anchors_within_reach(
+    boxes: DataFrame, min_iou: float, anchors: AnchorSettings, grid: tuple[str, str]
+) -> DataFrame:
     """Every pair of a box and an anchor with an IoU of ``min_iou`` or more.
 
     An IoU of t needs a shared area of t / (1 + t) of the two areas together. The widest possible intersection then
@@ -194,4 +196,5 @@ def batch_targets(
     matched = match_anchors(resized, keys, overlaps.background, anchors, ("pad_height", "pad_width"), crowds)
     targets = {"label": "label", **dict(zip(OFFSETS, anchors.encode(CELL_ANCHOR, BOX)))}
     if_positive = named(**{name: f"IF(state = {POSITIVE}, {target}, NULL)" for name, target in targets.items()})
-    return _with_state(matched, overlaps).select(*keys, "anchor_idx", "image_id", "state", "ann_id", "iou", *if_positive)
+    stated = _with_state(matched, overlaps)
+    return stated.select(*keys, "anchor_idx", "image_id", "state", "ann_id", "iou", *if_positive)

@@ -54,7 +54,8 @@ def fit_anchor_ratios(
         "n_boxes": counts,
         "rounds": [iteration] * len(centres),
     }
-    return boxes.sparkSession.createDataFrame(pa.table(fitted), "ratio_no int, ratio double, n_boxes bigint, rounds int")
+    schema = "ratio_no int, ratio double, n_boxes bigint, rounds int"
+    return boxes.sparkSession.createDataFrame(pa.table(fitted), schema)
 
 
 def _assign_to_nearest(values: DataFrame, centres: list[float]) -> tuple[list[int], list[float]]:

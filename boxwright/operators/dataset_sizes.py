@@ -33,7 +33,7 @@ def compare_datasets(datasets: Mapping[str, Dataset]) -> DataFrame:
     images, boxes, labels = stack_datasets(datasets)
     keys = ["source", "split"]
     box_counts = boxes.groupBy(*keys).agg(*named(n_boxes="count(*)", n_labels="count(DISTINCT label)"))
-    class_counts = labels.groupBy(*keys).agg(*named(n_classes="max(label) + 1")).toDF("of_source", "of_split", "n_classes")
+    class_counts = labels.groupBy(*named(of_source="source", of_split="split")).agg(*named(n_classes="max(label) + 1"))
     return (
         images.groupBy(*keys)
         .agg(*named(n_images="count(DISTINCT image_key)"))

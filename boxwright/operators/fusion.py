@@ -145,7 +145,8 @@ def merge_logos_and_words(
 
     paired_images = marks.where("source = 'pair'").select("image_id").distinct().withColumns(exprs(has_pair="true"))
     same_spot = ["image_id", *BOX, "IF(has_pair, NULL, entry)"]
-    kept = top_per_group(marks.join(paired_images, "image_id", "left"), same_spot, ["word_id IS NULL", "-conf", "entry"])
+    pairs_first = ["word_id IS NULL", "-conf", "entry"]
+    kept = top_per_group(marks.join(paired_images, "image_id", "left"), same_spot, pairs_first)
     lone_words = _distinct_words(ocr_words.join(paired_images, "image_id", "left_anti")).selectExpr(
         "image_id", "'ocr' AS source", "word_id AS entry", "word_id", *BOX, "text AS class", "conf_ocr AS prob"
     )

@@ -13,7 +13,7 @@ from boxwright.sources.dataset import Dataset
 
 
 def select_labels(dataset: Dataset, names: Sequence[str]) -> Dataset:
-    """Keep the named classes, renumbered in list order. Unknown names are ignored; a shared one means its first class."""
+    """Keep the named classes, renumbered in list order. Unknown names are ignored; a shared one means the first."""
     place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("class_name"))
     wanted = dataset.classes.withColumn("place", place).where("place > 0")
     return _renumbered(dataset, top_per_group(wanted, ["edition", "class_name"], ["label"]))
@@ -47,7 +47,8 @@ def _subtree_members(classes: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The classes at or below the first node of each ``root_code``, with the ``place`` where they first appear."""
     nodes = hierarchy.join(classes, "edition", "left_semi")
     first_nodes = top_per_group(nodes, ["edition", "code"], ["node_no"])
-    below = first_nodes.selectExpr("edition", "code AS root_code", "explode(sequence(node_no, node_no + n_below)) AS node_no")
+    subtree = named(root_code="code", node_no="explode(sequence(node_no, node_no + n_below))")
+    below = first_nodes.select("edition", *subtree)
     codes = below.join(nodes, ["edition", "node_no"]).groupBy("edition", "root_code", "code")
     return codes.agg(*named(place="min(node_no)")).join(classes, ["edition", "code"])
 

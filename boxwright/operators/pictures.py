@@ -65,7 +65,7 @@ def _with_settings(pictures: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """Decode every file. An unreadable one has ``readable`` false and nulls. Without an outlet, only sizes come back."""
+    """Decode every file; an unreadable one has ``readable`` false. Without an outlet, only sizes come back."""
 
     def work(pixels: np.ndarray | None, _: Row) -> Iterator[Row]:
         if pixels is None:
@@ -82,12 +82,13 @@ def header_sizes(files: DataFrame) -> DataFrame:
     opening = (png.SIGNATURE + b"\x00\x00\x00\x0dIHDR").hex()
     width, height = (f"try_cast(conv(hex(substring(content, {start}, 4)), 16, 10) AS INT)" for start in (17, 21))
     has_header = f"substring(content, 1, 16) = X'{opening}' AND length(content) >= 33 AND {width} > 0 AND {height} > 0"
-    sizes = files.select("path", *named(width=f"IF({has_header}, {width}, NULL)", height=f"IF({has_header}, {height}, NULL)"))
+    sides = named(width=f"IF({has_header}, {width}, NULL)", height=f"IF({has_header}, {height}, NULL)")
+    sizes = files.select("path", *sides)
     return sizes.withColumns(exprs(aspect_ratio="width / height"))
 
 
 def sizes_by_path(images: DataFrame) -> DataFrame:
-    """The catalogue's ``image_id``, ``width`` and ``height`` for each path. Should a path repeat, the lowest id wins."""
+    """The catalogue's ``image_id``, ``width`` and ``height`` for each path. If a path repeats, the lowest id wins."""
     first = images.groupBy("path").agg(*named(image="min(struct(image_id, width, height))"))
     return first.select("path", "image.*")
 
@@ -151,7 +152,8 @@ def warp_images(
 ) -> DataFrame:
     """Apply each picture's affine augmentation, once for every interpolation and border rule.
 
-    Beyond the edge, ``"nearest"`` repeats it, ``"constant"`` gives ``fill``, ``"reflect"`` mirrors and ``"wrap"`` tiles.
+    Beyond the edge, ``"nearest"`` repeats it, ``"constant"`` gives ``fill``, ``"reflect"`` mirrors and ``"wrap"``
+    tiles. Without ``relative_shift``, shifts are pixels.
     """
     if not (set(interpolations) <= set(resample.INTERPOLATIONS) and set(borders) <= set(resample.BORDERS)):
         raise ValueError(f"interpolations must be among {resample.INTERPOLATIONS} and borders among {resample.BORDERS}")

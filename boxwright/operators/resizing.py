@@ -32,7 +32,8 @@ def with_input_size(images: DataFrame, sides: SideLimits = SideLimits()) -> Data
     by_short_side = f"try_divide({double(sides.min_side)}, least(width, height))"
     by_long_side = f"try_divide({double(sides.max_side)}, greatest(width, height))"
     scaled = images.where(HAS_SIZE).withColumns(exprs(scale=f"least({by_short_side}, {by_long_side})"))
-    return scaled.withColumns(exprs(resized_height="int(rint(height * scale))", resized_width="int(rint(width * scale))"))
+    resized = exprs(resized_height="int(rint(height * scale))", resized_width="int(rint(width * scale))")
+    return scaled.withColumns(resized)
 
 
 def join_input_size(

@@ -26,7 +26,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, **formulas: str) -> DataFrame:
-    """Add costly columns behind a one-element explode, which Spark neither inlines into filters nor defers into loops."""
+    """Add costly columns behind a one-element explode, so that Spark does not repeat them in filters or loops."""
     for name, formula in formulas.items():
         rows = rows.withColumns(exprs(**{name: f"explode(array({formula}))"}))
     return rows

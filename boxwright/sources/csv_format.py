@@ -18,7 +18,7 @@ from boxwright.sources.files import document_lines, read_documents, read_lines
 def parse_class_file(document: DataFrame) -> DataFrame:
     """One row per line of a class file, with its ``status``.
 
-    An accepted line (``'ok'``) also has ``class_name``, ``label`` and ``label_name``, the last name given to that label.
+    An accepted line (``'ok'``) also has ``class_name``, ``label`` and ``label_name``, that label's last name.
     """
     fields = computed_once(document_lines(document), fields=csv_fields("line"))
     parsed = fields.withColumns(exprs(name="fields[0]", id=f"IF(size(fields) = 2, {integer('get(fields, 1)')}, NULL)"))

@@ -60,5 +60,5 @@ class Dataset:
         """``images`` and ``annotations`` as the operators take them. An image in two splits counts as two."""
         image_id = exprs(image_id="concat(split, '/', image_key)")
         identity = named(ann_id="struct(file, position, split)")
-        annotations = self.boxes.select(*identity, "*").withColumns({**image_id, **BOX.map("double({})".format).columns()})
+        annotations = self.boxes.select(*identity, "*").withColumns({**image_id, **BOX.cast("double").columns()})
         return self.images.withColumns(image_id).dropDuplicates(["image_id"]), annotations.dropDuplicates(["ann_id"])

@@ -12,7 +12,7 @@ _LEVELS_PER_JOB = 8
 
 
 def parse_hierarchy(documents: DataFrame) -> DataFrame:
-    """One row per node of each edition's tree: ``node_no`` in pre-order, ``code``, ``parent_no``, ``depth``, ``n_below``.
+    """Each edition's nodes: ``node_no`` in pre-order, ``code``, ``parent_no``, ``depth`` and ``n_below``.
 
     A schema cannot describe a tree of unknown depth, so children stay JSON text until their level is opened. A
     node's ``route`` lists the child positions that lead to it, and routes sort in pre-order.

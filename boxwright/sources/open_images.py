@@ -64,7 +64,7 @@ def edition_documents(documents: DataFrame, name: str) -> DataFrame:
 
 
 def parse_classes(documents: DataFrame) -> DataFrame:
-    """Each edition's classes in file order: ``edition``, ``label``, ``code`` and a ``class_name`` without quote marks."""
+    """Each edition's classes in file order: ``label``, ``code`` and a ``class_name`` without quote marks."""
 
     def lines(name: str) -> DataFrame:
         return document_lines(edition_documents(documents, name)).where(f"NOT {is_blank('line')}")
@@ -75,8 +75,9 @@ def parse_classes(documents: DataFrame) -> DataFrame:
     )
     last_names = described.groupBy("edition", "code").agg(*named(class_name="max_by(class_name, line_no)"))
     trainable = lines("trainable.txt").withColumnRenamed("line", "code").join(last_names, ["edition", "code"], "left")
-    listed = described.join(edition_documents(documents, "trainable.txt"), "edition", "left_anti").unionByName(trainable)
-    return listed.selectExpr("edition", f"row_number() {over(['edition'], ['line_no'])} - 1L AS label", "code", "class_name")
+    all_trainable = described.join(edition_documents(documents, "trainable.txt"), "edition", "left_anti")
+    label = f"row_number() {over(['edition'], ['line_no'])} - 1L AS label"
+    return all_trainable.unionByName(trainable).selectExpr("edition", label, "code", "class_name")
 
 
 def load_open_images(
@@ -91,7 +92,8 @@ def load_open_images(
 
     Edges are relative, so sizes come from the catalogue ``images``, under the path that ``picture_path`` makes of
     the line's kind (``%1$s``) and image key (``%2$s``). Boxes of unknown classes, boxes on images without a size and
-    boxes that cover no whole pixel are dropped; in the challenge a missing size is a fault. Only images with boxes remain.
+    boxes that cover no whole pixel are dropped; in the challenge a missing size is a fault. Only images with boxes
+    remain.
     """
     classes = materialize(parse_classes(documents).where(F.col("edition").isin(*editions)))
     body = lines.where(F.col("edition").isin(*editions)).where(f"line_no > 1 AND NOT {is_blank('line')}")
@@ -159,7 +161,7 @@ def read_open_images(
     picture_path: str = "images/%s/%s.jpg",
     strict: bool = False,
 ) -> Dataset:
-    """``load_open_images`` from a folder that holds the published download, or files named ``<edition>/<kind>*.csv``."""
+    """``load_open_images`` from a folder with the published download, or with files named ``<edition>/<kind>*.csv``."""
     patterns = _present(spark, folder, edition, {kind: f"{edition}/{kind}*.csv" for kind in _KINDS})
     parts = [
         read_lines(spark, folder, pattern).withColumns({"edition": F.lit(edition), "kind": F.lit(kind)})

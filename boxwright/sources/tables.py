@@ -58,7 +58,7 @@ class Tables:
         return self.images.where(F.col("split") == name)
 
     def picture_files(self) -> DataFrame:
-        """``image_files``, in enough partitions for work on pixels, which costs far more than the files' size suggests."""
+        """``image_files`` in enough partitions for work on pixels, which costs far more than their size suggests."""
         return use_all_cores(self.image_files)
 
     def images_with_files(self) -> DataFrame:

@@ -85,8 +85,10 @@ def load_voc_dataset(
     listed = materialize(lines.where("image_key IS NOT NULL").join(files, "image_key", "left"))
 
     sound = listed.where("status = 'ok'")
-    picture = f"concat(regexp_replace(list_file, 'ImageSets/Main/.*', 'JPEGImages/'), image_key, {literal(image_suffix)})"
-    boxes = sound.selectExpr("split", "image_key", "line_no", "path AS file", "inline(objects)")
+    folder = "regexp_replace(list_file, 'ImageSets/Main/.*', 'JPEGImages/')"
+    picture = f"concat({folder}, image_key, {literal(image_suffix)})"
+    objects = sound.selectExpr("split", "image_key", "line_no", "path AS file", "inline(objects)")
+    boxes = objects.withColumns(exprs(position="bigint(box_no)"))
     fault = named(
         file="coalesce(path, list_file)",
         position="IF(path IS NULL, line_no, box_no)",
@@ -95,7 +97,7 @@ def load_voc_dataset(
     )
     return Dataset(
         images=sound.selectExpr("split", "image_key", f"{picture} AS path", *UNKNOWN_SIZE, "line_no"),
-        boxes=boxes.withColumns(exprs(position="bigint(box_no)")).select(*BOX_COLUMNS, "line_no", "truncated", "difficult"),
+        boxes=boxes.select(*BOX_COLUMNS, "line_no", "truncated", "difficult"),
         classes=class_table(documents.sparkSession, labels),
         rejects=listed.where("NOT status <=> 'ok'").select(*fault).distinct(),
     ).checked(strict)

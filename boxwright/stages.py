@@ -63,14 +63,18 @@ def run_stages(
         on_progress(name, "done")
         return version
 
-    ingest = stage("ingest", lambda: load_csv_dataset(inputs.csv_lines, inputs.class_file, strict=settings.strict).tables())
+    ingest = stage("ingest", lambda: _ingest(inputs, settings))
     prepare = stage("prepare", lambda: {"positive_anchors": _prepare(ingest, inputs, settings)})
     infer = stage("infer", lambda: {"logos": _infer(ingest, inputs, settings)})
     return {"ingest": ingest, "prepare": prepare, "infer": infer}
 
 
+def _ingest(inputs: StageInputs, settings: StageSettings) -> dict[str, DataFrame]:
+    return load_csv_dataset(inputs.csv_lines, inputs.class_file, strict=settings.strict).tables()
+
+
 def _prepare(ingested: Version, inputs: StageInputs, settings: StageSettings) -> DataFrame:
-    train = ingested.read("boxes").where("split = 'train'").withColumns(BOX.map("double({})".format).columns())
+    train = ingested.read("boxes").where("split = 'train'").withColumns(BOX.cast("double").columns())
     boxes = train.selectExpr("image_key AS path", "box_no AS ann_id", "label", *BOX)
     annotations = boxes.join(inputs.images.select("path", "image_id"), "path")
     only_positive = Overlaps(settings.overlaps.positive, settings.overlaps.positive)

@@ -48,7 +48,8 @@ def _placed(boxes: DataFrame, min_iou: float) -> DataFrame:
     """Repeat each box for every size class and grid cell in which a box with that IoU could be centred.
 
     A stream cannot be measured beforehand, so the grid is fixed: each size class spans a factor of 4 and has cells
-    as large as its largest box. This spreads a crowded image over many join keys. An IoU of 1 gives the box's own place.
+    as large as its largest box. This spreads a crowded image over many join keys. With an IoU of 1, a box gets
+    just its own place.
     """
     side = f"(greatest({BOX.width}, {BOX.height}) + 1)"
     share = double(min_iou)

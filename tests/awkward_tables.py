@@ -108,7 +108,11 @@ def _predictions(placed: list[dict], chance: random.Random) -> list[dict]:
             responding |= {(image_id, int(n)) for n in np.argpartition(distances, 4)[:4]}
     levels = [0, 0, 0.05, 0.5, 0.75, 1]
     rows = [
-        (*key, *(chance.uniform(-0.4, 0.4) for _ in range(4)), [chance.choice([*levels, chance.random()]) for _ in range(4)])
+        (
+            *key,
+            *(chance.uniform(-0.4, 0.4) for _ in range(4)),
+            [chance.choice([*levels, chance.random()]) for _ in range(4)],
+        )
         for key in sorted(responding)
     ]
     return [*rows, (2, 1, math.nan, 0, 0, 0, [0.9]), (2, 2, 0, 0, 0, 0, [0.9, None]), (2, 3, 0, 0, 0, 0, [])]

@@ -29,7 +29,9 @@ CSV_FILES = {
 }
 
 
-def _object(name: str = "cat", flags: str = "<truncated>0</truncated><difficult> 2 </difficult>", top: str = "2") -> str:
+def _object(
+    name: str = "cat", flags: str = "<truncated>0</truncated><difficult> 2 </difficult>", top: str = "2"
+) -> str:
     edges = f"<xmin>1</xmin><ymin>{top}</ymin><xmax>30.5</xmax><ymax>4e1</ymax>"
     return f"<object><part><name>hand</name></part><name>{name}</name>{flags}<bndbox>{edges}</bndbox></object>"
 
@@ -64,7 +66,9 @@ VOC_FILES = {
 KITTI_FILES = {
     "kitti/train/labels/a b+%20.txt": "Car 0 0 0 1 2 3.5 4 0\r\n\nMisc 0 0 0 9 8 7 6\nMisc 0 0 0 9 8 7 6\n",
     "kitti/train/labels/empty.txt": "",
-    "kitti/val/labels/bad.txt": "car 0 0 0 1 2 3 4\nVan 0 0 0 1 2 3\nVan 0 0 0 1 2,5 3 4\nVan 0 0 0 1 2 inf 4\nVan 0 0 0 1 2 3 4f",
+    "kitti/val/labels/bad.txt": (
+        "car 0 0 0 1 2 3 4\nVan 0 0 0 1 2 3\nVan 0 0 0 1 2,5 3 4\nVan 0 0 0 1 2 inf 4\nVan 0 0 0 1 2 3 4f"
+    ),
 }
 
 _COCO = {
@@ -106,7 +110,11 @@ _DESCRIPTIONS = '/a,Tarnwix\n\n/b,"Olbreth\'s `cap"""\r\n/c,Tarnwix\n/v,Vessomar
 _BOXES = "\n".join(
     [
         "one,x,/a,1,0.1,0.9,0.1,0.9",
-        *(f"{key},x,{code},1,0.25,7.5e-1,0,1.5,0,0" for key in ("one", "two") for code in ("/a", "/b", "/c", "/c", "/z")),
+        *(
+            f"{key},x,{code},1,0.25,7.5e-1,0,1.5,0,0"
+            for key in ("one", "two")
+            for code in ("/a", "/b", "/c", "/c", "/z")
+        ),
         "",
         "one,x,/a,1,0.1,0.9,0.1",
         "one,x,/a,1,0.1,NaN,0.1,0.9",

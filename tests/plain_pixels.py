@@ -50,7 +50,9 @@ def _pixel(pixels, row, column, border):
 
 def _blend(pixels, x, y, border):
     around = itertools.product((math.floor(y), math.floor(y) + 1), (math.floor(x), math.floor(x) + 1))
-    return sum((1 - abs(y - row)) * (1 - abs(x - column)) * _pixel(pixels, row, column, border) for row, column in around)
+    return sum(
+        (1 - abs(y - row)) * (1 - abs(x - column)) * _pixel(pixels, row, column, border) for row, column in around
+    )
 
 
 def resize(pixels, scale):
@@ -62,7 +64,8 @@ def warp(pixels, matrix, interpolation, border):
     inverse, warped = np.linalg.inv(matrix), np.zeros_like(pixels)
     for row, column in np.ndindex(pixels.shape[:2]):
         x, y, _ = inverse @ (column, row, 1)
-        value = _blend(pixels, x, y, border) if interpolation == "linear" else _pixel(pixels, round(y), round(x), border)
+        nearest = _pixel(pixels, round(y), round(x), border)
+        value = _blend(pixels, x, y, border) if interpolation == "linear" else nearest
         warped[row, column] = value.round()
     return warped
 
@@ -93,4 +96,7 @@ def figures(pixels, prefix):
     height, width, _ = pixels.shape
     values = abs(pixels.astype(float))
     weights = np.outer(np.arange(1, height + 1), np.arange(1, width + 1))[:, :, None] / (height * width)
-    return {**dict(zip((f"{prefix}_{c}" for c in "bgr"), values.mean(axis=(0, 1)))), "moment": (values * weights).mean()}
+    return {
+        **dict(zip((f"{prefix}_{c}" for c in "bgr"), values.mean(axis=(0, 1)))),
+        "moment": (values * weights).mean(),
+    }

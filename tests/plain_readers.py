@@ -73,7 +73,14 @@ def csv_dataset(lines: list[dict], class_file: str) -> tuple[list[dict], list[di
             continue
         path = fields[0] if fields[0].startswith("/") else line["file"].rpartition("/")[0] + "/" + fields[0]
         seen = images[line["split"]]
-        row = {**line, "path": path, "image_ord": seen.setdefault(path, len(seen)), "box_no": 0, "label": None, **NO_BOX}
+        row = {
+            **line,
+            "path": path,
+            "image_ord": seen.setdefault(path, len(seen)),
+            "box_no": 0,
+            "label": None,
+            **NO_BOX,
+        }
         if fields[1]:
             n_boxes[line["split"], path] += 1
             row |= {"box_no": n_boxes[line["split"], path], "label": labels[fields[5]], **box(*map(int, fields[1:5]))}
@@ -168,7 +175,13 @@ def tree_nodes(files: dict[str, str], edition: str) -> list[dict]:
     nodes = []
 
     def visit(node: dict, parent_no: int | None, depth: int) -> None:
-        row = {"edition": edition, "node_no": len(nodes), "code": node["LabelName"], "parent_no": parent_no, "depth": depth}
+        row = {
+            "edition": edition,
+            "node_no": len(nodes),
+            "code": node["LabelName"],
+            "parent_no": parent_no,
+            "depth": depth,
+        }
         nodes.append(row)
         for child in node.get("Subcategory", []):
             visit(child, row["node_no"], depth + 1)

@@ -52,7 +52,9 @@ def test_coco_gives_a_second_choice_and_marks_absent_sizes(spark):
 def test_approximate_precision_brackets_the_exact_one(request, spark, data):
     data_dir = request.getfixturevalue(data)
     exact = sql_result(data_dir, evaluation_sql.AVERAGE_PRECISION_SQL).to_pylist()
-    approximate = {(row["epoch"], row["label"]): row for row in rows_of(evaluation.approx_average_precision(spark, data_dir))}
+    approximate = {
+        (row["epoch"], row["label"]): row for row in rows_of(evaluation.approx_average_precision(spark, data_dir))
+    }
     assert len(approximate) == len(exact)
     for truth in exact:
         row = approximate[truth["epoch"], truth["label"]]

@@ -9,7 +9,9 @@ HERE, THERE, ELSEWHERE = (0, 0, 9, 9), (50, 50, 59, 59), (90, 0, 99, 9)
 
 def test_pair_classes_and_confidences(spark):
     logos = frame(spark, LOGO, [(1, 1, "Acme_Mention", 0.9, *HERE), (1, 2, "Acme_Logo", 0.9, *HERE)])
-    words = frame(spark, "ocr_words", [(1, 1, *HERE, 80, "aCME"), (2, 1, *HERE, 80, ".*"), (3, 1, 0, 0, 9, 5, 80, "at 0.6")])
+    words = frame(
+        spark, "ocr_words", [(1, 1, *HERE, 80, "aCME"), (2, 1, *HERE, 80, ".*"), (3, 1, 0, 0, 9, 5, 80, "at 0.6")]
+    )
     assert tuples(fuse_ocr(logos, words), "class", "prob") == [
         ("Acme_Logo/.*_Mention", pytest.approx(0.88)),
         ("Acme_Logo/aCME_Mention", pytest.approx(0.88)),

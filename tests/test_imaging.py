@@ -63,14 +63,17 @@ def test_damaged_files_are_unreadable_and_do_not_harm_the_others():
 @pytest.mark.parametrize("scale", [0.3, 1, 2.5, 3.7])
 @pytest.mark.parametrize("shape", [(7, 9), (3, 2)])
 def test_resize(shape, scale):
-    np.testing.assert_allclose(resample.resize(noise(*shape), scale), plain_pixels.resize(noise(*shape), scale), atol=1e-3)
+    np.testing.assert_allclose(
+        resample.resize(noise(*shape), scale), plain_pixels.resize(noise(*shape), scale), atol=1e-3
+    )
 
 
 @pytest.mark.parametrize("border", resample.BORDERS)
 @pytest.mark.parametrize("interpolation", resample.INTERPOLATIONS)
 @pytest.mark.parametrize("shape", [(7, 9), (1, 4)])
 def test_warp(shape, interpolation, border):
-    linear, move, centre = np.array([[-0.213, 0.117], [0.171, 0.319]]), np.array([1.37, -0.61]), np.array(shape[::-1]) / 2
+    linear, move = np.array([[-0.213, 0.117], [0.171, 0.319]]), np.array([1.37, -0.61])
+    centre = np.array(shape[::-1]) / 2
     matrix = np.vstack([np.column_stack([linear, centre + move - linear @ centre]), [0, 0, 1]])
     warped = resample.warp(noise(*shape), linear, move, interpolation, border)
     np.testing.assert_array_equal(warped, plain_pixels.warp(noise(*shape), matrix, interpolation, border))

@@ -90,8 +90,12 @@ def test_the_networks_gradient_is_that_of_its_losses():
     n = len(anchors)
     targets = Targets(chance.integers(-1, 2, n), chance.integers(0, 3, n), chance.normal(0, 0.2, (n, 4)))
     weights, direction = chance.normal(0, 0.05, (2, len(network.initial_weights(0))))
-    above, below = (sum(network.learn(weights + step * direction, pixels, anchors, targets)[:2]) for step in (1e-6, -1e-6))
-    assert network.learn(weights, pixels, anchors, targets)[2] @ direction == pytest.approx((above - below) / 2e-6, rel=1e-4)
+    above, below = (
+        sum(network.learn(weights + step * direction, pixels, anchors, targets)[:2]) for step in (1e-6, -1e-6)
+    )
+    assert network.learn(weights, pixels, anchors, targets)[2] @ direction == pytest.approx(
+        (above - below) / 2e-6, rel=1e-4
+    )
 
 
 def test_the_learning_rate_is_cut_when_the_loss_stalls():

@@ -64,7 +64,11 @@ def gallery(spark, tmp_path_factory):
         meta_files=[(MODEL_FILE, json.dumps(MODEL))],
         class_map=[("Acme_Logo", 0, 1, 1), ("Other", 1, 2, 2)],
         annotations=[(2, 1, 0, 0.9, 0, 4, 4), (1, 1, 1, 50, 50, 60, 60)],
-        detections=[(1, 1, 1, 1, 0.125, 3, 3, 8, 8), (2, 1, 1, 0, 0.615, 90, 90, 99, 99), (3, 9, 2, 0, 0.9, 0, 0, 1, 1)],
+        detections=[
+            (1, 1, 1, 1, 0.125, 3, 3, 8, 8),
+            (2, 1, 1, 0, 0.615, 90, 90, 99, 99),
+            (3, 9, 2, 0, 0.9, 0, 0, 1, 1),
+        ],
         ocr_words=[(1, 1, 6, 5, 12, 10, 50, "acme"), (2, 2, 0, 0, 1, 1, 70, "sale"), (3, 5, 0, 0, 1, 1, 70, "lost")],
     )
 
@@ -81,7 +85,9 @@ def shape_of(pixels):
 
 def test_read_images(spark, gallery):
     readable = [(f"{n}.png", True, *p.shape[:2], hashlib.sha256(p.tobytes()).hexdigest()) for n, p in PIXELS.items()]
-    assert tuples(jobs.read_images(spark, gallery)) == readable + [(f"{n}.png", False, None, None, None) for n in (5, 6)]
+    assert tuples(jobs.read_images(spark, gallery)) == readable + [
+        (f"{n}.png", False, None, None, None) for n in (5, 6)
+    ]
 
 
 def test_a_folder_may_hold_jpeg_files_too(spark, tmp_path):
@@ -94,7 +100,12 @@ def test_a_folder_may_hold_jpeg_files_too(spark, tmp_path):
         java.javax.imageio.ImageIO.write(canvas, "jpg", java.java.io.File(f"{folder}/{name}"))
     decoded = dict(tuples(pictures.read_images(read_pictures(spark, folder)), "path", "pixels"))
     assert list(decoded.pop("colour 1.jpg")) == pytest.approx([0, 0, 200] * 2, abs=3)
-    assert decoded == {"deep/a b.png": PIXELS[1].tobytes(), "grey.jpg": bytes([200] * 6), "empty.jpg": None, "page.jpg": None}
+    assert decoded == {
+        "deep/a b.png": PIXELS[1].tobytes(),
+        "grey.jpg": bytes([200] * 6),
+        "empty.jpg": None,
+        "page.jpg": None,
+    }
 
 
 def test_image_metadata(spark, gallery):
@@ -123,7 +134,9 @@ def test_warp_images(spark, gallery, matrix):
     expected = []
     for interpolation, border in itertools.product(resample.INTERPOLATIONS, resample.BORDERS):
         figures = plain_pixels.figures(plain_pixels.warp(PIXELS[1], matrix, interpolation, border), "mean")
-        expected.append({"image_id": 1, "interpolation": interpolation, "border": border, **shape_of(PIXELS[1]), **figures})
+        expected.append(
+            {"image_id": 1, "interpolation": interpolation, "border": border, **shape_of(PIXELS[1]), **figures}
+        )
     assert_same_rows(jobs.warp_images(spark, gallery), expected, rel=1e-6)
 
 
@@ -137,7 +150,9 @@ def test_operators_chain_on_decoded_pixels(spark, gallery, matrix):
     tables = Tables(spark, gallery)
     tinted = pictures.adjust_colors(tables.image_files, pictures.with_paths(tables.augmentations, tables.images))
     warped = pictures.warp_images(tinted, tables.augmentations)
-    [row] = rows_of(pictures.preprocess_images(warped, {"half": lambda p: p / 2}, SideLimits(10, 99), keep=["image_id"]))
+    [row] = rows_of(
+        pictures.preprocess_images(warped, {"half": lambda p: p / 2}, SideLimits(10, 99), keep=["image_id"])
+    )
     expected = plain_pixels.warp(plain_pixels.adjust(PIXELS[1], *AUGMENTATIONS[1][8:]), matrix, "linear", "nearest")
     np.testing.assert_array_equal(np.frombuffer(row["pixels"], np.float32), expected.ravel() / 2)
 
@@ -145,7 +160,9 @@ def test_operators_chain_on_decoded_pixels(spark, gallery, matrix):
 def test_training_inputs(spark, gallery, matrix, tmp_path):
     augmented = {n: plain_pixels.adjust(PIXELS[n], *AUGMENTATIONS[n][8:]) for n in (1, 2)} | {3: PIXELS[3]}
     augmented[1] = plain_pixels.warp(augmented[1], matrix, "linear", "nearest")
-    resized = {n: plain_pixels.resize(p - colour.CHANNEL_MEANS, SIDES.scale_for(*p.shape[:2])) for n, p in augmented.items()}
+    resized = {
+        n: plain_pixels.resize(p - colour.CHANNEL_MEANS, SIDES.scale_for(*p.shape[:2])) for n, p in augmented.items()
+    }
     expected, tensors = [], [np.zeros((2, 22, 18, 3)), np.zeros((2, 22, 24, 3))]
     for (batch_id, slot), n in zip(np.ndindex(2, 2), (2, 1, 3, 2)):
         canvas = tensors[batch_id][slot]

@@ -30,13 +30,21 @@ def images_of(spark, sizes):
 
 def test_input_sizes_round_half_to_even(spark):
     sized = with_input_size(images_of(spark, [(640, 480), (1600, 400), (1601, 1600), (1603, 1600), (0, 5), (None, 5)]))
-    assert tuples(sized, "image_id", "scale", "resized_width") == [(0, 5 / 3, 1067), (1, 0.833125, 1333), (2, 0.5, 800), (3, 0.5, 802)]
+    assert tuples(sized, "image_id", "scale", "resized_width") == [
+        (0, 5 / 3, 1067),
+        (1, 0.833125, 1333),
+        (2, 0.5, 800),
+        (3, 0.5, 802),
+    ]
 
 
 @pytest.mark.parametrize("rule", ["truncated", "difficult", "iscrowd", "subpixel"])
 def test_each_flag_rule_works_alone(spark, rule):
     rules = list(vars(FlagRules()))
-    boxes = [(n, 1, 0, 0, 0, 9, 0.5 if name == "subpixel" else 1, *(name == flag for flag in rules[:3])) for n, name in enumerate(rules)]
+    boxes = [
+        (n, 1, 0, 0, 0, 9, 0.5 if name == "subpixel" else 1, *(name == flag for flag in rules[:3]))
+        for n, name in enumerate(rules)
+    ]
     kept = filter_by_flags(frame(spark, "annotations", boxes), FlagRules(*(name == rule for name in rules)))
     assert [rules[n] for (n,) in tuples(kept, "ann_id")] == [name for name in rules if name != rule]
 
@@ -45,7 +53,12 @@ def test_a_crowded_image_can_be_continued_in_several_records(spark):
     session = session_with(spark, window_rows=2)
     boxes = frame(session, "annotations", [(n, 0, 0, 0, 0, 1, 1) for n in range(5)])
     records = group_annotations(boxes, images_of(session, [(9, 9)] * 2), record_size=2)
-    assert tuples(records, "image_id", "part", "boxes.ann_id") == [(0, 0, [0, 1]), (0, 1, [2, 3]), (0, 2, [4]), (1, 0, [])]
+    assert tuples(records, "image_id", "part", "boxes.ann_id") == [
+        (0, 0, [0, 1]),
+        (0, 1, [2, 3]),
+        (0, 2, [4]),
+        (1, 0, []),
+    ]
 
 
 def test_draws_are_uniform_independent_and_reproducible(spark):
@@ -107,7 +120,9 @@ def test_the_last_batch_wraps_to_the_start(spark, n_images, size, seats):
 
 def test_random_batches_follow_the_seed(spark):
     images = images_of(spark, [(9, 9)] * 20)
-    first, again, other = (tuples(plan_batches(images, BatchSettings(1, "random", seed)), "image_id", "batch_id") for seed in (1, 1, 2))
+    first, again, other = (
+        tuples(plan_batches(images, BatchSettings(1, "random", seed)), "image_id", "batch_id") for seed in (1, 1, 2)
+    )
     assert first == again != other
     assert sorted(batch for _, batch in other) == list(range(20))
 
@@ -117,7 +132,9 @@ def test_every_epoch_gets_its_own_order_of_the_same_batches(spark):
         return shuffle_batches(plan_batches(images_of(session, [(9, 9)] * 800)), epochs=20)
 
     rows = tuples(shuffled(spark), "epoch", "batch_id", "first_image_id", "position")
-    assert rows == tuples(shuffled(session_with(spark, window_rows=30)), "epoch", "batch_id", "first_image_id", "position")
+    assert rows == tuples(
+        shuffled(session_with(spark, window_rows=30)), "epoch", "batch_id", "first_image_id", "position"
+    )
     assert all(first_image == 8 * batch for _, batch, first_image, _ in rows)
     positions = np.array(rows)[:, 3].reshape(20, 100)
     assert (np.sort(positions) == np.arange(100)).all()
@@ -127,5 +144,15 @@ def test_every_epoch_gets_its_own_order_of_the_same_batches(spark):
 def test_targets_are_stored_with_the_plan_and_the_dropped_boxes(spark, awkward, tmp_path):
     preparation.prepare_training_targets(spark, awkward, str(tmp_path), BatchSettings(size=2))
     stored = Store(spark, str(tmp_path)).current()
-    assert tuples(stored.read("batches"), "batch_id", "slot", "image_id") == [(0, 0, 3), (0, 1, 2), (1, 0, 6), (1, 1, 3)]
-    assert {row["status"] for row in rows_of(stored.read("dropped_boxes"))} == {"incomplete", "no_size", "empty", "outside"}
+    assert tuples(stored.read("batches"), "batch_id", "slot", "image_id") == [
+        (0, 0, 3),
+        (0, 1, 2),
+        (1, 0, 6),
+        (1, 1, 3),
+    ]
+    assert {row["status"] for row in rows_of(stored.read("dropped_boxes"))} == {
+        "incomplete",
+        "no_size",
+        "empty",
+        "outside",
+    }

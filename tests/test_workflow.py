@@ -13,11 +13,17 @@ def test_a_stopped_run_resumes_and_ends_like_an_uninterrupted_one(spark, tiny, t
     lines, _ = plain_readers.csv_dataset(stored_rows(tiny, "csv_lines"), class_file)
     images = stored_rows(tiny, "images")
     ids = {image["path"]: image["image_id"] for image in images}
-    listed = [{**line, "ann_id": n, "image_id": ids[line["path"]]} for n, line in enumerate(lines) if line["path"] in ids]
-    train = write_tables(tmp_path / "train", images=images, annotations=[row for row in listed if row["split"] == "train"])
+    listed = [
+        {**line, "ann_id": n, "image_id": ids[line["path"]]} for n, line in enumerate(lines) if line["path"] in ids
+    ]
+    train = write_tables(
+        tmp_path / "train", images=images, annotations=[row for row in listed if row["split"] == "train"]
+    )
     n_positive = sum(sql_result(train, preparation_sql.ANCHOR_BALANCE_SQL)["n_positive"].to_pylist())
     in_validation = {row["image_id"] for row in listed if row["split"] == "val"}
-    n_marks = sum(n in in_validation for n in sql_result(tiny, inference_sql.DETECTED_LOGOS_SQL)["image_id"].to_pylist())
+    n_marks = sum(
+        n in in_validation for n in sql_result(tiny, inference_sql.DETECTED_LOGOS_SQL)["image_id"].to_pylist()
+    )
 
     assert tuples(workflow.run_stages_with_restart(spark, tiny, str(tmp_path / "out"))) == [
         (1, "infer", "waiting", None),
