@@ -26,7 +26,7 @@ def overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     found = tables.detections.where(f"label != {PADDING_LABEL} AND {BOX.is_finite}").select("image_id", "det_id", *BOX)
     truth = tables.annotations.where(BOX.is_finite).select("image_id", "ann_id", *BOX)
-    return overlap.overlap_join(found.distinct(), truth, ["image_id"]).select("det_id", "ann_id", "image_id", "iou")
+    return overlap.overlap_join(found.distinct(), truth).select("det_id", "ann_id", "image_id", "iou")
 
 
 def match_detections(spark: SparkSession, data_dir: str, settings: MatchSettings = MatchSettings()) -> DataFrame:

@@ -27,10 +27,10 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return pictures.read_images(Tables(spark, data_dir).picture_files(), pictures.DIGEST)
 
 
-def image_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return each picture's size, read from its header, and whether the catalogue agrees."""
+def image_metadata(spark: SparkSession, data_dir: str, output: str | None = None, jpeg: bool = False) -> DataFrame:
+    """Store and return the size in each PNG (on request also JPEG) header, and whether the catalogue agrees."""
     tables = Tables(spark, data_dir)
-    sizes = pictures.compare_with_catalogue(pictures.header_sizes(tables.image_files), tables.images)
+    sizes = pictures.compare_with_catalogue(pictures.header_sizes(tables.image_files, jpeg), tables.images)
     return output_store(spark, output, "picture-sizes").replace({"sizes": sizes}).read("sizes")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxwright.imaging.colour import swatch_responses, to_unit_range
 from boxwright.imaging.rows import Row
 from boxwright.operators.annotations import group_annotations
-from boxwright.operators.pictures import map_pictures
+from boxwright.operators.pictures import map_pictures, with_details
 from boxwright.sinks.store import Version
 
 _BOXES_PER_TASK_ROW = 1024
@@ -24,7 +24,7 @@ def box_features(files: DataFrame, images: DataFrame, boxes: DataFrame) -> DataF
     declared = images.selectExpr("image_id", "path", "split", "array(height, width) AS declared_shape")
     records = group_annotations(boxes, images, _BOXES_PER_TASK_ROW).where("n_boxes > 0").join(declared, "image_id")
     schema, uses = "ann_id bigint, label bigint, features array<double>", ["boxes", "declared_shape"]
-    return map_pictures(files.join(records, "path"), _describe_boxes, schema, ["image_id", "split"], uses)
+    return map_pictures(with_details(files, records), _describe_boxes, schema, ["image_id", "split"], uses)
 
 
 def _describe_boxes(pixels: np.ndarray | None, row: Row) -> Iterator[Row]:

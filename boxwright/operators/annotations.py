@@ -10,6 +10,7 @@ from boxwright.functions.sql import ceil_div, exprs, named
 from boxwright.operators.classes import for_every_class
 from boxwright.operators.resizing import HAS_SIZE
 from boxwright.plans.ordered import number_rows
+from boxwright.plans.shaping import detached
 
 IS_COMPLETE = f"(label IS NOT NULL AND {BOX.is_finite})"
 _STATUS = f"""CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete'
@@ -47,7 +48,7 @@ def dropped_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:
 def check_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:
     """Every box with its ``status`` and with ``n_valid``, the number of valid boxes in its image."""
     counts = valid_boxes(annotations, images).groupBy("image_id").agg(*named(n_valid="count(*)"))
-    return _with_status(annotations, images, "left").join(counts, "image_id", "left").fillna(0, ["n_valid"])
+    return _with_status(annotations, images, "left").join(detached(counts), "image_id", "left").fillna(0, ["n_valid"])
 
 
 def filter_by_flags(annotations: DataFrame, drop: FlagRules = FlagRules()) -> DataFrame:
@@ -66,7 +67,7 @@ def on_images(rows: DataFrame, images: DataFrame) -> DataFrame:
 
 def split_by_ids(rows: DataFrame, listed: DataFrame, split: str = "val") -> DataFrame:
     """Move to ``split`` the rows that agree with some row of ``listed`` in all of its columns. Repeats do no harm."""
-    moved = rows.join(listed.distinct().withColumn("_listed_as", F.lit(split)), listed.columns, "left")
+    moved = rows.join(detached(listed.distinct()).withColumn("_listed_as", F.lit(split)), listed.columns, "left")
     return moved.withColumn("split", F.coalesce("_listed_as", "split")).select(*rows.columns)
 
 

@@ -1,14 +1,22 @@
 """Statistics of box shapes that guide the choice of anchors."""
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX
-from boxwright.functions.sql import literal, named
+from boxwright.functions.sql import double, exprs, finite, literal, named, truncate
+from boxwright.plans.workspace import materialize
+
+_RATIO = f"try_divide({BOX.height}, {BOX.width})"
+
+# The logarithm of a double lies within 750 of 0, so the first histogram has at most 96,000 bins. Each later one has
+# _ZOOM_STEP bins for each of the few that an iteration divides. Powers of two keep the bins exactly nested.
+_FIRST_ZOOM = 64
+_ZOOM_STEP = 256
 
 
 def approx_box_quantiles(
@@ -18,7 +26,7 @@ def approx_box_quantiles(
 
     A value's rank is off by at most 1 / ``accuracy`` of the label's boxes. Only the sketches are shuffled.
     """
-    measures = {"side": f"sqrt({BOX.area()})", "ratio": f"try_divide({BOX.height}, {BOX.width})"}
+    measures = {"side": f"sqrt({BOX.area()})", "ratio": _RATIO}
     shares = literal(pct / 100 for pct in percents)
     sketches = named(**{name: f"percentile_approx({value}, {shares}, {accuracy})" for name, value in measures.items()})
     return (
@@ -33,37 +41,49 @@ def approx_box_quantiles(
 def fit_anchor_ratios(
     boxes: DataFrame, start: Sequence[float] = (0.5, 1, 2), tolerance: float = 0.001, max_iterations: int = 50
 ) -> DataFrame:
-    """Fit anchor ratios to non-empty boxes by k-means on the logarithm of height over width.
+    """Fit anchor ratios to non-empty boxes by exact k-means on the logarithm of height over width.
 
-    Each iteration is one aggregation over the cached distinct ratios, and returns a count and a sum per centre.
+    Rather than scan the boxes once per iteration, k-means runs on a histogram. That is exact as long as no bin is
+    divided between two centres, so the divided bins are zoomed into until there are none: a handful of scans in all.
     """
-    values = boxes.groupBy(*named(value=f"ln({BOX.height} / {BOX.width})")).agg(*named(n="count(*)")).persist()
-    centres = [math.log(ratio) for ratio in start]
-    try:
-        for iteration in range(1, max_iterations + 1):
-            counts, means = _assign_to_nearest(values, centres)
-            moves = [abs(mean - centre) for mean, centre in zip(means, centres)]
-            centres = means
-            if max(moves) < tolerance:
-                break
-    finally:
-        values.unpersist()
-    fitted = {
-        "ratio_no": range(len(centres)),
-        "ratio": [math.exp(centre) for centre in centres],
-        "n_boxes": counts,
-        "rounds": [iteration] * len(centres),
-    }
-    schema = "ratio_no int, ratio double, n_boxes bigint, rounds int"
-    return boxes.sparkSession.createDataFrame(pa.table(fitted), schema)
-
-
-def _assign_to_nearest(values: DataFrame, centres: list[float]) -> tuple[list[int], list[float]]:
-    """How many values lie nearest to each centre, and their mean. A centre without values stays where it is."""
-    distances = "array(" + ", ".join(f"abs(value - {literal(centre)})" for centre in centres) + ")"
-    nearest = values.withColumn("centre", F.expr(f"array_position({distances}, array_min({distances})) - 1"))
-    totals = nearest.groupBy("centre").agg(*named(n="sum(n)", mean="sum(n * value) / sum(n)")).collect()
-    counts, means = [0] * len(centres), list(centres)
-    for total in totals:
-        counts[total.centre], means[total.centre] = total.n, total.mean
-    return counts, means
+    values = materialize(boxes.select(*named(value=f"ln({_RATIO})")).where(finite("value")))
+    bins = _histogram(values, double(_FIRST_ZOOM))
+    while True:
+        fitted, divided = _k_means(bins, np.log(start), tolerance, max_iterations)
+        if not divided.any():
+            return boxes.sparkSession.createDataFrame(fitted, "ratio_no int, ratio double, n_boxes bigint, rounds int")
+        # Finer bins shift the centres a little, so the neighbouring bins are likely to be needed next.
+        chosen = divided | np.roll(divided, 1) | np.roll(divided, -1)
+        cases = (
+            f"WHEN {_bin(double(zoom))} IN ({', '.join(map(double, numbers))}) THEN {double(zoom * _ZOOM_STEP)}"
+            for zoom, numbers in bins[chosen].groupby("zoom").bin
+        )
+        bins = pd.concat([bins[~chosen], _histogram(values, f"CASE {' '.join(cases)} END")]).sort_values("low")
+
+
+def _bin(zoom: str) -> str:
+    return truncate(f"value * {zoom}")
+
+
+def _histogram(values: DataFrame, zoom: str) -> pd.DataFrame:
+    """Bins of width 1 / ``zoom`` over the values for which that formula is not null."""
+    binned = values.withColumns(exprs(zoom=zoom)).where("zoom IS NOT NULL").groupBy("zoom", *named(bin=_bin("zoom")))
+    summary = binned.agg(*named(low="min(value)", high="max(value)", n="count(*)", total="sum(value)"))
+    return summary.toArrow().to_pandas().sort_values("low")
+
+
+def _k_means(
+    bins: pd.DataFrame, centres: np.ndarray, tolerance: float, max_iterations: int
+) -> tuple[pa.Table, np.ndarray]:
+    """The fitted centres, and which bins some iteration had to divide. A centre without values stays where it is."""
+    divided = np.zeros(len(bins), bool)
+    points = np.stack([bins.low, bins.high, (bins.total / bins.n).clip(bins.low, bins.high)])
+    for iteration in range(1, max_iterations + 1):
+        of_low, of_high, nearest = abs(points[:, :, None] - centres).argmin(axis=2)
+        divided |= of_low != of_high
+        counts, totals = (np.bincount(nearest, weights, len(centres)) for weights in (bins.n, bins.total))
+        centres, before = np.divide(totals, counts, out=centres.copy(), where=counts > 0), centres
+        if abs(centres - before).max() < tolerance:
+            break
+    columns = [range(len(centres)), np.exp(centres), counts, [iteration] * len(centres)]
+    return pa.table(dict(zip(("ratio_no", "ratio", "n_boxes", "rounds"), columns))), divided

@@ -46,6 +46,8 @@ _EVERY_SIZE = sum(1 << bit for bit in _FIRST_BIT.values())
 _EVERY_THRESHOLD = (1 << len(IOU_PERCENTS)) - 1
 _SIZE_ROWS = f"inline({literal({'size': size, 'first_bit': bit} for size, bit in _FIRST_BIT.items())})"
 _THRESHOLD_ROWS = f"posexplode({literal(IOU_PERCENTS)}) AS (bit, iou_pct)"
+_SHARE_INSIDE = f"IF({intersection(BOX, OTHER)} > 0, try_divide({intersection(BOX, OTHER)}, {BOX.area()}), 0D)"
+_OVERLAP = f"IF(is_crowd, {_SHARE_INSIDE}, {iou(BOX, OTHER, inclusive=False)})"
 _GROUP = ["image_id", "epoch", "label"]
 _CURVE = ["epoch", "label", "size"]
 
@@ -127,24 +129,28 @@ def _ranked_detections(detections: DataFrame, class_map: DataFrame, score_thresh
     return best_distinct(usable, _GROUP, max(CAPS), crowded_images(detections, PER_SNAPSHOT))
 
 
-def _candidates(ranked: DataFrame, truth: DataFrame) -> DataFrame:
+def _match(ranked: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per detection, with the settings in which it is a true (``tp``) and a false positive (``fp``)."""
+    close_enough = f"{_OVERLAP} >= {double(min(IOU_PERCENTS) / 100)}"
+    return nearby_join(ranked, truth, close_enough, same_label=True, keep_unpaired=True, then=_settle_claims)
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
     """Every detection with the boxes that it could come to claim.
 
     The detection at rank r finds at most r - 1 boxes taken, so among boxes that are treated alike it never gets past
     its r best. That bounds what the fold sees, however many boxes an image has, and changes no outcome.
     """
-    shared = intersection(BOX, OTHER)
-    on_crowd = f"IF({shared} > 0, try_divide({shared}, {BOX.area()}), 0D)"
-    overlap = f"IF(is_crowd, {on_crowd}, {iou(BOX, OTHER, inclusive=False)})"
-    close_enough = f"{overlap} >= {double(min(IOU_PERCENTS) / 100)}"
-    pairs = nearby_join(ranked, truth, ["image_id", "label"], close_enough, keep_unpaired=True)
-    rated = pairs.withColumns(exprs(overlap=overlap, own_sizes=_sizes_of(BOX.area()))).drop(*BOX, *OTHER)
+    rated = pairs.withColumns(exprs(overlap=_OVERLAP, own_sizes=_sizes_of(BOX.area()))).drop(*BOX, *OTHER)
     choice = f"row_number() {over(['det_id', *_GROUP, 'is_crowd', 'counts_in'], ['overlap DESC', 'ann_id DESC'])}"
     return rated.withColumns(exprs(choice=choice)).where(f"choice <= {max(CAPS)} AND choice <= rank")
 
 
-def _match(ranked: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per detection, with the settings in which it is a true (``tp``) and a false positive (``fp``)."""
+def _settle_claims(pairs: DataFrame) -> DataFrame:
+    """Go through each image's and label's bids in order.
+
+    A bid offers a detection to a box in some settings. It wins those in which neither has a claim yet.
+    """
     reached = " + ".join(f"IF(overlap >= {double(pct / 100)}, {1 << n}, 0)" for n, pct in enumerate(IOU_PERCENTS))
 
     def bid(counts: str, sizes: str) -> str:
@@ -156,7 +162,7 @@ def _match(ranked: DataFrame, truth: DataFrame) -> DataFrame:
         detections="collect_set(struct(det_id, rank, score, own_sizes))",
         bids=f"sort_array(flatten(collect_list(IF(ann_id IS NULL, NULL, {both_bids}))), false)",
     )
-    groups = _candidates(ranked, truth).groupBy(*_GROUP).agg(*gathered)
+    groups = _candidates(pairs).groupBy(*_GROUP).agg(*gathered)
 
     def claimed(condition: str) -> str:
         return f"aggregate(claims, 0L, (bits, claim) -> IF({condition}, bits | claim.bits, bits))"

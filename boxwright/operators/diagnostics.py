@@ -20,21 +20,19 @@ def error_breakdown(trial: Trial, loose_iou: float = 0.1) -> DataFrame:
     on the background.
     """
     threshold = double(trial.iou_threshold)
-    matches = trial.matches(report_from=loose_iou).drop("ann_id", *OTHER)
-    beside_others = nearby_join(
-        matches,
-        trial.truth.withColumnRenamed("label", "true_label"),
-        ["image_id"],
-        f"coalesce(iou, 0D) < {threshold} AND label != true_label AND {PAIR_IOU} >= {threshold}",
-        min_iou=trial.iou_threshold,
-        keep_unpaired=True,
-    )
     kind = f"""CASE WHEN is_tp THEN 'tp'
                     WHEN max(iou) >= {threshold} THEN 'duplicate'
                     WHEN count(true_label) > 0 THEN 'wrong_class'
                     WHEN max(iou) >= {double(loose_iou)} THEN 'loose'
                     ELSE 'background' END"""
-    kinds = beside_others.groupBy(*trial.class_keys, "image_id", "det_id", "is_tp").agg(*named(kind=kind))
+    kinds = nearby_join(
+        trial.matches(report_from=loose_iou).drop("ann_id", *OTHER),
+        trial.truth.withColumnRenamed("label", "true_label"),
+        f"coalesce(iou, 0D) < {threshold} AND label != true_label AND {PAIR_IOU} >= {threshold}",
+        min_iou=trial.iou_threshold,
+        keep_unpaired=True,
+        then=lambda pairs: pairs.groupBy(*trial.class_keys, "image_id", "det_id", "is_tp").agg(*named(kind=kind)),
+    )
     counts = kinds.groupBy(*trial.class_keys).agg(*named(**{f"n_{k}": f"count_if(kind = '{k}')" for k in _KINDS}))
     return class_report(trial, counts).withColumns(exprs(n_missed="n_truth - n_tp")).drop("class_name", "n_truth")
 
@@ -43,7 +41,7 @@ def class_confusion(trial: Trial) -> DataFrame:
     """Count the true boxes of each class by the label of the best-scored detection on them, or -1 for none."""
     runs = trial.runs.columns
     detections = trial.detections.withColumnRenamed("label", "found_label")
-    pairs = overlap_join(detections, trial.truth, ["image_id"], trial.iou_threshold)
+    pairs = overlap_join(detections, trial.truth, trial.iou_threshold)
     best = top_per_group(pairs, ["ann_id", "image_id", *runs], ["-score", "det_id"])
     found = best.groupBy(*trial.class_keys, "found_label").agg(*named(n_boxes="count(*)"))
 

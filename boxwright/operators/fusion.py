@@ -5,6 +5,7 @@ column that tells an image's logos apart, such as ``rank`` or ``det_id``.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from boxwright.operators.detections import (
 from boxwright.operators.overlap import PAIR_IOU, crowded_with_boxes, nearby_join
 from boxwright.operators.resizing import to_original_size
 from boxwright.plans.ordered import top_per_group
+from boxwright.plans.shaping import detached
 from boxwright.plans.workspace import materialize
 
 RESULT_COLUMNS = ("image_id", "source", "entry", "word_id", *BOX, "class", "prob")
@@ -89,16 +91,9 @@ def _distinct_words(ocr_words: DataFrame) -> DataFrame:
     return usable_words(ocr_words).select("image_id", "word_id", *BOX, "conf_ocr", "text").distinct()
 
 
-def _beside_words(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettings, keep_unpaired: bool) -> DataFrame:
-    return nearby_join(
-        logos,
-        _distinct_words(ocr_words),
-        ["image_id"],
-        settings.is_pair,
-        min_iou=settings.iou_threshold,
-        keep_unpaired=keep_unpaired,
-        crowds=crowded_with_boxes(ocr_words),
-    )
+def _beside_words(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettings, **options: object) -> DataFrame:
+    words, crowds = _distinct_words(ocr_words), crowded_with_boxes(ocr_words)
+    return nearby_join(logos, words, settings.is_pair, min_iou=settings.iou_threshold, crowds=crowds, **options)
 
 
 def with_fused_class(pairs: DataFrame, settings: FusionSettings = FusionSettings()) -> DataFrame:
@@ -120,7 +115,7 @@ def with_fused_class(pairs: DataFrame, settings: FusionSettings = FusionSettings
 
 def fuse_ocr(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """Every pair of a logo and a word on top of it, with the pair's ``iou``, ``class`` and ``prob``."""
-    return with_fused_class(_beside_words(logos.distinct(), ocr_words, settings, keep_unpaired=False), settings)
+    return with_fused_class(_beside_words(logos.distinct(), ocr_words, settings), settings)
 
 
 def merge_logos_and_words(
@@ -133,8 +128,8 @@ def merge_logos_and_words(
     service's scale of 0 to 100. Logos go by falling confidence, then by the column that ``entry`` names.
     """
     logos = logos.select("image_id", F.col(entry).cast("bigint").alias("entry"), "class_name", "conf", *BOX)
-    pairs = _beside_words(logos, ocr_words, settings, keep_unpaired=True)
-    first_pairs = top_per_group(pairs, ["image_id", "entry"], ["word_id IS NULL", "word_id"])
+    first_word = partial(top_per_group, keys=["image_id", "entry"], order=["word_id IS NULL", "word_id"])
+    first_pairs = _beside_words(logos, ocr_words, settings, keep_unpaired=True, then=first_word)
     unless_lone = {
         "source": "IF(word_id IS NULL, 'logo', 'pair')",
         "class": "IF(word_id IS NULL, class_name, class)",
@@ -143,7 +138,7 @@ def merge_logos_and_words(
     fused = with_fused_class(first_pairs, settings).withColumns(exprs(**unless_lone))
     marks = materialize(fused.select(*RESULT_COLUMNS, "class_name", "conf"))
 
-    paired_images = marks.where("source = 'pair'").select("image_id").distinct().withColumns(exprs(has_pair="true"))
+    paired_images = detached(marks.where("source = 'pair'").selectExpr("image_id", "true AS has_pair").distinct())
     same_spot = ["image_id", *BOX, "IF(has_pair, NULL, entry)"]
     pairs_first = ["word_id IS NULL", "-conf", "entry"]
     kept = top_per_group(marks.join(paired_images, "image_id", "left"), same_spot, pairs_first)
@@ -161,7 +156,7 @@ def newest_marks(
     settings: FusionSettings = FusionSettings(),
 ) -> DataFrame:
     """Each image's marks from its suppressed stored detections in the highest epoch that ``epochs`` lists for it."""
-    newest = epochs.groupBy("image_id").agg(*named(epoch="max(epoch)"))
+    newest = detached(epochs.groupBy("image_id").agg(*named(epoch="max(epoch)")))
     # A detection that is not confident cannot suppress one that is.
     confident = scoring_above(detections, settings.confidence).select(*DETECTION_COLUMNS)
     current = materialize(confident.join(newest, ["image_id", "epoch"], "left_semi"))

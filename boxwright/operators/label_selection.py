@@ -62,5 +62,6 @@ def _renumbered(dataset: Dataset, chosen: DataFrame) -> Dataset:
         return rows.withColumn("label", F.col("new_label")).drop("new_label")
 
     boxes = relabelled(dataset.boxes.join(numbered.drop("code"), ["edition", "label"]))
-    images = dataset.images.join(boxes, ["edition", "split", "image_key"], "left_semi")
+    shown = boxes.select("edition", "split", "image_key").distinct()
+    images = dataset.images.join(shown, shown.columns, "left_semi")
     return replace(dataset, images=images, boxes=boxes, classes=relabelled(numbered))

@@ -106,11 +106,14 @@ class Trial:
         """
         runs = self.runs.columns
         min_iou = self.iou_threshold if report_from is None else min(report_from, self.iou_threshold)
-        picks = pick_true_boxes(self.detections, self.truth, ["det_id", *runs], min_iou)
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        rivals = over(["image_id", "label", "ann_id", *runs], ["-score", "det_id"], frame)
-        contested = picks.withColumns(exprs(rival_iou=f"max(iou) {rivals}"))
-        return contested.withColumns(exprs(is_tp=is_hit(double(self.iou_threshold))))
+        rivals = over(["image_id", "ann_id", *runs], ["-score", "det_id"], frame)
+
+        def judge(picks: DataFrame) -> DataFrame:
+            contested = picks.withColumns(exprs(rival_iou=f"max(iou) {rivals}"))
+            return contested.withColumns(exprs(is_tp=is_hit(double(self.iou_threshold))))
+
+        return best_overlap(self.detections, self.truth, ["det_id", *runs], min_iou, same_label=True, then=judge)
 
     def explained_matches(self) -> DataFrame:
         """``matches`` with every pick: a detection that touches no box of its label picks the first, at IoU 0."""
@@ -125,11 +128,6 @@ def true_boxes(annotations: DataFrame, class_map: DataFrame) -> DataFrame:
     return with_known_label(annotations.where(BOX.is_finite), class_map).select("image_id", "ann_id", "label", *BOX)
 
 
-def pick_true_boxes(detections: DataFrame, truth: DataFrame, row_key: Sequence[str], min_iou: float) -> DataFrame:
-    """Give each detection the true box of its image and label that it overlaps most, if that reaches ``min_iou``."""
-    return best_overlap(detections, truth, ["image_id", "label"], row_key, min_iou)
-
-
 def is_hit(threshold: str) -> str:
     """True for a row of ``Trial.matches`` that is the first to reach its true box at this IoU threshold."""
     return f"(coalesce(iou, 0D) >= {threshold} AND coalesce(rival_iou, 0D) < {threshold})"

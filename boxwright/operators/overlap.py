@@ -5,7 +5,7 @@ An image with more than ``Limits.join_partners`` boxes on the right is cut into
 full into lanes. Both become part of the join key, which bounds the rows that any key brings together. No pair is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,83 +14,111 @@ from boxwright.functions.boxes import BOX, Box, iou
 from boxwright.functions.sql import ceil_div, clamp, double, exprs, named
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
+from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import top_per_group
-from boxwright.plans.workspace import materialize
 
 OTHER = Box.named("other_")
 PAIR_IOU = iou(BOX, OTHER, inclusive=True)
 
+Step = Callable[[DataFrame], DataFrame]
+
 _BOXES_PER_TILE = 4
 _MAX_TILES_PER_SIDE = 256
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def crowded_with_boxes(boxes: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
     """The groups with more boxes than a row may be compared with."""
     return Crowds.find(boxes, keys, Limits.of(boxes).join_partners)
 
 
-def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str], min_iou: float = 0.0) -> DataFrame:
-    """Pair the boxes that agree in ``on`` and whose inclusive ``iou`` is positive and at least ``min_iou``.
+def overlap_join(left: DataFrame, right: DataFrame, min_iou: float = 0.0) -> DataFrame:
+    """Pair the boxes of an image whose inclusive ``iou`` is positive and at least ``min_iou``.
 
-    Both sides need finite corners. The right side's come back as ``other_x1`` to ``other_y2``.
+    Both sides need ``image_id`` and finite corners. The right side's come back as ``other_x1`` to ``other_y2``.
     """
-    pairs = nearby_join(left, right, on, _reaches(min_iou), min_iou=min_iou)
-    return pairs.withColumn("iou", F.expr(PAIR_IOU))
+    return nearby_join(left, right, _reaches(min_iou), min_iou=min_iou).withColumn("iou", F.expr(PAIR_IOU))
 
 
 def best_overlap(
     left: DataFrame,
     truth: DataFrame,
-    on: Sequence[str],
     row_key: Sequence[str],
     min_iou: float = 0.0,
+    *,
+    same_label: bool = False,
     crowds: Crowds | None = None,
+    then: Step = _unchanged,
 ) -> DataFrame:
     """Give each left row the true box that it overlaps most, the lowest ``ann_id`` on ties.
 
-    ``row_key`` tells apart the left rows that agree in ``on``; copies collapse into one row. ``iou`` and the true
-    box's columns are null where no box touches the row and reaches ``min_iou``.
+    ``row_key`` tells apart the left rows of an image; copies collapse into one row. ``iou`` and the true box's columns
+    are null where no box touches the row and reaches ``min_iou``. The other arguments are those of ``nearby_join``.
     """
-    pairs = nearby_join(left, truth, on, _reaches(min_iou), min_iou=min_iou, keep_unpaired=True, crowds=crowds)
-    scored = pairs.withColumn("iou", F.expr(f"IF(ann_id IS NULL, NULL, {PAIR_IOU})"))
-    return top_per_group(scored, [*row_key, *on], ["-coalesce(iou, 0D)", "ann_id"])
+
+    def pick(pairs: DataFrame) -> DataFrame:
+        rated = pairs.withColumn("iou", F.expr(f"IF(ann_id IS NULL, NULL, {PAIR_IOU})"))
+        return then(top_per_group(rated, [*row_key, "image_id"], ["-coalesce(iou, 0D)", "ann_id"]))
+
+    options = {"min_iou": min_iou, "same_label": same_label, "crowds": crowds}
+    return nearby_join(left, truth, _reaches(min_iou), keep_unpaired=True, then=pick, **options)
 
 
 def nearby_join(
     left: DataFrame,
     right: DataFrame,
-    on: Sequence[str],
     condition: str,
     *,
     min_iou: float = 0.0,
+    same_label: bool = False,
     keep_unpaired: bool = False,
     crowds: Crowds | None = None,
+    then: Step = _unchanged,
 ) -> DataFrame:
-    """Join boxes under a condition that only touching boxes with an inclusive IoU of ``min_iou`` or more can meet.
-
-    With ``keep_unpaired``, every left row appears at least once, if need be with nulls for the right side. In a
-    crowded image such null rows may also stand beside real pairs, so use it only ahead of an aggregation.
-    Pass ``crowds`` if a cheaper table than ``right`` reveals the crowded images.
+    """Join the boxes of each image under a condition that only touching boxes can meet.
+
+    Args:
+        left: Rows with ``image_id`` and a finite box.
+        right: The same; in the condition and the result, its box is ``other_x1`` to ``other_y2``.
+        condition: What makes a pair.
+        min_iou: An inclusive IoU that all pairs are known to reach. The higher, the fewer boxes are compared.
+        same_label: Whether pairs must also agree in ``label``.
+        keep_unpaired: Whether every left row appears at least once, if need be with nulls for the right side. In a
+            crowded image such rows may also stand beside real pairs, so ``then`` should reduce them.
+        crowds: The crowded images, if a cheaper table than ``right`` reveals them.
+        then: A per-image step. It is applied to ordinary and crowded images apart, so the former need no new shuffle.
     """
+    keys = ["image_id", "label"] if same_label else ["image_id"]
     right = right.withColumnsRenamed(dict(zip(BOX, OTHER)))
-    output = [*left.columns, *(name for name in right.columns if name not in on)]
-    crowds = crowded_with_boxes(right, on) if crowds is None else crowds
-    keys = list(on)
-    if crowds:
-        grids = _fit_grids(crowds.inside(right), keys, _core(OTHER, min_iou))
-        left = _tiled(left, grids, keys, _core(BOX, min_iou), "_left")
-        right = _tiled(right, grids, keys, _core(OTHER, min_iou), "_right")
-        left, right = _in_lanes(left, right, [*keys, "_tile_x", "_tile_y"])
-        keys += ["_tile_x", "_tile_y", "_lane"]
-        # Two boxes may share several tiles; only the first of those reports the pair.
-        first_shared = "_tile_x = greatest(_left_x, _right_x) AND _tile_y = greatest(_left_y, _right_y)"
-        condition = f"{first_shared} AND ({condition})"
-        # Size estimates do not see that tiling multiplies rows, so neither side may be broadcast on their word.
-        right = right.hint("merge")
-    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    same_key = " AND ".join(f"{key} = _right_{key}" for key in keys)
-    how = "left" if keep_unpaired else "inner"
-    return left.join(right, F.expr(f"{same_key} AND ({condition})"), how).select(*output)
+    output = [*left.columns, *(name for name in right.columns if name not in keys)]
+
+    def join(rows: DataFrame, partners: DataFrame, shared: list[str], tests: list[str]) -> DataFrame:
+        partners = partners.withColumnsRenamed({key: f"_right_{key}" for key in shared})
+        accepted = F.expr(" AND ".join([*tests, f"({condition})"]))
+        return then(rows.join(partners, accepted, "left" if keep_unpaired else "inner").select(*output))
+
+    crowds = crowded_with_boxes(right) if crowds is None else crowds
+    # As a range, the label stays out of the join key, so rows that are partitioned by image stay where they are.
+    alike = ["image_id = _right_image_id", *(f"{key} BETWEEN _right_{key} AND _right_{key}" for key in keys[1:])]
+    ordinary = join(crowds.outside(left), crowds.outside(right), keys, alike)
+    if not crowds:
+        return ordinary
+
+    grids = _fit_grids(crowds.inside(right), _core(OTHER, min_iou))
+    tiled_left = _tiled(crowds.inside(left), grids, _core(BOX, min_iou), "_left")
+    tiled_right = _tiled(crowds.inside(right), grids, _core(OTHER, min_iou), "_right")
+    laned_left, laned_right = _in_lanes(tiled_left, tiled_right, [*keys, "_tile_x", "_tile_y"])
+    place = [*keys, "_tile_x", "_tile_y", "_lane"]
+    # Two boxes may share several tiles; only the first of those reports the pair.
+    tests = [
+        *(f"{key} = _right_{key}" for key in place),
+        *(f"_tile_{a} = greatest(_left_{a}, _right_{a})" for a in "xy"),
+    ]
+    # Size estimates do not see that tiling multiplies rows, so neither side may be broadcast on their word.
+    return ordinary.unionByName(join(laned_left, laned_right.hint("merge"), place, tests))
 
 
 def _reaches(min_iou: float) -> str:
@@ -109,8 +137,8 @@ def _core(box: Box, min_iou: float) -> Box:
     return Box(f"({x} - {half_x})", f"({y} - {half_y})", f"({x} + {half_x})", f"({y} + {half_y})")
 
 
-def _fit_grids(rows: DataFrame, keys: list[str], core: Box) -> DataFrame:
-    """Lay a grid over the bulk of each group's boxes, with tiles no smaller than a typical core."""
+def _fit_grids(rows: DataFrame, core: Box) -> DataFrame:
+    """Lay a grid over the bulk of each image's boxes, with tiles no smaller than a typical core."""
     axes = {"x": (core.centre_x, core.width), "y": (core.centre_y, core.height)}
     grid = {"_tiles": f"least({_MAX_TILES_PER_SIDE}, ceil(sqrt(count(*) / {_BOXES_PER_TILE})))"}
     for axis, (centre, length) in axes.items():
@@ -119,21 +147,21 @@ def _fit_grids(rows: DataFrame, keys: list[str], core: Box) -> DataFrame:
         grid[f"_origin_{axis}"] = f"{bulk}[0]"
         grid[f"_step_{axis}"] = f"greatest(({bulk}[1] - {bulk}[0]) / {grid['_tiles']}, {typical}, 1e-6D)"
     # Approximate percentiles vary from one evaluation to the next, and both sides must see the same grid.
-    return materialize(rows.groupBy(*keys).agg(*named(**grid)))
+    return lookup_table(rows.groupBy("image_id").agg(*named(**grid)))
 
 
-def _tiled(rows: DataFrame, grids: DataFrame, keys: list[str], core: Box, side: str) -> DataFrame:
-    """Repeat each row for every tile that its core covers. A group without a grid is a single tile."""
+def _tiled(rows: DataFrame, grids: DataFrame, core: Box, side: str) -> DataFrame:
+    """Repeat each row for every tile that its core covers. An image without a grid is a single tile."""
 
     def tile(position: str, axis: str) -> str:
         inside_grid = clamp(f"({position} - _origin_{axis}) / _step_{axis}", 0, "_tiles - 1")
         return f"int({inside_grid})"
 
-    rows = rows.join(grids, keys, "left")
+    rows = rows.join(grids, "image_id", "left")
     for axis, low, high in (("x", core.x1, core.x2), ("y", core.y1, core.y2)):
         rows = rows.withColumn(f"{side}_{axis}", F.expr(tile(low, axis)))
         rows = rows.withColumn(f"_tile_{axis}", F.expr(f"explode(sequence({side}_{axis}, {tile(high, axis)}))"))
-    return rows.drop(*(name for name in grids.columns if name not in keys))
+    return rows.drop(*grids.columns[1:])
 
 
 def _in_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,7 @@
 """Jobs over tables of pictures.
 
 A picture is a row with either the encoded file in ``content``, or ``pixels`` (8-bit BGR, row by row) with ``height``
-and ``width``. Every operator takes both forms. Settings are matched to pictures by ``image_id``, or by ``path``
-if the pictures have no id. Decoding comes last, so only encoded bytes are shuffled.
+and ``width``. Every operator takes both forms. Decoding comes last, so only encoded bytes are shuffled.
 """
 
 import hashlib
@@ -15,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxwright.functions.sql import exprs, named
-from boxwright.imaging import colour, png, resample
+from boxwright.functions.headers import jpeg_size, png_size
+from boxwright.functions.sql import named
+from boxwright.imaging import colour, resample
 from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, from_batches, in_batches, with_pixels
 from boxwright.operators.augmentation import COLOURS, size_free_transforms
 from boxwright.operators.resizing import SideLimits
+from boxwright.plans.shaping import computed_once, spread
 
 Normalise = Callable[[np.ndarray], np.ndarray]
 
@@ -60,8 +61,13 @@ def with_paths(rows: DataFrame, images: DataFrame) -> DataFrame:
     return rows.join(images.select("image_id", "path"), "image_id")
 
 
-def _with_settings(pictures: DataFrame, settings: DataFrame) -> DataFrame:
-    return pictures.join(settings, "image_id" if "image_id" in pictures.columns else "path")
+def with_details(pictures: DataFrame, details: DataFrame) -> DataFrame:
+    """Join pictures with one row of details each, by ``image_id`` or else ``path``.
+
+    The details are hashed and the pictures stream past them unsorted, in enough tasks for the work on their pixels.
+    """
+    key = "image_id" if "image_id" in pictures.columns else "path"
+    return spread(pictures, key).join(details.hint("shuffle_hash"), key)
 
 
 def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -77,14 +83,10 @@ def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence
     return map_pictures(files, work, f"readable boolean, {SHAPE}" + (f", {outlet.schema}" if outlet else ""), keep)
 
 
-def header_sizes(files: DataFrame) -> DataFrame:
-    """Each file's ``width``, ``height`` and ``aspect_ratio`` from its PNG header, or nulls. Decodes nothing."""
-    opening = (png.SIGNATURE + b"\x00\x00\x00\x0dIHDR").hex()
-    width, height = (f"try_cast(conv(hex(substring(content, {start}, 4)), 16, 10) AS INT)" for start in (17, 21))
-    has_header = f"substring(content, 1, 16) = X'{opening}' AND length(content) >= 33 AND {width} > 0 AND {height} > 0"
-    sides = named(width=f"IF({has_header}, {width}, NULL)", height=f"IF({has_header}, {height}, NULL)")
-    sizes = files.select("path", *sides)
-    return sizes.withColumns(exprs(aspect_ratio="width / height"))
+def header_sizes(files: DataFrame, jpeg: bool = True) -> DataFrame:
+    """Each file's ``width``, ``height`` and ``aspect_ratio`` from its PNG or JPEG header, or nulls. Decodes nothing."""
+    size = f"coalesce({png_size('content')}, {jpeg_size('content')})" if jpeg else png_size("content")
+    return computed_once(files, size=size).selectExpr("path", "size.*", "size.width / size.height AS aspect_ratio")
 
 
 def sizes_by_path(images: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def warp_images(
             warped = warp_by(pixels, row, interpolation, border, fill, relative_shift)
             yield {"interpolation": interpolation, "border": border, **describe(warped, outlet)}
 
-    moved = _with_settings(pictures, invertible_transforms(augmentations))
+    moved = with_details(pictures, invertible_transforms(augmentations))
     schema = f"interpolation string, border string, {SHAPE}, {outlet.schema}"
     return map_pictures(moved, work, schema, ["image_id"], TRANSFORM)
 
@@ -181,5 +183,5 @@ def adjust_colors(pictures: DataFrame, augmentations: DataFrame, outlet: Outlet
         if pixels is not None:
             yield describe(recolour_by(pixels, row), outlet)
 
-    tinted = _with_settings(pictures, augmentations)
+    tinted = with_details(pictures, augmentations)
     return map_pictures(tinted, work, f"{SHAPE}, {outlet.schema}", ["image_id"], COLOURS)

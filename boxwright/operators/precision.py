@@ -31,14 +31,14 @@ def class_report(trial: Trial, figures: DataFrame) -> DataFrame:
     return report.select(*trial.class_keys, "class_name", "n_truth", *measured)
 
 
-def _curve(trial: Trial, outcomes: DataFrame) -> DataFrame:
-    ranked = OrderedGroups.of(outcomes, trial.class_keys, BY_FALLING_SCORE).running_sums(rank="1", n_tp="int(is_tp)")
-    return ranked.max_ahead(envelope="n_tp / rank").result()
+def _ranked(trial: Trial, outcomes: DataFrame, **hit_counts: str) -> OrderedGroups:
+    return OrderedGroups.of(outcomes, trial.class_keys, BY_FALLING_SCORE).running_sums(rank="1", **hit_counts)
 
 
 def pr_curve(trial: Trial) -> DataFrame:
     """One point per detection of a class that has true boxes. ``envelope`` is the best precision from there on."""
-    points = _curve(trial, stored_outcomes(trial)).join(lookup_table(trial.truth_counts()), "label")
+    curves = _ranked(trial, stored_outcomes(trial), n_tp="int(is_tp)").max_ahead(envelope="n_tp / rank")
+    points = curves.result().join(lookup_table(trial.truth_counts()), "label")
     figures = named(n_fp="rank - n_tp", recall="n_tp / n_truth", precision="n_tp / rank")
     return points.select(*trial.class_keys, "rank", "det_id", "score", "n_tp", *figures, "envelope")
 
@@ -49,12 +49,19 @@ def average_precision(trial: Trial, outcomes: DataFrame | None = None) -> DataFr
     Recall rises by 1 / n_truth at each true positive, so the area is the envelope summed there, over n_truth.
     Pass ``outcomes`` to reuse the result of ``stored_outcomes``.
     """
-    curve = _curve(trial, stored_outcomes(trial) if outcomes is None else outcomes)
-    sums = named(n_detections="count(*)", n_tp="count_if(is_tp)", area="sum(IF(is_tp, envelope, 0D))")
-    report = class_report(trial, curve.groupBy(*trial.class_keys).agg(*sums))
+    outcomes = stored_outcomes(trial) if outcomes is None else outcomes
+    # Precision only falls at a false positive, so the envelope can be taken over the true positives alone.
+    hits = _ranked(trial, outcomes, n_tp="int(is_tp)").narrowed(lambda rows: rows.where("is_tp"))
+    counts = outcomes.groupBy(*trial.class_keys).agg(*named(n_detections="count(*)"))
+    report = class_report(trial, counts.join(_envelope_areas(hits), trial.class_keys, "left"))
     return report.withColumns(exprs(ap="area / greatest(n_truth, 1)")).drop("area")
 
 
+def _envelope_areas(hits: OrderedGroups) -> DataFrame:
+    envelopes = hits.max_ahead(envelope="n_tp / rank").result()
+    return envelopes.groupBy(*hits.keys).agg(*named(n_tp="count(*)", area="sum(envelope)"))
+
+
 def evaluate(trial: Trial) -> DataFrame:
     """``average_precision`` with the run's ``mean_ap`` and ``weighted_ap`` on every line."""
     run = f"OVER (PARTITION BY {', '.join(trial.runs.columns)})"
@@ -75,16 +82,13 @@ def map_by_iou_threshold(trial: Trial, percents: Sequence[int] = range(50, 100,
     hits = {f"hit_{pct}": is_hit(double(pct / 100)) for pct in percents}
     outcomes = materialize(matches.select(*trial.class_keys, "score", "image_id", "det_id", *named(**hits)))
     counts = {f"tp_{pct}": f"int(hit_{pct})" for pct in percents}
-    ranked = OrderedGroups.of(outcomes, trial.class_keys, BY_FALLING_SCORE).running_sums(rank="1", **counts)
 
-    stacked = ", ".join(f"{pct}, hit_{pct}, tp_{pct}" for pct in percents)
-    true_positives = (
-        ranked.rows.where(" OR ".join(hits))
-        .selectExpr("*", f"stack({len(percents)}, {stacked}) AS (iou_pct, is_tp, n_tp)")
-        .where("is_tp")
-    )
-    curves = ranked.subdivided(true_positives, "iou_pct").max_ahead(envelope="n_tp / rank").result()
-    areas = curves.groupBy(*trial.class_keys, "iou_pct").agg(*named(n_tp="count(*)", area="sum(envelope)"))
+    def per_threshold(rows: DataFrame) -> DataFrame:
+        stacked = ", ".join(f"{pct}, hit_{pct}, tp_{pct}" for pct in percents)
+        unpivoted = f"stack({len(percents)}, {stacked}) AS (iou_pct, is_tp, n_tp)"
+        return rows.where(" OR ".join(hits)).selectExpr("*", unpivoted).where("is_tp").drop(*hits, *counts)
+
+    areas = _envelope_areas(_ranked(trial, outcomes, **counts).narrowed(per_threshold, "iou_pct"))
 
     lines = for_every_class(trial.runs.selectExpr("*", f"explode({literal(percents)}) AS iou_pct"), trial.class_map)
     per_class = (

@@ -6,21 +6,22 @@ slices before it carry in, which gives exactly the result of the plain window.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from boxwright.functions.sql import exprs, named
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
-from boxwright.plans.shaping import task_count
+from boxwright.plans.lookups import lookup_table
+from boxwright.plans.shaping import computed_once, task_count
+from boxwright.plans.workspace import materialize
 
-MAX_CUTS = 16_384
-_SAMPLES_PER_CUT = 32
-_UNCUT = -1
+# At most 16,384 slices, which also bounds the sample that one task sorts.
+_MAX_DEPTH = 14
+_SAMPLES_PER_SLICE = 32
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -56,70 +57,77 @@ class OrderedGroups:
     rows: DataFrame
     keys: list[str]
     order: list[str]
-    sliced: bool
+    crowds: Crowds
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Measure the groups and slice the oversized ones. Reads ``rows`` more than once."""
         limit = Limits.of(rows).window_rows
         crowds = Crowds.find(rows, keys, limit)
-        if crowds:
-            terms = ", ".join(f"{term} AS term_{i}" for i, term in enumerate(order))
-            sort_key = F.expr(f"struct(struct({', '.join(keys)}) AS keys, {terms})")
-            rows = _with_slice(rows, sort_key, _sample_cuts(rows, sort_key, crowds, limit))
-        return cls(rows, list(keys), list(order), bool(crowds))
+        return cls(_sliced(rows, [*keys, *order], crowds, limit) if crowds else rows, list(keys), list(order), crowds)
 
     def running_sums(self, **terms: str) -> "OrderedGroups":
         """Add the sum of each term from the start of the group up to and including the row."""
-        return self._scan("sum", "{own} + coalesce({carried}, 0)", "ASC", terms)
+        summed = self._scan_slices("sum", "ASC", terms)
+        if self.crowds:
+            carried = self._carried(self.rows, "sum", "ASC", terms)
+            summed = self._corrected(summed, carried, terms, "{name} + coalesce(_carried.{name}, 0)")
+        return replace(self, rows=summed)
 
     def max_ahead(self, **terms: str) -> "OrderedGroups":
         """Add the maximum of each term over the row and all later rows of its group."""
-        return self._scan("max", "greatest({own}, {carried})", "DESC", terms)
-
-    def subdivided(self, rows: DataFrame, *more_keys: str) -> "OrderedGroups":
-        """Go on with rows derived from ``self.rows``, in finer groups. Needs no new shuffle."""
-        return replace(self, rows=rows, keys=[*self.keys, *more_keys])
+        maxima = self._scan_slices("max", "DESC", terms)
+        if self.crowds:
+            # The terms usually come from running sums, which would otherwise be shuffled and sorted a second time.
+            maxima = materialize(maxima)
+            carried = self._carried(maxima, "max", "DESC", {name: name for name in terms})
+            maxima = self._corrected(maxima, carried, terms, "greatest({name}, _carried.{name})")
+        return replace(self, rows=maxima)
+
+    def narrowed(self, step: Callable[[DataFrame], DataFrame], *more_keys: str) -> "OrderedGroups":
+        """Go on with what a row-by-row step leaves, optionally in finer groups. Needs no new shuffle."""
+        return replace(self, rows=step(self.rows), keys=[*self.keys, *more_keys])
 
     def result(self) -> DataFrame:
         return self.rows.drop("_slice")
 
-    def _scan(self, aggregate: str, combine: str, direction: str, terms: dict[str, str]) -> "OrderedGroups":
-        part = [*self.keys, "_slice"] if self.sliced else self.keys
-        so_far = over(part, [f"{term} {direction}" for term in self.order], "ROWS UNBOUNDED PRECEDING")
-        totals = {name: f"{aggregate}({term})" for name, term in terms.items()}
-        scanned = self.rows.withColumns(exprs(**{name: f"{total} {so_far}" for name, total in totals.items()}))
-        if not self.sliced:
-            return replace(self, rows=scanned)
-
-        before = over(self.keys, [f"_slice {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        carries = {f"_carried_{name}": f"{aggregate}({name}) {before}" for name in terms}
-        per_slice = self.rows.where(f"_slice != {_UNCUT}").groupBy(*part).agg(*named(**totals))
-        # Only the two slices beside a cut have a row here, and there are at most MAX_CUTS cuts.
-        carried = F.broadcast(per_slice.select(*part, *named(**carries)))
-        corrected = exprs(**{name: combine.format(own=name, carried=carry) for name, carry in zip(terms, carries)})
-        return replace(self, rows=scanned.join(carried, part, "left").withColumns(corrected).drop(*carries))
+    @property
+    def _slice_keys(self) -> list[str]:
+        return ["_slice", *self.keys] if self.crowds else self.keys
 
+    def _scan_slices(self, aggregate: str, direction: str, terms: dict[str, str]) -> DataFrame:
+        so_far = over(self._slice_keys, [f"{term} {direction}" for term in self.order], "ROWS UNBOUNDED PRECEDING")
+        return self.rows.withColumns(exprs(**{name: f"{aggregate}({term}) {so_far}" for name, term in terms.items()}))
 
-def _sample_cuts(rows: DataFrame, sort_key: Column, crowds: Crowds, limit: int) -> Column:
-    """A constant array of ascending sort keys that cut the oversized groups into slices of about half the limit."""
-    n_rows = crowds.groups.agg(F.sum("crowd_size")).first()[0]
-    n_cuts = min(MAX_CUTS, math.ceil(2 * n_rows / limit))
-    share = min(1.0, _SAMPLES_PER_CUT * n_cuts / n_rows)
-    sample = crowds.inside(rows.sample(share, seed=0)).select(sort_key.alias("key"))
-    in_order = sample.agg(*named(keys="sort_array(collect_list(key))"))
-    cuts = in_order.selectExpr(f"to_json(filter(keys, (key, i) -> mod(i + 1, ceil(size(keys) / {n_cuts})) = 0))")
-    return F.from_json(F.lit(cuts.first()[0]), ArrayType(sample.schema["key"].dataType))
+    def _carried(self, rows: DataFrame, aggregate: str, direction: str, terms: dict[str, str]) -> DataFrame:
+        """For each slice of an oversized group, the struct ``_carried`` with the totals of the slices before it."""
+        totals = named(**{name: f"{aggregate}({term})" for name, term in terms.items()})
+        before = over(self.keys, [f"_slice {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        carried = "struct(" + ", ".join(f"{aggregate}({name}) {before} AS {name}" for name in terms) + ")"
+        per_slice = self.crowds.inside(rows).groupBy(*self._slice_keys).agg(*totals)
+        return lookup_table(per_slice.select(*self._slice_keys, *named(_carried=carried)))
 
+    def _corrected(self, rows: DataFrame, carried: DataFrame, names: Iterable[str], formula: str) -> DataFrame:
+        corrections = exprs(**{name: formula.format(name=name) for name in names})
+        return rows.join(carried, self._slice_keys, "left").withColumns(corrections).drop("_carried")
 
-def _with_slice(rows: DataFrame, sort_key: Column, cuts: Column) -> DataFrame:
-    """Add ``_slice``: the number of cuts up to the row, found by bisection, or -1 in a group without any cut."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
+def _sliced(rows: DataFrame, sort_terms: list[str], crowds: Crowds, limit: int) -> DataFrame:
+    """Add ``_slice``, which rises with the sort key and changes after about half of ``limit`` rows of the crowds.
 
-    searched = rows.withColumn("_slice", F.explode(F.array(F.aggregate(steps, F.lit(0), advance))))
-    place = F.col("_slice")
-    is_cut = (F.get(cuts, place - 1)["keys"] == sort_key["keys"]) | (F.get(cuts, place)["keys"] == sort_key["keys"])
-    return searched.withColumn("_slice", F.when(is_cut, place).otherwise(_UNCUT))
+    A row finds its slice by bisection. Each step is a column of its own, which keeps the search in generated code.
+    """
+    n_rows = crowds.groups.agg(F.sum("crowd_size")).first()[0]
+    depth = min(_MAX_DEPTH, math.ceil(math.log2(2 * n_rows / limit)))
+    sort_key = "struct(" + ", ".join(f"{term} AS term_{n}" for n, term in enumerate(sort_terms)) + ")"
+    sample = crowds.inside(rows.sample(min(1.0, _SAMPLES_PER_SLICE * 2**depth / n_rows), seed=0))
+    in_order = sample.agg(*named(keys=f"sort_array(collect_list({sort_key}))"))
+    halfway_points = (
+        f"transform(sequence(1L, {2 * n}, 2), odd -> get(keys, int(odd * size(keys) DIV {2 * n})))"
+        for n in (2**step for step in range(depth))
+    )
+    searched = computed_once(rows, _key=sort_key).withColumn("_slice", F.lit(0))
+    for cuts in in_order.selectExpr(*(f"to_json({points})" for points in halfway_points)).first():
+        cut = F.get(F.from_json(F.lit(cuts), in_order.schema["keys"].dataType), "_slice")
+        searched = searched.withColumn("_slice", 2 * F.col("_slice") + F.when(cut <= F.col("_key"), 1).otherwise(0))
+    return computed_once(searched, _slice="_slice").drop("_key")

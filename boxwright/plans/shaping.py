@@ -25,6 +25,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def detached(summary: DataFrame) -> DataFrame:
+    """End the stage that makes a per-key summary, ahead of joining it back to rows in which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    """
+    return summary.hint("rebalance")
+
+
 def computed_once(rows: DataFrame, **formulas: str) -> DataFrame:
     """Add costly columns behind a one-element explode, so that Spark does not repeat them in filters or loops."""
     for name, formula in formulas.items():

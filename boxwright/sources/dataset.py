@@ -1,7 +1,7 @@
 """The one shape that all annotation formats are loaded into."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -56,6 +56,13 @@ class Dataset:
             raise BadInputError(f"{place}: {fault.reason}" + (f": {fault.raw[:200]!r}" if fault.raw else ""))
         return self
 
+    def with_sizes(self, sizes: DataFrame) -> "Dataset":
+        """Fill in the sizes that the format does not state, from one row of ``path``, ``width`` and ``height`` each."""
+        measured = sizes.selectExpr("path", "width AS file_width", "height AS file_height")
+        filled = exprs(width="coalesce(width, file_width)", height="coalesce(height, file_height)")
+        images = self.images.join(measured, "path", "left").withColumns(filled)
+        return replace(self, images=images.select(*self.images.columns))
+
     def for_operators(self) -> tuple[DataFrame, DataFrame]:
         """``images`` and ``annotations`` as the operators take them. An image in two splits counts as two."""
         image_id = exprs(image_id="concat(split, '/', image_key)")

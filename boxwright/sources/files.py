@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from boxwright.filesystem import Location
 from boxwright.functions.sql import exprs, literal, named
+from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import over
 from boxwright.plans.workspace import materialize
 
@@ -29,6 +30,17 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.unionByName(empty, allowMissingColumns=True)
 
 
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The non-empty files that appear below a folder, as a stream like ``read_files``. None is too old to count."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    )
+    scan = reader.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    ).load(folder)
+    return scan.select(*named(path=_relative(spark, folder), modified_at="modificationTime"), "content")
+
+
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path`` and ``content`` of whole UTF-8 files."""
     return read_files(spark, folder, pattern).selectExpr("path", "string(content) AS content")
@@ -53,7 +65,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     lines = materialize(spark.read.text(f"{folder}/{pattern}").select(*position, F.col("value").alias("line")))
     blocks = lines.groupBy("file", "block").agg(*named(first_row="min(row)", n="count(*)"))
     shifts = blocks.select("file", "block", *named(shift=f"sum(n) {over(['file'], ['block'])} - n - first_row + 1"))
-    return lines.join(shifts, ["file", "block"]).selectExpr("file", "row + shift AS line_no", "line")
+    return lines.join(lookup_table(shifts), ["file", "block"]).selectExpr("file", "row + shift AS line_no", "line")
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from boxwright.operators.annotations import split_by_ids
 from boxwright.operators.pictures import sizes_by_path
 from boxwright.operators.resizing import HAS_SIZE
 from boxwright.plans.ordered import over
-from boxwright.plans.shaping import computed_once
+from boxwright.plans.shaping import computed_once, detached
 from boxwright.plans.workspace import materialize
 from boxwright.sources.dataset import BOX_COLUMNS, IMAGE_COLUMNS, REJECT_COLUMNS, Dataset
 from boxwright.sources.files import document_lines, read_documents, read_lines
@@ -112,7 +112,7 @@ def load_open_images(
         records.where("kind != 'val_ids'")
         .withColumns(exprs(n_fields="size(fields)", code="get(fields, 2)", path=path, **edges))
         .join(classes.groupBy("edition", "code").agg(*named(label="max(label)")), ["edition", "code"], "left")
-        .join(sizes_by_path(images).drop("image_id"), "path", "left")
+        .join(detached(sizes_by_path(images).drop("image_id")), "path", "left")
         .withColumns(exprs(x1="x_min * width", y1="y_min * height", x2="x_max * width", y2="y_max * height"))
         .withColumns(exprs(reason=reason, split="kind", position="line_no"))
     )

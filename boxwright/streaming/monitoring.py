@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from boxwright.functions.sql import exprs, named
 from boxwright.operators.classes import with_class_names, with_known_label
 from boxwright.operators.detections import scoring_above
-from boxwright.operators.matching import pick_true_boxes, true_boxes
+from boxwright.operators.matching import true_boxes
+from boxwright.operators.overlap import best_overlap, crowded_with_boxes
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
 from boxwright.streaming.outputs import StreamJob, journalled, upserted
@@ -49,10 +50,13 @@ def track_precision_and_recall(
     """
     truth = true_boxes(annotations, class_map)
     truth_counts = truth.groupBy("label").agg(*named(n_truth="count(*)"))
+    crowds = crowded_with_boxes(annotations)
     journal = Journal(detections.sparkSession, f"{folder}/evaluation")
 
     def refresh(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        picks = pick_true_boxes(batch, truth, ["det_id"], iou_threshold)
+        # With crowded images the join reads its input twice, which a stateful stream's batch must be spared.
+        batch = materialize(batch) if crowds else batch
+        picks = best_overlap(batch, truth, ["det_id"], iou_threshold, same_label=True, crowds=crowds)
         per_box = materialize(picks.groupBy("epoch", "label", "ann_id").agg(*named(n_detections="count(*)")))
         earlier = journal.read("found", _FOUND)
         found = per_box.where("ann_id IS NOT NULL").join(earlier, ["epoch", "ann_id"], "left_anti").drop("n_detections")

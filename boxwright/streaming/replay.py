@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.filesystem import Location
 from boxwright.functions.sql import exprs, named
-from boxwright.plans.shaping import use_all_cores
+from boxwright.plans.lookups import lookup_table
 from boxwright.sinks.store import Store
 from boxwright.streaming.outputs import StreamJob
 
@@ -44,7 +44,7 @@ def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:
     placed = table.withColumns(exprs(_file="_metadata.file_path", _row="_metadata.row_index"))
     lengths = placed.groupBy("_file").agg(*named(_length="max(_row) + 1"))
     delivery = named(delivery=f"_row * {deliveries} DIV _length")
-    return use_all_cores(placed).join(lengths, "_file").select(*table.columns, *delivery)
+    return placed.join(lookup_table(lengths), "_file").select(*table.columns, *delivery)
 
 
 def _sized_for(spark: SparkSession, input_partitions: int) -> SparkSession:

@@ -43,6 +43,7 @@ def _voc(*children: str) -> str:
 VOC_DOCUMENTS = {
     "good": '<?xml version="1.0"?>\n<!-- note -->' + _voc(_object("c&#97;t"), _object("dog</name><name>Nope")) + "\n",
     "marked": "﻿" + _voc(_object("<![CDATA[bus]]>")),
+    "attributes": f'<!DOCTYPE note><note verified="yes" xmlns:x="urn:x"><x:by>me</x:by>{_object()}</note>',
     "bare": "<annotation/>",
     "nested": _voc(f"<group>{_object('Nope')}</group>"),
     "empty": "",

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import json
 import math
+import os
 
 import numpy as np
 import pytest
@@ -14,19 +15,21 @@ from boxwright.jobs import pictures as jobs
 from boxwright.jobs import preparation_sql, streams
 from boxwright.operators import pictures
 from boxwright.operators.anchors import AnchorSettings
-from boxwright.operators.augmentation import MATRIX
+from boxwright.operators.augmentation import MATRIX, sample_augmentations
 from boxwright.operators.batching import BatchSettings
 from boxwright.operators.detections import Geometry
-from boxwright.operators.models import onnx_model
+from boxwright.operators.models import colour_model, onnx_model
 from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
-from boxwright.operators.training_set import InputBatches
+from boxwright.operators.training_set import InputBatches, prepare_targets
 from boxwright.sinks.store import Store
-from boxwright.sources.files import read_pictures
+from boxwright.sources.files import read_files, read_pictures, stream_files
+from boxwright.sources.kitti import read_kitti_dataset
 from boxwright.sources.tables import MODEL_FILE, Tables
+from boxwright.streaming.ingestion import score_files
 from tests import plain_pixels
 from tests.onnx_files import constant_network
-from tests.support import NOON, assert_same_rows, box, rows_of, sql_result, tuples, write_files, write_tables
+from tests.support import NOON, assert_same_rows, box, frame, rows_of, sql_result, tuples, write_files, write_tables
 
 SIDES = SideLimits(15, 24)
 RED = (20, 30, 230)
@@ -108,6 +111,34 @@ def test_a_folder_may_hold_jpeg_files_too(spark, tmp_path):
     }
 
 
+def test_jpeg_sizes_are_found_behind_other_segments(spark):
+    # Made-up headers: a comment that holds a decoy frame, a table, a fill byte, and then the real frame.
+    frame_header = bytes.fromhex("ffc2 000b 08 01e0 0280 01 011100")
+    header = bytes.fromhex("ffd8 fffe 000b ffc0 0011 08 0001 0001 ffc4 0003 00 ff") + frame_header
+    files = frame(spark, "path string, content binary", [("whole", header), ("cut", header[:20]), ("png", CONTENTS[1])])
+    sizes = tuples(pictures.header_sizes(files), "path", "width", "height")
+    assert sizes == [("cut", None, None), ("png", 12, 10), ("whole", 640, 480)]
+
+
+def test_a_folder_of_labels_and_pictures_becomes_training_targets(spark, tmp_path):
+    folder = write_files(tmp_path, {"train/labels/a.txt": "Van 0 0 0 6 5 12 10", "train/images/a.png": CONTENTS[1]})
+    sizes = pictures.header_sizes(read_files(spark, folder, "*/images"))
+    images, annotations = read_kitti_dataset(spark, folder).with_sizes(sizes).for_operators()
+    targets = prepare_targets(images, annotations, sample_augmentations(images, epochs=1))["targets"]
+    assert set(tuples(targets.where("state = 1"), "image_id", "label")) == {("train/a", 1)}
+
+
+def test_a_watched_folder_is_scored_even_where_files_are_old(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"new.png": CONTENTS[1]})
+    job = score_files(stream_files(spark, folder), colour_model(json.dumps(MODEL)), str(tmp_path / "out"))
+    job.catch_up()
+    write_files(tmp_path / "in", {"deep/old.png": CONTENTS[5]})
+    os.utime(f"{folder}/deep/old.png", (1000, 1000))
+    job.catch_up()
+    assert tuples(job.read("log"), "path", "readable") == [("deep/old.png", False), ("new.png", True)]
+    assert tuples(job.read("detections"), "path", "label") == [("new.png", 0), ("new.png", 7)]
+
+
 def test_image_metadata(spark, gallery):
     assert tuples(jobs.image_metadata(spark, gallery)) == [
         ("1.png", 1, 12, 10, 1.2, "agrees"),
