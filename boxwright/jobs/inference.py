@@ -66,7 +66,7 @@ def fuse_ocr(spark: SparkSession, data_dir: str, settings: FusionSettings = Fusi
 def merge_logo_ocr(spark: SparkSession, data_dir: str, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """Each image's final marks from the stored detections of its newest epoch and its OCR words."""
     tables = Tables(spark, data_dir)
-    marks = fusion.newest_marks(tables.detections, tables.detections, tables.ocr_words, tables.class_map, settings)
+    marks = fusion.newest_marks(tables.detections, tables.ocr_words, tables.class_map, settings)
     return marks.select(*RESULT_COLUMNS)
 
 

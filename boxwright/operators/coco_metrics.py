@@ -168,14 +168,17 @@ def _settle_claims(pairs: DataFrame) -> DataFrame:
         return f"aggregate(claims, 0L, (bits, claim) -> IF({condition}, bits | claim.bits, bits))"
 
     blocked = claimed("claim.turn = bid.turn OR (claim.ann_id = bid.ann_id AND NOT bid.is_crowd)")
-    won = f"""struct(bid.turn AS turn, bid.counts AS counts, bid.overlap AS overlap, bid.ann_id AS ann_id,
-                     bid.is_crowd AS is_crowd, bid.bits & ~{blocked} AS bits)"""
-    settle = f"(claims, bid) -> concat(claims, filter(array({won}), claim -> claim.bits != 0))"
-    own_claim = "claim.turn = -d.rank"
-    outcome = f"""struct(d.det_id AS det_id, d.rank AS rank, d.score AS score,
-                         {claimed(f"{own_claim} AND claim.counts")} AS tp,
-                         (d.own_sizes * {_EVERY_THRESHOLD}) & ~{claimed(own_claim)} AS fp)"""
-    fold = f"aggregate(bids, slice(bids, 1, 0), {settle}, claims -> transform(detections, d -> {outcome}))"
+    fold = f"""aggregate(
+        bids,
+        slice(bids, 1, 0),
+        (claims, bid) -> concat(claims, filter(
+            array(struct(bid.turn AS turn, bid.counts AS counts, bid.overlap AS overlap, bid.ann_id AS ann_id,
+                         bid.is_crowd AS is_crowd, bid.bits & ~{blocked} AS bits)),
+            won -> won.bits != 0)),
+        claims -> transform(detections, d -> struct(
+            d.det_id AS det_id, d.rank AS rank, d.score AS score,
+            {claimed("claim.turn = -d.rank AND claim.counts")} AS tp,
+            (d.own_sizes * {_EVERY_THRESHOLD}) & ~{claimed("claim.turn = -d.rank")} AS fp)))"""
     return computed_once(groups, outcomes=fold).selectExpr(*_GROUP, "inline(outcomes)")
 
 

@@ -149,14 +149,10 @@ def merge_logos_and_words(
 
 
 def newest_marks(
-    detections: DataFrame,
-    epochs: DataFrame,
-    ocr_words: DataFrame,
-    class_map: DataFrame,
-    settings: FusionSettings = FusionSettings(),
+    detections: DataFrame, ocr_words: DataFrame, class_map: DataFrame, settings: FusionSettings = FusionSettings()
 ) -> DataFrame:
-    """Each image's marks from its suppressed stored detections in the highest epoch that ``epochs`` lists for it."""
-    newest = detached(epochs.groupBy("image_id").agg(*named(epoch="max(epoch)")))
+    """Each image's marks from its words and the suppressed stored detections of its highest epoch."""
+    newest = detached(detections.groupBy("image_id").agg(*named(epoch="max(epoch)")))
     # A detection that is not confident cannot suppress one that is.
     confident = scoring_above(detections, settings.confidence).select(*DETECTION_COLUMNS)
     current = materialize(confident.join(newest, ["image_id", "epoch"], "left_semi"))

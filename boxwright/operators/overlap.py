@@ -24,6 +24,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 _BOXES_PER_TILE = 4
 _MAX_TILES_PER_SIDE = 256
+# Two boxes may share several tiles; only the first of those reports the pair.
+_IN_FIRST_SHARED_TILE = "_tile_x = greatest(_left_x, _right_x) AND _tile_y = greatest(_left_y, _right_y)"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -107,18 +109,17 @@ def nearby_join(
     if not crowds:
         return ordinary
 
+    place = [*keys, "_tile_x", "_tile_y"]
     grids = _fit_grids(crowds.inside(right), _core(OTHER, min_iou))
-    tiled_left = _tiled(crowds.inside(left), grids, _core(BOX, min_iou), "_left")
-    tiled_right = _tiled(crowds.inside(right), grids, _core(OTHER, min_iou), "_right")
-    laned_left, laned_right = _in_lanes(tiled_left, tiled_right, [*keys, "_tile_x", "_tile_y"])
-    place = [*keys, "_tile_x", "_tile_y", "_lane"]
-    # Two boxes may share several tiles; only the first of those reports the pair.
-    tests = [
-        *(f"{key} = _right_{key}" for key in place),
-        *(f"_tile_{a} = greatest(_left_{a}, _right_{a})" for a in "xy"),
-    ]
+    crowded_left, crowded_right = _in_lanes(
+        _tiled(crowds.inside(left), grids, _core(BOX, min_iou), "_left"),
+        _tiled(crowds.inside(right), grids, _core(OTHER, min_iou), "_right"),
+        place,
+    )
+    same_place = [f"{key} = _right_{key}" for key in [*place, "_lane"]]
     # Size estimates do not see that tiling multiplies rows, so neither side may be broadcast on their word.
-    return ordinary.unionByName(join(laned_left, laned_right.hint("merge"), place, tests))
+    crowded = join(crowded_left, crowded_right.hint("merge"), [*place, "_lane"], [*same_place, _IN_FIRST_SHARED_TILE])
+    return ordinary.unionByName(crowded)
 
 
 def _reaches(min_iou: float) -> str:

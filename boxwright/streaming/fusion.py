@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, named
 from boxwright.operators.annotations import on_images
-from boxwright.operators.detections import DETECTION_COLUMNS, scoring_above
+from boxwright.operators.detections import DETECTION_COLUMNS
 from boxwright.operators.fusion import FusionSettings, logos_from_stored, newest_marks, usable_words, with_fused_class
 from boxwright.operators.overlap import OTHER
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
-from boxwright.streaming.outputs import StreamJob, UpsertTable, appended, journalled
+from boxwright.streaming.outputs import StreamJob, appended, journalled
 from boxwright.streaming.repeats import without_repeats
+from boxwright.streaming.tables import GrowingTable, UpsertTable
 
 _RESULTS = """image_id bigint, source string, entry bigint, word_id bigint,
               x1 double, y1 double, x2 double, y2 double, class string, prob double"""
@@ -72,29 +73,24 @@ def keep_results_current(
 ) -> StreamJob:
     """Keep ``results``: each image's merged marks, from the detections of its newest epoch and all its words.
 
-    What has arrived is kept in tables rather than in per-image state, which would put a crowded image in one task.
+    What has arrived is kept in a table rather than in per-image state, which would put a crowded image in one task.
     Each batch recomputes the images that it touched, with the batch operators, and replaces only their rows.
     """
+    words = usable_words(ocr_words).select(*_WORD_COLUMNS)
+    events = detections.select(*DETECTION_COLUMNS).unionByName(words, allowMissingColumns=True)
     journal = Journal(detections.sparkSession, f"{folder}/results")
-    results = UpsertTable(journal, ["image_id"], StructType.fromDDL(_RESULTS))
+    arrivals = GrowingTable(journal, "arrivals", events.schema, ["image_id"])
+    results = UpsertTable(journal, "changes", StructType.fromDDL(_RESULTS), ["image_id"])
 
     def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         touched = materialize(batch.groupBy("image_id").agg(*named(epoch="max(epoch)")))
-        arrived = {
-            "epochs": touched,
-            "detections": scoring_above(batch, settings.confidence).select(*DETECTION_COLUMNS),
-            "words": batch.where("word_id IS NOT NULL").select(*_WORD_COLUMNS),
-        }
+        # Of the detections that are not confident, all that matters is each image's highest epoch.
+        relevant = batch.where(f"word_id IS NOT NULL OR score > {double(settings.confidence)}")
+        new = relevant.unionByName(touched, allowMissingColumns=True)
         # Where ids rise with time, this range lets the scan skip all files but the recent ones.
         in_range = F.col("image_id").between(*touched.agg(F.min("image_id"), F.max("image_id")).first())
-        known = {
-            name: rows.unionByName(on_images(journal.read(name, rows.schema).where(in_range), touched))
-            for name, rows in arrived.items()
-        }
-        marks = newest_marks(known["detections"], known["epochs"], known["words"], class_map, settings)
-        return arrived | results.changes(marks, number, touched)
+        known = materialize(new.unionByName(on_images(arrivals.read().where(in_range), touched)))
+        marks = newest_marks(known, known.where("word_id IS NOT NULL"), class_map, settings)
+        return arrivals.additions(new, number) | results.changes(marks, number, touched)
 
-    events = detections.select(*DETECTION_COLUMNS).unionByName(
-        usable_words(ocr_words).select(*_WORD_COLUMNS), allowMissingColumns=True
-    )
     return StreamJob([journalled(events, journal, refresh)], {"results": results.read})

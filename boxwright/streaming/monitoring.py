@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxwright.functions.sql import exprs, named
 from boxwright.operators.classes import with_class_names, with_known_label
@@ -12,8 +13,8 @@ from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
 from boxwright.streaming.outputs import StreamJob, journalled, upserted
 from boxwright.streaming.repeats import without_repeats
+from boxwright.streaming.tables import GrowingTable
 
-_FOUND = "epoch int, label bigint, ann_id bigint"
 _FIGURES = """epoch int, label bigint, n_detections bigint, n_found bigint, n_truth bigint,
               precision double, recall double"""
 
@@ -52,24 +53,25 @@ def track_precision_and_recall(
     truth_counts = truth.groupBy("label").agg(*named(n_truth="count(*)"))
     crowds = crowded_with_boxes(annotations)
     journal = Journal(detections.sparkSession, f"{folder}/evaluation")
+    found = GrowingTable(journal, "found", StructType.fromDDL("epoch int, ann_id bigint"), ["epoch", "ann_id"])
 
-    def refresh(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+    def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         # With crowded images the join reads its input twice, which a stateful stream's batch must be spared.
         batch = materialize(batch) if crowds else batch
         picks = best_overlap(batch, truth, ["det_id"], iou_threshold, same_label=True, crowds=crowds)
         per_box = materialize(picks.groupBy("epoch", "label", "ann_id").agg(*named(n_detections="count(*)")))
-        earlier = journal.read("found", _FOUND)
-        found = per_box.where("ann_id IS NOT NULL").join(earlier, ["epoch", "ann_id"], "left_anti").drop("n_detections")
+        hit = per_box.where("ann_id IS NOT NULL").select("epoch", "label", "ann_id")
+        newly_found = hit.join(found.read(), found.keys, "left_anti")
         totals = (
             journal.read_last("figures", _FIGURES)
             .unionByName(per_box, allowMissingColumns=True)
-            .unionByName(found.withColumns(exprs(n_found="1L")), allowMissingColumns=True)
+            .unionByName(newly_found.withColumns(exprs(n_found="1L")), allowMissingColumns=True)
             .groupBy("epoch", "label")
             .agg(*named(n_detections="sum(n_detections)", n_found="sum(n_found)"))
         )
         figures = totals.join(truth_counts, "label", "left").fillna(0)
         shares = exprs(precision="n_found / n_detections", recall="try_divide(n_found, n_truth)")
-        return {"found": found, "figures": figures.withColumns(shares)}
+        return {"figures": figures.withColumns(shares), **found.additions(newly_found, number)}
 
     confident = with_known_label(scoring_above(detections, confidence), class_map)
     writer = journalled(without_repeats(confident, "det_id", "scored_at", lateness), journal, refresh)

@@ -1,0 +1,67 @@
+"""Tables that a stream writes batch by batch, as entries of a journal.
+
+A batch writes only what is new. Every so many batches the entry holds the whole table instead, sorted by key, so that
+readers never have to open more than that many entries.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from boxwright.functions.sql import exprs, named
+from boxwright.plans.shaping import detached
+from boxwright.plans.workspace import materialize
+from boxwright.sinks.store import Journal
+
+
+@dataclass(frozen=True)
+class _BatchedTable:
+    journal: Journal
+    name: str
+    schema: StructType
+    keys: list[str]
+    snapshot_every: int = 64
+
+    def _is_snapshot(self, number: int) -> bool:
+        return number > 0 and number % self.snapshot_every == 0
+
+    def _snapshot(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+
+    def _since_snapshot(self, schema: StructType) -> DataFrame:
+        last_snapshot = max(filter(self._is_snapshot, self.journal.manifests()), default=0)
+        return self.journal.read(self.name, schema, since=last_snapshot)
+
+
+class GrowingTable(_BatchedTable):
+    """A table to which batches only add rows."""
+
+    def additions(self, rows: DataFrame, number: int) -> dict[str, DataFrame]:
+        """What batch ``number`` must write to add ``rows``."""
+        rows = rows.select(*self.schema.names)
+        return {self.name: self._snapshot(rows.unionByName(self.read())) if self._is_snapshot(number) else rows}
+
+    def read(self) -> DataFrame:
+        return self._since_snapshot(self.schema)
+
+
+class UpsertTable(_BatchedTable):
+    """A table whose rows are replaced by key. Readers take the rows of each key's newest batch."""
+
+    def changes(self, rows: DataFrame, number: int, touched: DataFrame | None = None) -> dict[str, DataFrame]:
+        """What batch ``number`` must write to make ``rows`` current. Keys in ``touched`` without a row are emptied."""
+        rows = rows.select(*self.schema.names)
+        if self._is_snapshot(number):
+            rows = materialize(rows)
+            unchanged = self.read().join(rows if touched is None else touched, self.keys, "left_anti")
+            rows, touched = self._snapshot(rows.unionByName(unchanged)), None
+        marked = rows.withColumns(exprs(_is_row="true"))
+        if touched is not None:
+            marked = marked.unionByName(touched.select(*self.keys), allowMissingColumns=True)
+        return {self.name: marked.withColumns(exprs(_batch=f"{number}L"))}
+
+    def read(self) -> DataFrame:
+        log = self._since_snapshot(StructType([*self.schema, *StructType.fromDDL("_is_row boolean, _batch bigint")]))
+        newest = detached(log.groupBy(*self.keys).agg(*named(_batch="max(_batch)")))
+        return log.where("_is_row").join(newest, [*self.keys, "_batch"], "left_semi").select(*self.schema.names)

@@ -29,7 +29,18 @@ from boxwright.sources.tables import MODEL_FILE, Tables
 from boxwright.streaming.ingestion import score_files
 from tests import plain_pixels
 from tests.onnx_files import constant_network
-from tests.support import NOON, assert_same_rows, box, frame, rows_of, sql_result, tuples, write_files, write_tables
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    box,
+    frame,
+    rows_of,
+    sql_result,
+    stored_rows,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 SIDES = SideLimits(15, 24)
 RED = (20, 30, 230)
@@ -93,6 +104,21 @@ def test_read_images(spark, gallery):
     ]
 
 
+def test_sample_pictures_decode_as_they_do_in_the_jvm(spark, small, tmp_path):
+    folder = write_files(
+        tmp_path, {f"{n}.png": row["content"] for n, row in enumerate(stored_rows(small, "image_files"))}
+    )
+    # The JVM corrects the gamma of grey pictures with alpha (colour type 4), so those cannot be compared.
+    files = read_files(spark, folder).where("length(content) > 0 AND substring(content, 26, 1) != X'04'")
+    in_jvm = spark.read.format("image").load(folder).selectExpr(
+        "substring_index(image.origin, '/', -1) AS path", "image.*"
+    )
+    decoded = in_jvm.selectExpr("*", "IF(width > 0, data, NULL) AS pixels").join(files, "path", "left_semi")
+    ours = tuples(pictures.read_images(files, pictures.DIGEST))
+    assert len(ours) > 80
+    assert ours == tuples(pictures.read_images(decoded, pictures.DIGEST))
+
+
 def test_a_folder_may_hold_jpeg_files_too(spark, tmp_path):
     folder = write_files(tmp_path, {"deep/a b.png": CONTENTS[1], "empty.jpg": b"", "page.jpg": b"<html></html>"})
     java = spark._jvm

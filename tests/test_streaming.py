@@ -5,13 +5,14 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from boxwright.sinks.store import Journal
 from boxwright.sources.tables import SCHEMAS
 from boxwright.streaming.fusion import keep_results_current, pair_logos_and_words
 from boxwright.streaming.ingestion import ingest_lines
 from boxwright.streaming.monitoring import count_logos, track_precision_and_recall
-from boxwright.streaming.outputs import UpsertTable
+from boxwright.streaming.tables import GrowingTable, UpsertTable
 from tests.support import NOON, arrow_table, frame, tuples
 
 HERE, THERE = (0, 0, 9, 9), (50, 50, 59, 59)
@@ -108,12 +109,15 @@ def test_lines_go_to_the_boxes_or_the_quarantine_while_the_job_runs(session, cla
     assert tuples(job.read("index"), "path", "n_boxes") == [("a.jpg", 1), ("b.jpg", 0)]
 
 
-def test_readers_of_an_upserted_table_start_at_the_last_snapshot(session, tmp_path):
-    schema = "key int, value string"
-    table = UpsertTable(Journal(session, str(tmp_path)), ["key"], frame(session, schema, []).schema, snapshot_every=2)
+def test_readers_start_at_the_last_snapshot(session, tmp_path):
+    journal, schema = Journal(session, str(tmp_path)), "key int, value string"
+    current = UpsertTable(journal, "current", StructType.fromDDL(schema), ["key"], snapshot_every=2)
+    everything = GrowingTable(journal, "everything", StructType.fromDDL(schema), ["key"], snapshot_every=2)
     batches = [([(1, "a"), (2, "a"), (3, "a")], [1, 2, 3]), ([(1, "b"), (1, "c")], [1]), ([], [2]), ([(4, "d")], [4])]
-    for number, (rows, keys) in enumerate(batches):
-        touched = frame(session, "key int", zip(keys))
-        table.journal.entry(number).replace(table.changes(frame(session, schema, rows), number, touched))
-    assert tuples(table.read()) == [(1, "b"), (1, "c"), (3, "a"), (4, "d")]
-    assert all("entry_2" in file or "entry_3" in file for file in table.read().inputFiles())
+    for number, (values, keys) in enumerate(batches):
+        rows, touched = frame(session, schema, values), frame(session, "key int", zip(keys))
+        journal.entry(number).replace(current.changes(rows, number, touched) | everything.additions(rows, number))
+    assert tuples(current.read()) == [(1, "b"), (1, "c"), (3, "a"), (4, "d")]
+    assert tuples(everything.read()) == sorted(row for values, _ in batches for row in values)
+    for table in (current, everything):
+        assert all("entry_2" in file or "entry_3" in file for file in table.read().inputFiles())
