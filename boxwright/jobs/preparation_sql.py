@@ -171,13 +171,14 @@ FROM ({ALL_ANCHORS_SQL}) GROUP BY ALL
 
 
 def _best_boxes(boxes: str, keys: str, **grid: object) -> str:
-    """Each anchor's best box, if that overlaps it by more than 0.4, found among all anchors that touch a box."""
+    """Each anchor's best box, if that overlaps it by more than 0.4, among all touching pairs of comparable area."""
     return f"""
     WITH boxes AS ({boxes}),
          in_rows AS (
             SELECT *, unnest(range(greatest(0, floor((y1 - h / 2) / stride) - 2)::BIGINT,
                                    least(n_rows, ceil((y2 + h / 2) / stride) + 2)::BIGINT)) AS r
-            FROM boxes JOIN ({anchor_grids("FROM boxes", **grid)}) USING (grid_height, grid_width)),
+            FROM boxes JOIN ({anchor_grids("FROM boxes", **grid)}) USING (grid_height, grid_width)
+            WHERE (x2 - x1 + 1) * (y2 - y1 + 1) / ((w + 1) * (h + 1)) BETWEEN 0.3 AND 3),
          in_cells AS (
             SELECT *, unnest(range(greatest(0, floor((x1 - w / 2) / stride) - 2)::BIGINT,
                                    least(n_cols, ceil((x2 + w / 2) / stride) + 2)::BIGINT)) AS c

@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,38 @@ from boxwright.session import build_session
 from tests import awkward_tables
 from tests.support import stored_rows, write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: item.get_closest_marker("background") is not None)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator[None]:
+    """Start the tests marked ``background`` at once, since a tiny job leaves most cores idle. They report last."""
+
+    def argument(item: pytest.Function, name: str) -> object:
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return tmp_path_factory.mktemp("background") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(4)
+    for item in request.session.items:
+        if item.get_closest_marker("background"):
+            arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+            item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

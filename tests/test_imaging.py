@@ -1,10 +1,9 @@
+import itertools
 import math
 import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from boxwright.imaging import colour, draw, png, resample
 from tests import plain_pixels
@@ -19,26 +18,24 @@ def noise(height, width, seed=0):
     return np.random.default_rng(seed).integers(0, 256, (height, width, 3), np.uint8)
 
 
-@st.composite
-def encoded_pictures(choose):
-    colour_type, depth = choose(st.sampled_from(LAYOUTS))
-    shape = choose(st.integers(1, 11)), choose(st.integers(1, 11)), CHANNELS[colour_type]
-    spread = choose(st.sampled_from([min(4, 2**depth), 2**depth]))
-    samples = np.random.default_rng(choose(st.integers(0, 99))).integers(0, spread, shape)
-    palette = noise(1, 256)[0]
-    filters = choose(st.lists(st.integers(0, 4), min_size=1, max_size=5))
-    content = png_file(samples, colour_type, depth, filters, choose(st.booleans()), palette.tobytes())
+def encoded_picture(colour_type, depth, chance):
+    """A file of random size, filters and interlacing, and the pixels that it stands for."""
+    shape = *chance.integers(1, 12, 2), CHANNELS[colour_type]
+    samples, palette = chance.integers(0, chance.choice([min(4, 2**depth), 2**depth]), shape), noise(1, 256)[0]
+    filters = chance.integers(0, 5, chance.integers(1, 6)).tolist()
+    content = png_file(samples, colour_type, depth, filters, chance.random() < 0.5, palette.tobytes())
     if colour_type == 3:
         return content, palette[samples[:, :, 0], ::-1]
     eight_bit = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
     return content, eight_bit[:, :, [0, 0, 0] if colour_type in (0, 4) else [2, 1, 0]]
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.lists(encoded_pictures(), max_size=4))
-def test_every_kind_of_png_decodes_to_its_samples(pictures):
-    for decoded, (_, expected) in zip(png.decode_all(content for content, _ in pictures), pictures, strict=True):
-        np.testing.assert_array_equal(decoded, expected)
+@pytest.mark.parametrize("decoded_together", [1, 7, 1000])
+def test_every_kind_of_png_decodes_to_its_samples(decoded_together):
+    chance = np.random.default_rng(decoded_together)
+    for pictures in itertools.batched([encoded_picture(*layout, chance) for layout in LAYOUTS * 30], decoded_together):
+        contents, expected = zip(*pictures)
+        np.testing.assert_equal(png.decode_all(contents), list(expected))
 
 
 def test_damaged_files_are_unreadable_and_do_not_harm_the_others():

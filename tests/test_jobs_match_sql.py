@@ -12,7 +12,7 @@ from boxwright.jobs import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_ahead, sql_result
+from tests.support import assert_same_rows, sql_result
 
 STATED = {
     preparation.filter_invalid_boxes: preparation_sql.BOX_STATUS_SQL,
@@ -64,19 +64,20 @@ STATED = {
 }
 
 
-@pytest.fixture(
-    scope="module",
-    params=[("spark", "small"), ("cramped", "awkward")],
-    ids=["sample tables", "odd rows under low limits"],
-)
-def results(request):
-    session, data_dir = map(request.getfixturevalue, request.param)
-    yield from run_ahead(lambda job: (job(session, data_dir).toArrow(), sql_result(data_dir, STATED[job])), STATED)
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_job_returns_what_its_sql_states(results, job):
-    actual, expected = results[job].result()
+def check_against_sql(job, session, data_dir):
+    actual, expected = job(session, data_dir).toArrow(), sql_result(data_dir, STATED[job])
     assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("job", STATED)
+def test_on_the_sample_tables(spark, small, job):
+    check_against_sql(job, spark, small)
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("job", STATED)
+def test_on_odd_rows_under_low_limits(cramped, awkward, job):
+    check_against_sql(job, cramped, awkward)

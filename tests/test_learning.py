@@ -14,6 +14,8 @@ from boxwright.sinks.store import Store
 from boxwright.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, rows_of, sql_result, stored_rows, tuples, write_tables
 
+pytestmark = pytest.mark.background
+
 
 def squared_error(predicted, truth):
     return ((predicted - truth.astype(float)) ** 2).mean()

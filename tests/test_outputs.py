@@ -10,6 +10,8 @@ from boxwright.sources.files import read_lines
 from boxwright.sources.tables import Tables
 from tests.support import assert_same_rows, frame, rows_of, tuples, write_files
 
+pytestmark = pytest.mark.background
+
 
 def test_readers_see_the_old_version_until_the_new_one_is_whole(spark, tmp_path):
     store = Store(spark, str(tmp_path))

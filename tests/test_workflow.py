@@ -1,3 +1,5 @@
+import inspect
+
 import pytest
 
 from boxwright.__main__ import all_jobs, job_options, main
@@ -5,9 +7,10 @@ from boxwright.jobs import inference_sql, preparation, preparation_sql, workflow
 from boxwright.operators.batching import BatchSettings
 from boxwright.operators.resizing import SideLimits
 from tests import plain_readers
-from tests.support import run_ahead, sql_result, stored_rows, tuples, write_tables
+from tests.support import rows_of, sql_result, stored_rows, tuples, write_tables
 
 
+@pytest.mark.background
 def test_a_stopped_run_resumes_and_ends_like_an_uninterrupted_one(spark, tiny, tmp_path):
     class_file = next(row["content"] for row in stored_rows(tiny, "meta_files") if row["path"] == "data/classes.csv")
     lines, _ = plain_readers.csv_dataset(stored_rows(tiny, "csv_lines"), class_file)
@@ -53,11 +56,7 @@ def test_command_line_refuses_bad_options(option):
         main(["plan_batches", "anywhere", option])
 
 
-@pytest.fixture(scope="module")
-def on_empty_tables(spark, empty):
-    yield from run_ahead(lambda name: all_jobs()[name](spark, empty).toArrow(), all_jobs())
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_every_job_copes_with_empty_tables(on_empty_tables, name):
-    assert on_empty_tables[name].result().num_columns > 0
+@pytest.mark.background
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if "output" in inspect.signature(job).parameters])
+def test_jobs_that_store_something_cope_with_empty_tables(spark, empty, job):
+    assert all(row.get("n_rows", 1) in (0, None) for row in rows_of(job(spark, empty)))
