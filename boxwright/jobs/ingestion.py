@@ -19,6 +19,7 @@ from boxwright.sources.open_images import CHALLENGE, load_open_images, parse_cla
 from boxwright.sources.tables import Tables
 from boxwright.sources.voc import load_voc_dataset, parse_voc_files
 
+# What the two selection jobs keep unless they are told otherwise.
 WANTED_CLASSES = ("Quenlo", "Olbreths cap", "Nosuchthing", "Tarnwix", "Drusk, small")
 WANTED_PARENT = "Vessomark"
 

@@ -65,8 +65,13 @@ def best_overlap(
         rated = pairs.withColumn("iou", F.expr(f"IF(ann_id IS NULL, NULL, {PAIR_IOU})"))
         return then(top_per_group(rated, [*row_key, "image_id"], ["-coalesce(iou, 0D)", "ann_id"]))
 
+    def without_equals(rows: DataFrame, boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Of equal true boxes only the first can be picked, and copies of a row all pick the same.
+        first_boxes = top_per_group(boxes, [*OTHER, *_keys(same_label)], ["ann_id"])
+        return rows.dropDuplicates([*row_key, "image_id"]), first_boxes
+
     options = {"min_iou": min_iou, "same_label": same_label, "crowds": crowds}
-    return nearby_join(left, truth, _reaches(min_iou), keep_unpaired=True, then=pick, **options)
+    return nearby_join(left, truth, _reaches(min_iou), keep_unpaired=True, thin=without_equals, then=pick, **options)
 
 
 def nearby_join(
@@ -78,6 +83,7 @@ def nearby_join(
     same_label: bool = False,
     keep_unpaired: bool = False,
     crowds: Crowds | None = None,
+    thin: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] = lambda left, right: (left, right),
     then: Step = _unchanged,
 ) -> DataFrame:
     """Join the boxes of each image under a condition that only touching boxes can meet.
@@ -91,9 +97,10 @@ def nearby_join(
         keep_unpaired: Whether every left row appears at least once, if need be with nulls for the right side. In a
             crowded image such rows may also stand beside real pairs, so ``then`` should reduce them.
         crowds: The crowded images, if a cheaper table than ``right`` reveals them.
+        thin: Removes from both sides of the crowded images the rows that cannot change what ``then`` gives.
         then: A per-image step. It is applied to ordinary and crowded images apart, so the former need no new shuffle.
     """
-    keys = ["image_id", "label"] if same_label else ["image_id"]
+    keys = _keys(same_label)
     right = right.withColumnsRenamed(dict(zip(BOX, OTHER)))
     output = [*left.columns, *(name for name in right.columns if name not in keys)]
 
@@ -110,10 +117,11 @@ def nearby_join(
         return ordinary
 
     place = [*keys, "_tile_x", "_tile_y"]
-    grids = _fit_grids(crowds.inside(right), _core(OTHER, min_iou))
+    left, right = thin(crowds.inside(left), crowds.inside(right))
+    grids = _fit_grids(right, _core(OTHER, min_iou))
     crowded_left, crowded_right = _in_lanes(
-        _tiled(crowds.inside(left), grids, _core(BOX, min_iou), "_left"),
-        _tiled(crowds.inside(right), grids, _core(OTHER, min_iou), "_right"),
+        _tiled(left, grids, _core(BOX, min_iou), "_left"),
+        _tiled(right, grids, _core(OTHER, min_iou), "_right"),
         place,
     )
     same_place = [f"{key} = _right_{key}" for key in [*place, "_lane"]]
@@ -122,6 +130,10 @@ def nearby_join(
     return ordinary.unionByName(crowded)
 
 
+def _keys(same_label: bool) -> list[str]:
+    return ["image_id", "label"] if same_label else ["image_id"]
+
+
 def _reaches(min_iou: float) -> str:
     return f"{PAIR_IOU} >= {double(min_iou)}" if min_iou > 0 else f"{PAIR_IOU} > 0"
 

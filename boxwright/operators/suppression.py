@@ -72,7 +72,8 @@ class _Rule:
         """One row per group, with its survivors in the array ``kept``."""
         first, second = (f"struct(-{entry}.score AS turn, {entry}.{self.row_id} AS id)" for entry in "ab")
         in_order = f"array_sort(entries, (a, b) -> IF({first} < {second}, -1, int({first} > {second})))"
-        step = f"IF(size(kept) >= {self.limit} OR {self._is_covered}, kept, array_append(kept, entry))"
+        falls = f"size(kept) >= {self.limit} OR exists(kept, winner -> {self._covers})"
+        step = f"IF({falls}, kept, array_append(kept, entry))"
         folded = f"aggregate({in_order}, slice(entries, 1, 0), (kept, entry) -> {step})"
         grouped = entries.groupBy(*self.keys).agg(*named(entries="collect_list(entry)"))
         return computed_once(grouped, kept=f"IF(size(entries) = 1, entries, {folded})").drop("entries")
@@ -85,17 +86,22 @@ class _Rule:
         while True:
             block = top_per_group(waiting, self.keys, ["-entry.score", f"entry.{self.row_id}"], block_size)
             survivors = materialize(self.fold(spread(settled.unionByName(block), *self.keys)))
-            open_groups = survivors.where(f"size(kept) < {self.limit}")
-            waiting = materialize(waiting.join(open_groups, self.keys).where(f"NOT {self._is_covered}").drop("kept"))
+            settled = survivors.select(*self.keys, F.explode("kept").alias("entry"))
+            in_open_groups = waiting.join(survivors.where(f"size(kept) < {self.limit}"), self.keys, "left_semi")
+            waiting = materialize(self._not_covered(in_open_groups, settled))
             if waiting.isEmpty():
                 return survivors
-            settled = survivors.select(*self.keys, F.explode("kept").alias("entry"))
+
+    def _not_covered(self, entries: DataFrame, settled: DataFrame) -> DataFrame:
+        winners = settled.toDF(*(f"_winner_{key}" for key in self.keys), "winner")
+        same_group = [f"{key} = _winner_{key}" for key in self.keys]
+        return entries.join(winners, F.expr(" AND ".join([*same_group, self._covers])), "left_anti")
 
     @property
-    def _is_covered(self) -> str:
-        """True if ``entry`` is already among ``kept`` or overlaps one of them too much."""
+    def _covers(self) -> str:
+        """True if ``entry`` is a copy of ``winner`` or overlaps it too much."""
         overlap = iou(Box.named("winner."), Box.named("entry."), inclusive=False)
         # Most boxes lie apart, and four comparisons show that far sooner than the IoU does.
         meet = "winner.x1 < entry.x2 AND entry.x1 < winner.x2 AND winner.y1 < entry.y2 AND entry.y1 < winner.y2"
         is_copy = f"winner.{self.row_id} = entry.{self.row_id}"
-        return f"exists(kept, winner -> {is_copy} OR ({meet} AND {overlap} > {self.threshold}))"
+        return f"({is_copy} OR ({meet} AND {overlap} > {self.threshold}))"

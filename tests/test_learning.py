@@ -8,10 +8,13 @@ import pytest
 from boxwright.functions.boxes import BOX
 from boxwright.jobs import evaluation_sql, inference_sql, learning
 from boxwright.learning import box_regressor, calibration
-from boxwright.learning.detector import THUMBNAIL_GEOMETRY, Snapshot, TrainingSettings
+from boxwright.learning.detector import THUMBNAIL_GEOMETRY, Snapshot, TrainingData, TrainingSettings, train_detector
 from boxwright.learning.network import PooledColourNetwork, Targets
-from boxwright.sinks.store import Store
-from boxwright.sources.tables import SCHEMAS
+from boxwright.operators.augmentation import sample_augmentations
+from boxwright.operators.batching import BatchSettings
+from boxwright.sinks.history import read_metrics
+from boxwright.sinks.store import Journal, Store
+from boxwright.sources.tables import SCHEMAS, Tables
 from tests.support import assert_same_rows, frame, rows_of, sql_result, stored_rows, tuples, write_tables
 
 pytestmark = pytest.mark.background
@@ -116,3 +119,14 @@ def test_the_detector_learns_and_resumes_from_its_snapshot(spark, medium, tmp_pa
     assert kept == first
     assert second["loss"] < first["loss"]
     assert second["mean_ap"] > max(first["mean_ap"], 0.2)
+
+
+def test_each_epoch_may_bring_its_own_augmentations(spark, small, tmp_path):
+    tables, history = Tables(spark, small), Journal(spark, str(tmp_path))
+    augmentations = sample_augmentations(tables.images, epochs=2)
+    data = TrainingData(tables.images, tables.image_files, tables.annotations, augmentations, tables.class_map)
+    settings = TrainingSettings(epochs=2, batches=BatchSettings(size=3))
+    final = train_detector(data, PooledColourNetwork(n_classes=48), history, settings)
+    (_, first), (_, second) = tuples(read_metrics(history).where("metric = 'loss'"), "epoch", "value")
+    assert final.best_loss == second < first
+    np.testing.assert_array_equal(Snapshot.latest(history).weights, final.weights)

@@ -197,6 +197,13 @@ def test_warp_images(spark, gallery, matrix):
     assert_same_rows(jobs.warp_images(spark, gallery), expected, rel=1e-6)
 
 
+def test_shifts_in_pixels_and_a_fill_value(spark, gallery):
+    files = Tables(spark, gallery).image_files.where("path = '1.png'").selectExpr("1L AS image_id", "content")
+    two_right = frame(spark, "augmentations", [(1, 0, 2, 0, 0, 1, 1, False, False)])
+    [row] = rows_of(pictures.warp_images(files, two_right, borders=["constant"], fill=9, relative_shift=False))
+    assert row["pixels"] == np.pad(PIXELS[1][:, :-2], ((0, 0), (2, 0), (0, 0)), constant_values=9).tobytes()
+
+
 def test_adjust_colors(spark, gallery):
     adjusted = {n: plain_pixels.adjust(PIXELS[n], *AUGMENTATIONS[n][8:]) for n in (1, 2)}
     expected = [{"image_id": n, **shape_of(p), **plain_pixels.figures(p, "mean")} for n, p in adjusted.items()]

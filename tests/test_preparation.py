@@ -19,9 +19,10 @@ from boxwright.operators.augmentation import (
     transform_boxes,
 )
 from boxwright.operators.batching import BatchSettings, plan_batches, shuffle_batches
+from boxwright.operators.classes import map_labels
 from boxwright.operators.resizing import with_input_size
 from boxwright.sinks.store import Store
-from tests.support import frame, rows_of, session_with, tuples
+from tests.support import box, frame, rows_of, session_with, tuples
 
 
 def images_of(spark, sizes):
@@ -40,15 +41,20 @@ def test_input_sizes_round_half_to_even(spark):
 
 @pytest.mark.parametrize("rule", ["truncated", "difficult", "iscrowd", "subpixel"])
 def test_each_flag_rule_works_alone(spark, rule):
-    rules = list(vars(FlagRules()))
-    boxes = [
-        (n, 1, 0, 0, 0, 9, 0.5 if name == "subpixel" else 1, *(name == flag for flag in rules[:3]))
-        for n, name in enumerate(rules)
-    ]
-    kept = filter_by_flags(frame(spark, "annotations", boxes), FlagRules(*(name == rule for name in rules)))
+    offenders = {flag: {flag: True} for flag in ("truncated", "difficult", "iscrowd")} | {"subpixel": {"y2": 0.5}}
+    rules = list(offenders)
+    boxes = [{"ann_id": n, "label": 0, **box(0, 0, 1, 1), **offenders[name]} for n, name in enumerate(rules)]
+    kept = filter_by_flags(frame(spark, "annotations", boxes), FlagRules(**{name: name == rule for name in rules}))
     assert [rules[n] for (n,) in tuples(kept, "ann_id")] == [name for name in rules if name != rule]
 
 
+def test_labels_map_in_every_direction_without_multiplying_rows(spark):
+    class_map = frame(spark, "class_map", [("new", 4, 2, 12), ("old", 4, 1, 12)])
+    by_name = map_labels(frame(spark, "class_name string", [("old",), ("none",)]), class_map, "class_name", "label")
+    by_category = map_labels(frame(spark, "category_id int", [(12,)]), class_map, "category_id", "class_name")
+    assert (tuples(by_name), tuples(by_category)) == ([("old", 4)], [(12, "new")])
+
+
 def test_a_crowded_image_can_be_continued_in_several_records(spark):
     session = session_with(spark, window_rows=2)
     boxes = frame(session, "annotations", [(n, 0, 0, 0, 0, 1, 1) for n in range(5)])
