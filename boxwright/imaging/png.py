@@ -48,6 +48,11 @@ def decode_all(contents: Iterable[bytes]) -> list[np.ndarray | None]:
     return [file and _to_pixels(file) for file in files]
 
 
+def pixel_count(content: bytes) -> int:
+    """The number of pixels that a file claims to have; 0 if it is no PNG file."""
+    return int.from_bytes(content[16:20]) * int.from_bytes(content[20:24]) if content.startswith(SIGNATURE) else 0
+
+
 def encode(pixels: np.ndarray) -> bytes:
     """8-bit BGR pixels as a PNG file."""
     height, width, _ = pixels.shape

@@ -11,9 +11,8 @@ from boxwright.imaging import png
 Row = Mapping[str, Any]
 Work = Callable[[np.ndarray | None, Row], Iterable[Row]]
 
-# How many bytes of rows a task decodes, and hands back, at a time.
-_DECODED_TOGETHER = 512 << 10
-_RETURNED_TOGETHER = 16 << 20
+# About how many bytes of pixels a task decodes, and how many bytes of rows it hands back, at a time.
+_BYTES_AT_A_TIME = 16 << 20
 
 
 class Outlet(NamedTuple):
@@ -28,7 +27,7 @@ class Outlet(NamedTuple):
 
 def with_pixels(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray | None, Row]]:
     """Each row with its ``pixels`` if it has them, else its decoded ``content``; ``None`` if that is unreadable."""
-    for group in _bounded(rows, _DECODED_TOGETHER):
+    for group in _bounded(rows, _decoded_size):
         for decoded, row in zip(png.decode_all(row.get("content") or b"" for row in group), group):
             yield (decoded if row.get("pixels") is None else _stored_pixels(row)), row
 
@@ -74,22 +73,30 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 def in_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into Arrow batches of bounded size, however large their binary values are."""
-    return (pa.RecordBatch.from_pylist(group, schema) for group in _bounded(rows, _RETURNED_TOGETHER))
+    return (pa.RecordBatch.from_pylist(group, schema) for group in _bounded(rows, _row_size))
 
 
-def _bounded(rows: Iterable[Row], max_bytes: int) -> Iterator[list[Row]]:
+def _bounded(rows: Iterable[Row], size_of: Callable[[Row], int]) -> Iterator[list[Row]]:
     group, size = [], 0
     for row in rows:
         group.append(row)
-        size += sum(map(_rough_size, row.values()))
-        if size >= max_bytes:
+        size += size_of(row)
+        if size >= _BYTES_AT_A_TIME:
             yield group
             group, size = [], 0
     if group:
         yield group
 
 
-def _rough_size(value: object) -> int:
+def _decoded_size(row: Row) -> int:
+    return _row_size(row) + 3 * png.pixel_count(row.get("content") or b"")
+
+
+def _row_size(row: Row) -> int:
+    return sum(map(_value_size, row.values()))
+
+
+def _value_size(value: object) -> int:
     if isinstance(value, bytes):
         return len(value)
     return 256 * len(value) if isinstance(value, list) else 64

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import literal
 from boxwright.operators import coco_metrics, diagnostics, losses, overlap, precision
+from boxwright.operators.anchors import Geometry
 from boxwright.operators.annotations import on_images
 from boxwright.operators.batching import BatchSettings, plan_batches
-from boxwright.operators.detections import FilterSettings, Geometry, filter_at_thresholds, filter_detections
+from boxwright.operators.detections import FilterSettings, filter_at_thresholds, filter_detections
 from boxwright.operators.matching import MatchSettings, Trial
 from boxwright.plans.workspace import fresh_folder
 from boxwright.sinks.coco_results import read_coco_results, write_coco_results

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.boxes import BOX
 from boxwright.operators import detections, exposure, fusion
+from boxwright.operators.anchors import Geometry
 from boxwright.operators.classes import with_known_label
-from boxwright.operators.detections import DETECTION_COLUMNS, FilterSettings, Geometry
+from boxwright.operators.detections import DETECTION_COLUMNS, FilterSettings
 from boxwright.operators.fusion import RESULT_COLUMNS, FusionSettings
 from boxwright.sinks.store import output_store
 from boxwright.sources.tables import Tables

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.imaging.resample import BORDERS, INTERPOLATIONS
 from boxwright.imaging.rows import MAGNITUDES, MEANS
 from boxwright.operators import overlays, pictures, scoring
+from boxwright.operators.anchors import Geometry
 from boxwright.operators.annotations import on_images
 from boxwright.operators.batching import BatchSettings
-from boxwright.operators.detections import Geometry
 from boxwright.operators.fusion import RESULT_COLUMNS, logos_from_resized, merge_logos_and_words
 from boxwright.operators.matching import Trial
 from boxwright.operators.models import colour_model

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.boxes import BOX
 from boxwright.operators import anchors, annotations, assignment, augmentation, batching, box_shapes, resizing
-from boxwright.operators.anchors import AnchorSettings
+from boxwright.operators.anchors import AnchorSettings, Geometry
 from boxwright.operators.annotations import FlagRules
 from boxwright.operators.batching import BatchSettings
-from boxwright.operators.detections import Geometry
 from boxwright.operators.training_set import prepare_targets
 from boxwright.sinks.store import output_store
 from boxwright.sources.tables import Tables

@@ -30,14 +30,15 @@ class FlagRules:
     subpixel: bool = True
 
 
-def _with_status(annotations: DataFrame, images: DataFrame, how: str) -> DataFrame:
-    sized = annotations.drop("width", "height").join(images.select("image_id", "width", "height"), "image_id", how)
+def _with_status(annotations: DataFrame, images: DataFrame, how: str, *carried: str) -> DataFrame:
+    sizes = images.select("image_id", "width", "height", *carried)
+    sized = annotations.drop("width", "height").join(sizes, "image_id", how)
     return sized.withColumns(exprs(status=_STATUS))
 
 
-def valid_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:
-    """The boxes that training uses, with their image's ``width`` and ``height``. Ending on the edge is allowed."""
-    return _with_status(annotations, images, "inner").where("status = 'valid'").drop("status")
+def valid_boxes(annotations: DataFrame, images: DataFrame, *carried: str) -> DataFrame:
+    """The boxes that training uses, with their image's size and ``carried`` columns. Ending on the edge is allowed."""
+    return _with_status(annotations, images, "inner", *carried).where("status = 'valid'").drop("status")
 
 
 def dropped_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX, iou
 from boxwright.functions.sql import double, exprs, literal, named, whole_range
-from boxwright.operators.anchors import CELL_ANCHOR, IS_OUTSIDE, OFFSETS, AnchorSettings, with_templates
+from boxwright.operators.anchors import CELL_ANCHOR, IS_OUTSIDE, OFFSETS, AnchorSettings, Geometry, with_templates
 from boxwright.operators.annotations import IS_COMPLETE, valid_boxes
-from boxwright.operators.detections import Geometry
 from boxwright.operators.overlap import crowded_with_boxes
 from boxwright.operators.resizing import SideLimits, rescale_boxes, with_input_size
 from boxwright.plans.crowds import Crowds

@@ -13,7 +13,7 @@ from boxwright.operators.classes import for_every_class, with_known_label
 from boxwright.operators.detections import PER_SNAPSHOT, best_distinct, scoring_at_least
 from boxwright.operators.overlap import OTHER, nearby_join
 from boxwright.operators.precision import BY_FALLING_SCORE
-from boxwright.operators.suppression import crowded_images
+from boxwright.operators.suppression import crowded_with_candidates
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import OrderedGroups, over
 from boxwright.plans.shaping import computed_once
@@ -126,7 +126,7 @@ def _truth_counts(truth: DataFrame) -> DataFrame:
 
 def _ranked_detections(detections: DataFrame, class_map: DataFrame, score_threshold: float) -> DataFrame:
     usable = with_known_label(scoring_at_least(detections, score_threshold), class_map)
-    return best_distinct(usable, _GROUP, max(CAPS), crowded_images(detections, PER_SNAPSHOT))
+    return best_distinct(usable, _GROUP, max(CAPS), crowded_with_candidates(detections, PER_SNAPSHOT))
 
 
 def _match(ranked: DataFrame, truth: DataFrame) -> DataFrame:

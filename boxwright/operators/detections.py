@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import all_finite, double, exprs, finite, literal, named
-from boxwright.operators.anchors import ANCHOR, OFFSETS, AnchorSettings, locate_anchors, names_an_anchor
-from boxwright.operators.resizing import INPUT_SIZE, SideLimits, with_input_size
-from boxwright.operators.suppression import crowded_images, suppress
+from boxwright.operators.anchors import ANCHOR, OFFSETS, AnchorSettings, Geometry, locate_anchors, names_an_anchor
+from boxwright.operators.suppression import crowded_with_candidates, suppress
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.ordered import over, top_per_group
 
@@ -20,19 +19,6 @@ IS_FINITE_DETECTION = finite("score", *BOX)
 IS_FINITE_PREDICTION = f"({finite(*OFFSETS)} AND {all_finite('scores')})"
 
 
-@dataclass(frozen=True)
-class Geometry:
-    """How a network sees an image. Training and inference must agree on it."""
-
-    sides: SideLimits = SideLimits()
-    anchors: AnchorSettings = AnchorSettings()
-
-    def of_images(self, images: DataFrame) -> DataFrame:
-        """The scale, resized size and anchor ``level_starts`` of every image that has a size."""
-        starts = named(level_starts=self.anchors.level_starts("resized_height", "resized_width"))
-        return with_input_size(images, self.sides).select("image_id", *INPUT_SIZE, *starts)
-
-
 @dataclass(frozen=True)
 class FilterSettings:
     """Which candidates become detections.
@@ -147,7 +133,7 @@ def _select(
         kept = candidates.dropDuplicates([*rivals, "anchor_idx"])
     else:
         # No group has more candidates than its image has predictions, and those are far cheaper to count.
-        crowds = crowded_images(predictions)
+        crowds = crowded_with_candidates(predictions)
         kept = suppress(candidates, rivals, "anchor_idx", iou_threshold, settings.max_detections, crowds)
     return top_per_group(kept, image_keys, ["-score", *class_keys, "anchor_idx"], settings.max_detections, "rank")
 
@@ -167,14 +153,14 @@ def non_max_suppression(
 ) -> DataFrame:
     """Remove overlapping duplicates from stored detections, per epoch, image and label."""
     candidates = scoring_above(detections, score_threshold)
-    crowds = crowded_images(detections, PER_SNAPSHOT)
+    crowds = crowded_with_candidates(detections, PER_SNAPSHOT)
     return suppress(candidates, [*PER_SNAPSHOT, "label"], "det_id", iou_threshold, limit, crowds)
 
 
 def top_k_detections(detections: DataFrame, score_threshold: float = 0.05, k: int = 100) -> DataFrame:
     """The ``k`` best distinct detections of each epoch and image, across labels, with their ``rank``."""
     candidates = scoring_above(detections, score_threshold)
-    return best_distinct(candidates, PER_SNAPSHOT, k, crowded_images(detections, PER_SNAPSHOT))
+    return best_distinct(candidates, PER_SNAPSHOT, k, crowded_with_candidates(detections, PER_SNAPSHOT))
 
 
 def best_distinct(detections: DataFrame, keys: Sequence[str], k: int, crowds: Crowds) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, finite, literal, named, truncate
+from boxwright.operators.anchors import Geometry
 from boxwright.operators.classes import with_class_names
 from boxwright.operators.detections import (
     DETECTION_COLUMNS,
     FilterSettings,
-    Geometry,
     filter_detections,
     non_max_suppression,
     scoring_above,
@@ -39,12 +39,14 @@ class FusionSettings:
         iou_threshold: A logo and a word pair up when they overlap by more.
         mention: The part of a class name that marks a written brand name rather than a picture mark.
         lead_weight: The weight of the more trusted confidence: the word's where it confirms a mention, else the logo's.
+        text_is_pattern: Whether a word is searched for as a regular expression. A stray bracket then fails the job.
     """
 
     confidence: float = 0.5
     iou_threshold: float = 0.6
     mention: str = "Mention"
     lead_weight: float = 0.8
+    text_is_pattern: bool = False
 
     @property
     def is_pair(self) -> str:
@@ -99,11 +101,12 @@ def _beside_words(logos: DataFrame, ocr_words: DataFrame, settings: FusionSettin
 def with_fused_class(pairs: DataFrame, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """Add ``iou``, ``class`` and ``prob`` to pairs of a logo and a word.
 
-    A word confirms a mention when its text occurs literally, in any case, in the name of a mention class. The pair
+    A word confirms a mention when its text occurs, in any case, in the name of a mention class. The pair
     then keeps that name. Any other pair is named after both.
     """
     mention = literal(settings.mention)
-    confirms = f"contains(lower(class_name), lower(text)) AND contains(class_name, {mention})"
+    as_pattern, literally = "regexp_like(class_name, concat('(?iu)', text))", "contains(lower(class_name), lower(text))"
+    confirms = f"contains(class_name, {mention}) AND {as_pattern if settings.text_is_pattern else literally}"
     lead, rest = double(settings.lead_weight), double(round(1 - settings.lead_weight, 15))
     fused = {
         "iou": PAIR_IOU,

@@ -24,7 +24,7 @@ from boxwright.plans.workspace import materialize
 _MAX_BLOCK = 1000
 
 
-def crowded_images(rows: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
+def crowded_with_candidates(rows: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
     """The groups with more rows than one pass of suppression takes."""
     return Crowds.find(rows, keys, Limits.of(rows).fold_rows)
 
@@ -52,7 +52,7 @@ def suppress(
     payload = [name for name in candidates.columns if name not in keys]
     entries = candidates.select(*keys, F.struct(*payload).alias("entry"))
     if crowds is None:
-        crowds = crowded_images(candidates, keys)
+        crowds = crowded_with_candidates(candidates, keys)
     survivors = rule.fold(crowds.outside(entries))
     if crowds:
         survivors = survivors.unionByName(rule.fold_in_blocks(crowds.inside(entries)))

@@ -22,23 +22,28 @@ def _relative(spark: SparkSession, folder: str, uri: str = "_metadata.file_path"
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path``, ``modified_at`` and binary ``content`` of the files that the pattern names, and of all below them."""
+    filled, empty = _filled_and_empty_files(spark, folder, pattern)
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def _filled_and_empty_files(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """A scan passes over empty files, so those come from its listing: an empty label file still stands for an image."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{pattern}")
-    files = scan.select(*named(path=_relative(spark, folder), modified_at="modificationTime"), "content")
-    # A scan passes over empty files, but an empty label file still stands for an image.
+    filled = _as_files(scan, folder)
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(*named(path=_relative(spark, folder, "uri"), content="X''")).join(files, "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+    listed = listing.select(*named(path=_relative(spark, folder, "uri"), content="X''"))
+    return filled, listed.join(filled, "path", "left_anti")
+
+
+def _as_files(scan: DataFrame, folder: str) -> DataFrame:
+    return scan.select(*named(path=_relative(scan.sparkSession, folder), modified_at="modificationTime"), "content")
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The non-empty files that appear below a folder, as a stream like ``read_files``. None is too old to count."""
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    scan = reader.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    ).load(folder)
-    return scan.select(*named(path=_relative(spark, folder), modified_at="modificationTime"), "content")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return _as_files(spark.readStream.load(folder, "binaryFile", schema, **options), folder)
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -74,7 +79,7 @@ def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
     PNG files stay encoded in ``content``. Files named as JPEG, BMP or GIF are decoded by Spark's image source into
     ``pixels``, ``height`` and ``width``. Whatever is neither stays in ``content`` and will count as unreadable.
     """
-    files = read_files(spark, folder)
+    filled, empty = _filled_and_empty_files(spark, folder, "*")
     suffixes = ",".join(_DECODED_SUFFIXES)
     decoder = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{suffixes}}}")
     decoded = decoder.load(folder).select(
@@ -82,5 +87,5 @@ def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
         *named(height="image.height", width="image.width", pixels="IF(image.width > 0, image.data, NULL)"),
     )
     is_decoded = f"array_contains({literal(_DECODED_SUFFIXES)}, substring_index(path, '.', -1))"
-    left_encoded = files.where(f"NOT {is_decoded} OR length(content) = 0")
-    return left_encoded.drop("modified_at").unionByName(decoded, allowMissingColumns=True)
+    left_encoded = filled.where(f"NOT {is_decoded}").drop("modified_at").unionByName(empty)
+    return left_encoded.unionByName(decoded, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """The standard tables of a detection project, each stored as ``<folder>/<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +32,29 @@ SCHEMAS = {
 }
 
 
+def _table(name: str) -> property:
+    return property(lambda tables: tables.spark.read.schema(SCHEMAS[name]).parquet(f"{tables.folder}/{name}.parquet"))
+
+
+@dataclass(frozen=True)
 class Tables:
-    """The tables in one folder, as attributes: ``Tables(spark, folder).detections``."""
+    """The tables in one folder. Only those that are used need to exist."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    folder: str
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(f"no table named {name!r}; there are {', '.join(SCHEMAS)}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    class_map = _table("class_map")
+    images = _table("images")
+    image_files = _table("image_files")
+    annotations = _table("annotations")
+    augmentations = _table("augmentations")
+    predictions = _table("predictions")
+    detections = _table("detections")
+    ocr_words = _table("ocr_words")
+    csv_lines = _table("csv_lines")
+    oid_lines = _table("oid_lines")
+    label_files = _table("label_files")
+    meta_files = _table("meta_files")
 
     def class_file(self) -> DataFrame:
         """The document with the classes of ``csv_lines``."""

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from boxwright.functions.boxes import BOX
+from boxwright.operators.anchors import Geometry
 from boxwright.operators.annotations import on_images
 from boxwright.operators.assignment import POSITIVE, Overlaps, assign_anchors
-from boxwright.operators.detections import FilterSettings, Geometry
+from boxwright.operators.detections import FilterSettings
 from boxwright.operators.fusion import RESULT_COLUMNS, FusionSettings, confident_logos, merge_logos_and_words
 from boxwright.sinks.store import Store, Version
 from boxwright.sources.csv_format import load_csv_dataset

@@ -1,6 +1,6 @@
 import pytest
 
-from boxwright.operators.fusion import fuse_ocr, merge_logos_and_words, on_one_scale
+from boxwright.operators.fusion import FusionSettings, fuse_ocr, merge_logos_and_words, on_one_scale
 from tests.support import frame, tuples
 
 LOGO = "image_id int, rank int, class_name string, conf double, x1 double, y1 double, x2 double, y2 double"
@@ -18,6 +18,8 @@ def test_pair_classes_and_confidences(spark):
         ("Acme_Mention", pytest.approx(0.82)),
         ("Acme_Mention/.*_Mention", pytest.approx(0.88)),
     ]
+    as_patterns = fuse_ocr(logos, words, FusionSettings(text_is_pattern=True))
+    assert tuples(as_patterns.where("class = 'Acme_Mention'"), "word_id") == [(1,), (2,)]
 
 
 def test_what_each_kind_of_image_keeps(spark):

@@ -14,10 +14,9 @@ from boxwright.imaging import colour, draw, png, resample
 from boxwright.jobs import pictures as jobs
 from boxwright.jobs import preparation_sql, streams
 from boxwright.operators import pictures
-from boxwright.operators.anchors import AnchorSettings
+from boxwright.operators.anchors import AnchorSettings, Geometry
 from boxwright.operators.augmentation import MATRIX, sample_augmentations
 from boxwright.operators.batching import BatchSettings
-from boxwright.operators.detections import Geometry
 from boxwright.operators.models import colour_model, onnx_model
 from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
