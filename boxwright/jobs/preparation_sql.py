@@ -197,8 +197,9 @@ WITH totals AS (
      matched AS (SELECT image_id, iou FROM ({_best_boxes(on_own_grid(TRAINING_BOXES_SQL), "image_id")}) WHERE {_INSIDE})
 SELECT image_id, n_anchors, n_outside, count(*) FILTER (iou >= 0.5) AS n_positive,
        count(*) FILTER (iou < 0.5) AS n_ignored, n_anchors - n_outside - count(iou) AS n_background
-FROM ({on_own_grid(RESIZED_IMAGES_SQL)}) JOIN totals USING (grid_height, grid_width) LEFT JOIN matched USING (image_id)
-GROUP BY image_id, n_anchors, n_outside
+FROM (SELECT image_id, coalesce(n_anchors, 0) AS n_anchors, coalesce(n_outside, 0) AS n_outside
+      FROM ({on_own_grid(RESIZED_IMAGES_SQL)}) LEFT JOIN totals USING (grid_height, grid_width))
+LEFT JOIN matched USING (image_id) GROUP BY image_id, n_anchors, n_outside
 """
 
 

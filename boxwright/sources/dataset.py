@@ -43,7 +43,12 @@ class Dataset:
     def stored(cls, store: Store, load: Callable[[], "Dataset"], divide_by: Sequence[str] = ("split",)) -> "Dataset":
         """The data set in ``store``. It is loaded and written first, unless a whole copy is there already."""
         version = store.build_once(lambda: load().tables(), divide_by)
-        return cls(**{name: version.read(name) for name in version.schemas})
+
+        def read(name: str) -> DataFrame:
+            # A folder name cannot tell an empty split name from a missing one, and here none is missing.
+            return version.read(name).fillna("", [key for key in divide_by if key in version.schemas[name].names])
+
+        return cls(**{name: read(name) for name in version.schemas})
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: table for name, table in vars(self).items() if table is not None}

@@ -11,8 +11,17 @@ from boxwright.operators.anchors import AnchorSettings
 from tests.support import NOON, box, corners, write_tables
 
 CLASSES = [("Acme_Old", 0, 1, 7), ("Acme_Logo", 0, 4, 8), ("Äcme (x)+_Mention", 1, 2, 9), ("Plain", 3, 3, 20)]
-SIZES = {1: (1333, 800), 2: (640, 480), 3: (480, 640), 4: (None, 100), 5: (0, 0), 6: (1600, 400), 7: (640, 480)}
-SPLITS = {1: "val", 2: "train", 3: "train", 4: "val", 5: "train", 6: "train", 7: None}
+SIZES = {
+    1: (1333, 800),
+    2: (640, 480),
+    3: (480, 640),
+    4: (None, 100),
+    5: (0, 0),
+    6: (1600, 400),
+    7: (640, 480),
+    8: (9000, 1),
+}
+SPLITS = {1: "val", 2: "train", 3: "train", 4: "val", 5: "train", 6: "train", 7: None, 8: "test"}
 CROWDED, UNLISTED = 1, 99
 TEXTS = ("ÄCME", "", " ", "(", "acme", "(x)+", "sale", None)
 ODD_BOXES = [box(5, 5, 5, 30), box(50, 50, 10, 10), box(-3, 0, 40, 40), box(0, 0, 640, 480), box(0, 0, 4000, 4000)]

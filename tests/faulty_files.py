@@ -25,6 +25,7 @@ CSV_FILES = {
             'i.jpg,1,2,3,4,"Acme',
         ]
     ),
+    "data/-nameless.csv": "b.jpg,1,2,3,4,Acme",
     "data/val-a.csv": "b.jpg,1,2,3,4,bad\r\nb.jpg,,,,,\r\n",
 }
 

@@ -186,6 +186,21 @@ def test_preprocess_images(spark, gallery):
     assert_same_rows(jobs.preprocess_images(spark, gallery, SIDES), expected, rel=1e-6)
 
 
+def test_pictures_too_thin_to_keep_a_pixel_do_not_fail_a_job(spark, tmp_path):
+    strips = [(f"{n}.png", NOON, png.encode(speckled(*shape))) for n, shape in enumerate([(1, 3000), (3000, 1)])]
+    almost_singular = (0, 0.3, 0, 0, math.pi / 2, 1, 1, False, False)
+    data_dir = write_tables(
+        tmp_path,
+        image_files=strips,
+        images=[(n, f"{n}.png", "train") for n in range(2)],
+        augmentations=[almost_singular],
+        meta_files=[(MODEL_FILE, json.dumps(MODEL))],
+    )
+    assert set(tuples(jobs.preprocess_images(spark, data_dir), "height", "width")) == {(0, 1333), (1333, 0)}
+    assert jobs.score_images(spark, data_dir).isEmpty()
+    assert set(tuples(jobs.prepare_training_inputs(spark, data_dir), "moment")) == {(0,)}
+
+
 def test_warp_images(spark, gallery, matrix):
     expected = []
     for interpolation, border in itertools.product(resample.INTERPOLATIONS, resample.BORDERS):
