@@ -21,6 +21,7 @@ from boxwright.operators.resizing import SideLimits, rescale_boxes, with_input_s
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.ordered import top_per_group
 from boxwright.plans.shaping import spread
+from boxwright.plans.workspace import materialize
 
 POSITIVE, BACKGROUND, IGNORED = 1, 0, -1
 
@@ -147,33 +148,39 @@ def anchor_balance(assigned: DataFrame, images: DataFrame, geometry: Geometry =
 
 
 def anchor_coverage(
-    annotations: DataFrame,
-    images: DataFrame,
-    geometry: Geometry = Geometry(),
-    overlaps: Overlaps = Overlaps(),
-    crowds: Crowds | None = None,
+    annotations: DataFrame, images: DataFrame, geometry: Geometry = Geometry(), overlaps: Overlaps = Overlaps()
 ) -> DataFrame:
     """For every complete box, how many positive anchors it wins. A box that wins none never trains."""
     boxes = rescale_boxes(annotations.where(IS_COMPLETE), images, geometry.sides)
-    crowds = crowded_with_boxes(annotations) if crowds is None else crowds
-    positives = match_anchors(boxes, ["image_id"], overlaps.positive, geometry.anchors, crowds=crowds)
-    won = positives.groupBy("image_id", "ann_id").agg(*named(n_positive="count(*)"))
-    audited = boxes.join(won, ["image_id", "ann_id"], "left").fillna(0, ["n_positive"])
+    winners = _winning_boxes(boxes, geometry.anchors, overlaps, crowded_with_boxes(annotations))
+    audited = boxes.join(winners, ["image_id", "ann_id", "label"], "left").fillna(0, ["n_positive"])
     return audited.selectExpr("ann_id", "image_id", "label", "n_positive", "n_positive > 0 AS trains")
 
 
 def compare_anchor_settings(
-    annotations: DataFrame, images: DataFrame, settings: Mapping[str, AnchorSettings], sides: SideLimits = SideLimits()
+    annotations: DataFrame,
+    images: DataFrame,
+    settings: Mapping[str, AnchorSettings],
+    sides: SideLimits = SideLimits(),
+    overlaps: Overlaps = Overlaps(),
 ) -> DataFrame:
     """Per named setting and label: its boxes, how many of them would train, and their positive anchors."""
-    crowds = crowded_with_boxes(annotations)
-    figures = named(n_boxes="count(*)", n_training="count_if(trains)", n_positive="sum(n_positive)")
-
-    def audit(name: str) -> DataFrame:
-        coverage = anchor_coverage(annotations, images, Geometry(sides, settings[name]), crowds=crowds)
-        return coverage.groupBy(*named(setting=literal(name)), "label").agg(*figures)
-
-    return reduce(DataFrame.unionByName, map(audit, settings))
+    complete = annotations.where(IS_COMPLETE).select("image_id", "ann_id", "label", *BOX)
+    boxes = materialize(rescale_boxes(complete, images, sides))
+    crowds = crowded_with_boxes(boxes)
+    figures = named(n_training="count(*)", n_positive="sum(n_positive)")
+    per_setting = [
+        _winning_boxes(boxes, anchors, overlaps, crowds).groupBy(*named(setting=literal(name)), "label").agg(*figures)
+        for name, anchors in settings.items()
+    ]
+    totals = boxes.groupBy("label").count()
+    lines = totals.selectExpr(f"explode({literal(settings.keys())}) AS setting", "label", "count AS n_boxes")
+    return lines.join(reduce(DataFrame.unionByName, per_setting), ["setting", "label"], "left").fillna(0)
+
+
+def _winning_boxes(boxes: DataFrame, anchors: AnchorSettings, overlaps: Overlaps, crowds: Crowds) -> DataFrame:
+    positives = match_anchors(boxes, ["image_id"], overlaps.positive, anchors, crowds=crowds)
+    return positives.groupBy("image_id", "ann_id", "label").agg(*named(n_positive="count(*)"))
 
 
 def batch_targets(

@@ -29,6 +29,9 @@ def with_known_label(rows: DataFrame, class_map: DataFrame) -> DataFrame:
 
 
 def for_every_class(groups: DataFrame, class_map: DataFrame) -> DataFrame:
-    """Give each report group, such as an epoch or a split, one line per class, so that absent classes show as 0."""
+    """Give each report group, such as an epoch or a split, one line per class, so that absent classes show as 0.
+
+    The groups are already aggregated, and there are no more classes than a network has outputs.
+    """
     classes = _last_lines(class_map, "label", "class_name").agg(F.expr("collect_list(struct(*))")).scalar()
     return groups.withColumn("_classes", classes).select(*groups.columns, F.inline("_classes"))
