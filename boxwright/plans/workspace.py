@@ -3,15 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.filesystem import Location
 
 _scope: ContextVar[ExitStack | None] = ContextVar("interim_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read on from there.
 
     The table outlives lost executors, lets later steps read single columns, and shows the optimizer its true size.
-    It is removed when the application or the enclosing ``interim_scope`` ends.
+    It is removed by ``release``, or when the application or the enclosing ``interim_scope`` ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "interim")
@@ -43,7 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     remove = Location(spark, folder).remove_on_exit()
     if scope := _scope.get():
         scope.callback(remove)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 @contextmanager
