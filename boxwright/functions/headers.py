@@ -1,11 +1,10 @@
-"""Picture sizes from file headers. Each formula gives a struct of ``width`` and ``height``, or null."""
+"""What the headers of picture files tell. A size is a struct of ``width`` and ``height``, or null."""
 
 # What every PNG file opens with: the signature, and the length and name of its header chunk.
 _PNG_OPENING = "X'89504E470D0A1A0A0000000D49484452'"
 _PNG_HEADER_END = 33
 # The JPEG markers from C0 to CF start a frame, except these three.
 _NOT_FRAMES = "(X'FFC4', X'FFC8', X'FFCC')"
-_MAX_JPEG_SEGMENTS = 1024
 
 
 def _number(content: str, start: str | int, length: int) -> str:
@@ -23,11 +22,23 @@ def png_size(content: str) -> str:
 
 
 def jpeg_size(content: str) -> str:
-    """The size in a JPEG file's frame header, found by hopping over the segments before it."""
+    """The size in a JPEG file's frame header."""
+    return _at_jpeg_frame(content, _size_if("true", _number(content, "at + 7", 2), _number(content, "at + 5", 2)))
+
+
+def is_whole_jpeg(content: str) -> str:
+    """True if the end-of-image marker follows the frame header. That of an embedded thumbnail comes before it."""
+    return f"""coalesce({_at_jpeg_frame(content, f"contains(substring({content}, at), X'FFD9')")}, false)"""
+
+
+def _at_jpeg_frame(content: str, result: str) -> str:
+    """A formula over the position ``at`` of the frame header, found by hopping over all segments before it; or null."""
     marker = f"substring({content}, at, 2)"
     is_frame = f"({marker} BETWEEN X'FFC0' AND X'FFCF' AND {marker} NOT IN {_NOT_FRAMES})"
     hop = f"""CASE WHEN {is_frame} THEN at WHEN {marker} = X'FFFF' THEN at + 1
                    WHEN {marker} > X'FF' THEN at + 2 + {_number(content, "at + 2", 2)} END"""
-    size = _size_if(is_frame, _number(content, "at + 7", 2), _number(content, "at + 5", 2))
-    walk = f"aggregate(sequence(1, {_MAX_JPEG_SEGMENTS}), 3, (at, n) -> {hop}, at -> {size})"
+    # A fold cannot stop early. Two nested ones can reach the end of the file, yet idle only briefly once done.
+    steps = f"sequence(0, int(sqrt(length({content}))))"
+    stretch = f"IF(at IS NULL OR {is_frame}, at, aggregate({steps}, at, (at, n) -> {hop}))"
+    walk = f"aggregate({steps}, 3, (at, n) -> {stretch}, at -> IF({is_frame}, {result}, NULL))"
     return f"IF(startswith({content}, X'FFD8'), {walk}, NULL)"

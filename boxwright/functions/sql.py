@@ -55,6 +55,11 @@ def truncate(value: str) -> str:
     return f"({value} - mod({value}, 1D))"
 
 
+def whole(value: str) -> str:
+    """A double as an int, or null unless it is a whole number that fits."""
+    return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
+
+
 def ceil_div(value: str, divisor: str | int) -> str:
     """Whole-number division that rounds up."""
     return f"(({value} + {divisor} - 1) DIV {divisor})"

@@ -32,6 +32,14 @@ def with_pixels(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray | None, Row]]:
             yield (decoded if row.get("pixels") is None else _stored_pixels(row)), row
 
 
+def unreadable(row: Row) -> Row:
+    """Not ``readable``, and the ``problem``: ``damaged``, or an ``unsupported_format`` that only folders can hold."""
+    content = row.get("content") or b""
+    is_jpeg = content.startswith(b"\xff\xd8\xff") and content.rfind(b"\xff\xd9") > content.rfind(b"\xff\xda") > 0
+    is_known = is_jpeg or content.startswith((b"BM", b"GIF8"))
+    return {"readable": False, "problem": "unsupported_format" if is_known else "damaged"}
+
+
 def _stored_pixels(row: Row) -> np.ndarray:
     samples = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], -1)
     # Spark's image source also gives one channel for grey and four with alpha.

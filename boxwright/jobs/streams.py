@@ -26,7 +26,7 @@ def stream_score_images(spark: SparkSession, data_dir: str, output: str | None =
     """Score picture files as they arrive, and return the processing log."""
     tables, folder = Tables(spark, data_dir), output or fresh_folder(spark, "score-stream")
     job = partial(score_files, model=colour_model(tables.model_definition()), folder=folder)
-    return replay({"files": tables.image_files}, job, folder).read("log")
+    return replay({"files": tables.image_files}, job, folder).read("log").drop("problem")
 
 
 def stream_logo_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -41,9 +41,12 @@ class FilterSettings:
             raise ValueError("max_detections must be at least 1")
 
 
-def anchored_predictions(predictions: DataFrame, images: DataFrame, geometry: Geometry = Geometry()) -> DataFrame:
+def anchored_predictions(
+    predictions: DataFrame, images: DataFrame, geometry: Geometry = Geometry(), busy: Crowds | None = None
+) -> DataFrame:
     """The usable predictions, each with its image's input size and its anchor. Repeated rows stay."""
-    sized = predictions.where(IS_FINITE_PREDICTION).join(geometry.of_images(images), "image_id")
+    busy = crowded_with_candidates(predictions) if busy is None else busy
+    sized = busy.join(predictions.where(IS_FINITE_PREDICTION), geometry.of_images(images))
     return locate_anchors(sized, geometry.anchors)
 
 
@@ -53,7 +56,7 @@ def skipped_predictions(predictions: DataFrame, images: DataFrame, geometry: Geo
                       WHEN NOT {names_an_anchor(geometry.anchors)} THEN 'no_such_anchor'
                       WHEN NOT is_finite THEN 'not_finite' END"""
     checked = predictions.select("image_id", "anchor_idx", *named(is_finite=IS_FINITE_PREDICTION))
-    sized = checked.join(geometry.of_images(images), "image_id", "left")
+    sized = crowded_with_candidates(predictions).join(checked, geometry.of_images(images), "left")
     return sized.select("image_id", "anchor_idx", *named(reason=reason)).where("reason IS NOT NULL").distinct()
 
 

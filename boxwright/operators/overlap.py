@@ -2,7 +2,8 @@
 
 An ordinary image has few boxes, so the join is an equi-join on the image with the overlap as a residual condition.
 An image with more than ``Limits.join_partners`` boxes on the right is cut into tiles, and a tile that is still too
-full into lanes. Both become part of the join key, which bounds the rows that any key brings together. No pair is lost.
+full into lanes. Both become part of the join key, which bounds the rows that any key brings together. An image with
+very many rows on the left is dealt out by a salt, with its right side repeated. No pair is lost.
 """
 
 from collections.abc import Callable, Sequence
@@ -37,6 +38,11 @@ def crowded_with_boxes(boxes: DataFrame, keys: Sequence[str] = ("image_id",)) ->
     return Crowds.find(boxes, keys, Limits.of(boxes).join_partners)
 
 
+def busy_images(rows: DataFrame, keys: Sequence[str] = ("image_id",)) -> Crowds:
+    """The groups with so many rows that a join should deal them out over several tasks."""
+    return Crowds.find(rows, keys, Limits.of(rows).fold_rows)
+
+
 def overlap_join(left: DataFrame, right: DataFrame, min_iou: float = 0.0) -> DataFrame:
     """Pair the boxes of an image whose inclusive ``iou`` is positive and at least ``min_iou``.
 
@@ -53,6 +59,7 @@ def best_overlap(
     *,
     same_label: bool = False,
     crowds: Crowds | None = None,
+    busy: Crowds | None = None,
     then: Step = _unchanged,
 ) -> DataFrame:
     """Give each left row the true box that it overlaps most, the lowest ``ann_id`` on ties.
@@ -70,7 +77,7 @@ def best_overlap(
         first_boxes = top_per_group(boxes, [*OTHER, *_keys(same_label)], ["ann_id"])
         return rows.dropDuplicates([*row_key, "image_id"]), first_boxes
 
-    options = {"min_iou": min_iou, "same_label": same_label, "crowds": crowds}
+    options = {"min_iou": min_iou, "same_label": same_label, "crowds": crowds, "busy": busy}
     return nearby_join(left, truth, _reaches(min_iou), keep_unpaired=True, thin=without_equals, then=pick, **options)
 
 
@@ -83,6 +90,7 @@ def nearby_join(
     same_label: bool = False,
     keep_unpaired: bool = False,
     crowds: Crowds | None = None,
+    busy: Crowds | None = None,
     thin: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] = lambda left, right: (left, right),
     then: Step = _unchanged,
 ) -> DataFrame:
@@ -97,6 +105,7 @@ def nearby_join(
         keep_unpaired: Whether every left row appears at least once, if need be with nulls for the right side. In a
             crowded image such rows may also stand beside real pairs, so ``then`` should reduce them.
         crowds: The crowded images, if a cheaper table than ``right`` reveals them.
+        busy: The ``busy_images`` of the left side, unless its rows per image are known to be few.
         thin: Removes from both sides of the crowded images the rows that cannot change what ``then`` gives.
         then: A per-image step. It is applied to ordinary and crowded images apart, so the former need no new shuffle.
     """
@@ -104,7 +113,12 @@ def nearby_join(
     right = right.withColumnsRenamed(dict(zip(BOX, OTHER)))
     output = [*left.columns, *(name for name in right.columns if name not in keys)]
 
-    def join(rows: DataFrame, partners: DataFrame, shared: list[str], tests: list[str]) -> DataFrame:
+    def join(
+        rows: DataFrame, partners: DataFrame, shared: list[str], tests: list[str], hot: Crowds | None = None
+    ) -> DataFrame:
+        if hot:
+            rows, partners = hot.salted(rows, partners)
+            shared, tests = [*shared, "_salt"], [*tests, "_salt = _right__salt"]
         partners = partners.withColumnsRenamed({key: f"_right_{key}" for key in shared})
         accepted = F.expr(" AND ".join([*tests, f"({condition})"]))
         return then(rows.join(partners, accepted, "left" if keep_unpaired else "inner").select(*output))
@@ -112,7 +126,10 @@ def nearby_join(
     crowds = crowded_with_boxes(right) if crowds is None else crowds
     # As a range, the label stays out of the join key, so rows that are partitioned by image stay where they are.
     alike = ["image_id = _right_image_id", *(f"{key} BETWEEN _right_{key} AND _right_{key}" for key in keys[1:])]
-    ordinary = join(crowds.outside(left), crowds.outside(right), keys, alike)
+    sides = crowds.outside(left), crowds.outside(right)
+    ordinary = join(*(map(busy.outside, sides) if busy else sides), keys, alike)
+    if busy:
+        ordinary = ordinary.unionByName(join(*map(busy.inside, sides), keys, alike, busy))
     if not crowds:
         return ordinary
 
@@ -124,9 +141,10 @@ def nearby_join(
         _tiled(right, grids, _core(OTHER, min_iou), "_right"),
         place,
     )
-    same_place = [f"{key} = _right_{key}" for key in [*place, "_lane"]]
+    same_place = [*(f"{key} = _right_{key}" for key in [*place, "_lane"]), _IN_FIRST_SHARED_TILE]
+    busy_tiles = busy and busy_images(crowded_left, [*place, "_lane"])
     # Size estimates do not see that tiling multiplies rows, so neither side may be broadcast on their word.
-    crowded = join(crowded_left, crowded_right.hint("merge"), [*place, "_lane"], [*same_place, _IN_FIRST_SHARED_TILE])
+    crowded = join(crowded_left, crowded_right.hint("merge"), [*place, "_lane"], same_place, busy_tiles)
     return ordinary.unionByName(crowded)
 
 
@@ -183,8 +201,9 @@ def _in_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataF
     if not piles:
         return left.withColumns(exprs(_lane="0")), right.withColumns(exprs(_lane="0"))
     lanes = f"coalesce({ceil_div('crowd_size', Limits.of(right).join_partners)}, 1)"
+    every_lane = F.expr(f"explode(sequence(0, {lanes} - 1))")
     own_lane = F.pmod(F.xxhash64(*right.columns), F.expr(lanes))
-    return (
-        left.join(piles.groups, keys, "left").withColumns(exprs(_lane=f"explode(sequence(0, {lanes} - 1))")),
-        right.join(piles.groups, keys, "left").withColumn("_lane", own_lane).drop("crowd_size"),
+    return tuple(
+        side.join(piles.groups, keys, "left").withColumn("_lane", lane).drop("crowd_size")
+        for side, lane in ((left, every_lane), (right, own_lane))
     )

@@ -17,14 +17,26 @@ from pyspark.sql.types import StructType
 from boxwright.functions.headers import jpeg_size, png_size
 from boxwright.functions.sql import named
 from boxwright.imaging import colour, resample
-from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, from_batches, in_batches, with_pixels
-from boxwright.operators.augmentation import COLOURS, size_free_transforms
+from boxwright.imaging.rows import (
+    PIXELS,
+    Outlet,
+    Row,
+    Work,
+    describe,
+    from_batches,
+    in_batches,
+    unreadable,
+    with_pixels,
+)
+from boxwright.operators.augmentation import COLOURS, one_epoch, size_free_transforms
 from boxwright.operators.resizing import SideLimits
 from boxwright.plans.shaping import computed_once, spread
 
 Normalise = Callable[[np.ndarray], np.ndarray]
 
 SHAPE = "height int, width int"
+FILE_STATUS = ("readable", "problem")
+FILE_SCHEMA = f"readable boolean, problem string, {SHAPE}"
 TRANSFORM = ("m00", "m01", "m10", "m11", "move_x", "move_y")
 DIGEST = Outlet("pixels_sha256 string", lambda pixels: {"pixels_sha256": hashlib.sha256(pixels).hexdigest()})
 
@@ -62,25 +74,28 @@ def with_paths(rows: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def with_details(pictures: DataFrame, details: DataFrame) -> DataFrame:
-    """Join pictures with one row of details each, by ``image_id`` or else ``path``.
-
-    The details are hashed and the pictures stream past them unsorted, in enough tasks for the work on their pixels.
-    """
+    """Join pictures with one row of details each, by ``image_id`` or else ``path``, in enough tasks for pixel work."""
     key = "image_id" if "image_id" in pictures.columns else "path"
-    return spread(pictures, key).join(details.hint("shuffle_hash"), key)
+    return spread(pictures, key).join(details, key)
 
 
 def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """Decode every file; an unreadable one has ``readable`` false. Without an outlet, only sizes come back."""
+    """Decode every file; an unreadable one names its ``problem``. Without an outlet, only sizes come back."""
 
-    def work(pixels: np.ndarray | None, _: Row) -> Iterator[Row]:
+    def work(pixels: np.ndarray | None, row: Row) -> Iterator[Row]:
         if pixels is None:
-            yield {"readable": False}
+            yield unreadable(row)
         else:
             made = outlet.emit(pixels) if outlet else {}
             yield {"readable": True, "height": pixels.shape[0], "width": pixels.shape[1], **made}
 
-    return map_pictures(files, work, f"readable boolean, {SHAPE}" + (f", {outlet.schema}" if outlet else ""), keep)
+    return map_pictures(files, work, FILE_SCHEMA + (f", {outlet.schema}" if outlet else ""), keep)
+
+
+def own_sizes(files: DataFrame, images: DataFrame, *keep: str) -> DataFrame:
+    """``read_images`` without pixels for the files of these images, with their ``image_id``. No other is decoded."""
+    wanted = images.select("path", "image_id", *keep)
+    return read_images(files.select("path", *picture_columns(files)).join(wanted, "path"), None, wanted.columns)
 
 
 def header_sizes(files: DataFrame, jpeg: bool = True) -> DataFrame:
@@ -131,7 +146,7 @@ def preprocess_images(
 
 def invertible_transforms(augmentations: DataFrame) -> DataFrame:
     """The transforms that can be applied to pixels, which are sampled through the inverse."""
-    return size_free_transforms(augmentations).where("m00 * m11 - m01 * m10 != 0")
+    return size_free_transforms(one_epoch(augmentations)).where("m00 * m11 - m01 * m10 != 0")
 
 
 def warp_by(
@@ -183,5 +198,5 @@ def adjust_colors(pictures: DataFrame, augmentations: DataFrame, outlet: Outlet
         if pixels is not None:
             yield describe(recolour_by(pixels, row), outlet)
 
-    tinted = with_details(pictures, augmentations)
+    tinted = with_details(pictures, one_epoch(augmentations))
     return map_pictures(tinted, work, f"{SHAPE}, {outlet.schema}", ["image_id"], COLOURS)

@@ -18,7 +18,7 @@ from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
 from boxwright.plans.ordered import top_per_group
 from boxwright.plans.shaping import computed_once, spread
-from boxwright.plans.workspace import materialize
+from boxwright.plans.workspace import materialize, release
 
 # The largest top-k that Spark applies ahead of the shuffle by default.
 _MAX_BLOCK = 1000
@@ -82,14 +82,17 @@ class _Rule:
         """The result of ``fold`` without ever gathering more than a block of a group."""
         block_size = min(_MAX_BLOCK, Limits.of(entries).fold_rows)
         waiting = materialize(spread(entries))
-        settled = waiting.limit(0)
+        settled = survivors = waiting.limit(0)
         while True:
+            outdated = waiting, survivors
             block = top_per_group(waiting, self.keys, ["-entry.score", f"entry.{self.row_id}"], block_size)
             survivors = materialize(self.fold(spread(settled.unionByName(block), *self.keys)))
             settled = survivors.select(*self.keys, F.explode("kept").alias("entry"))
             in_open_groups = waiting.join(survivors.where(f"size(kept) < {self.limit}"), self.keys, "left_semi")
             waiting = materialize(self._not_covered(in_open_groups, settled))
+            release(*outdated)
             if waiting.isEmpty():
+                release(waiting)
                 return survivors
 
     def _not_covered(self, entries: DataFrame, settled: DataFrame) -> DataFrame:

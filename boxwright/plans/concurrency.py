@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,7 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run the steps at the same time, under the caller's job group, and return their results by key."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for key, step in steps.items()
+        }
         return {key: step.result() for key, step in running.items()}

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from boxwright.functions.sql import named
+from boxwright.functions.sql import ceil_div, exprs, named
 from boxwright.plans.lookups import measured
+from boxwright.plans.shaping import task_count
 
 
 @dataclass(frozen=True)
@@ -16,17 +17,19 @@ class Crowds:
     Attributes:
         keys: The columns that form a group.
         groups: One row per oversized group, with its keys and ``crowd_size``.
+        limit: The size that they exceed.
     """
 
     keys: list[str]
     groups: DataFrame | None
+    limit: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "Crowds":
         """Count the rows per key, which reads only the key columns, and keep the groups above ``limit``."""
         sizes = rows.groupBy(*keys).agg(*named(crowd_size="count(*)"))
         groups, found = measured(sizes.where(f"crowd_size > {limit}"))
-        return cls(list(keys), groups if found else None)
+        return cls(list(keys), groups if found else None, limit)
 
     def __bool__(self) -> bool:
         return self.groups is not None
@@ -38,3 +41,19 @@ class Crowds:
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other groups."""
         return rows.join(self.groups, self.keys, "left_anti") if self else rows
+
+    def salted(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a further join key, ``_salt``, that deals out a crowd's rows and repeats its partners."""
+        n_salts = f"least({ceil_div('coalesce(crowd_size, 1)', self.limit)}, {16 * task_count(rows)})"
+        own = f"IF(crowd_size IS NULL, 0, pmod(xxhash64(*), {n_salts}))"
+        return tuple(
+            side.join(self.groups, self.keys, "left").withColumns(exprs(_salt=salt)).drop("crowd_size")
+            for side, salt in ((rows, own), (partners, f"explode(sequence(0, {n_salts} - 1))"))
+        )
+
+    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys, in which no crowd of ``rows`` lands in one task."""
+        if not self:
+            return rows.join(partners, self.keys, how)
+        rows, partners = self.salted(rows, partners)
+        return rows.join(partners, [*self.keys, "_salt"], how).drop("_salt")

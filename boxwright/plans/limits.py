@@ -11,7 +11,7 @@ class Limits:
 
     Attributes:
         join_partners: Boxes of one image that a row is compared with before the image is cut into tiles.
-        fold_rows: Candidates of one image that are suppressed in a single pass.
+        fold_rows: Rows of one image that are suppressed in a single pass, or joined under a single key.
         window_rows: Rows of one group that are sorted in one task before the group is cut into slices.
         broadcast_rows: Hot keys that are broadcast; a longer list is joined by shuffle.
     """

@@ -1,10 +1,10 @@
 """Plain files as tables. Paths come back relative to the folder that was read, as the standard tables hold them."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.filesystem import Location
+from boxwright.functions.headers import is_whole_jpeg
 from boxwright.functions.sql import exprs, literal, named
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import over
@@ -22,17 +22,19 @@ def _relative(spark: SparkSession, folder: str, uri: str = "_metadata.file_path"
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path``, ``modified_at`` and binary ``content`` of the files that the pattern names, and of all below them."""
-    filled, empty = _filled_and_empty_files(spark, folder, pattern)
-    return filled.unionByName(empty, allowMissingColumns=True)
-
-
-def _filled_and_empty_files(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, DataFrame]:
-    """A scan passes over empty files, so those come from its listing: an empty label file still stands for an image."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{pattern}")
     filled = _as_files(scan, folder)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.select(*named(path=_relative(spark, folder, "uri"), content="X''"))
-    return filled, listed.join(filled, "path", "left_anti")
+    # A scan passes over empty files, but an empty label file still stands for an image.
+    listed = _listing(scan).select(*named(path=_relative(spark, folder, "value"), content="X''"))
+    return filled.unionByName(listed.join(filled, "path", "left_anti"), allowMissingColumns=True)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The file index that Spark has built for a scan, as a table. The names never leave the JVM."""
+    java = scan.sparkSession._jvm
+    names = java.scala.runtime.ScalaRunTime.genericWrapArray(scan._jdf.inputFiles())
+    table = scan.sparkSession._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), scan.sparkSession)
 
 
 def _as_files(scan: DataFrame, folder: str) -> DataFrame:
@@ -76,16 +78,19 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder as a table of pictures.
 
-    PNG files stay encoded in ``content``. Files named as JPEG, BMP or GIF are decoded by Spark's image source into
-    ``pixels``, ``height`` and ``width``. Whatever is neither stays in ``content`` and will count as unreadable.
+    Their first bytes decide how files are read, whatever their names. Whole JPEG files, and BMP and GIF files, are
+    decoded by Spark's image source into ``pixels``, ``height`` and ``width``. All others stay encoded in ``content``.
     """
-    filled, empty = _filled_and_empty_files(spark, folder, "*")
-    suffixes = ",".join(_DECODED_SUFFIXES)
-    decoder = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{suffixes}}}")
+    files = read_files(spark, folder).drop("modified_at")
+    decodable = f"({is_whole_jpeg('content')} OR startswith(content, X'424D') OR startswith(content, X'47494638'))"
+    named_so = f"array_contains({literal(_DECODED_SUFFIXES)}, substring_index(path, '.', -1))"
+    misleading = lookup_table(files.selectExpr("path", f"{decodable} AS decodable").where(f"decodable != {named_so}"))
+    # The image source can choose files only by name, so it gets to see all of them only if some need that.
+    names = f"*.{{{','.join(_DECODED_SUFFIXES)}}}" if misleading.where("decodable").isEmpty() else "*"
+    decoder = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter=names)
     decoded = decoder.load(folder).select(
         *named(path=_relative(spark, folder, "image.origin")),
         *named(height="image.height", width="image.width", pixels="IF(image.width > 0, image.data, NULL)"),
     )
-    is_decoded = f"array_contains({literal(_DECODED_SUFFIXES)}, substring_index(path, '.', -1))"
-    left_encoded = filled.where(f"NOT {is_decoded}").drop("modified_at").unionByName(empty)
-    return left_encoded.unionByName(decoded, allowMissingColumns=True)
+    chosen = decoded.join(misleading, "path", "left").where(f"coalesce(decodable, {named_so})").drop("decodable")
+    return files.where(f"NOT {decodable}").unionByName(chosen, allowMissingColumns=True)

@@ -19,7 +19,9 @@ from boxwright.streaming.tables import GrowingTable, UpsertTable
 _RESULTS = """image_id bigint, source string, entry bigint, word_id bigint,
               x1 double, y1 double, x2 double, y2 double, class string, prob double"""
 _WORD_COLUMNS = ("image_id", "word_id", *BOX, "conf_ocr", "text")
-_PLACE = ["image_id", "size_class", "cell_x", "cell_y"]
+_PLACE = ["image_id", "size_class", "cell_x", "cell_y", "lane"]
+# All larger boxes share this size class and one cell, since their arithmetic may overflow.
+_LARGEST_SIZE_CLASS = 200
 
 
 def pair_logos_and_words(
@@ -30,15 +32,21 @@ def pair_logos_and_words(
     settings: FusionSettings = FusionSettings(),
     max_gap: str = "1 hour",
     lateness: str | None = None,
+    lanes: int = 4,
 ) -> StreamJob:
-    """Append to ``pairs`` every logo and word that overlap and were produced at most ``max_gap`` apart."""
+    """Append to ``pairs`` every logo and word that overlap and were produced at most ``max_gap`` apart.
+
+    Each logo takes one of ``lanes`` lanes and each word all of them, which shares out the work on a pile of boxes.
+    """
     if settings.iou_threshold <= 0:
         raise ValueError("pairing streams needs a positive iou_threshold")
     logos = without_repeats(logos_from_stored(detections, class_map, settings), "det_id", "scored_at", lateness)
     words = without_repeats(usable_words(ocr_words), "word_id", "read_at", lateness)
     in_time = f"read_at BETWEEN scored_at - INTERVAL {max_gap} AND scored_at + INTERVAL {max_gap}"
     placed_words = _placed(words, min_iou=1).withColumnsRenamed(dict(zip(BOX, OTHER)))
-    pairs = _placed(logos, settings.iou_threshold).join(placed_words, _PLACE).where(f"{in_time} AND {settings.is_pair}")
+    placed_words = placed_words.withColumns(exprs(lane=f"explode(sequence(0, {lanes - 1}))"))
+    placed_logos = _placed(logos, settings.iou_threshold).withColumns(exprs(lane=f"pmod(hash(det_id), {lanes})"))
+    pairs = placed_logos.join(placed_words, _PLACE).where(f"{in_time} AND {settings.is_pair}")
     fused = with_fused_class(pairs, settings).selectExpr(
         "det_id", "word_id", "epoch", "image_id", "iou", "class", "prob", "greatest(scored_at, read_at) AS paired_at"
     )
@@ -54,13 +62,14 @@ def _placed(boxes: DataFrame, min_iou: float) -> DataFrame:
     """
     side = f"(greatest({BOX.width}, {BOX.height}) + 1)"
     share = double(min_iou)
-    size_classes = f"explode(sequence(floor(log(4, {side} * {share})), floor(log(4, {side} / {share}))))"
-    placed = boxes.where(f"least({BOX.width}, {BOX.height}) > -1 AND {side} < 1e150D")
-    placed = placed.withColumns(exprs(size_class=size_classes))
+    smallest, largest = (f"floor(least({_LARGEST_SIZE_CLASS}, log(4, {side} {sign} {share})))" for sign in "*/")
+    placed = boxes.where(f"least({BOX.width}, {BOX.height}) > -1")
+    placed = placed.withColumns(exprs(size_class=f"explode(sequence({smallest}, {largest}))"))
     for name, centre, length in (("cell_x", BOX.centre_x, BOX.width), ("cell_y", BOX.centre_y, BOX.height)):
         reach = f"({length} + 1) * {double((1 - min_iou) / (2 * min_iou))}"
         first, last = (f"floor(({centre} {sign} {reach}) / pow(4, size_class + 1))" for sign in "-+")
-        placed = placed.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+        cells = f"IF(size_class = {_LARGEST_SIZE_CLASS}, array(0L), sequence({first}, {last}))"
+        placed = placed.withColumn(name, F.expr(f"explode({cells})"))
     return placed
 
 
@@ -70,17 +79,19 @@ def keep_results_current(
     class_map: DataFrame,
     folder: str,
     settings: FusionSettings = FusionSettings(),
+    n_buckets: int = 16,
 ) -> StreamJob:
     """Keep ``results``: each image's merged marks, from the detections of its newest epoch and all its words.
 
     What has arrived is kept in a table rather than in per-image state, which would put a crowded image in one task.
-    Each batch recomputes the images that it touched, with the batch operators, and replaces only their rows.
+    Each batch recomputes the images that it touched, with the batch operators, and replaces only their rows. It reads
+    only those of the ``n_buckets`` hash buckets that hold such an image. A folder must keep its number of buckets.
     """
     words = usable_words(ocr_words).select(*_WORD_COLUMNS)
     events = detections.select(*DETECTION_COLUMNS).unionByName(words, allowMissingColumns=True)
     journal = Journal(detections.sparkSession, f"{folder}/results")
-    arrivals = GrowingTable(journal, "arrivals", events.schema, ["image_id"])
-    results = UpsertTable(journal, "changes", StructType.fromDDL(_RESULTS), ["image_id"])
+    arrivals = GrowingTable(journal, "arrivals", events.schema, ["image_id"], n_buckets=n_buckets)
+    results = UpsertTable(journal, "changes", StructType.fromDDL(_RESULTS), ["image_id"], n_buckets=n_buckets)
 
     def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         touched = materialize(batch.groupBy("image_id").agg(*named(epoch="max(epoch)")))
@@ -88,8 +99,9 @@ def keep_results_current(
         relevant = batch.where(f"word_id IS NOT NULL OR score > {double(settings.confidence)}")
         new = relevant.unionByName(touched, allowMissingColumns=True)
         # Where ids rise with time, this range lets the scan skip all files but the recent ones.
-        in_range = F.col("image_id").between(*touched.agg(F.min("image_id"), F.max("image_id")).first())
-        known = materialize(new.unionByName(on_images(arrivals.read().where(in_range), touched)))
+        *ids, buckets = touched.selectExpr("min(image_id)", "max(image_id)", f"collect_set({arrivals.bucket})").first()
+        earlier = arrivals.read(buckets).where(F.col("image_id").between(*ids))
+        known = materialize(new.unionByName(on_images(earlier, touched)))
         marks = newest_marks(known, known.where("word_id IS NOT NULL"), class_map, settings)
         return arrivals.additions(new, number) | results.changes(marks, number, touched)
 

@@ -8,7 +8,7 @@ from boxwright.functions.sql import exprs, named
 from boxwright.operators.classes import with_class_names, with_known_label
 from boxwright.operators.detections import scoring_above
 from boxwright.operators.matching import true_boxes
-from boxwright.operators.overlap import best_overlap, crowded_with_boxes
+from boxwright.operators.overlap import best_overlap, busy_images, crowded_with_boxes
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
 from boxwright.streaming.outputs import StreamJob, journalled, upserted
@@ -56,9 +56,11 @@ def track_precision_and_recall(
     found = GrowingTable(journal, "found", StructType.fromDDL("epoch int, ann_id bigint"), ["epoch", "ann_id"])
 
     def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        # With crowded images the join reads its input twice, which a stateful stream's batch must be spared.
-        batch = materialize(batch) if crowds else batch
-        picks = best_overlap(batch, truth, ["det_id"], iou_threshold, same_label=True, crowds=crowds)
+        # The batch is counted and then joined, and that of a stateful stream must be read only once.
+        batch = materialize(batch)
+        picks = best_overlap(
+            batch, truth, ["det_id"], iou_threshold, same_label=True, crowds=crowds, busy=busy_images(batch)
+        )
         per_box = materialize(picks.groupBy("epoch", "label", "ann_id").agg(*named(n_detections="count(*)")))
         hit = per_box.where("ann_id IS NOT NULL").select("epoch", "label", "ann_id")
         newly_found = hit.join(found.read(), found.keys, "left_anti")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.filesystem import Location
@@ -10,6 +11,15 @@ from boxwright.plans.lookups import lookup_table
 from boxwright.sinks.store import Store
 from boxwright.streaming.outputs import StreamJob
 
+_BATCH_BYTES_PER_CORE = 2**28
+# State that is kept for good belongs on disk. A caller's own choice of these settings wins.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def replay(
     tables: Mapping[str, DataFrame], build: Callable[..., StreamJob], folder: str, deliveries: int = 3
@@ -17,7 +27,8 @@ def replay(
     """Deliver whole Parquet tables in several parts to the job that ``build`` makes of them as streams.
 
     Rows arrive in the order in which their files hold them. The job is stopped after every delivery and resumed from
-    its checkpoint for the next. Replaying into the same folder again delivers only what is still outstanding.
+    its checkpoint for the next. A large delivery is taken in several batches of bounded size. Replaying into the same
+    folder again delivers only what is still outstanding.
     """
     spark = next(iter(tables.values())).sparkSession
     staged = Store(spark, f"{folder}/undelivered").build_once(
@@ -29,7 +40,9 @@ def replay(
 
     def job_in(session: SparkSession) -> StreamJob:
         readers = {name: session.readStream.schema(table.schema) for name, table in tables.items()}
-        return build(**{name: readers[name].parquet(inboxes[name], recursiveFileLookup=True) for name in tables})
+        most = _BATCH_BYTES_PER_CORE * session.sparkContext.defaultParallelism
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": most}
+        return build(**{name: readers[name].options(**options).parquet(inboxes[name]) for name in tables})
 
     job = job_in(_sized_for(spark, max(table.rdd.getNumPartitions() for table in tables.values())))
     for delivery in range(deliveries):
@@ -50,7 +63,12 @@ def _in_deliveries(table: DataFrame, deliveries: int) -> DataFrame:
 def _sized_for(spark: SparkSession, input_partitions: int) -> SparkSession:
     """A like session whose streaming state follows the input's size, since state partitions never adapt later."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    for key, value in (_STATE_ON_DISK | spark.conf.getAll).items() - session.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A reused session lists the start-up settings of later builders, which never took effect.
+            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+                raise
     session.conf.set("spark.sql.shuffle.partitions", max(spark.sparkContext.defaultParallelism, input_partitions))
     return session

@@ -1,18 +1,22 @@
 """Tables that a stream writes batch by batch, as entries of a journal.
 
-A batch writes only what is new. Every so many batches the entry holds the whole table instead, sorted by key, so that
-readers never have to open more than that many entries.
+A batch writes only what is new, divided into hash buckets of the key. Every so many batches an entry holds the whole
+of a bucket instead, so that readers never have to open more than that many entries. The buckets take turns at this.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from boxwright.filesystem import Location
 from boxwright.functions.sql import exprs, named
 from boxwright.plans.shaping import detached
 from boxwright.plans.workspace import materialize
-from boxwright.sinks.store import Journal
+from boxwright.sinks.store import MANIFEST, Journal
+
+BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -22,16 +26,30 @@ class _BatchedTable:
     schema: StructType
     keys: list[str]
     snapshot_every: int = 64
+    n_buckets: int = 1
+
+    @property
+    def bucket(self) -> str:
+        """The formula for a row's bucket."""
+        return f"pmod(xxhash64({', '.join(self.keys)}), {self.n_buckets})"
 
-    def _is_snapshot(self, number: int) -> bool:
-        return number > 0 and number % self.snapshot_every == 0
+    def _rewritten_by(self, number: int) -> list[int]:
+        turns = (bucket * self.snapshot_every // self.n_buckets for bucket in range(self.n_buckets))
+        return [bucket for bucket, turn in enumerate(turns) if number > 0 and number % self.snapshot_every == turn]
 
-    def _snapshot(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+    def _in_buckets(self, rows: DataFrame) -> dict[str, DataFrame]:
+        if self.n_buckets > 1:
+            rows = rows.selectExpr("*", f"{self.bucket} AS {BUCKET}").hint("rebalance", BUCKET)
+        return {self.name: rows.sortWithinPartitions(*(key for key in (BUCKET, *self.keys) if key in rows.columns))}
 
-    def _since_snapshot(self, schema: StructType) -> DataFrame:
-        last_snapshot = max(filter(self._is_snapshot, self.journal.manifests()), default=0)
-        return self.journal.read(self.name, schema, since=last_snapshot)
+    def _since_snapshot(self, schema: StructType, buckets: Iterable[int] | None) -> DataFrame:
+        wanted, folders = set(range(self.n_buckets) if buckets is None else buckets), []
+        for number, manifest in reversed(self.journal.manifests().items()):
+            if wanted:
+                chosen = f"/{BUCKET}={{{','.join(map(str, wanted))}}}" if self.n_buckets > 1 else ""
+                folders += Location(self.journal.spark, manifest.removesuffix(MANIFEST)).glob(self.name + chosen)
+            wanted.difference_update(self._rewritten_by(number))
+        return self.journal.spark.read.schema(schema).parquet(*folders)
 
 
 class GrowingTable(_BatchedTable):
@@ -39,11 +57,11 @@ class GrowingTable(_BatchedTable):
 
     def additions(self, rows: DataFrame, number: int) -> dict[str, DataFrame]:
         """What batch ``number`` must write to add ``rows``."""
-        rows = rows.select(*self.schema.names)
-        return {self.name: self._snapshot(rows.unionByName(self.read())) if self._is_snapshot(number) else rows}
+        rows, due = rows.select(*self.schema.names), self._rewritten_by(number)
+        return self._in_buckets(rows.unionByName(self.read(due)) if due else rows)
 
-    def read(self) -> DataFrame:
-        return self._since_snapshot(self.schema)
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        return self._since_snapshot(self.schema, buckets)
 
 
 class UpsertTable(_BatchedTable):
@@ -52,16 +70,16 @@ class UpsertTable(_BatchedTable):
     def changes(self, rows: DataFrame, number: int, touched: DataFrame | None = None) -> dict[str, DataFrame]:
         """What batch ``number`` must write to make ``rows`` current. Keys in ``touched`` without a row are emptied."""
         rows = rows.select(*self.schema.names)
-        if self._is_snapshot(number):
+        if due := self._rewritten_by(number):
             rows = materialize(rows)
-            unchanged = self.read().join(rows if touched is None else touched, self.keys, "left_anti")
-            rows, touched = self._snapshot(rows.unionByName(unchanged)), None
+            rows = rows.unionByName(self.read(due).join(rows if touched is None else touched, self.keys, "left_anti"))
         marked = rows.withColumns(exprs(_is_row="true"))
         if touched is not None:
             marked = marked.unionByName(touched.select(*self.keys), allowMissingColumns=True)
-        return {self.name: marked.withColumns(exprs(_batch=f"{number}L"))}
+        return self._in_buckets(marked.withColumns(exprs(_batch=f"{number}L")))
 
-    def read(self) -> DataFrame:
-        log = self._since_snapshot(StructType([*self.schema, *StructType.fromDDL("_is_row boolean, _batch bigint")]))
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        logged = StructType([*self.schema, *StructType.fromDDL("_is_row boolean, _batch bigint")])
+        log = self._since_snapshot(logged, buckets)
         newest = detached(log.groupBy(*self.keys).agg(*named(_batch="max(_batch)")))
         return log.where("_is_row").join(newest, [*self.keys, "_batch"], "left_semi").select(*self.schema.names)

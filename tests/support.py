@@ -82,6 +82,19 @@ def session_with(spark: SparkSession, **limits: int) -> SparkSession:
     return session
 
 
+def largest_shuffle_share(result: DataFrame) -> float:
+    """The most that any task gets of the bytes of one shuffle in a plan. Adaptive execution must be off."""
+
+    def shares(node: object) -> Iterator[float]:
+        if node.nodeName() == "Exchange":
+            sizes = list(node.mapOutputStatisticsFuture().get().bytesByPartitionId())
+            yield max(sizes) / max(1, sum(sizes))
+        for n in range(node.children().size()):
+            yield from shares(node.children().apply(n))
+
+    return max(shares(result._jdf.queryExecution().executedPlan()))
+
+
 def run_ahead(work: Callable[[Hashable], object], cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
     """For a fixture: work through the cases several at a time, since a tiny job leaves most cores idle."""
     pool = ThreadPoolExecutor(5)

@@ -5,15 +5,19 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from boxwright.jobs import inference_sql
+from boxwright.operators.fusion import fuse_ocr, logos_from_stored
 from boxwright.sinks.store import Journal
-from boxwright.sources.tables import SCHEMAS
+from boxwright.sources.tables import SCHEMAS, Tables
 from boxwright.streaming.fusion import keep_results_current, pair_logos_and_words
 from boxwright.streaming.ingestion import ingest_lines
 from boxwright.streaming.monitoring import count_logos, track_precision_and_recall
-from boxwright.streaming.tables import GrowingTable, UpsertTable
-from tests.support import NOON, arrow_table, frame, tuples
+from boxwright.streaming.replay import replay
+from boxwright.streaming.tables import BUCKET, GrowingTable, UpsertTable
+from tests.support import NOON, arrow_table, assert_same_rows, frame, sql_result, tuples
 
 HERE, THERE = (0, 0, 9, 9), (50, 50, 59, 59)
 LONG_AGO = NOON - timedelta(days=20)
@@ -121,3 +125,53 @@ def test_readers_start_at_the_last_snapshot(session, tmp_path):
     assert tuples(everything.read()) == sorted(row for values, _ in batches for row in values)
     for table in (current, everything):
         assert all("entry_2" in file or "entry_3" in file for file in table.read().inputFiles())
+
+
+@pytest.mark.background
+def test_buckets_are_read_alone_and_rewritten_in_turn(spark, tmp_path):
+    journal, schema = Journal(spark, str(tmp_path)), StructType.fromDDL("key bigint, value int")
+    current = UpsertTable(journal, "current", schema, ["key"], snapshot_every=2, n_buckets=2)
+    everything = GrowingTable(journal, "everything", schema, ["key"], snapshot_every=2, n_buckets=2)
+    for number in range(4):
+        rows = spark.range(10 * number, 10 * number + 15).selectExpr("id AS key", f"{number} AS value")
+        tables = current.changes(rows, number) | everything.additions(rows, number)
+        journal.entry(number).replace(tables, [BUCKET])
+    assert tuples(current.read()) == [(key, min(3, key // 10)) for key in range(45)]
+    assert everything.read().count() == 60 > journal.entry(3).current().read("everything").count()
+    assert tuples(everything.read([1])) == tuples(everything.read().where(f"{everything.bucket} = 1"))
+    assert all(f"entry_3/v00001/everything/{BUCKET}=1/" in file for file in everything.read([1]).inputFiles())
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("deliveries", [1, 10])
+def test_results_do_not_depend_on_the_deliveries(spark, awkward, tmp_path, deliveries):
+    tables = Tables(spark, awkward)
+    build = partial(keep_results_current, class_map=tables.class_map, folder=str(tmp_path))
+    job = replay({"detections": tables.detections, "ocr_words": tables.ocr_words}, build, str(tmp_path), deliveries)
+    assert_same_rows(job.read("results"), sql_result(awkward, inference_sql.NEWEST_MARKS_SQL).to_pylist())
+
+
+def test_streams_pair_boxes_of_any_size(session, class_map, tmp_path):
+    logos, words = Inbox(session, tmp_path, "detections"), Inbox(session, tmp_path, "ocr_words")
+    places = [(0, 0, side, 9) for side in (9, 1e100, 4.0**200, 1e200, 1e306)] + [(-1e308, 0, 1e308, 9)]
+    logo_rows = [detection(n, n, place=place) for n, place in enumerate(places)]
+    word_rows = [(n, n, *place, 80, "x", NOON) for n, place in enumerate(places)]
+    logos.deliver(*logo_rows)
+    words.deliver(*word_rows)
+    job = pair_logos_and_words(logos.stream, words.stream, class_map, str(tmp_path / "out"))
+    job.catch_up()
+    stored_logos = logos_from_stored(frame(session, "detections", logo_rows), class_map)
+    at_once = fuse_ocr(stored_logos, frame(session, "ocr_words", word_rows))
+    assert tuples(job.read("pairs"), "det_id") == tuples(at_once, "det_id") == [(n,) for n in range(5)]
+
+
+def test_a_replay_runs_in_a_reused_session_and_keeps_its_settings(spark, awkward, tmp_path):
+    reused = SparkSession.builder.config(map={"spark.driver.memory": "1g", "spark.boxwright.note": "a"}).getOrCreate()
+    tables, notes = Tables(reused, awkward), []
+
+    def build(detections):
+        notes.append(detections.sparkSession.conf.get("spark.boxwright.note"))
+        return count_logos(detections, tables.class_map, str(tmp_path))
+
+    assert replay({"detections": tables.detections}, build, str(tmp_path), deliveries=1).read("counts").count() > 0
+    assert set(notes) == {"a"}
