@@ -4,19 +4,23 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from boxwright.jobs import evaluation, inference, ingestion, learning, pictures, preparation, streams, workflow
 from boxwright.session import build_session
 
+JOB_MODULES = (ingestion, preparation, pictures, inference, evaluation, learning, streams, workflow)
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in (ingestion, preparation, pictures, inference, evaluation, learning, streams, workflow)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -51,8 +55,8 @@ def _changed(settings: object, fields: Sequence[str], value: object) -> object:
     return dataclasses.replace(settings, **{fields[0]: _changed(getattr(settings, fields[0]), fields[1:], value)})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    jobs = all_jobs(modules)
     summaries = "\n".join(f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "boxwright", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
@@ -68,6 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as problem:
         parser.error(str(problem))
 
+    # Says where each output went.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("boxwright").setLevel(logging.INFO)
     result = jobs[given.job](build_session(given.master), given.data_dir, **options)
     if given.save:
         result.write.parquet(given.save)

@@ -11,12 +11,14 @@ from boxwright.operators import coco_metrics, diagnostics, losses, overlap, prec
 from boxwright.operators.anchors import Geometry
 from boxwright.operators.annotations import on_images
 from boxwright.operators.batching import BatchSettings, plan_batches
+from boxwright.operators.dataset_trial import DatasetTrial
 from boxwright.operators.detections import FilterSettings, filter_at_thresholds, filter_detections
 from boxwright.operators.matching import MatchSettings, Trial
 from boxwright.plans.workspace import fresh_folder
 from boxwright.sinks.coco_results import read_coco_results, write_coco_results
 from boxwright.sinks.history import as_metrics, log_new_epochs, read_metrics
 from boxwright.sinks.store import Journal, output_store
+from boxwright.sources.formats import DatasetFiles, load_dataset
 from boxwright.sources.tables import Tables
 
 PADDING_LABEL = -1
@@ -45,6 +47,31 @@ def evaluate_detector(spark: SparkSession, data_dir: str, settings: MatchSetting
     return precision.evaluate(_stored_trial(spark, data_dir, settings)).drop("n_tp")
 
 
+def evaluate_ingested_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    layout: str = "csv",
+    split: str = "val",
+    files: DatasetFiles = DatasetFiles(),
+    settings: MatchSettings = MatchSettings(),
+) -> DataFrame:
+    """Evaluate every epoch against annotation files, in their class numbers; a COCO set gets the COCO figures.
+
+    The report is stored beside the rejected input and the counts of detections whose class the data set lacks.
+    """
+    tables = Tables(spark, data_dir)
+    dataset = load_dataset(tables, layout, files, for_evaluation=True)
+    lined_up = DatasetTrial.of(dataset, split, tables.detections, tables.images, tables.class_map)
+    least = settings.score_threshold
+    results = {
+        "report": lined_up.coco_figures(least) if layout == "coco" else precision.evaluate(lined_up.trial(settings)),
+        "rejects": dataset.rejects,
+        "unknown_classes": lined_up.unknown_classes(least),
+    }
+    return output_store(spark, output, "dataset-evaluation").replace(results).read("report").drop("n_tp")
+
+
 def approx_average_precision(spark: SparkSession, data_dir: str, bins: int = 4096) -> DataFrame:
     """Average precision with guaranteed bounds, from score histograms instead of sorted detections."""
     return precision.approx_average_precision(_stored_trial(spark, data_dir), bins)

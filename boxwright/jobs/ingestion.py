@@ -1,9 +1,9 @@
 """Loading, checking and storing annotation data sets."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX
 from boxwright.operators import dataset_sizes, label_selection
@@ -13,6 +13,7 @@ from boxwright.sinks.store import output_store
 from boxwright.sources.coco import load_coco_dataset
 from boxwright.sources.csv_format import accepted_classes, check_lines, load_csv_dataset, parse_class_file
 from boxwright.sources.dataset import Dataset
+from boxwright.sources.formats import FORMATS, load_dataset
 from boxwright.sources.hierarchy import parse_hierarchy
 from boxwright.sources.kitti import load_kitti_dataset
 from boxwright.sources.open_images import CHALLENGE, load_open_images, parse_classes
@@ -45,21 +46,21 @@ def ingest_csv_dataset(
     store = output_store(spark, output, "csv-dataset")
     stored = Dataset.stored(store, lambda: load_csv_dataset(tables.csv_lines, tables.class_file(), strict=strict))
     lines = stored.boxes.unionByName(stored.declarations, allowMissingColumns=True).fillna(0, ["box_no"])
-    return lines.join(stored.images, ["split", "image_key"]).selectExpr(
-        "file", "position AS line_no", "split", "path", "image_ord", "box_no", "label", *BOX
+    return lines.selectExpr(
+        "file", "position AS line_no", "split", "image_key AS path", "image_ord", "box_no", "label", *BOX
     )
 
 
 def validate_voc_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first fault of every Pascal VOC annotation file."""
-    return parse_voc_files(_label_files(Tables(spark, data_dir), "voc")).drop("objects")
+    return parse_voc_files(Tables(spark, data_dir).label_documents("voc")).drop("objects", "size")
 
 
 def ingest_voc_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the Pascal VOC sets and return their boxes; an image without any has one row with ``box_no`` 0."""
-    files = _label_files(Tables(spark, data_dir), "voc")
+    files = Tables(spark, data_dir).label_documents("voc")
     stored = Dataset.stored(output_store(spark, output, "voc-dataset"), lambda: load_voc_dataset(files, strict=strict))
     rows = stored.images.join(stored.boxes, ["split", "image_key", "line_no"], "left").fillna(0, ["position"])
     return rows.selectExpr(
@@ -71,7 +72,7 @@ def ingest_coco_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the COCO sets and return their trainable boxes; an image without any has one row with ``ann_no`` 0."""
-    files = _label_files(Tables(spark, data_dir), "coco")
+    files = Tables(spark, data_dir).label_documents("coco")
     store = output_store(spark, output, "coco-dataset")
     stored = Dataset.stored(store, lambda: load_coco_dataset(files, strict=strict))
     boxes = stored.boxes.join(stored.classes, ["split", "label"])
@@ -84,7 +85,7 @@ def ingest_kitti_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the KITTI splits and return their boxes; an image without any has one row with ``line_no`` 0."""
-    files = _label_files(Tables(spark, data_dir), "kitti")
+    files = Tables(spark, data_dir).label_documents("kitti")
     store = output_store(spark, output, "kitti-dataset")
     stored = Dataset.stored(store, lambda: load_kitti_dataset(files, strict))
     boxes = with_class_names(stored.boxes, stored.classes)
@@ -94,12 +95,12 @@ def ingest_kitti_dataset(
 
 def read_oid_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the classes of every Open Images edition and clean their names."""
-    return parse_classes(_open_images_documents(Tables(spark, data_dir)))
+    return parse_classes(Tables(spark, data_dir).open_images_documents())
 
 
 def read_label_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the class tree of every Open Images edition into a table of nodes."""
-    return parse_hierarchy(_open_images_documents(Tables(spark, data_dir)))
+    return parse_hierarchy(Tables(spark, data_dir).open_images_documents())
 
 
 def ingest_oid_dataset(
@@ -134,33 +135,18 @@ def subtree_box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the data sets of all five formats into one shape and report their sizes."""
-    tables = Tables(spark, data_dir)
-    loaders = {
-        "csv": lambda: load_csv_dataset(tables.csv_lines, tables.class_file()),
-        "voc": lambda: load_voc_dataset(_label_files(tables, "voc")),
-        "coco": lambda: load_coco_dataset(_label_files(tables, "coco")),
-        "kitti": lambda: load_kitti_dataset(_label_files(tables, "kitti")),
-        "oid": lambda: _open_images(tables, ["v3", "v4", CHALLENGE]),
-    }
+    loaders = {layout: partial(load_dataset, Tables(spark, data_dir), layout) for layout in FORMATS}
     return dataset_sizes.compare_datasets(side_by_side(spark, loaders)).withColumnRenamed("split", "subset")
 
 
-def _label_files(tables: Tables, layout: str) -> DataFrame:
-    return tables.label_files.where(F.col("layout") == layout).select("path", "content")
-
-
-def _open_images_documents(tables: Tables, edition: str | None = None) -> DataFrame:
-    return tables.meta_files.where(F.col("path").startswith(f"oid/{edition}/" if edition else "oid/"))
-
-
 def _open_images(tables: Tables, editions: Sequence[str], strict: bool = False) -> Dataset:
-    return load_open_images(tables.oid_lines, _open_images_documents(tables), tables.images, editions, strict=strict)
+    return load_open_images(tables.oid_lines, tables.open_images_documents(), tables.images, editions, strict=strict)
 
 
 def _with_hierarchy(tables: Tables, edition: str) -> tuple[Dataset, DataFrame]:
     steps = {
         "dataset": lambda: _open_images(tables, [edition]),
-        "hierarchy": lambda: parse_hierarchy(_open_images_documents(tables, edition)),
+        "hierarchy": lambda: parse_hierarchy(tables.open_images_documents(edition)),
     }
     loaded = side_by_side(tables.spark, steps)
     return loaded["dataset"], loaded["hierarchy"]

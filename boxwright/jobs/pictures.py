@@ -3,6 +3,8 @@
 The jobs that make pixels return a few figures about them. The operators behind them return the pixels themselves.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.imaging.resample import BORDERS, INTERPOLATIONS
@@ -12,8 +14,10 @@ from boxwright.operators.anchors import Geometry
 from boxwright.operators.annotations import on_images
 from boxwright.operators.batching import BatchSettings
 from boxwright.operators.fusion import RESULT_COLUMNS, logos_from_resized, merge_logos_and_words
-from boxwright.operators.matching import Trial
+from boxwright.operators.matching import MatchSettings, Trial
 from boxwright.operators.models import colour_model
+from boxwright.operators.overlays import ViewSettings
+from boxwright.operators.precision import evaluate
 from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
 from boxwright.operators.training_set import InputBatches
@@ -24,7 +28,7 @@ from boxwright.sources.tables import Tables
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every picture file, flag the unreadable ones, and fingerprint the pixels of the others."""
-    return pictures.read_images(Tables(spark, data_dir).picture_files(), pictures.DIGEST)
+    return pictures.read_images(Tables(spark, data_dir).picture_files(), pictures.DIGEST).drop("problem")
 
 
 def image_metadata(spark: SparkSession, data_dir: str, output: str | None = None, jpeg: bool = False) -> DataFrame:
@@ -88,14 +92,44 @@ def detect_logos_from_files(
     tables = Tables(spark, data_dir)
     model, entry = (model, "rank") if model else (colour_model(tables.model_definition()), "label")
     catalogue = tables.images.select("path", "image_id")
-    scored = materialize(scoring.score_images(tables.picture_files(), model).join(catalogue, "path"))
-    logos = logos_from_resized(scoring.ranked_detections(scored, model), tables.class_map)
+    scored = materialize(scoring.score_images(tables.picture_files(), model).join(catalogue, "path", "left"))
+    logos = logos_from_resized(scoring.ranked_detections(scored.where("image_id IS NOT NULL"), model), tables.class_map)
     marks = merge_logos_and_words(logos, on_images(tables.ocr_words, scored.where("readable")), entry)
-    unreadable = scored.where("NOT readable").select("image_id", "path")
+    unreadable = scored.where("NOT readable").select("image_id", "path", "problem")
     results = {"logos": marks.select(*RESULT_COLUMNS), "unreadable": unreadable}
     return output_store(spark, output, "logos").replace(results).read("logos")
 
 
+def evaluate_model_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Model | None = None,
+    settings: MatchSettings = MatchSettings(),
+    sides: SideLimits | None = None,
+    save_pictures: bool = False,
+) -> DataFrame:
+    """Each class's average precision for a model, by default the colour model, straight from the validation files.
+
+    The report is stored beside the images whose file is missing or unreadable, and on request the outlined pictures.
+    """
+    tables = Tables(spark, data_dir)
+    model = model or colour_model(tables.model_definition())
+    model = replace(model, geometry=replace(model.geometry, sides=sides)) if sides else model
+    images = tables.split("val").select("image_id", "path")
+    scored = materialize(scoring.score_images(pictures.with_details(tables.image_files, images), model, ["image_id"]))
+    trial = scoring.model_trial(scored, model, tables.annotations, tables.class_map, settings)
+    report = evaluate(trial).withColumn("n_images", scored.selectExpr("count_if(readable)").scalar())
+    skipped = images.join(scored, "image_id", "left").where("readable IS NOT TRUE")
+    results = {"report": report, "skipped": skipped.selectExpr(*images.columns, "coalesce(problem, 'missing') problem")}
+    if save_pictures:
+        shown = replace(trial, detections=trial.detections.withColumnRenamed("run", "epoch")).with_runs("epoch", [0])
+        rendered = overlays.render_overlays(tables.image_files, images, shown)
+        results["pictures"] = rendered.where("readable").drop("readable", "epoch")
+    stored = output_store(spark, output, "model-evaluation").replace(results).read("report")
+    return stored.selectExpr("label", "class_name", "n_images", "* EXCEPT (run, label, class_name, n_images)")
+
+
 def render_overlays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every picture with its true boxes and each epoch's detections outlined."""
     tables = Tables(spark, data_dir)
@@ -116,6 +150,20 @@ def render_anchor_coverage(
     return _stored_renderings(rendered, output).select("image_id", "n_training", "n_idle", "png")
 
 
+def render_training_views(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    geometry: Geometry = Geometry(),
+    show: ViewSettings = ViewSettings(),
+) -> DataFrame:
+    """Store and return every picture augmented and resized, with its moved boxes and positive anchors outlined."""
+    tables = Tables(spark, data_dir)
+    given = tables.picture_files(), tables.images, tables.annotations, tables.augmentations
+    stored = _stored_renderings(overlays.render_training_views(*given, geometry, show), output)
+    return stored.select("image_id", "width", "height", "n_boxes", "n_training", "n_positive", "png")
+
+
 def _stored_renderings(rendered: DataFrame, output: str | None) -> DataFrame:
     """Store the renderings, with the unreadable files in a partition of their own, and return the others."""
     stored = output_store(rendered.sparkSession, output, "overlays").replace({"overlays": rendered}, ["readable"])

@@ -1,14 +1,26 @@
 """Checking the true boxes and turning them into training targets."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.boxes import BOX
 from boxwright.operators import anchors, annotations, assignment, augmentation, batching, box_shapes, resizing
 from boxwright.operators.anchors import AnchorSettings, Geometry
 from boxwright.operators.annotations import FlagRules
+from boxwright.operators.augmentation import AugmentationRanges
 from boxwright.operators.batching import BatchSettings
-from boxwright.operators.training_set import prepare_targets
+from boxwright.operators.training_set import (
+    MakeTargets,
+    prepare_datasets,
+    prepare_epochs,
+    prepare_targets,
+    with_target_figures,
+)
+from boxwright.plans.concurrency import side_by_side
 from boxwright.sinks.store import output_store
+from boxwright.sources.formats import FORMATS, DatasetFiles, load_sized_dataset
 from boxwright.sources.tables import Tables
 
 ANCHOR_CANDIDATES = {
@@ -99,7 +111,7 @@ def generate_anchors(spark: SparkSession, data_dir: str, geometry: Geometry = Ge
 def assign_anchors(spark: SparkSession, data_dir: str, geometry: Geometry = Geometry()) -> DataFrame:
     """How many of each image's anchors are positive, ignored, background or outside."""
     tables = Tables(spark, data_dir)
-    assigned = assignment.assign_anchors(tables.annotations, tables.images, geometry)
+    assigned = assignment.anchor_states(tables.annotations, tables.images, geometry)
     return assignment.anchor_balance(assigned, tables.images, geometry)
 
 
@@ -138,3 +150,45 @@ def prepare_training_targets(
     tables = Tables(spark, data_dir)
     prepared = prepare_targets(tables.split("train"), tables.annotations, tables.augmentations, batches, geometry)
     return output_store(spark, output, "training-targets").replace(prepared).read("targets")
+
+
+def prepare_training_epochs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: Sequence[int] = range(1, 51),
+    ranges: AugmentationRanges = augmentation.FULL,
+    batches: BatchSettings = BatchSettings(),
+    geometry: Geometry = Geometry(),
+) -> DataFrame:
+    """Store the targets of a whole training run, freshly augmented and ordered per epoch, and report on each slot."""
+    tables = Tables(spark, data_dir)
+    prepared = prepare_epochs(tables.split("train"), tables.annotations, epochs, ranges, batches, geometry)
+    stored = output_store(spark, output, "training-epochs").replace(prepared, divide_by=["epoch"])
+    return with_target_figures(stored.read("batches"), stored.read("targets"), ["epoch"]).select(
+        *("epoch", "batch_id", "slot", "position", "image_id", *augmentation.GEOMETRY, *augmentation.FLIPS),
+        *("n_boxes", "n_positive", "n_ignored", "offset_sum"),
+    )
+
+
+def prepare_dataset_targets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    formats: Sequence[str] = FORMATS,
+    files: DatasetFiles = DatasetFiles(),
+    batches: BatchSettings = BatchSettings(),
+    geometry: Geometry = Geometry(),
+    make_targets: MakeTargets = assignment.batch_targets,
+) -> DataFrame:
+    """Take data sets from their annotation files to stored, batched anchor targets, and report on each slot."""
+    loaders = {layout: partial(load_sized_dataset, Tables(spark, data_dir), layout, files) for layout in formats}
+    prepared = prepare_datasets(side_by_side(spark, loaders), batches, geometry, make_targets=make_targets)
+    runs = ["source", "subset"]
+    stored = output_store(spark, output, "dataset-targets").replace(prepared, divide_by=runs)
+    # A folder name cannot tell an empty subset name from a missing one, and here none is missing.
+    slots, targets = (stored.read(name).fillna("", runs) for name in ("batches", "targets"))
+    return with_target_figures(slots, targets, runs).select(
+        *(*runs, "batch_id", "slot", "image_key", "pad_height", "pad_width"),
+        *("n_boxes", "n_positive", "n_ignored", "label_sum", "offset_sum"),
+    )

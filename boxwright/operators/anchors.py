@@ -6,7 +6,7 @@ to join with the full anchor table, which has some 200,000 rows per image shape.
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -45,6 +45,8 @@ class AnchorSettings:
         steps: Factors on the base side. Every cell holds one template per ratio and step.
         partial_cells: Whether a cell that the image only partly fills counts. Backbones that pool without padding
             drop it.
+        grid_rule: For other backbones, a SQL formula for the number of cells along a side, in terms of ``{side}``
+            and ``{level}``. It takes the place of ``partial_cells``.
         offset_mean: Subtracted from each of the four corner offsets.
         offset_std: What each of the four corner offsets is then divided by.
     """
@@ -55,6 +57,7 @@ class AnchorSettings:
     ratios: tuple[float, ...] = (0.5, 1, 2)
     steps: tuple[float, ...] = (1, 2 ** (1 / 3), 2 ** (2 / 3))
     partial_cells: bool = True
+    grid_rule: str | None = None
     offset_mean: tuple[float, ...] = (0, 0, 0, 0)
     offset_std: tuple[float, ...] = (0.2, 0.2, 0.2, 0.2)
 
@@ -88,19 +91,27 @@ class AnchorSettings:
             for template, (ratio, step) in enumerate(shapes)
         ]
 
+    def grid_shapes(self, height: int, width: int) -> list[tuple[int, int]]:
+        """The rows and columns of each level's grid on one picture, for use inside tasks."""
+        if self.grid_rule:
+            raise ValueError("a grid_rule is SQL, and cannot be applied inside a task")
+        whole = math.ceil if self.partial_cells else math.floor
+        return [(whole(height / 2**level), whole(width / 2**level)) for level in self.levels]
+
     def as_array(self, height: int, width: int) -> np.ndarray:
         """The corners of all anchors on one picture, in order, for use inside tasks."""
         sides = np.array([(entry["template_width"], entry["template_height"]) for entry in self.templates()])
-        whole = math.ceil if self.partial_cells else math.floor
-        per_level = []
-        for level, stride, halves in zip(self.levels, self.strides, np.split(sides / 2, len(self.levels))):
-            rows, columns = np.indices((whole(height / 2**level), whole(width / 2**level)))
+        shapes, per_level = self.grid_shapes(height, width), []
+        for shape, stride, halves in zip(shapes, self.strides, np.split(sides / 2, len(self.levels))):
+            rows, columns = np.indices(shape)
             centres = (np.stack([columns, rows], axis=2).reshape(-1, 1, 2) + 0.5) * stride
             per_level.append(np.concatenate([centres - halves, centres + halves], axis=2).reshape(-1, 4))
         return np.concatenate(per_level)
 
     def cells(self, side: str, cells_per_pixel: str = "cells_per_pixel") -> str:
         """The number of grid cells along a side of the image."""
+        if self.grid_rule:
+            return f"bigint({self.grid_rule.format(side=side, level=f'int(rint(-log2({cells_per_pixel})))')})"
         return f"{'ceil' if self.partial_cells else 'floor'}({side} * {cells_per_pixel})"
 
     def level_starts(self, height: str, width: str) -> str:
@@ -138,6 +149,15 @@ class Geometry:
     sides: SideLimits = SideLimits()
     anchors: AnchorSettings = AnchorSettings()
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Geometry":
+        stored = json.loads(text)
+        anchors = {name: tuple(item) if isinstance(item, list) else item for name, item in stored["anchors"].items()}
+        return cls(SideLimits(**stored["sides"]), AnchorSettings(**anchors))
+
     def of_images(self, images: DataFrame) -> DataFrame:
         """The scale, resized size and anchor ``level_starts`` of every image that has a size."""
         starts = named(level_starts=self.anchors.level_starts("resized_height", "resized_width"))

@@ -46,6 +46,11 @@ def dropped_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:
     return _with_status(annotations, images, "left").where("status != 'valid'")
 
 
+def boxes_with_status(annotations: DataFrame, images: DataFrame, *carried: str) -> DataFrame:
+    """The boxes on these images, valid or not, with their ``status`` and their image's size and ``carried`` columns."""
+    return _with_status(annotations, images, "inner", *carried)
+
+
 def check_boxes(annotations: DataFrame, images: DataFrame) -> DataFrame:
     """Every box with its ``status`` and with ``n_valid``, the number of valid boxes in its image."""
     counts = valid_boxes(annotations, images).groupBy("image_id").agg(*named(n_valid="count(*)"))

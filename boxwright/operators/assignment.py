@@ -51,6 +51,7 @@ def match_anchors(
     anchors: AnchorSettings = AnchorSettings(),
     grid: tuple[str, str] = ("resized_height", "resized_width"),
     crowds: Crowds | None = None,
+    overlaps_only: bool = False,
 ) -> DataFrame:
     """Give each anchor that some box overlaps by ``min_iou`` or more its best box, the lowest ``ann_id`` on ties.
 
@@ -61,6 +62,8 @@ def match_anchors(
         anchors: The anchor settings.
         grid: The columns with the height and width that the anchors cover.
         crowds: The inputs with very many boxes, if a cheaper table than ``boxes`` reveals them.
+        overlaps_only: Return just the keys, ``anchor_idx`` and best ``iou`` of the anchors centred inside the image,
+            which needs no sorting.
 
     Returns:
         The boxes with ``anchor_idx``, ``iou`` and the anchor's template and grid cell.
@@ -68,6 +71,8 @@ def match_anchors(
 
     def best_per_anchor(rows: DataFrame) -> DataFrame:
         candidates = _anchors_within_reach(rows, min_iou, anchors, grid)
+        if overlaps_only:
+            return candidates.where(f"NOT {IS_OUTSIDE}").groupBy("anchor_idx", *keys).agg(*named(iou="max(iou)"))
         return top_per_group(candidates, ["anchor_idx", *keys], ["-iou", "ann_id"])
 
     if crowds is None:
@@ -121,12 +126,21 @@ def assign_anchors(
     return _with_state(matched, overlaps).select("image_id", "anchor_idx", "state", "ann_id", "label", "iou", *BOX)
 
 
+def anchor_states(
+    annotations: DataFrame, images: DataFrame, geometry: Geometry = Geometry(), overlaps: Overlaps = Overlaps()
+) -> DataFrame:
+    """Only ``image_id``, ``anchor_idx`` and ``state`` of ``assign_anchors``, at less cost."""
+    boxes, crowds = training_boxes(annotations, images, geometry.sides), crowded_with_boxes(annotations)
+    best = match_anchors(boxes, ["image_id"], overlaps.background, geometry.anchors, crowds=crowds, overlaps_only=True)
+    return best.select("image_id", "anchor_idx", *named(state=overlaps.state)).where(f"state != {BACKGROUND}")
+
+
 def _with_state(matched: DataFrame, overlaps: Overlaps) -> DataFrame:
     return matched.withColumns(exprs(state=overlaps.state)).where(f"state != {BACKGROUND} AND NOT {IS_OUTSIDE}")
 
 
 def anchor_balance(assigned: DataFrame, images: DataFrame, geometry: Geometry = Geometry()) -> DataFrame:
-    """Count each image's anchors by state, given the result of ``assign_anchors``."""
+    """Count each image's anchors by state, given the result of ``assign_anchors`` or ``anchor_states``."""
     anchors = geometry.anchors
 
     def centres_inside(side: str, level: int, stride: int) -> str:
@@ -189,16 +203,19 @@ def batch_targets(
     anchors: AnchorSettings = AnchorSettings(),
     overlaps: Overlaps = Overlaps(),
     crowds: Crowds | None = None,
+    runs: Sequence[str] = (),
 ) -> DataFrame:
-    """The positive and ignored anchors of every slot in one split's batch plan, with the positives' targets.
+    """The positive and ignored anchors of every slot in a batch plan, with the positives' targets.
 
     ``boxes`` lie in the original image. The anchors cover the batch's padded size; those centred beyond the slot's
-    own image are left out, like the background.
+    own image are left out, like the background. ``runs`` names the columns that tell apart several splits in the plan,
+    or several epochs among the boxes.
     """
     slots = plan.withColumnsRenamed({"height": "resized_height", "width": "resized_width"})
-    placed = boxes.select("image_id", "ann_id", "label", *BOX).join(slots, "image_id")
+    own_runs = (name for name in runs if name not in plan.columns)
+    placed = boxes.select("image_id", "ann_id", "label", *BOX, *own_runs).join(slots, "image_id")
     resized = placed.withColumns(BOX.times("scale").columns())
-    keys = ["batch_id", "slot"]
+    keys = [*runs, "batch_id", "slot"]
     matched = match_anchors(resized, keys, overlaps.background, anchors, ("pad_height", "pad_width"), crowds)
     targets = {"label": "label", **dict(zip(OFFSETS, anchors.encode(CELL_ANCHOR, BOX)))}
     if_positive = named(**{name: f"IF(state = {POSITIVE}, {target}, NULL)" for name, target in targets.items()})

@@ -14,6 +14,7 @@ from boxwright.operators.detections import PER_SNAPSHOT, best_distinct, scoring_
 from boxwright.operators.overlap import OTHER, nearby_join
 from boxwright.operators.precision import BY_FALLING_SCORE
 from boxwright.operators.suppression import crowded_with_candidates
+from boxwright.plans.concurrency import side_by_side
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import OrderedGroups, over
 from boxwright.plans.shaping import computed_once
@@ -87,8 +88,12 @@ def coco_metrics(
     The epochs reported are those in the table ``epochs``, by default those of the detections.
     """
     truth = _true_boxes(annotations, class_map)
-    truth_counts = lookup_table(_truth_counts(truth))
-    outcomes = materialize(_by_size(_match(_ranked_detections(detections, class_map, score_threshold), truth)))
+    steps = {
+        "truth_counts": lambda: lookup_table(_truth_counts(truth)),
+        "outcomes": lambda: materialize(_match(_ranked_detections(detections, class_map, score_threshold), truth)),
+    }
+    truth_counts, packed = side_by_side(detections.sparkSession, steps).values()
+    outcomes = _by_size(packed)
     totals = _precision_totals(outcomes, truth_counts).unionByName(_recall_totals(outcomes, truth_counts))
     metrics = literal({"metric": name, "figure": figure, "size": size} for name, (figure, size) in METRICS.items())
     return (

@@ -13,7 +13,8 @@ from boxwright.sources.dataset import BOX_COLUMNS, IMAGE_COLUMNS, Dataset
 def stack_datasets(datasets: Mapping[str, Dataset]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The images, boxes and labels of all data sets as three tables, each with the ``source`` that a row came from.
 
-    An edition counts as a source of its own. A label's ``split`` is null where it holds for all splits.
+    An edition counts as a source of its own. A label's ``split`` is null where it holds for all splits. ``line_no``
+    tells apart the listings of one image, in the format that has such.
     """
 
     def stacked(table: str, columns: tuple[str, ...]) -> DataFrame:
@@ -25,7 +26,8 @@ def stack_datasets(datasets: Mapping[str, Dataset]) -> tuple[DataFrame, DataFram
             parts.append(rows.select(source.alias("source"), *common))
         return reduce(DataFrame.unionByName, parts)
 
-    return stacked("images", IMAGE_COLUMNS), stacked("boxes", BOX_COLUMNS), stacked("classes", ("split", "label"))
+    images, boxes = stacked("images", (*IMAGE_COLUMNS, "line_no")), stacked("boxes", (*BOX_COLUMNS, "line_no"))
+    return images, boxes, stacked("classes", ("split", "label"))
 
 
 def compare_datasets(datasets: Mapping[str, Dataset]) -> DataFrame:

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and isolated class loaders slow down every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -26,7 +26,8 @@ def write_coco_results(
 
     Results are JSON Lines, written in parallel. With ``arrays_per_epoch``, each epoch becomes that many files that
     are each one JSON array; 1 gives the single file that the COCO tools expect, which a single task has to write.
-    Without any result no file is written, and earlier output is superseded by an empty version.
+    Without any result no file is written, and earlier output is superseded by an empty version. Hand outside
+    tools the ``folder`` of the version that is returned; the store's own folder holds the earlier ones too.
     """
     usable = on_images(scoring_at_least(detections, score_threshold), images).select(*DETECTION_COLUMNS)
     results = map_labels(usable, class_map, "label", "category_id")
@@ -41,7 +42,9 @@ def write_coco_results(
     else:
         records.write.partitionBy("epoch").json(version.path("results"))
     images.select("image_id").write.json(version.path("processed_images"))
-    version.schemas["arrays" if arrays_per_epoch else "results"] = records.schema
+    tables = {"arrays" if arrays_per_epoch else "results": records, "processed_images": images.select("image_id")}
+    for name, rows in tables.items():
+        version.schemas[name], version.readers[name] = rows.schema, {"format": "json", "multiLine": name == "arrays"}
     return version.publish()
 
 
@@ -60,5 +63,4 @@ def read_coco_results(store: Store) -> DataFrame:
     version = store.current()
     if not (version and version.schemas):
         return store.spark.createDataFrame([], StructType.fromDDL(RESULT_SCHEMA))
-    [(name, schema)] = version.schemas.items()
-    return store.spark.read.json(version.path(name), schema, multiLine=name == "arrays").select(*schema.names)
+    return version.read("arrays" if "arrays" in version.schemas else "results")

@@ -5,6 +5,7 @@ The newest version that has a manifest is the current one. A stopped attempt is
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,17 +22,19 @@ MANIFEST = "_manifest.json"
 
 @dataclass
 class Version:
-    """One attempt at an output: a folder of named tables."""
+    """One attempt at an output: a folder of named tables. They are Parquet, unless ``readers`` has other options."""
 
     spark: SparkSession
     folder: str
     schemas: dict[str, StructType] = field(default_factory=dict)
+    readers: dict[str, dict] = field(default_factory=dict)
 
     @classmethod
     def from_manifest(cls, spark: SparkSession, manifest: str) -> "Version":
         tables = json.loads(Location(spark, manifest).read_text())
         schemas = {name: StructType.fromJson(schema) for name, schema in tables.items()}
-        return cls(spark, manifest.removesuffix(f"/{MANIFEST}"), schemas)
+        readers = {name: entry.get("reader", {}) for name, entry in tables.items()}
+        return cls(spark, manifest.removesuffix(f"/{MANIFEST}"), schemas, readers)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -49,12 +52,15 @@ class Version:
     def publish(self) -> "Version":
         """Declare the version whole. The manifest keeps the schemas, so that empty tables read back too."""
         tables = {name: schema.jsonValue() for name, schema in self.schemas.items()}
+        for name, options in self.readers.items():
+            tables[name]["reader"] = options
         Location(self.spark, self.path(MANIFEST)).create_text(json.dumps(tables))
+        logging.getLogger(__name__).info("published %s", self.folder)
         return self
 
     def read(self, name: str) -> DataFrame:
-        schema = self.schemas[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        schema, options = self.schemas[name], {"format": "parquet", **self.readers.get(name, {})}
+        return self.spark.read.load(self.path(name), schema=schema, **options).select(*schema.names)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.functions.boxes import BOX, CORNERS
 from boxwright.functions.sql import exprs, literal, named
 from boxwright.functions.text import csv_fields, integer
+from boxwright.plans.concurrency import side_by_side
 from boxwright.plans.ordered import number_rows
 from boxwright.plans.shaping import computed_once
 from boxwright.plans.workspace import materialize
@@ -69,7 +70,7 @@ def load_csv_dataset(
     """Load rows of ``file``, ``line_no``, ``split`` and ``line``, with the classes of one class file.
 
     Images gain ``image_ord``, their number in the split from 0, and boxes ``box_no``, their number in the image from 1.
-    Both follow the order of the files and lines.
+    Both follow the order of the files and lines. Boxes and declarations carry their image's ``image_ord`` too.
     """
     class_lines = materialize(parse_class_file(class_file))
     classes = accepted_classes(class_lines)
@@ -78,16 +79,21 @@ def load_csv_dataset(
     parsed = materialize(renamed.select(*BOX_COLUMNS, "reason", "raw"))
     accepted = parsed.where("reason IS NULL").select(*BOX_COLUMNS)
 
-    first_seen = accepted.groupBy("split", "image_key").agg(*named(first="min(struct(file, position))"))
-    images = number_rows(materialize(first_seen), ["split"], ["first.file", "first.position"], "image_ord")
-    boxes = number_rows(accepted.where("label IS NOT NULL"), ["image_key", "split"], ["file", "position"], "box_no", 1)
+    image = ["image_key", "split"]
+    first_seen = accepted.groupBy(*image).agg(*named(first="min(struct(file, position))"))
+    numbering = {
+        "images": lambda: number_rows(materialize(first_seen), ["split"], ["first"], "image_ord"),
+        "boxes": lambda: number_rows(accepted.where("label IS NOT NULL"), image, ["file", "position"], "box_no", 1),
+    }
+    images, boxes = side_by_side(lines.sparkSession, numbering).values()
+    declarations = accepted.where("label IS NULL").join(images, image)
     bad_classes = class_lines.where("status != 'ok'").select("path", "line_no", "status", "line")
     return Dataset(
         images=images.selectExpr("split", "image_key", "image_key AS path", *UNKNOWN_SIZE, "image_ord"),
-        boxes=boxes.select(*BOX_COLUMNS, "box_no"),
+        boxes=boxes.join(images, image).select(*BOX_COLUMNS, "box_no", "image_ord"),
         classes=classes,
         rejects=parsed.where("reason IS NOT NULL").select("file", "position", "reason", "raw").union(bad_classes),
-        declarations=accepted.where("label IS NULL").select("split", "image_key", "file", "position"),
+        declarations=declarations.select("split", "image_key", "file", "position", "image_ord"),
     ).checked(strict)
 
 

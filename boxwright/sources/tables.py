@@ -60,6 +60,14 @@ class Tables:
         """The document with the classes of ``csv_lines``."""
         return self.meta_files.where(f"path = '{CLASS_FILE}'")
 
+    def label_documents(self, layout: str) -> DataFrame:
+        """The whole annotation files of one format."""
+        return self.label_files.where(F.col("layout") == layout).select("path", "content")
+
+    def open_images_documents(self, edition: str | None = None) -> DataFrame:
+        """The class lists and class trees of one Open Images edition, or of all."""
+        return self.meta_files.where(F.col("path").startswith(f"oid/{edition}/" if edition else "oid/"))
+
     def model_definition(self) -> str:
         """The text of the project's colour model."""
         document = self.meta_files.where(f"path = '{MODEL_FILE}'").first()

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxwright.functions.sql import exprs, literal, named
+from boxwright.functions.sql import exprs, literal, named, whole
 from boxwright.functions.text import extract, integer, is_blank, number
 from boxwright.plans.shaping import computed_once
 from boxwright.plans.workspace import materialize
-from boxwright.sources.dataset import BOX_COLUMNS, UNKNOWN_SIZE, Dataset
+from boxwright.sources.dataset import BOX_COLUMNS, Dataset
 from boxwright.sources.files import document_lines, read_documents
 from boxwright.sources.fixed_classes import class_table, label_of
 
@@ -25,11 +25,12 @@ _EDGES = ("xmin", "ymin", "xmax", "ymax")
 # Every child is read as an array, because the first of repeated children counts.
 _BNDBOX = ", ".join(f"{edge} array<string>" for edge in _EDGES)
 _OBJECT = f"name array<string>, truncated array<string>, difficult array<string>, bndbox array<struct<{_BNDBOX}>>"
+_SIZE = "width array<string>, height array<string>"
 _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true')"
 
 
 def parse_voc_files(documents: DataFrame, labels: Mapping[str, int] = VOC_LABELS) -> DataFrame:
-    """One row per annotation file: its ``objects``, and its first fault as ``status``, ``box_no`` and ``element``."""
+    """Per annotation file: its ``objects``, ``size``, and first fault as ``status``, ``box_no``, ``element``."""
     text = "ltrim('\\uFEFF', content)"
     # The XML reader stops at the end of the root, so text after it shows only when the document is wrapped.
     wrapped = f"concat('<file>', regexp_replace({text}, {literal(_PROLOG)}, ''), '</file>')"
@@ -48,6 +49,8 @@ def parse_voc_files(documents: DataFrame, labels: Mapping[str, int] = VOC_LABELS
         "at_fault.box_no",
         "at_fault.fault.element",
         "objects",
+        # Read by itself, so that an odd size element is no fault of the file.
+        f"get(from_xml({text}, 'size array<struct<{_SIZE}>>', {_XML_OPTIONS}).size, 0) AS size",
     )
 
 
@@ -82,6 +85,7 @@ def load_voc_dataset(
     lists = documents.select(*named(list_file="path", split=extract("path", _LIST_PATH)), "content")
     lines = document_lines(lists.where("split IS NOT NULL")).withColumns(exprs(image_key=extract("line", r"(\S+)")))
     files = parse_voc_files(documents, labels).withColumns(exprs(image_key=extract("path", _XML_PATH)))
+    size = named(**{side: whole(number(f"get(size.{side}, 0)")) for side in ("width", "height")})
     listed = materialize(lines.where("image_key IS NOT NULL").join(files, "image_key", "left"))
 
     sound = listed.where("status = 'ok'")
@@ -96,7 +100,7 @@ def load_voc_dataset(
         raw="IF(path IS NULL, line, element)",
     )
     return Dataset(
-        images=sound.selectExpr("split", "image_key", f"{picture} AS path", *UNKNOWN_SIZE, "line_no"),
+        images=sound.select("split", "image_key", *named(path=picture), *size, "line_no"),
         boxes=boxes.select(*BOX_COLUMNS, "line_no", "truncated", "difficult"),
         classes=class_table(documents.sparkSession, labels),
         rejects=listed.where("NOT status <=> 'ok'").select(*fault).distinct(),

@@ -6,19 +6,30 @@ import numpy as np
 import pytest
 
 from boxwright.functions.boxes import BOX
+from boxwright.imaging import png
 from boxwright.jobs import evaluation_sql, inference_sql, learning
 from boxwright.learning import box_regressor, calibration
-from boxwright.learning.detector import THUMBNAIL_GEOMETRY, Snapshot, TrainingData, TrainingSettings, train_detector
+from boxwright.learning.detector import Snapshot, TrainingData, TrainingSettings, train_detector
+from boxwright.learning.inference_model import load_model
 from boxwright.learning.network import PooledColourNetwork, Targets
+from boxwright.operators.anchors import AnchorSettings, Geometry
 from boxwright.operators.augmentation import sample_augmentations
 from boxwright.operators.batching import BatchSettings
+from boxwright.operators.detections import FilterSettings
+from boxwright.operators.resizing import SideLimits
+from boxwright.operators.scoring import PREDICTIONS, Model, responding_anchors
 from boxwright.sinks.history import read_metrics
 from boxwright.sinks.store import Journal, Store
 from boxwright.sources.tables import SCHEMAS, Tables
-from tests.support import assert_same_rows, frame, rows_of, sql_result, stored_rows, tuples, write_tables
+from tests.support import NOON, assert_same_rows, frame, rows_of, sql_result, stored_rows, tuples, write_tables
 
 pytestmark = pytest.mark.background
 
+THUMBNAILS = Geometry(
+    SideLimits(96, 160),
+    AnchorSettings(levels=(2, 3, 4), sizes=(8, 16, 32), strides=(4, 8, 16), ratios=(0.3, 1), steps=(1, 2**0.5)),
+)
+
 
 def squared_error(predicted, truth):
     return ((predicted - truth.astype(float)) ** 2).mean()
@@ -91,7 +102,7 @@ def test_box_classes_are_learned_from_pixels(spark, small, tmp_path):
 
 def test_the_networks_gradient_is_that_of_its_losses():
     chance, network = np.random.default_rng(0), PooledColourNetwork(n_classes=3)
-    pixels, anchors = chance.uniform(-1, 1, (16, 16, 3)), THUMBNAIL_GEOMETRY.anchors.as_array(16, 16)
+    pixels, anchors = chance.uniform(-100, 100, (16, 16, 3)), THUMBNAILS.anchors.as_array(16, 16)
     n = len(anchors)
     targets = Targets(chance.integers(-1, 2, n), chance.integers(0, 3, n), chance.normal(0, 0.2, (n, 4)))
     weights, direction = chance.normal(0, 0.05, (2, len(network.initial_weights(0))))
@@ -112,12 +123,12 @@ def test_the_learning_rate_is_cut_when_the_loss_stalls():
 
 
 def test_the_detector_learns_and_resumes_from_its_snapshot(spark, medium, tmp_path):
-    settings = TrainingSettings(epochs=1, steps_per_merge=50)
+    settings = TrainingSettings(epochs=1, n_shares=4, batches_per_merge=6)
     [first] = rows_of(learning.train_detector(spark, medium, str(tmp_path), settings))
     resumed = learning.train_detector(spark, medium, str(tmp_path), replace(settings, epochs=2))
     kept, second = rows_of(resumed.orderBy("epoch"))
     assert kept == first
-    assert second["loss"] < first["loss"]
+    assert second["loss"] < first["loss"] and second["val_loss"] < first["val_loss"]
     assert second["mean_ap"] > max(first["mean_ap"], 0.2)
 
 
@@ -125,8 +136,55 @@ def test_each_epoch_may_bring_its_own_augmentations(spark, small, tmp_path):
     tables, history = Tables(spark, small), Journal(spark, str(tmp_path))
     augmentations = sample_augmentations(tables.images, epochs=2)
     data = TrainingData(tables.images, tables.image_files, tables.annotations, augmentations, tables.class_map)
-    settings = TrainingSettings(epochs=2, batches=BatchSettings(size=3))
+    settings = TrainingSettings(epochs=2, batches=BatchSettings(size=3), geometry=THUMBNAILS)
     final = train_detector(data, PooledColourNetwork(n_classes=48), history, settings)
     (_, first), (_, second) = tuples(read_metrics(history).where("metric = 'loss'"), "epoch", "value")
     assert final.best_loss == second < first
     np.testing.assert_array_equal(Snapshot.latest(history).weights, final.weights)
+
+
+def test_neither_the_cluster_nor_a_restart_changes_the_weights(spark, small, tmp_path):
+    settings = TrainingSettings(epochs=2, min_progress=0, n_shares=2, batches_per_merge=3, geometry=THUMBNAILS)
+    learning.train_detector(spark, small, str(tmp_path / "whole"), settings)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 11)
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for epochs in (1, 2):
+        learning.train_detector(other, small, str(tmp_path / "resumed"), replace(settings, epochs=epochs))
+    whole, resumed = (Snapshot.latest(Journal(spark, str(tmp_path / name))) for name in ("whole", "resumed"))
+    assert whole.epoch == 2 and whole.moments.any()
+    np.testing.assert_equal(vars(whole), vars(resumed))
+
+    found = learning.detect_with_trained_model(spark, small, str(tmp_path / "whole"), settings, FilterSettings(0.01))
+    assert load_model(Store(spark, str(tmp_path / "whole/model"))).geometry == THUMBNAILS
+    assert found.count() > 0 and found.where("score <= 0.01 OR rank > 300").isEmpty()
+
+
+def test_training_stops_once_the_loss_settles():
+    states = [Snapshot(0, np.zeros(1), 1.0)]
+    for loss in (3, 2, 2.5, 1.9):
+        states.append(states[-1].after_epoch(np.zeros(1), loss, TrainingSettings()))
+    assert [state.converged for state in states] == [False, False, False, False, True]
+
+
+def test_a_users_snapshot_is_decoded_with_the_files_own_size(spark, tmp_path):
+    # The 8 by 4 picture is doubled, and has the anchors (0, 0, 8, 8) and (8, 0, 16, 8).
+    geometry = Geometry(SideLimits(8, 16), AnchorSettings((3,), (8,), (8,), (1,), (1,)))
+    scores, offsets = np.float32([[0.5, 0.25], [0.75, 0]]), np.float32([[0, 0, 0, 0], [-5, 0, -3.75, 2.5]])
+    rows = list(responding_anchors(scores, offsets, 0.05))
+    model = Model(lambda: lambda pixels: rows, PREDICTIONS, geometry=geometry)
+    files = [("a.png", NOON, png.encode(np.zeros((4, 8, 3), np.uint8))), ("bad.png", NOON, b"")]
+    folder = write_tables(tmp_path / "in", image_files=files)
+
+    def detect(**filtering):
+        options = {"filtering": FilterSettings(**filtering), "model": model}
+        found = learning.detect_with_trained_model(spark, folder, str(tmp_path / "out"), **options)
+        return tuples(found, "rank", "anchor_idx", "label", "dx1", *BOX)
+
+    assert detect() == [(1, 1, 0, -5, 0, 0, 5, 4), (2, 0, 1, 0, 0, 0, 4, 4)]
+    assert (len(detect(iou_threshold=None)), len(detect(per_class=False))) == (3, 1)
+    stored = Store(spark, str(tmp_path / "out/detections")).current()
+    assert tuples(stored.read("unreadable")) == [("bad.png", "damaged")]
+    assert learning.detect_with_trained_model(spark, folder).isEmpty()
+    with pytest.raises(ValueError, match="offsets"):
+        learning.detect_with_trained_model(spark, folder, model=Model(lambda: list))

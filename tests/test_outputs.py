@@ -50,6 +50,7 @@ def test_coco_results_as_json_arrays(spark, awkward, tmp_path, arrays):
     assert sum(map(len, documents)) == sum(row["epoch"] == 1 for row in as_lines)
     assert list(documents[0][0]) == ["image_id", "category_id", "score", "bbox"]
     assert spark.read.json(str(tmp_path / "v00002/processed_images")).count() == 8
+    assert Store(spark, str(tmp_path)).current().read("processed_images").count() == 8
 
 
 def test_no_results_write_nothing_and_supersede_earlier_ones(spark, awkward, empty, tmp_path):

@@ -136,13 +136,46 @@ def test_a_folder_may_hold_jpeg_files_too(spark, tmp_path):
     }
 
 
+def test_content_decides_how_a_file_is_read(spark, tmp_path):
+    java = spark._jvm.java
+    canvas = java.awt.image.BufferedImage(400, 300, java.awt.image.BufferedImage.TYPE_3BYTE_BGR)
+    spark._jvm.javax.imageio.ImageIO.write(canvas, "jpg", java.io.File(str(tmp_path / "whole.jpg")))
+    jpeg = (tmp_path / "whole.jpg").read_bytes()
+    # Deliberately misnamed and cut short.
+    files = {"a.png": jpeg, "b.Jpg": jpeg, "c": jpeg, "cut.jpg": jpeg[: len(jpeg) // 2], "png.jpg": CONTENTS[1]}
+    read = pictures.read_images(read_pictures(spark, write_files(tmp_path, files)), None)
+    assert tuples(read, "path", "width", "problem") == [
+        *((name, 400, None) for name in ("a.png", "b.Jpg", "c")),
+        ("cut.jpg", None, "damaged"),
+        ("png.jpg", 12, None),
+        ("whole.jpg", 400, None),
+    ]
+    in_column = pictures.read_images(frame(spark, "path string, content binary", files.items()), None)
+    assert [row[1] for row in tuples(in_column, "path", "problem")] == ["unsupported_format"] * 3 + ["damaged", None]
+
+
+def test_uncatalogued_bad_files_are_reported_too(spark, gallery, tmp_path):
+    tables = {name: stored_rows(gallery, name) for name in ("image_files", "meta_files")}
+    jobs.detect_logos_from_files(spark, write_tables(tmp_path / "in", **tables), str(tmp_path / "out"))
+    reported = Store(spark, str(tmp_path / "out")).current().read("unreadable")
+    assert tuples(reported) == [(None, "5.png", "damaged"), (None, "6.png", "damaged")]
+
+
+def test_only_the_wanted_files_reach_the_decoder(spark, gallery):
+    tables = Tables(spark, gallery)
+    plan = pictures.own_sizes(tables.image_files, tables.split("train"))._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "MapInArrow" and "train" in plan.child().toString()
+
+
 def test_jpeg_sizes_are_found_behind_other_segments(spark):
     # Made-up headers: a comment that holds a decoy frame, a table, a fill byte, and then the real frame.
     frame_header = bytes.fromhex("ffc2 000b 08 01e0 0280 01 011100")
     header = bytes.fromhex("ffd8 fffe 000b ffc0 0011 08 0001 0001 ffc4 0003 00 ff") + frame_header
-    files = frame(spark, "path string, content binary", [("whole", header), ("cut", header[:20]), ("png", CONTENTS[1])])
+    wordy = header[:2] + bytes.fromhex("fffe 0002") * 2000 + b"\xff" * 3000 + frame_header
+    contents = {"whole": header, "cut": header[:20], "png": CONTENTS[1], "wordy": wordy}
+    files = frame(spark, "path string, content binary", contents.items())
     sizes = tuples(pictures.header_sizes(files), "path", "width", "height")
-    assert sizes == [("cut", None, None), ("png", 12, 10), ("whole", 640, 480)]
+    assert sizes == [("cut", None, None), ("png", 12, 10), ("whole", 640, 480), ("wordy", 640, 480)]
 
 
 def test_a_folder_of_labels_and_pictures_becomes_training_targets(spark, tmp_path):

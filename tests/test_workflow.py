@@ -59,4 +59,4 @@ def test_command_line_refuses_bad_options(option):
 @pytest.mark.background
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if "output" in inspect.signature(job).parameters])
 def test_jobs_that_store_something_cope_with_empty_tables(spark, empty, job):
-    assert all(row.get("n_rows", 1) in (0, None) for row in rows_of(job(spark, empty)))
+    assert all(row.get("n_rows", row.get("n_images", 1)) in (0, None) for row in rows_of(job(spark, empty)))
