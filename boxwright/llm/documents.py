@@ -22,6 +22,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "labelled_spans": "text string, spans array<struct<kind string, start int, end int>>",
 }
 
 
@@ -40,6 +41,7 @@ class Corpus:
     labels = _table("labels")
     benchmark = _table("benchmark")
     pages = _table("pages")
+    labelled_spans = _table("labelled_spans")
 
 
 def _key() -> list[Column]:

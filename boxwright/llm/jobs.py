@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.sql import named
-from boxwright.llm.decontamination import benchmark_matches
+from boxwright.llm.decontamination import LeakSettings, benchmark_matches
 from boxwright.llm.documents import Corpus
 from boxwright.llm.language import fit_language_filters, identify_languages
-from boxwright.llm.line_dedup import remove_repeated_lines
+from boxwright.llm.line_dedup import LineSettings, remove_repeated_lines
 from boxwright.llm.main_text import extract_main_text, fit_token_weights
-from boxwright.llm.mixing import plan_mix
-from boxwright.llm.pii import SpanModel, redact_personal_data
+from boxwright.llm.mixing import Mixture, plan_mix
+from boxwright.llm.pii import SpanModel, fit_span_model, redact_personal_data
 from boxwright.llm.pii_candidates import CERTAIN
 from boxwright.llm.plans import bounded_sample
 from boxwright.llm.quality_model import QualitySettings, fit_quality_model, grade_documents
 from boxwright.llm.quality_rules import BASE_RULES, apply_cascade, breaks_any, plan_cascade
-from boxwright.llm.simhash import simhash_groups
-from boxwright.llm.suffix_dedup import remove_repeated_strings
+from boxwright.llm.simhash import SimHashSettings, simhash_groups
+from boxwright.llm.suffix_dedup import RepeatSettings, remove_repeated_strings
 from boxwright.plans.lookups import lookup_table
 
 JUNK, TOXIC, CLEAN = range(3)
@@ -40,9 +40,9 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, fit_token_weights(pages)).drop("html")
 
 
-def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mixture takes from each document."""
-    planned = plan_mix(Corpus(spark, data_dir).documents.select("doc_id", "text", "source"))
+def plan_source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
+    """How many words the mixture takes from each document."""
+    planned = plan_mix(Corpus(spark, data_dir).documents.select("doc_id", "text", "source"), mixture)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
@@ -52,27 +52,29 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, fit_language_filters(docs.where("NOT held_out"))).drop("text", "lang")
 
 
-def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_benchmark_leaks(spark: SparkSession, data_dir: str, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """For every document, the benchmark items that it holds."""
     corpus = Corpus(spark, data_dir)
-    checked = benchmark_matches(corpus.documents.select("doc_id", "text"), corpus.benchmark)
+    checked = benchmark_matches(corpus.documents.select("doc_id", "text"), corpus.benchmark, settings)
     common_share = "coalesce(array_max(matches.common_share), 0D) AS common_share"
     return checked.selectExpr("doc_id", "contaminated", "concat_ws(',', item_ids) AS items", common_share)
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """The SimHash fingerprint of every document, and the group of near duplicates that it belongs to."""
-    return simhash_groups(Corpus(spark, data_dir).documents)
+    return simhash_groups(Corpus(spark, data_dir).documents, settings)
 
 
-def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_lines(spark: SparkSession, data_dir: str, settings: LineSettings = LineSettings()) -> DataFrame:
     """Every document without the lines that match an earlier line."""
-    return remove_repeated_lines(Corpus(spark, data_dir).documents.select("doc_id", "text"))
+    return remove_repeated_lines(Corpus(spark, data_dir).documents.select("doc_id", "text"), settings)
 
 
-def deduplicate_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_strings(spark: SparkSession, data_dir: str, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """How much of every document repeats earlier text, with a checksum of the rest."""
-    return remove_repeated_strings(Corpus(spark, data_dir).documents.select("doc_id", "text")).select(
+    return remove_repeated_strings(Corpus(spark, data_dir).documents.select("doc_id", "text"), settings).select(
         "doc_id",
         "n_bytes",
         *named(
@@ -91,13 +93,18 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *measures, f"{breaks_any(BASE_RULES)} AS base_failed", "kept")
 
 
-def report_personal_data(spark: SparkSession, data_dir: str, model: SpanModel) -> DataFrame:
-    """Where every document holds personal data. The report gives positions only, so it can be passed around."""
+def report_personal_data(spark: SparkSession, data_dir: str, model: SpanModel | None = None) -> DataFrame:
+    """Where every document holds personal data. The report gives positions only, so it can be passed around.
+
+    Without a model, one is fitted on the folder's table ``labelled_spans``.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    found = redact_personal_data(Corpus(spark, data_dir).documents.select("doc_id", "text"), model)
+    corpus = Corpus(spark, data_dir)
+    model = model or fit_span_model(corpus.labelled_spans)
+    found = redact_personal_data(corpus.documents.select("doc_id", "text"), model)
     counts = {f"n_{kind}": f"bigint(size(filter(base_spans, span -> span.kind = '{kind}')))" for kind, *_ in CERTAIN}
     digest = f"sha2({listed('base_spans')}, 256)"
     return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed("spans"), n_spans="size(spans)"))

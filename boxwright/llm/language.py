@@ -94,7 +94,7 @@ class LanguageFilters:
 
 
 def fit_language_filters(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageFilters:
-    """Learn from the rows that have both ``text`` and ``lang``. Without any, no language is known."""
+    """Learn from the rows that have both ``text`` and ``lang``; copies count once. Without any, nothing is known."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
@@ -140,7 +140,7 @@ def _profiles(labelled: DataFrame, languages: list[str], shares: list[float], se
         return owners, {"ngram": np.concatenate(ngrams), "n": np.concatenate(counts)}
 
     numbered = labelled.selectExpr(f"int(array_position({literal(languages)}, lang)) - 1 AS language", "text")
-    sample = numbered.where(f"{uniform(0, 'text')} < {literal(shares)}[language]")
+    sample = numbered.where(f"{uniform(0, 'text')} < {literal(shares)}[language]").distinct()
     counts = map_texts(sample, counted, "ngram bigint, n bigint").groupBy("language", "ngram").agg(*named(n="sum(n)"))
     return top_per_group(counts, ["language"], ["-n", "ngram"], settings.profile_size)
 
