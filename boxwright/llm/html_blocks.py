@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -67,12 +67,15 @@ class _Element:
         self.tag, self.parent, self.name = tag, parent, given.get("class", "")
         self.block = self if tag in _BLOCKS or not parent else parent.block
         self.container = self if tag in _CONTAINERS or not parent else parent.container
+        if parent and parent.block.tag == "td" and tag in _BLOCKS and tag not in _CONTAINERS:
+            # A cell that holds whole blocks lays out the page.
+            self.container = parent.block
         self.in_link = tag == "a" and "href" in given or bool(parent and parent.in_link)
         self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
         self.is_article = tag == "article" or given.get("itemprop") == "articleBody"
         self.is_main = tag == "main" or given.get("role") == "main"
         self.furniture = tag in _FURNITURE or bool(given) and self._declared_furniture(given)
-        self.n_words, self.has_title, self.marked = 0, tag == "h1", False
+        self.own_words, self.n_words, self.has_title, self.marked = 0, 0, tag == "h1", False
 
     def _declared_furniture(self, given: dict[str, str]) -> bool:
         if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
@@ -121,7 +124,7 @@ def _parsed(page: str) -> tuple[list[_Element], list[_Run]]:
         markup = _MARKUP.search(page, at)
         text = html.unescape(page[at : markup.start() if markup else None])
         if n_words := len(text.split()):
-            current.n_words += 0 if current.in_link else n_words
+            current.own_words += 0 if current.in_link else n_words
             if not in_run:
                 runs.append(_Run(n_tags, []))
             n_tags, in_run = 0, True
@@ -151,24 +154,18 @@ def _parsed(page: str) -> tuple[list[_Element], list[_Run]]:
 
 def _settle(elements: list[_Element]) -> bool:
     """Pass ``furniture`` and ``marked`` down the tree, and say whether the page marks an article."""
-    root, inner = elements[0], elements[1:]
-    n_words = sum(element.n_words for element in elements)
+    inner, n_words = elements[1:], sum(element.own_words for element in elements)
     for element in reversed(inner):
+        element.n_words += element.own_words
         # A frame around the title and half the text is no furniture, whatever it is called.
         if element.has_title and element.n_words > max(20, n_words / 2):
             element.furniture = False
         element.parent.n_words += 0 if element.furniture else element.n_words
         element.parent.has_title |= element.has_title
-
     for element in inner:
         element.furniture |= element.parent.furniture
-    marks = [
-        element
-        for element in inner
-        if (element.is_article or element.is_main) and not element.furniture and element.n_words
-        if element.has_title or 3 * element.n_words >= root.n_words
-    ]
-    mark = max(marks, key=lambda element: (element.has_title, element.is_article, element.n_words), default=None)
+
+    mark = _article_mark([element for element in elements if not element.furniture])
     for element in inner:
         element.marked = element is mark or element.parent.marked
         if element.marked and element.block.tag == "h1" and element.tag not in _FURNITURE:
@@ -176,6 +173,21 @@ def _settle(elements: list[_Element]) -> bool:
     return mark is not None
 
 
+def _article_mark(elements: list[_Element]) -> _Element | None:
+    """The ``<article>``; else the container with the title and the longest run of paragraphs; else ``<main>``."""
+    n_words, paragraphs = sum(element.own_words for element in elements), defaultdict(list)
+    for element in elements:
+        if element.tag == "p" and element.n_words:
+            paragraphs[element.container].append(element.n_words)
+    longest = max(paragraphs, key=lambda container: sum(paragraphs[container]), default=None)
+    is_titled = any(element.tag == "h1" and element.container is longest for element in elements)
+    titled = [longest] if is_titled and longest.parent and len(paragraphs[longest]) > 1 else []
+
+    plausible = [each for each in elements if each.n_words and (each.has_title or 3 * each.n_words >= n_words)]
+    marks = [each for each in plausible if each.is_article] or titled or [each for each in plausible if each.is_main]
+    return max(marks, key=lambda element: (element.has_title, element.n_words), default=None)
+
+
 def _text_and_role(run: _Run) -> tuple[list[str], str, _Element]:
     pieces = [(element, text) for element, text in run.pieces if not element.furniture]
     words, holder = "".join(text for _, text in pieces).split(), run.pieces[0][0]
@@ -200,7 +212,7 @@ def _seam(before: _Element, after: _Element) -> str:
         return "siblings"
     if before.block.tag == "h1":
         return "titled"
-    if not (left.parent and right.parent):
+    if not (left.parent and right.parent) or "td" in (left.tag, right.tag):
         return "apart"
     if (left.tag, left.name, left.parent.container) == (right.tag, right.name, right.parent.container):
         return "siblings" if left.name or left.tag == "section" else "alike"

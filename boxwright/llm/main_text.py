@@ -30,7 +30,7 @@ def fit_token_weights(pages: DataFrame, sample_pages: int = 5000, tag_cost: floa
     """Learn a weight per kind of token from a hashed sample of at most ``sample_pages`` pages.
 
     A page is labelled by its ``main_text`` column, one block per line, where it has one, and otherwise by its own
-    ``<article>`` or ``<main>`` markup. Each also counts with that markup hidden, so that pages without any profit.
+    markup, such as ``<article>``. Each also counts with that markup hidden, so that pages without any profit.
     A word weighs the share of its kind inside articles. A tag costs up to ``tag_cost`` words, by the share outside.
     Kinds that no page shows keep a built-in estimate, so an empty table gives usable weights.
     """
