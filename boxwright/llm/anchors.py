@@ -13,6 +13,8 @@ from boxwright.llm.arrays import LOW_BYTES, changes, eight_bytes_at, starts_of
 
 # Positions within a tile have to fit in 16 bits.
 MAX_WINDOW_BYTES = _TILE_WINDOWS = 2**15
+# Periodic text keeps its anchor for ever. Cut into runs of about this length, it yields few distinct pieces.
+_PERIODIC_RUN = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,5 +68,6 @@ def _tile_runs(tile: bytes, offset: int, window_bytes: int, anchor_bytes: int) -
 
     starts = np.flatnonzero(changes(lowest))
     anchors = hashes[lowest[starts] & 0xFFFF].view(np.int64)
-    fresh = np.flatnonzero(changes(anchors))
+    run_starts = np.maximum.accumulate(starts * changes(anchors))
+    fresh = np.flatnonzero(changes(anchors, (starts - run_starts) // _PERIODIC_RUN))
     return offset + starts[fresh], anchors[fresh], np.diff(fresh, append=len(starts)) > 1

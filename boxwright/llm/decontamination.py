@@ -54,8 +54,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     taken for it. Null and empty texts match nothing, nor does anything match an empty benchmark. Every row of ``docs``
     is returned, and each is searched from its first word to its last.
     """
-    answer = "answer" if "answer" in benchmark.columns else "string(NULL)"
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"{answer} AS answer").distinct()
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"string({answer}) AS answer").distinct()
     n_bytes = items.selectExpr("sum(64 + octet_length(concat_ws('', text, answer)))").first()[0] or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
     space = fit_latent_space(docs, settings.latent)

@@ -1,7 +1,7 @@
 """Removing every line that is nearly the same as an earlier one, with an exact set-similarity join.
 
 Lines end at line feeds and are compared as sets of words, with A to Z folded. Identical lines enter the join once.
-It runs in two rounds, so that a large group of similar lines never turns into all its pairs: first each line tries a
+It runs in two passes, so that a large group of similar lines never turns into all its pairs: first each line tries a
 few candidates, and then only the lines that are still undecided try all of theirs.
 """
 
@@ -43,7 +43,7 @@ class LineSettings:
 
     Attributes:
         threshold: The Jaccard similarity from which two lines match.
-        first_candidates: Candidates per prefix word that a line tries in the first round.
+        first_candidates: Candidates per prefix word that a line tries in the first pass.
         lane_lines: A word in the prefix of more lines is split into lanes of about this size.
     """
 
