@@ -113,12 +113,14 @@ class _Searcher:
     """One block of benchmark items, ready to be held against chunks of documents."""
 
     def __init__(self, rows: Sequence[Row], space: LatentSpace, settings: LeakSettings) -> None:
-        self.space, self.settings, self.width = space, settings, space.settings.passage_words
+        self.space, self.settings = space, settings
+        # Passages overlap by half, on both sides, so that any run of ``stride + 1`` words lies within one of each.
+        self.width, self.stride = space.settings.passage_words, space.settings.passage_words // 2
         self.items = [item for item in map(self._item, rows) if len(item.words) >= max(1, settings.min_words)]
         self.places = [
             (number, min(start, max(0, len(item.words) - self.width)))
             for number, item in enumerate(self.items)
-            for start in range(0, len(item.words), self.width)
+            for start in range(0, max(1, len(item.words) - self.stride), self.stride)
         ]
         self.passages = np.zeros((len(self.places), self.width), np.int64)
         for passage, (number, start) in zip(self.passages, self.places):
@@ -147,8 +149,7 @@ class _Searcher:
 
     def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """A text, an item, and the word of the text near which that item may begin."""
-        stride = self.width // 2
-        halves, n_halves = in_rows(self.space.settings.terms(hashes), counts, stride, least=2)
+        halves, n_halves = in_rows(self.space.settings.terms(hashes), counts, self.stride, least=2)
         texts, steps = expanded(n_halves - 1)
         first_halves = starts_of(n_halves)[texts] + steps
         tile = max(64, _COSINES_AT_ONCE // max(64, len(self.places)))
@@ -163,7 +164,7 @@ class _Searcher:
             likely = shared >= self.settings.min_words - 1
             for passage, query in zip((first + near[likely]).tolist(), queries[likely].tolist()):
                 number, offset = self.places[query]
-                yield int(texts[passage]), number, int(steps[passage]) * stride - offset
+                yield int(texts[passage]), number, int(steps[passage]) * self.stride - offset
 
     def _item(self, row: Row) -> _Item:
         words, answer = (word_hashes([(text or "").encode()], PLAIN_WORDS)[0] for text in (row.text, row.answer))
