@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from boxwright.functions.sql import double, exprs, finite
 from boxwright.llm.arrays import PLAIN_WORDS, changes, mixed, word_hashes
-from boxwright.llm.documents import packed, unpacked
+from boxwright.llm.documents import WORD, packed, unpacked
 from boxwright.llm.plans import bounded_sample
 from boxwright.llm.tasks import broadcast, map_texts, text_function
 
@@ -87,8 +87,7 @@ def text_features(texts: Sequence[bytes], bits: int) -> tuple[np.ndarray, np.nda
 def fit_quality_model(rated: DataFrame, settings: QualitySettings = QualitySettings()) -> OrdinalModel:
     """Fit on ``text`` and a numeric ``grade``, where higher is better.
 
-    Rows without a grade are ignored, copies count once, and a null text is empty. With fewer than two grades, all
-    texts score 0.
+    Rows without a grade or a text are ignored, and copies count once. With fewer than two grades, all texts score 0.
     """
 
     def described(texts: list[bytes]) -> tuple[np.ndarray, dict]:
@@ -97,7 +96,8 @@ def fit_quality_model(rated: DataFrame, settings: QualitySettings = QualitySetti
         columns = {"features": np.split(features.astype(np.int32), cuts), "values": np.split(np.float32(values), cuts)}
         return np.arange(len(texts)), columns
 
-    graded = rated.selectExpr("text", "double(grade) AS grade", "xxhash64(text) AS place").where(finite("grade"))
+    graded = rated.selectExpr("text", "double(grade) AS grade", "xxhash64(text) AS place")
+    graded = graded.where(f"text IS NOT NULL AND {finite('grade')}")
     sample = bounded_sample(graded, settings.sample_documents, "text", "grade").distinct()
     cores = rated.sparkSession.sparkContext.defaultParallelism
     rows = map_texts(sample.repartition(cores), described, "features array<int>, values array<float>")
@@ -121,8 +121,8 @@ def fit_quality_model(rated: DataFrame, settings: QualitySettings = QualitySetti
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``kept`` to every row.
 
-    A row is kept from ``min_probability`` on. A null text is scored as an empty one. A model that saw no grade gives
-    null figures and keeps everything.
+    A row is kept from ``min_probability`` on, if it has a word at all; a null text is scored as an empty one. A model
+    that saw no grade gives null figures, and keeps every row with a word.
     """
     shared = broadcast(docs, model)
     scored = packed(docs, text_function(lambda texts: shared.value.scores(texts), "double")("text").alias("score"))
@@ -131,7 +131,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
     gains = (f"{double(step)} * {tail}" for step, tail in zip(np.diff(model.grades, prepend=0), tails))
     wanted = (tail for grade, tail in zip(model.grades, tails) if grade >= min_grade)
     expected, tail = (" + ".join(gains), next(wanted, "0D")) if model.grades else ("double(NULL)", "double(NULL)")
-    kept = f"coalesce({tail} >= {double(min_probability)}, true)"
+    kept = f"coalesce(row_text RLIKE {WORD}, false) AND coalesce({tail} >= {double(min_probability)}, true)"
     return unpacked(scored, expected_grade=expected, tail_probability=tail, kept=kept)
 
 

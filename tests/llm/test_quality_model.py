@@ -37,7 +37,8 @@ def test_grades_are_recovered_in_order(spark):
 def test_one_grade_or_none(spark):
     for rated, expected in [([], (None, None, True)), ([("a", 1), ("b", 1)], (1, 0, False))]:
         graded = grade_documents(unruly(spark), fit_quality_model(frame(spark, "text string, grade int", rated)), 2)
-        assert set(tuples(graded, "expected_grade", "tail_probability", "kept")) == {expected}
+        assert set(tuples(graded.where("text IS NOT NULL"), "expected_grade", "tail_probability", "kept")) == {expected}
+        assert tuples(graded.where("text IS NULL"), "kept") == [(False,)]
 
 
 @pytest.mark.background
