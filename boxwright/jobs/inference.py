@@ -8,6 +8,7 @@ from boxwright.operators.anchors import Geometry
 from boxwright.operators.classes import with_known_label
 from boxwright.operators.detections import DETECTION_COLUMNS, FilterSettings
 from boxwright.operators.fusion import RESULT_COLUMNS, FusionSettings
+from boxwright.plans.concurrency import side_by_side
 from boxwright.sinks.store import output_store
 from boxwright.sources.tables import Tables
 
@@ -80,11 +81,11 @@ def detect_logos(
 ) -> DataFrame:
     """The main inference job: store and return each image's classified marks, beside the skipped predictions."""
     tables = Tables(spark, data_dir)
-    results = {
-        "logos": _marks(tables, settings, geometry).select(*RESULT_COLUMNS),
-        "skipped_predictions": detections.skipped_predictions(tables.predictions, tables.images, geometry),
+    steps = {
+        "logos": lambda: _marks(tables, settings, geometry).select(*RESULT_COLUMNS),
+        "skipped_predictions": lambda: detections.skipped_predictions(tables.predictions, tables.images, geometry),
     }
-    return output_store(spark, output, "logos").replace(results).read("logos")
+    return output_store(spark, output, "logos").replace(side_by_side(spark, steps)).read("logos")
 
 
 def brand_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

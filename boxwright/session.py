@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # No job adds classes to its session, and isolated class loaders slow down every compilation of generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark describes the plan anew after every stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
