@@ -38,9 +38,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, salt: str) -
     if table.count() <= most:
         return joined(rows, F.broadcast(entries))
     hot = entries.orderBy(F.desc(f"found.{uses}"), "_key").limit(most).withColumnRenamed("found", "_hot")
-    lane = F.expr(f"IF(_hot IS NULL, xxhash64({key}), xxhash64({salt}))")
+    # A constant lane for all other keys would be optimised out of the shuffle key; one bit of their hash is not.
+    lane = F.expr(f"IF(_hot IS NULL, hash({key}) & 1, hash({salt}))")
     salted = joined(rows, F.broadcast(hot)).withColumn("_lane", lane)
-    both = joined(salted, entries.withColumn("_home", F.xxhash64("_key")), "_lane = _home")
+    both = joined(salted, entries.withColumn("_home", F.expr("hash(_key) & 1")), "_lane = _home")
     return both.withColumn("found", F.coalesce("_hot", "found")).drop("_hot", "_lane", "_home")
 
 

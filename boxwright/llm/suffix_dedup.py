@@ -117,7 +117,11 @@ def _pieces(docs: DataFrame, suspects: DataFrame, settings: RepeatSettings) -> D
     texts = keyed_texts(docs).selectExpr(*KEY, "binary(text) AS bytes")
     piece = f"substring(bytes, run.start + 1, run.length + {settings.window_bytes - 1})"
     cut = f"inline(transform(suspects, run -> struct(run.start, run.anchor, {piece} AS piece)))"
-    return _distinct(texts.join(suspects, KEY).selectExpr(*KEY, cut))
+    # Stored in between, so that the shuffled texts are gone from the disks before the pieces are shuffled.
+    every_piece = stored(texts.join(suspects, KEY).selectExpr(*KEY, cut))
+    pieces = _distinct(every_piece)
+    release(every_piece)
+    return pieces
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def _distinct(pieces: DataFrame) -> DataFrame:
 
 
 def _spread(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Cut the pieces under overloaded anchors anew, with ever longer anchors. At full length, each has one piece."""
+    """Cut the pieces under overloaded anchors anew, with ever longer anchors. At full length, each has few pieces."""
     finished, anchor_bytes = [], settings.anchor_bytes
     while anchor_bytes < settings.window_bytes:
         loads = pieces.groupBy("anchor").agg(*named(load="sum(length(piece))"))
