@@ -150,7 +150,8 @@ class _LineJoin:
         involved = candidates.select(*LINE).union(candidates.select(*_EARLIER))
         holders = self.texts.join(lookup_table(involved.select(*KEY).distinct()), KEY, "left_semi")
         lines = stored(_lines(holders).dropDuplicates(LINE).join(involved.distinct(), LINE, "left_semi"))
-        pairs = candidates.join(lines, LINE).join(lines.toDF(*_EARLIER, "earlier_text"), _EARLIER)
+        popular = Crowds.find(candidates, _EARLIER, self.settings.lane_lines)
+        pairs = popular.join(candidates.join(lines, LINE), lines.toDF(*_EARLIER, "earlier_text"))
         ratio = self.settings.ratio
 
         def similar(later: pa.Array, earlier: pa.Array) -> pa.Array:

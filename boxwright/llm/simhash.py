@@ -22,7 +22,6 @@ from boxwright.llm.gray_index import GrayIndex
 from boxwright.llm.plans import look_up, stored
 from boxwright.llm.tasks import map_groups, text_function
 from boxwright.plans.lookups import measured
-from boxwright.plans.shaping import detached
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -89,9 +88,10 @@ def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 
     roots = connected_components(fingerprint_links(codes.select("code"), settings))
     linked = stored(codes.join(roots.withColumnRenamed("node", "code"), "code"))
-    groups = detached(linked.groupBy("root").agg(*named(first="min(first)", group_size="sum(n_rows)")))
+    figures = named(first="min(first)", group_size="sum(n_rows)", n_codes="count(*)")
+    grouped = look_up(linked, stored(linked.groupBy("root").agg(*figures)), "root", "n_codes", salt="code")
     alone = codes.join(linked, "code", "left_anti").selectExpr("*", "n_rows AS group_size")
-    by_code = stored(alone.unionByName(linked.drop("first").join(groups, "root").drop("root")))
+    by_code = stored(alone.unionByName(grouped.select("code", "n_rows", "found.first", "found.group_size")))
 
     return look_up(prints, by_code, "code", "n_rows", salt="doc").select(
         *KEY,
