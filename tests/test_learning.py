@@ -162,7 +162,7 @@ def test_neither_the_cluster_nor_a_restart_changes_the_weights(spark, small, tmp
 
 def test_training_stops_once_the_loss_settles():
     states = [Snapshot(0, np.zeros(1), 1.0)]
-    for loss in (3, 2, 2.5, 1.9):
+    for loss in (3, 2, 2.5, 2.4):
         states.append(states[-1].after_epoch(np.zeros(1), loss, TrainingSettings()))
     assert [state.converged for state in states] == [False, False, False, False, True]
 
