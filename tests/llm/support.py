@@ -67,6 +67,12 @@ def by_id(result: DataFrame) -> list[dict]:
     return sorted(rows_of(result), key=lambda row: row["doc_id"])
 
 
+def stays_in_place(result: DataFrame) -> bool:
+    """Whether a plan runs no Python and shuffles nothing."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return not re.search(r"Python|Pandas|Arrow|RDD|Exchange (hash|range)", plan)
+
+
 def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     """A corpus folder with the given tables; all others are empty."""
     for name, schema in SCHEMAS.items():

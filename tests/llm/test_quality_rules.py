@@ -6,7 +6,17 @@ import pytest
 
 from boxwright.llm import jobs
 from boxwright.llm.quality_rules import RULES, Step, apply_cascade, order_rules, plan_cascade
-from tests.llm.support import ODD_TEXTS, WORD, by_id, documents, kept_intact, prose, unruly, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    WORD,
+    by_id,
+    documents,
+    kept_intact,
+    prose,
+    stays_in_place,
+    unruly,
+    write_corpus,
+)
 from tests.support import stored_rows, tuples
 
 
@@ -82,7 +92,9 @@ def test_job_measures_exactly_and_agrees_with_the_ratings(spark, tiny, tmp_path)
     texts = [row["text"] for row in stored_rows(tiny, "documents")] + ODD_TEXTS
     texts += ["".join(chance.choices("ab \n\r<", k=n)) for n in range(0, 300, 5)]
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
-    rows = by_id(jobs.check_quality_rules(spark, folder))
+    result = jobs.check_quality_rules(spark, folder)
+    assert stays_in_place(result)
+    rows = by_id(result)
     for row, text in zip(rows, texts, strict=True):
         assert plain_measures(text or "").items() <= row.items() and not (row["kept"] and row["base_failed"])
     for label in stored_rows(tiny, "labels"):
