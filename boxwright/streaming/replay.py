@@ -68,7 +68,7 @@ def _sized_for(spark: SparkSession, input_partitions: int) -> SparkSession:
             session.conf.set(key, value)
         except AnalysisException as refusal:
             # A reused session lists the start-up settings of later builders, which never took effect.
-            if not refusal.getCondition().startswith("CANNOT_MODIFY"):
+            if not (refusal.getCondition() or "").startswith("CANNOT_MODIFY"):
                 raise
     session.conf.set("spark.sql.shuffle.partitions", max(spark.sparkContext.defaultParallelism, input_partitions))
     return session
