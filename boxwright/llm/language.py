@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.sql import literal, named, uniform
-from boxwright.llm.arrays import LOW_BYTES, eight_bytes_at, mixed
+from boxwright.llm.arrays import LOW_BYTES, eight_bytes_at, mixed, starts_of
 from boxwright.llm.documents import packed, unpacked
+from boxwright.llm.plans import stored
 from boxwright.llm.tasks import broadcast, map_texts, text_function
-from boxwright.plans.ordered import top_per_group
 
 UNDETERMINED = "und"
 
@@ -36,7 +36,7 @@ class LanguageSettings:
         sample_documents: Each language is learned from a hashed sample of about this many of its documents.
         coverage: A filter takes the commonest n-grams that make up this share of its language. The rest is mostly
             quotation and wrong labels.
-        profile_size: The most n-grams that one filter takes.
+        profile_size: About the most n-grams that one filter takes.
         slot_bits: A filter has ``2 ** slot_bits`` slots.
         probes: Slots per n-gram. Together they use ``probes * slot_bits`` bits of a 64-bit hash.
     """
@@ -106,8 +106,7 @@ def fit_language_filters(labelled: DataFrame, settings: LanguageSettings = Langu
         shares = [settings.sample_documents / row["count"] for row in sizes]
         profiles = _profiles(labelled, languages, shares, settings).toArrow()
         for number in range(len(languages)):
-            profile = profiles.filter(pc.field("language") == number)
-            usual = _usual(profile["ngram"].to_numpy(), profile["n"].to_numpy(), settings.coverage)
+            usual = profiles.filter(pc.field("language") == number)["ngram"].to_numpy()
             slots = np.unique(settings.slots(usual))
             planes[number // 8, slots] |= 1 << number % 8
             fills[number] = len(slots) / planes.shape[1]
@@ -131,7 +130,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, min_score: flo
 
 
 def _profiles(labelled: DataFrame, languages: list[str], shares: list[float], settings: LanguageSettings) -> DataFrame:
-    """The commonest n-grams of each language number, with their counts ``n``."""
+    """The usual n-grams of each language number."""
 
     def counted(texts: list[bytes]) -> tuple[np.ndarray, dict]:
         hashed = (np.concatenate(list(settings.ngrams(text.decode(errors="replace")))) for text in texts)
@@ -141,12 +140,18 @@ def _profiles(labelled: DataFrame, languages: list[str], shares: list[float], se
 
     numbered = labelled.selectExpr(f"int(array_position({literal(languages)}, lang)) - 1 AS language", "text")
     sample = numbered.where(f"{uniform(0, 'text')} < {literal(shares)}[language]").distinct()
-    counts = map_texts(sample, counted, "ngram bigint, n bigint").groupBy("language", "ngram").agg(*named(n="sum(n)"))
-    return top_per_group(counts, ["language"], ["-n", "ngram"], settings.profile_size)
+    per_text = map_texts(sample, counted, "ngram bigint, n bigint")
+    counts = stored(per_text.groupBy("language", "ngram").agg(*named(n="sum(n)")))
 
+    # The cut is found on a histogram of the counts, which is short, so no task has to sort a whole language.
+    histogram = counts.groupBy("language", "n").count().toArrow().sort_by([("n", "descending")])
+    levels = (histogram.filter(pc.field("language") == number) for number in range(len(languages)))
+    cuts = [_least_count(own["n"].to_numpy(), own["count"].to_numpy(), settings) for own in levels]
+    return counts.where(f"n + {uniform(0, 'ngram')} >= {literal(cuts)}[language]")
 
-def _usual(ngrams: np.ndarray, counts: np.ndarray, coverage: float) -> np.ndarray:
-    """The commonest n-grams that reach the coverage, with all that are as common as the last of them."""
-    falling = np.sort(counts)[::-1]
-    needed = falling[np.cumsum(falling) - falling < coverage * falling.sum()]
-    return ngrams[counts >= needed.min(initial=counts.sum())]
+
+def _least_count(counts: np.ndarray, n_ngrams: np.ndarray, settings: LanguageSettings) -> float:
+    """The count from which n-grams are usual. Its fraction is the share of the rarest that a full filter leaves out."""
+    mass, room = counts * n_ngrams, settings.profile_size - starts_of(n_ngrams)
+    needed = (starts_of(mass) < settings.coverage * mass.sum()) & (room > 0)
+    return float((counts + np.maximum(0, 1 - room / n_ngrams))[needed].min(initial=mass.sum() + 1))

@@ -35,6 +35,13 @@ def test_false_positives_of_a_crowded_filter_are_discounted(spark):
     assert filters.false_positives.max() > 0.4 and filters.known_shares(foreign).max() < 0.15
 
 
+@pytest.mark.background
+def test_a_filter_takes_about_its_profile_size_even_among_ties(spark):
+    rows = frame(spark, "text string, lang string", [(prose(1, 2000, " ".join("abcdefghijklmnopqrstuvwxyz")), "xx")])
+    filters = fit_language_filters(rows, LanguageSettings(profile_size=2000, probes=1))
+    assert int(filters.planes.sum()) == pytest.approx(2000, rel=0.05)
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     filters = fit_language_filters(unruly(spark))
