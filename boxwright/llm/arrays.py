@@ -68,3 +68,13 @@ def word_hashes(texts: Sequence[bytes], spelling: bytes) -> tuple[np.ndarray, np
 
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def stem_hashes(texts: Sequence[bytes], spelling: bytes, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the first bytes of words, for each of the ``lengths`` (8 at most) that they reach, and their texts."""
+    data = b" ".join(texts).translate(spelling)
+    starts, ends = true_runs(np.frombuffer(data, np.uint8) != 32)
+    owners = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, "right")
+    lengths = np.array(lengths, np.int64)
+    words, kinds = np.nonzero((ends - starts)[:, None] >= lengths)
+    return mixed(eight_bytes_at(data)[starts][words] & LOW_BYTES[lengths][kinds]), owners[words]

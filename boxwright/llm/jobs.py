@@ -18,15 +18,15 @@ from boxwright.llm.simhash import SimHashSettings, simhash_groups
 from boxwright.llm.suffix_dedup import RepeatSettings, remove_repeated_strings
 from boxwright.plans.lookups import lookup_table
 
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document from 0 (junk) over 1 (sound but toxic) to 2 (clean), and keep the clean ones."""
+    """Grade every document from 0 (toxic) over 1 (harmless junk) to 2 (clean), and keep the clean ones."""
     corpus = Corpus(spark, data_dir)
     docs = corpus.documents.select("doc_id", "text")
-    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN CASE toxic WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END END"
+    grade = f"CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {JUNK} WHEN quality > toxic THEN {CLEAN} END"
     grades = corpus.labels.select("doc_id", *named(grade=grade)).where("grade IS NOT NULL")
     # Sampling the ratings before the join spares shuffling the corpus for texts that the fit would not use.
     sampled = lookup_table(bounded_sample(grades, QualitySettings().sample_documents, "doc_id"))

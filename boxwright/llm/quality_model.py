@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from boxwright.functions.sql import double, exprs, finite
-from boxwright.llm.arrays import PLAIN_WORDS, changes, mixed, word_hashes
+from boxwright.llm.arrays import PLAIN_WORDS, changes, mixed, stem_hashes, word_hashes
 from boxwright.llm.documents import WORD, packed, unpacked
 from boxwright.llm.plans import bounded_sample
 from boxwright.llm.tasks import broadcast, map_texts, text_function
@@ -23,6 +23,8 @@ _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + "\t\n\v\f\r" + string.ascii_lowercase).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"9" * 10 + b" " * 5 + b"a" * 154,
 )
+# Words that begin alike share these features, so a rare form profits from what its relatives taught.
+_STEM_BYTES = (4, 6, 8)
 _REPETITION, _SHORTNESS, _FIRST_HASHED = range(3)
 
 
@@ -33,7 +35,7 @@ class QualitySettings:
     Attributes:
         sample_documents: The model is fitted on a hashed sample of at most this many rated documents.
         sample_values: The sample also ends once it holds this many feature values.
-        feature_bits: Words and word shapes are hashed to ``2 ** feature_bits`` features.
+        feature_bits: Words, stems and word shapes are hashed to ``2 ** feature_bits`` features.
         min_documents: A feature in fewer sampled documents gets no weight.
         penalty: The strength of the L2 penalty.
         steps: Full-batch Adam steps.
@@ -63,14 +65,15 @@ class OrdinalModel:
 def text_features(texts: Sequence[bytes], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as text numbers, features and values, sorted by text.
 
-    A word or word shape counts by the root of its share of the text. Two more features are the share of word pairs
-    that the text has used before, and its shortness.
+    A word, stem or word shape counts by the root of its share of the text. Two more features are the share of word
+    pairs that the text has used before, and its shortness.
     """
     words, n_words = word_hashes(texts, PLAIN_WORDS)
     shapes, n_shapes = word_hashes(texts, _SHAPES)
+    stems, stem_owners = stem_hashes(texts, PLAIN_WORDS, _STEM_BYTES)
     numbers = np.arange(len(texts))
-    owners = np.concatenate([np.repeat(numbers, n_words), np.repeat(numbers, n_shapes)])
-    hashed = np.maximum(_FIRST_HASHED, (np.concatenate([words, ~shapes]) >> (64 - bits)).view(np.int64))
+    owners = np.concatenate([np.repeat(numbers, n_words), np.repeat(numbers, n_shapes), stem_owners])
+    hashed = np.maximum(_FIRST_HASHED, (np.concatenate([words, ~shapes, stems]) >> (64 - bits)).view(np.int64))
     fixed = [numbers << bits | _REPETITION, numbers << bits | _SHORTNESS]
     cells, counts = np.unique(np.concatenate([owners << bits | hashed, *fixed]), return_counts=True)
     holders, features = cells >> bits, cells & (2**bits - 1)

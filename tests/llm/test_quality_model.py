@@ -52,4 +52,4 @@ def test_held_out_accuracy(spark, medium, tmp_path):
         chosen = [row["doc_id"] for row in labels[::3] if (row["quality"], row["toxic"]) == (quality, toxic)]
         return sum(rows[doc_id]["kept"] for doc_id in chosen) / len(chosen)
 
-    assert kept_share(1, 0) > 0.98 and kept_share(0, 0) < 0.03 and kept_share(1, 1) < 0.2
+    assert kept_share(1, 0) > 0.98 and kept_share(0, 0) < 0.03 and kept_share(1, 1) < 0.03
