@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.sql import double, exprs, literal, named, uniform, whole_range
 from boxwright.llm.documents import WORD, packed, unpacked
 from boxwright.llm.plans import look_up, stored
+from boxwright.plans.workspace import release
 
 _SIZE = f"bigint(coalesce(regexp_count(text, {WORD}), 0))"
 
@@ -23,38 +24,47 @@ class Mixture:
         budget: The size of the mix, as a multiple of the corpus.
         max_repeats: No source is taken more often than this. What it cannot supply is shared out by weight.
         seed: Chooses the documents that get the fractional copy.
+        trials: Each source tries this many seeds derived from ``seed``, and takes the one that lands nearest to its
+            target. With a single one, a source of few or very uneven documents can miss by a tenth or more.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
     budget: float = 1.5
     max_repeats: float = 2.0
     seed: int = 0
+    trials: int = 32
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(*weights, self.budget, self.max_repeats) < 0:
             raise ValueError("a mixture needs weights, and none of its numbers may be negative")
+        if self.trials < 1:
+            raise ValueError("trials must be at least 1")
 
 
 def source_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Per source: ``n_documents``, ``source_size``, ``weight``, its ``target`` size and its repetition ``rate``."""
-    sizes = stored(docs.groupBy("source").agg(*named(n_documents="count(*)", source_size=f"sum({_SIZE})")))
+    """Per source: ``n_documents``, ``source_size``, ``weight``, ``target`` size, repetition ``rate`` and ``trial``."""
+    measured = stored(docs.select(*_measures(mixture)))
+    sizes = stored(measured.groupBy("source").agg(*named(n_documents="count(*)", source_size="sum(size)")))
     sources = _weighted(sizes, mixture.weights)
     most, level = double(mixture.max_repeats), double(_words_per_weight(sources, mixture))
-    return sources.withColumns(
+    rates = sources.withColumns(
         exprs(
             target=f"least({most} * source_size, {level} * weight)",
             rate=f"IF(source_size = 0, 0D, least({most}, {level} * weight / source_size))",
         )
     )
+    settled = stored(_with_best_trial(rates, measured, mixture.trials))
+    release(measured, sizes, sources)
+    return settled
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Add to every row its ``size``, its source's ``source_size``, ``target`` and ``rate``, and its ``copies``.
 
-    A row has ``floor(rate)`` copies, and one more if a hash of its id and text falls below the rate's fraction, so
-    reruns agree and repeated rows fare alike. Null is a source like any other, a null text has size 0, and a source
-    without words has rate 0.
+    A row has ``floor(rate)`` copies, and one more if a hash of its id, its text and its source's seed falls below the
+    rate's fraction, so reruns agree and repeated rows fare alike. Null is a source like any other, a null text has
+    size 0, and a source without words has rate 0.
     """
     figures = {name: f"found.{name}" for name in ("source_size", "target", "rate")}
     return unpacked(_planned(docs, mixture), size="size", **figures, copies="copies")
@@ -67,9 +77,27 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def _planned(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    rows = packed(docs, "source", *named(size=_SIZE, draw=uniform(mixture.seed, "doc_id", "text")))
-    rated = look_up(rows, source_rates(docs, mixture), "source", "n_documents", salt="draw")
-    return rated.withColumns(exprs(copies="int(floor(found.rate)) + int(draw < mod(found.rate, 1))"))
+    rated = _with_rates(packed(docs, *_measures(mixture)), source_rates(docs, mixture))
+    return rated.withColumns(exprs(copies=_copies("found.trial")))
+
+
+def _measures(mixture: Mixture) -> list[Column]:
+    return named(source="source", size=_SIZE, draw=f"xxhash64({int(mixture.seed)}L, doc_id, text)")
+
+
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    return look_up(rows, rates, "source", "n_documents", salt="draw")
+
+
+def _copies(trial: str) -> str:
+    return f"(int(floor(found.rate)) + int({uniform(0, 'draw', trial)} < mod(found.rate, 1)))"
+
+
+def _with_best_trial(rates: DataFrame, measured: DataFrame, trials: int) -> DataFrame:
+    """Add up in one aggregation what each trial would take. The sums are whole numbers, so their order is moot."""
+    misses = ", ".join(f"abs(sum(size * {_copies(str(trial))}) - found.target)" for trial in range(trials))
+    tried = _with_rates(measured, rates).groupBy("found").agg(*named(misses=f"array({misses})"))
+    return tried.selectExpr("found.*", "int(array_position(misses, array_min(misses))) - 1 AS trial")
 
 
 def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
