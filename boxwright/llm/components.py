@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from boxwright.functions.sql import named
 from boxwright.llm.plans import stored
-from boxwright.plans.shaping import detached
+from boxwright.plans.crowds import Crowds
+from boxwright.plans.limits import Limits
 from boxwright.plans.workspace import release
 
 
@@ -17,13 +18,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root", "true AS moved")
     edges = stored(downward.distinct())
     while not edges.where("moved").isEmpty():
-        best = detached(edges.groupBy("node").agg(*named(best="min(root)")))
-        handed = edges.join(best, "node").selectExpr(
-            "IF(root = best, node, root) AS node", "best", "root != best AS moved"
-        )
-        skipped = handed.join(best.selectExpr("node AS best", "best AS next"), "best", "left").selectExpr(
-            "node", "coalesce(next, best) AS root", "moved OR next IS NOT NULL AS moved"
-        )
-        edges, previous = stored(skipped.groupBy("node", "root").agg(*named(moved="bool_or(moved)"))), edges
+        edges, previous = stored(_merged(shortened_links(edges))), edges
         release(previous)
     return edges.select("node", "root").unionByName(edges.selectExpr("root AS node", "root").distinct())
+
+
+def shortened_links(edges: DataFrame) -> DataFrame:
+    """One pass over stored links from ``node`` to ``root``. Hubs, and the roots of large components, are salted."""
+    limit = Limits.of(edges).window_rows
+    may_crowd = edges.count() > limit
+
+    def joined(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+        crowds = Crowds.find(rows, [key], limit) if may_crowd else Crowds([key], None)
+        return crowds.join(rows, partners, "left")
+
+    best = edges.groupBy("node").agg(*named(best="min(root)"))
+    # Many nodes may hand over the same link; ``giver`` tells those rows apart, so that the salt spreads them too.
+    handed = joined(edges, best, "node").selectExpr(
+        "IF(root = best, node, root) AS node", "best", "root != best AS moved", "node AS giver"
+    )
+    skipped = joined(handed, best.selectExpr("node AS best", "best AS next"), "best")
+    return skipped.selectExpr("node", "coalesce(next, best) AS root", "moved OR next IS NOT NULL AS moved")
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node", "root").agg(*named(moved="bool_or(moved)"))

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boxwright.llm.arrays import SPACED_WORDS, word_hashes
+from boxwright.llm.arrays import SPACED_WORDS, stem_hashes, word_hashes
+from boxwright.llm.components import connected_components, shortened_links
 from boxwright.llm.formulas import running
 from boxwright.llm.plans import bounded_sample, look_up, stored
 from boxwright.llm.tasks import map_groups
@@ -21,6 +22,17 @@ def test_words_hash_alike_just_if_they_are_alike(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
 
+@given(st.lists(st.text("abA \né", max_size=40).map(str.encode), max_size=6))
+@settings(deadline=None, database=None)
+def test_stems_hash_alike_just_if_they_are_alike(texts):
+    hashes, owners = stem_hashes(texts, SPACED_WORDS, (2, 5))
+    words = [(number, word) for number, text in enumerate(texts) for word in text.lower().split()]
+    expected = [(number, word[:length]) for number, word in words for length in (2, 5) if len(word) >= length]
+    stems = [stem for _, stem in expected]
+    assert owners.tolist() == [number for number, _ in expected]
+    assert len(set(stems)) == len(set(hashes)) == len(set(zip(stems, hashes)))
+
+
 def test_running_sums(spark):
     lists = [list(range(3, 3 + n)) for n in (0, 1, 2, 8, 9, 64)]
     sums = frame(spark, "numbers array<int>", zip(lists)).selectExpr(running("numbers", "{} + {}"))
@@ -40,6 +52,20 @@ def test_look_up_spreads_a_hot_key_and_matches_null(spark):
     assert len(counts) == 4000 and np.bincount(partitions).max() < 1200
 
 
+@pytest.mark.background
+def test_a_giant_component_and_its_hub_are_spread_over_tasks(spark):
+    session = session_with(spark, window_rows=100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    edges = stored(session.range(4000).selectExpr("IF(id < 3000, 9999, id + 1000) AS node", "id AS root"))
+    partitions = [row[-1] for row in tuples(shortened_links(edges).selectExpr("*", "spark_partition_id()"))]
+    assert len(partitions) == 4000 and np.bincount(partitions).max() < 2000
+
+    roots = tuples(connected_components(edges.toDF("a", "b")))
+    pairs = [(node, 3000 + node % 1000) for node in range(3000, 5000)]
+    assert roots == [(node, 0) for node in range(3000)] + pairs + [(9999, 0)]
+
+
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     one, many = (tuples(bounded_sample(spark.range(5000, numPartitions=n), 50, "id")) for n in (1, 7))
     assert len(one) == 50 and one == many
