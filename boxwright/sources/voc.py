@@ -9,7 +9,7 @@ from boxwright.functions.text import extract, integer, is_blank, number
 from boxwright.plans.shaping import computed_once
 from boxwright.plans.workspace import materialize
 from boxwright.sources.dataset import BOX_COLUMNS, Dataset
-from boxwright.sources.files import document_lines, read_documents
+from boxwright.sources.files import document_lines, read_documents, read_lines
 from boxwright.sources.fixed_classes import class_table, label_of
 
 # The twenty classes of the Pascal VOC challenge, in label order.
@@ -82,8 +82,13 @@ def load_voc_dataset(
     Images and boxes gain ``line_no``, the image's line in its list, and appear once for each such line. Boxes keep
     their ``truncated`` and ``difficult`` flags. Listed images whose file is absent or at fault are rejected.
     """
-    lists = documents.select(*named(list_file="path", split=extract("path", _LIST_PATH)), "content")
-    lines = document_lines(lists.where("split IS NOT NULL")).withColumns(exprs(image_key=extract("line", r"(\S+)")))
+    lists = documents.where(f"path RLIKE {literal(_LIST_PATH)}").selectExpr("path AS file", "content")
+    return _listed_dataset(document_lines(lists), documents, labels, image_suffix).checked(strict)
+
+
+def _listed_dataset(lists: DataFrame, documents: DataFrame, labels: Mapping[str, int], image_suffix: str) -> Dataset:
+    entry = named(list_file="file", split=extract("file", _LIST_PATH), image_key=extract("line", r"(\S+)"))
+    lines = lists.select(*entry, "line_no", "line")
     files = parse_voc_files(documents, labels).withColumns(exprs(image_key=extract("path", _XML_PATH)))
     size = named(**{side: whole(number(f"get(size.{side}, 0)")) for side in ("width", "height")})
     listed = materialize(lines.where("image_key IS NOT NULL").join(files, "image_key", "left"))
@@ -104,7 +109,7 @@ def load_voc_dataset(
         boxes=boxes.select(*BOX_COLUMNS, "line_no", "truncated", "difficult"),
         classes=class_table(documents.sparkSession, labels),
         rejects=listed.where("NOT status <=> 'ok'").select(*fault).distinct(),
-    ).checked(strict)
+    )
 
 
 def read_voc_dataset(
@@ -114,5 +119,6 @@ def read_voc_dataset(
     image_suffix: str = ".jpg",
     strict: bool = False,
 ) -> Dataset:
-    """``load_voc_dataset`` from the folder that holds ``Annotations`` and ``ImageSets``."""
-    return load_voc_dataset(read_documents(spark, folder, "{Annotations,ImageSets}"), labels, image_suffix, strict)
+    """``load_voc_dataset`` from the folder that holds ``Annotations`` and ``ImageSets``. Lists may be of any length."""
+    lists, documents = read_lines(spark, folder, "ImageSets/Main/*.txt"), read_documents(spark, folder, "Annotations")
+    return _listed_dataset(lists, documents, labels, image_suffix).checked(strict)
