@@ -8,7 +8,6 @@ from boxwright.operators.anchors import Geometry
 from boxwright.operators.classes import with_known_label
 from boxwright.operators.detections import DETECTION_COLUMNS, FilterSettings
 from boxwright.operators.fusion import RESULT_COLUMNS, FusionSettings
-from boxwright.plans.concurrency import side_by_side
 from boxwright.sinks.store import output_store
 from boxwright.sources.tables import Tables
 
@@ -81,17 +80,18 @@ def detect_logos(
 ) -> DataFrame:
     """The main inference job: store and return each image's classified marks, beside the skipped predictions."""
     tables = Tables(spark, data_dir)
-    steps = {
-        "logos": lambda: _marks(tables, settings, geometry).select(*RESULT_COLUMNS),
-        "skipped_predictions": lambda: detections.skipped_predictions(tables.predictions, tables.images, geometry),
-    }
-    return output_store(spark, output, "logos").replace(side_by_side(spark, steps)).read("logos")
+    found, skipped = detections.filtered_and_skipped(
+        tables.predictions, tables.images, settings.confident_only(), geometry
+    )
+    results = {"logos": _marks(found, tables, settings).select(*RESULT_COLUMNS), "skipped_predictions": skipped}
+    return output_store(spark, output, "logos").replace(results).read("logos")
 
 
-def brand_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_exposure(spark: SparkSession, data_dir: str, settings: FusionSettings = FusionSettings()) -> DataFrame:
     """How often and how large each brand's marks appear, by the day their image was added."""
     tables = Tables(spark, data_dir)
-    return exposure.brand_exposure(_marks(tables, FusionSettings(), Geometry()), tables.images)
+    found = detections.filter_detections(tables.predictions, tables.images, settings.confident_only())
+    return exposure.brand_exposure(_marks(found, tables, settings), tables.images)
 
 
 def approx_class_reach(spark: SparkSession, data_dir: str, confidence: float = 0.5) -> DataFrame:
@@ -101,6 +101,6 @@ def approx_class_reach(spark: SparkSession, data_dir: str, confidence: float = 0
     return exposure.approx_class_reach(with_known_label(confident, tables.class_map))
 
 
-def _marks(tables: Tables, settings: FusionSettings, geometry: Geometry) -> DataFrame:
-    logos = fusion.confident_logos(tables.predictions, tables.images, tables.class_map, settings, geometry=geometry)
+def _marks(found: DataFrame, tables: Tables, settings: FusionSettings) -> DataFrame:
+    logos = fusion.logos_from_resized(found, tables.class_map, settings)
     return fusion.merge_logos_and_words(logos, tables.ocr_words, "rank", settings)

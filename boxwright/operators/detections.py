@@ -12,6 +12,7 @@ from boxwright.operators.anchors import ANCHOR, OFFSETS, AnchorSettings, Geometr
 from boxwright.operators.suppression import crowded_with_candidates, suppress
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.ordered import over, top_per_group
+from boxwright.plans.workspace import materialize
 
 DETECTION_COLUMNS = ("det_id", "epoch", "image_id", "label", "score", *BOX)
 PER_SNAPSHOT = ("image_id", "epoch")
@@ -52,12 +53,20 @@ def anchored_predictions(
 
 def skipped_predictions(predictions: DataFrame, images: DataFrame, geometry: Geometry = Geometry()) -> DataFrame:
     """The predictions that cannot be decoded, each with the ``reason``."""
-    reason = f"""CASE WHEN scale IS NULL THEN 'no_image_size'
-                      WHEN NOT {names_an_anchor(geometry.anchors)} THEN 'no_such_anchor'
-                      WHEN NOT is_finite THEN 'not_finite' END"""
-    checked = predictions.select("image_id", "anchor_idx", *named(is_finite=IS_FINITE_PREDICTION))
+    checked = predictions.select("image_id", "anchor_idx", *named(_is_finite=IS_FINITE_PREDICTION))
     sized = crowded_with_candidates(predictions).join(checked, geometry.of_images(images), "left")
-    return sized.select("image_id", "anchor_idx", *named(reason=reason)).where("reason IS NOT NULL").distinct()
+    return _skipped(sized, geometry.anchors)
+
+
+def _skip_reason(anchors: AnchorSettings) -> str:
+    return f"""CASE WHEN scale IS NULL THEN 'no_image_size'
+                    WHEN NOT {names_an_anchor(anchors)} THEN 'no_such_anchor'
+                    WHEN NOT _is_finite THEN 'not_finite' END"""
+
+
+def _skipped(sized: DataFrame, anchors: AnchorSettings) -> DataFrame:
+    explained = sized.select("image_id", "anchor_idx", *named(reason=_skip_reason(anchors)))
+    return explained.where("reason IS NOT NULL").distinct()
 
 
 def decode_boxes(predictions: DataFrame, images: DataFrame, geometry: Geometry = Geometry()) -> DataFrame:
@@ -87,12 +96,18 @@ def _with_every_class(predictions: DataFrame) -> DataFrame:
     return scored.withColumns(exprs(label="bigint(label)", score="double(score)"))
 
 
-def _candidates(predictions: DataFrame, images: DataFrame, settings: FilterSettings, geometry: Geometry) -> DataFrame:
+def _with_classes(predictions: DataFrame, settings: FilterSettings) -> DataFrame:
+    return _with_every_class(predictions) if settings.per_class else _with_best_class(predictions)
+
+
+def _candidates(
+    predictions: DataFrame, images: DataFrame, busy: Crowds, settings: FilterSettings, geometry: Geometry
+) -> DataFrame:
     """Decoded boxes above the score threshold. The score arrays are gone before anything is shuffled."""
-    with_classes = _with_every_class if settings.per_class else _with_best_class
-    scored = with_classes(predictions.where(IS_FINITE_PREDICTION)).where(f"score > {double(settings.score_threshold)}")
-    anchored = locate_anchors(scored.join(geometry.of_images(images), "image_id"), geometry.anchors)
-    return _apply_offsets(anchored, geometry.anchors)
+    scored = _with_classes(predictions.where(IS_FINITE_PREDICTION), settings)
+    strong = scored.where(f"score > {double(settings.score_threshold)}")
+    sized = busy.join(strong, geometry.of_images(images), by="anchor_idx")
+    return _apply_offsets(locate_anchors(sized, geometry.anchors), geometry.anchors)
 
 
 def filter_detections(
@@ -106,8 +121,29 @@ def filter_detections(
     Gives ``image_id``, ``rank``, ``anchor_idx``, ``label``, ``score``, the box in the resized image, the image's
     ``scale``, and any further columns of ``predictions``.
     """
-    candidates = _candidates(predictions, images, settings, geometry)
-    return _select(candidates, predictions, ["image_id"], settings, settings.iou_threshold)
+    busy = crowded_with_candidates(predictions)
+    candidates = _candidates(predictions, images, busy, settings, geometry)
+    return _select(candidates, busy, ["image_id"], settings, settings.iou_threshold)
+
+
+def filtered_and_skipped(
+    predictions: DataFrame,
+    images: DataFrame,
+    settings: FilterSettings = FilterSettings(),
+    geometry: Geometry = Geometry(),
+) -> tuple[DataFrame, DataFrame]:
+    """The results of ``filter_detections`` and ``skipped_predictions``, from one pass over the score arrays."""
+    busy, anchors, least = crowded_with_candidates(predictions), geometry.anchors, double(settings.score_threshold)
+    # A prediction without a candidate may still have to be reported, so it goes on as one row with a null score.
+    thinned = exprs(scores=f"IF(_is_finite AND array_max(scores) > {least}, scores, array(float(NULL)))")
+    checked = predictions.withColumns(exprs(_is_finite=IS_FINITE_PREDICTION)).withColumns(thinned)
+    scored = _with_classes(checked, settings).where(f"score IS NULL OR score > {least}")
+    sized = busy.join(scored, geometry.of_images(images), "left", by="anchor_idx")
+    notable = materialize(sized.where(f"score IS NOT NULL OR {_skip_reason(anchors)} IS NOT NULL"))
+
+    usable = notable.where(f"{_skip_reason(anchors)} IS NULL").drop("_is_finite")
+    candidates = _apply_offsets(locate_anchors(usable, anchors), anchors)
+    return _select(candidates, busy, ["image_id"], settings, settings.iou_threshold), _skipped(notable, anchors)
 
 
 def filter_at_thresholds(
@@ -118,14 +154,15 @@ def filter_at_thresholds(
     geometry: Geometry = Geometry(),
 ) -> DataFrame:
     """``filter_detections`` for each suppression threshold ``nms_pct``, from one pass over the predictions."""
-    candidates = _candidates(predictions, images, settings, geometry)
+    busy = crowded_with_candidates(predictions)
+    candidates = _candidates(predictions, images, busy, settings, geometry)
     repeated = candidates.withColumn("nms_pct", F.expr(f"explode({literal(percents)})"))
-    return _select(repeated, predictions, ["image_id", "nms_pct"], settings, "nms_pct / 100")
+    return _select(repeated, busy, ["image_id", "nms_pct"], settings, "nms_pct / 100")
 
 
 def _select(
     candidates: DataFrame,
-    predictions: DataFrame,
+    busy: Crowds,
     image_keys: list[str],
     settings: FilterSettings,
     iou_threshold: float | str | None,
@@ -136,8 +173,7 @@ def _select(
         kept = candidates.dropDuplicates([*rivals, "anchor_idx"])
     else:
         # No group has more candidates than its image has predictions, and those are far cheaper to count.
-        crowds = crowded_with_candidates(predictions)
-        kept = suppress(candidates, rivals, "anchor_idx", iou_threshold, settings.max_detections, crowds)
+        kept = suppress(candidates, rivals, "anchor_idx", iou_threshold, settings.max_detections, busy)
     return top_per_group(kept, image_keys, ["-score", *class_keys, "anchor_idx"], settings.max_detections, "rank")
 
 

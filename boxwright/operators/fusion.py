@@ -52,6 +52,10 @@ class FusionSettings:
     def is_pair(self) -> str:
         return f"{PAIR_IOU} > {double(self.iou_threshold)}"
 
+    def confident_only(self, filtering: FilterSettings = FilterSettings()) -> FilterSettings:
+        """A weaker candidate can neither suppress nor outrank a confident one, so it can go before any shuffle."""
+        return replace(filtering, score_threshold=max(filtering.score_threshold, self.confidence))
+
 
 def confident_logos(
     predictions: DataFrame,
@@ -62,9 +66,8 @@ def confident_logos(
     geometry: Geometry = Geometry(),
 ) -> DataFrame:
     """The logos in raw network output, told apart by ``rank``."""
-    # A weaker candidate can neither suppress nor outrank a confident one, so it can go before the first shuffle.
-    strict = replace(filtering, score_threshold=max(filtering.score_threshold, settings.confidence))
-    return logos_from_resized(filter_detections(predictions, images, strict, geometry), class_map, settings)
+    filtered = filter_detections(predictions, images, settings.confident_only(filtering), geometry)
+    return logos_from_resized(filtered, class_map, settings)
 
 
 def logos_from_resized(

@@ -42,18 +42,21 @@ class Crowds:
         """The rows of all other groups."""
         return rows.join(self.groups, self.keys, "left_anti") if self else rows
 
-    def salted(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Both sides with a further join key, ``_salt``, that deals out a crowd's rows and repeats its partners."""
+    def salted(self, rows: DataFrame, partners: DataFrame, by: str = "*") -> tuple[DataFrame, DataFrame]:
+        """Both sides with a further join key, ``_salt``, that deals out a crowd's rows and repeats its partners.
+
+        Rows are dealt by a hash of the columns in ``by``.
+        """
         n_salts = f"least({ceil_div('coalesce(crowd_size, 1)', self.limit)}, {16 * task_count(rows)})"
-        own = f"IF(crowd_size IS NULL, 0, pmod(xxhash64(*), {n_salts}))"
+        own = f"IF(crowd_size IS NULL, 0, pmod(xxhash64({by}), {n_salts}))"
         return tuple(
             side.join(self.groups, self.keys, "left").withColumns(exprs(_salt=salt)).drop("crowd_size")
             for side, salt in ((rows, own), (partners, f"explode(sequence(0, {n_salts} - 1))"))
         )
 
-    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner", by: str = "*") -> DataFrame:
         """An inner or left join on the keys, in which no crowd of ``rows`` lands in one task."""
         if not self:
             return rows.join(partners, self.keys, how)
-        rows, partners = self.salted(rows, partners)
+        rows, partners = self.salted(rows, partners, by)
         return rows.join(partners, [*self.keys, "_salt"], how).drop("_salt")

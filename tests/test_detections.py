@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from boxwright.operators.detections import FilterSettings, filter_detections, skipped_predictions
+from boxwright.operators.detections import FilterSettings, filter_detections, filtered_and_skipped, skipped_predictions
 from boxwright.operators.suppression import suppress
 from boxwright.sources.tables import Tables
 from tests.support import frame, plain_iou, session_with, tuples
@@ -45,14 +45,28 @@ def test_one_pass_and_blocks_both_equal_the_greedy_loop(spark, fold_rows, limit)
         (FilterSettings(score_threshold=0.75, iou_threshold=0.9), [(1, 2703, 0)]),
     ],
 )
-def test_filter_settings_and_extra_columns(spark, settings, expected):
+@pytest.mark.parametrize("fold_rows", [2048, 2])
+@pytest.mark.background
+def test_filter_settings_and_extra_columns(spark, settings, expected, fold_rows):
+    session = session_with(spark, fold_rows=fold_rows)
     neighbours = [(1, 2703, 0, 0, 0, 0, [0.875, 0.25])] * 2 + [(1, 2712, 0, 0, 0, 0, [0.5, 0.75])]
-    predictions = frame(spark, "predictions", neighbours).withColumn("extra", F.expr("map('anchor', anchor_idx)"))
-    images = frame(spark, "images", [{"image_id": 1, "width": 800, "height": 800}])
+    predictions = frame(session, "predictions", neighbours).withColumn("extra", F.expr("map('anchor', anchor_idx)"))
+    images = frame(session, "images", [{"image_id": 1, "width": 800, "height": 800}])
     filtered = filter_detections(predictions, images, settings)
     assert tuples(filtered.selectExpr("rank", "extra['anchor']", "label")) == expected
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("settings", [FilterSettings(score_threshold=0.5), FilterSettings(per_class=False)])
+def test_one_pass_gives_both_the_detections_and_the_skipped(spark, awkward, settings):
+    tables = Tables(spark, awkward)
+    filtered, skipped = filtered_and_skipped(tables.predictions, tables.images, settings)
+    expected = filter_detections(tables.predictions, tables.images, settings)
+    assert tuples(filtered) == tuples(expected) != []
+    assert tuples(skipped) == tuples(skipped_predictions(tables.predictions, tables.images))
+    assert not any("predictions.parquet" in file for file in filtered.inputFiles() + skipped.inputFiles())
+
+
 def test_skipped_predictions_are_explained(spark, awkward):
     tables = Tables(spark, awkward)
     assert tuples(skipped_predictions(tables.predictions, tables.images)) == [
