@@ -179,12 +179,14 @@ def _settle_claims(pairs: DataFrame) -> DataFrame:
         (claims, bid) -> concat(claims, filter(
             array(struct(bid.turn AS turn, bid.counts AS counts, bid.overlap AS overlap, bid.ann_id AS ann_id,
                          bid.is_crowd AS is_crowd, bid.bits & ~{blocked} AS bits)),
-            won -> won.bits != 0)),
-        claims -> transform(detections, d -> struct(
-            d.det_id AS det_id, d.rank AS rank, d.score AS score,
-            {claimed("claim.turn = -d.rank AND claim.counts")} AS tp,
-            (d.own_sizes * {_EVERY_THRESHOLD}) & ~{claimed("claim.turn = -d.rank")} AS fp)))"""
-    return computed_once(groups, outcomes=fold).selectExpr(*_GROUP, "inline(outcomes)")
+            won -> won.bits != 0)))"""
+    outcomes = f"""transform(detections, d -> struct(
+        d.det_id AS det_id, d.rank AS rank, d.score AS score,
+        {claimed("claim.turn = -d.rank AND claim.counts")} AS tp,
+        (d.own_sizes * {_EVERY_THRESHOLD}) & ~{claimed("claim.turn = -d.rank")} AS fp))"""
+    # The two bids of a lone pair cover different settings, so both win in full.
+    settled = computed_once(groups, claims=f"IF(size(bids) <= 2, bids, {fold})", outcomes=outcomes)
+    return settled.selectExpr(*_GROUP, "inline(outcomes)")
 
 
 def _by_size(outcomes: DataFrame) -> DataFrame:
