@@ -2,6 +2,7 @@
 
 Passages of the items and of all documents are mapped into a latent semantic space. A high cosine there proposes a
 place in a document, and the longest common subsequence of words, together with the item's answer, decides.
+The words around a short copy can hide it from the cosine, so hashed runs of words propose every verbatim match too.
 """
 
 import math
@@ -21,6 +22,7 @@ from boxwright.llm.tasks import broadcast, map_texts
 
 _MATCH = "item_id bigint, kind string, common_share double"
 _COSINES_AT_ONCE = 2**17
+_RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -109,6 +111,36 @@ class _Item:
         return None
 
 
+class _RunIndex:
+    """The hash of every run of ``run_words`` words in the items, and of each shorter item as a whole."""
+
+    def __init__(self, items: Sequence[_Item], run_words: int) -> None:
+        self.lengths = {min(run_words, len(item.words)) for item in items}
+        runs = [np.zeros((3, 0), np.uint64)]
+        for number, item in enumerate(items):
+            [(_, hashes)] = _run_hashes(np.array(item.words, np.uint64), {min(run_words, len(item.words))})
+            hashes, offsets = np.unique(hashes, return_index=True)
+            runs.append(np.stack([hashes, np.full_like(hashes, number), offsets.astype(np.uint64)]))
+        runs = np.hstack(runs)
+        self.hashes, self.numbers, self.offsets = runs.take(np.argsort(runs[0]), axis=1)
+        # A sparse table of their leading bits spares nearly all runs of a text the binary search.
+        self.shift = 64 - max(18, len(self.hashes).bit_length() + 4)
+        self.taken = np.zeros(2 ** (64 - self.shift), bool)
+        self.taken[self.hashes >> self.shift] = True
+
+    def candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """A text, an item with which it shares a run, and the word of the text at which that item would begin."""
+        ends = np.cumsum(counts)
+        for length, runs in _run_hashes(hashes, self.lengths):
+            places = np.flatnonzero(self.taken[(runs >> self.shift).view(np.int64)])
+            texts = np.searchsorted(ends, places, "right")
+            first, last = (np.searchsorted(self.hashes, runs[places], side) for side in ("left", "right"))
+            hits, steps = expanded((last - first) * (places + length <= ends[texts]))
+            texts, entries = texts[hits], first[hits] + steps
+            starts = places[hits] - starts_of(counts)[texts] - self.offsets[entries].view(np.int64)
+            yield from zip(texts.tolist(), self.numbers[entries].tolist(), starts.tolist())
+
+
 class _Searcher:
     """One block of benchmark items, ready to be held against chunks of documents."""
 
@@ -127,13 +159,14 @@ class _Searcher:
             words = self.items[number].words[start : start + self.width]
             passage[: len(words)] = space.settings.terms(np.array(words, np.uint64))
         self.directions = np.ascontiguousarray(unit_rows(space.project(self.passages)).T)
+        self.runs = _RunIndex(self.items, settings.run_words)
 
     def search(self, texts: list[bytes]) -> tuple[list[int], dict]:
         """The best match of each text and item."""
         hashes, counts = word_hashes(texts, PLAIN_WORDS)
         words = np.split(hashes, starts_of(counts)[1:])
         best: dict[tuple[int, int], tuple[float, str]] = {}
-        for text, number, start in sorted(set(self._candidates(hashes, counts))):
+        for text, number, start in sorted({*self._candidates(hashes, counts), *self.runs.candidates(hashes, counts)}):
             known = best.get((text, number), (0.0, ""))
             if known < (1.0, "verbatim"):
                 item = self.items[number]
@@ -176,3 +209,12 @@ class _Searcher:
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[skipped:] for skipped in range(length)))
+
+
+def _run_hashes(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the lengths, with a hash of every run of that many hashed words."""
+    runs = np.zeros(len(words) + 1, np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        runs = runs[:-1] * _RUN_FACTOR + words[length - 1 :]
+        if length in lengths:
+            yield length, runs

@@ -66,6 +66,23 @@ def test_recall_of_edited_items_in_sample_text(spark, small):
     assert sum(items[n % len(items)]["item_id"] in row["item_ids"] for n, row in enumerate(rows)) >= 0.95 * len(rows)
 
 
+@pytest.mark.background
+def test_every_short_verbatim_leak_is_found(spark):
+    items = [prose(1000 + n, [5, 8, 12, 13, 40, 59][n % 6]).split() for n in range(60)]
+    texts, expected = [], []
+    for n in range(600):
+        words = items[n % len(items)]
+        first = n // 7 % max(1, len(words) - 12)
+        texts.append(f"{prose(n, n % 37)} {' '.join(words[first : first + 13])} {prose(n + 2000, n % 31)}")
+        expected.append((n % len(items), "verbatim"))
+    texts += [" ".join(items[5][:12]), " ".join(items[5][12:24])]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(map(" ".join, items))))
+    rows = by_id(benchmark_matches(documents(spark, texts), benchmark))
+    found = [[(match["item_id"], match["kind"]) for match in row["matches"]] for row in rows]
+    assert [n for n, leak in enumerate(expected) if leak not in found[n]] == []
+    assert found[-2:] == [[], []]
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(None, prose(0, 30))])
