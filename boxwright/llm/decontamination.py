@@ -5,9 +5,11 @@ place in a document, and the longest common subsequence of words, together with
 The words around a short copy can hide it from the cosine, so hashed runs of words propose every verbatim match too.
 """
 
+import logging
 import math
+import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -24,6 +26,15 @@ _MATCH = "item_id bigint, kind string, common_share double"
 _COSINES_AT_ONCE = 2**17
 _RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han are written without spaces between words.
+_UNSPACED = re.compile(
+    r"([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff"
+    r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
+_WIDE_SEPARATORS = re.compile(
+    r"[\u00a0\u00b7\u2000-\u206f\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -31,12 +42,15 @@ class LeakSettings:
 
     Attributes:
         min_cosine: The latent cosine from which two passages are looked at.
-        min_words: Shorter items are ignored, since they occur by chance.
+        min_words: Shorter items occur by chance, and are skipped with a warning unless they have ``min_letters``.
         run_words: This many consecutive words of an item, or all of a shorter one, are a ``verbatim`` match.
         edited_share: A common subsequence of this share of the item, and of ``run_words``, is an ``edited`` match.
         paraphrase_share: One of this share and of ``min_words`` is a ``paraphrase`` if the answer stands nearby.
         answer_share: The share of the answer's words, weighted by rarity, that must be there.
         block_bytes: About this much benchmark text is broadcast at once; each block takes a pass over the corpus.
+        min_letters: From this length on, items of few words or in a script without spaces are also searched with each
+            character of such a script as a word, for ``verbatim`` matches. Such a character counts as three letters.
+        run_characters: What ``run_words`` is in that search.
     """
 
     min_cosine: float = 0.4
@@ -47,6 +61,8 @@ class LeakSettings:
     answer_share: float = 0.5
     block_bytes: int = 2**22
     latent: LatentSettings = LatentSettings()
+    min_letters: int = 30
+    run_characters: int = 26
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -54,7 +70,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, the last quarter of the text is
     taken for it. Null and empty texts match nothing, nor does anything match an empty benchmark. Every row of ``docs``
-    is returned, and each is searched from its first word to its last.
+    is returned, and each is searched from its first word to its last. Items too short to search are logged by id.
     """
     answer = "answer" if "answer" in benchmark.columns else "NULL"
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"string({answer}) AS answer").distinct()
@@ -64,8 +80,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
     def found_in(block: int) -> DataFrame:
         listed = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").collect()
-        searcher = broadcast(docs, _Searcher(listed, space, settings))
-        return stored(map_texts(keyed_texts(docs).drop("doc_id"), lambda texts: searcher.value.search(texts), _MATCH))
+        searcher = _Searcher(listed, space, settings)
+        if searcher.skipped:
+            logging.getLogger(__name__).warning("benchmark items too short to search for: %s", searcher.skipped)
+        shared = broadcast(docs, searcher)
+        return stored(map_texts(keyed_texts(docs).drop("doc_id"), lambda texts: shared.value.search(texts), _MATCH))
 
     found = reduce(DataFrame.unionByName, map(found_in, range(n_blocks)))
     per_document = found.groupBy(*KEY).agg(*named(matches="sort_array(collect_set((item_id, kind, common_share)))"))
@@ -91,8 +110,9 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
 
 @dataclass(frozen=True)
 class _Item:
-    """A benchmark item: its hashed words, and the weight of each word of its answer."""
+    """A benchmark item: its row in the block, its hashed words, and the weight of each word of its answer."""
 
+    row: int
     item_id: int | None
     words: list[int]
     answer: dict[int, float]
@@ -148,7 +168,16 @@ class _Searcher:
         self.space, self.settings = space, settings
         # Passages overlap by half, on both sides, so that any run of ``stride + 1`` words lies within one of each.
         self.width, self.stride = space.settings.passage_words, space.settings.passage_words // 2
-        self.items = [item for item in map(self._item, rows) if len(item.words) >= max(1, settings.min_words)]
+        self.items, self.dense_items, self.skipped = [], [], []
+        for number, row in enumerate(rows):
+            text, answer = row.text or "", row.answer or ""
+            item = self._item(number, row.item_id, text, answer)
+            if has_words := len(item.words) >= max(1, settings.min_words):
+                self.items.append(item)
+            if (not has_words or _UNSPACED.search(text)) and _n_letters(text) >= max(1, settings.min_letters):
+                self.dense_items.append(self._item(number, row.item_id, _spaced(text), _spaced(answer)))
+            elif not has_words:
+                self.skipped.append(row.item_id)
         self.places = [
             (number, min(start, max(0, len(item.words) - self.width)))
             for number, item in enumerate(self.items)
@@ -160,24 +189,25 @@ class _Searcher:
             passage[: len(words)] = space.settings.terms(np.array(words, np.uint64))
         self.directions = np.ascontiguousarray(unit_rows(space.project(self.passages)).T)
         self.runs = _RunIndex(self.items, settings.run_words)
+        self.dense_runs = _RunIndex(self.dense_items, settings.run_characters)
 
     def search(self, texts: list[bytes]) -> tuple[list[int], dict]:
         """The best match of each text and item."""
         hashes, counts = word_hashes(texts, PLAIN_WORDS)
-        words = np.split(hashes, starts_of(counts)[1:])
-        best: dict[tuple[int, int], tuple[float, str]] = {}
-        for text, number, start in sorted({*self._candidates(hashes, counts), *self.runs.candidates(hashes, counts)}):
-            known = best.get((text, number), (0.0, ""))
-            if known < (1.0, "verbatim"):
-                item = self.items[number]
-                slack = self.width + len(item.words) // 4
-                region = words[text][max(0, start - slack) : start + len(item.words) + len(item.answer) + slack]
-                if verdict := item.judge(region.tolist(), self.settings):
-                    best[text, number] = max(known, verdict)
+        candidates = {*self._candidates(hashes, counts), *self.runs.candidates(hashes, counts)}
+        verdicts = _verdicts(self.items, candidates, hashes, counts, self.settings)
+        if self.dense_items:
+            spaced = [text if text.isascii() else _spaced(text.decode(errors="replace")).encode() for text in texts]
+            hashes, counts = word_hashes(spaced, PLAIN_WORDS)
+            candidates = set(self.dense_runs.candidates(hashes, counts))
+            settings = replace(self.settings, run_words=self.settings.run_characters)
+            verdicts += _verdicts(self.dense_items, candidates, hashes, counts, settings)
+        verdicts.sort(key=lambda found: found[0])
+        best = {(text, item.row): (item.item_id, *verdict) for verdict, text, item in verdicts}
         return [text for text, _ in best], {
-            "item_id": [self.items[number].item_id for _, number in best],
-            "common_share": [share for share, _ in best.values()],
-            "kind": [kind for _, kind in best.values()],
+            "item_id": [item_id for item_id, _, _ in best.values()],
+            "common_share": [share for _, share, _ in best.values()],
+            "kind": [kind for _, _, kind in best.values()],
         }
 
     def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -199,12 +229,38 @@ class _Searcher:
                 number, offset = self.places[query]
                 yield int(texts[passage]), number, int(steps[passage]) * self.stride - offset
 
-    def _item(self, row: Row) -> _Item:
-        words, answer = (word_hashes([(text or "").encode()], PLAIN_WORDS)[0] for text in (row.text, row.answer))
+    def _item(self, row: int, item_id: int | None, text: str, answer_text: str) -> _Item:
+        words, answer = (word_hashes([each.encode()], PLAIN_WORDS)[0] for each in (text, answer_text))
         if not len(answer):
             answer = words[-max(1, len(words) // 4) :]
         weights = np.abs(self.space.weights[self.space.settings.terms(answer)])
-        return _Item(row.item_id, words.tolist(), dict(zip(answer.tolist(), weights.tolist())))
+        return _Item(row, item_id, words.tolist(), dict(zip(answer.tolist(), weights.tolist())))
+
+
+def _verdicts(
+    items: list[_Item], candidates: set[tuple], hashes: np.ndarray, counts: np.ndarray, settings: LeakSettings
+) -> list[tuple[tuple[float, str], int, _Item]]:
+    """The best share and kind of match among the candidates of each text and item, with that text and item."""
+    words = np.split(hashes, starts_of(counts)[1:])
+    best: dict[tuple[int, int], tuple[float, str]] = {}
+    for text, number, start in sorted(candidates):
+        known = best.get((text, number), (0.0, ""))
+        if known < (1.0, "verbatim"):
+            item = items[number]
+            slack = settings.latent.passage_words + len(item.words) // 4
+            region = words[text][max(0, start - slack) : start + len(item.words) + len(item.answer) + slack]
+            if verdict := item.judge(region.tolist(), settings):
+                best[text, number] = max(known, verdict)
+    return [(verdict, text, items[number]) for (text, number), verdict in best.items()]
+
+
+def _spaced(text: str) -> str:
+    """The text with each character of an unspaced script as a word, and without non-ASCII spaces and punctuation."""
+    return " ".join(_UNSPACED.split(_WIDE_SEPARATORS.sub(" ", text)))
+
+
+def _n_letters(text: str) -> int:
+    return 3 * len(_UNSPACED.findall(text)) + sum(map(str.isalnum, _UNSPACED.sub("", text)))
 
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:

@@ -83,6 +83,23 @@ def test_every_short_verbatim_leak_is_found(spark):
     assert found[-2:] == [[], []]
 
 
+def test_items_of_few_words_are_found_by_their_characters_or_reported(spark, caplog):
+    # The questions are made up for the test.
+    chinese = "小明有三个苹果，又从市场买了五个梨和两个西瓜，请问他现在一共有多少个水果可以分给同学？"
+    japanese, spaced = "日本で一番高い山は何ですか", "甲队 乙队 丙队 丁队 哪一队最先到达"
+    long_words = "Donaudampfschifffahrtsgesellschaft Kapitänsmütze"
+    items = [chinese, japanese, spaced, long_words, "你好", "what is it"]
+    texts = [f"练习题{chinese}答案是十", f"摘录{chinese[4:34].replace('，', ', ')}完", f"問題{japanese}富士山です"]
+    texts += [f"请问{spaced}呢", spaced, f"Die {long_words}!", "你好 what is it", chinese[:12], *ODD_TEXTS]
+    benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(items, 100)))
+    rows = by_id(benchmark_matches(documents(spark, texts), benchmark))
+    found = [[(match["item_id"], match["kind"]) for match in row["matches"]] for row in rows]
+    assert found[:6] == [[(item_id, "verbatim")] for item_id in (100, 100, 101, 102, 102, 103)]
+    assert not any(found[6:])
+    assert rows[0]["matches"][0]["common_share"] == 1 > rows[1]["matches"][0]["common_share"]
+    assert {104, 105} in [set(record.args[0]) for record in caplog.records if "too short" in record.getMessage()]
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(None, prose(0, 30))])
