@@ -33,7 +33,7 @@ class LanguageSettings:
 
     Attributes:
         orders: The lengths of the n-grams in UTF-8 bytes, 8 at most.
-        sample_documents: Each language is learned from a hashed sample of about this many of its documents.
+        sample_documents: Each language is learned from a hashed sample of about this many of its distinct texts.
         coverage: A filter takes the commonest n-grams that make up this share of its language. The rest is mostly
             quotation and wrong labels.
         profile_size: About the most n-grams that one filter takes.
@@ -96,14 +96,15 @@ class LanguageFilters:
 def fit_language_filters(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageFilters:
     """Learn from the rows that have both ``text`` and ``lang``; copies count once. Without any, nothing is known."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_MAX_LANGUAGES + 1).collect()
+    per_language = labelled.groupBy("lang").agg(*named(n_rows="count(*)", n_texts="count(DISTINCT xxhash64(text))"))
+    sizes = per_language.orderBy(F.desc("n_rows"), "lang").limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     languages = [row.lang for row in sizes]
     planes = np.zeros((-(-len(languages) // 8), 2**settings.slot_bits), np.uint8)
     fills = np.zeros(len(languages))
     if languages:
-        shares = [settings.sample_documents / row["count"] for row in sizes]
+        shares = [settings.sample_documents / row.n_texts for row in sizes]
         profiles = _profiles(labelled, languages, shares, settings).toArrow()
         for number in range(len(languages)):
             usual = profiles.filter(pc.field("language") == number)["ngram"].to_numpy()

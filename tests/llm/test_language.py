@@ -42,6 +42,15 @@ def test_a_filter_takes_about_its_profile_size_even_among_ties(spark):
     assert int(filters.planes.sum()) == pytest.approx(2000, rel=0.05)
 
 
+@pytest.mark.background
+def test_a_large_group_of_copies_does_not_thin_the_sample(spark):
+    distinct = frame(spark, "text string, lang string", [(prose(seed, 30), "xx") for seed in range(100)])
+    copies = spark.range(1_000_000).selectExpr("'ba be bi' AS text", "'xx' AS lang")
+    plain, skewed = (fit_language_filters(distinct.union(more)) for more in (copies.limit(1), copies))
+    assert (skewed.planes == plain.planes).all()
+    assert skewed.identify(prose(100, 30))[1] > 0.8
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     filters = fit_language_filters(unruly(spark))
