@@ -160,11 +160,18 @@ def test_neither_the_cluster_nor_a_restart_changes_the_weights(spark, small, tmp
     assert found.count() > 0 and found.where("score <= 0.01 OR rank > 300").isEmpty()
 
 
-def test_training_stops_once_the_loss_settles():
-    states = [Snapshot(0, np.zeros(1), 1.0)]
-    for loss in (3, 2, 2.5, 2.4):
-        states.append(states[-1].after_epoch(np.zeros(1), loss, TrainingSettings()))
-    assert [state.converged for state in states] == [False, False, False, False, True]
+@pytest.mark.parametrize(
+    "losses",
+    [(3, 2, 2.5, 2.4, 2.3, 2.3), (3, 2.9, 2.8, 2.8, 2.8, 2.7, 2.6, 2.6, 2.6), (2, 2, 2, 2, 3, 2, 2)],
+    ids=["flat", "falling slowly", "jumping"],
+)
+def test_training_stops_once_the_loss_settles_after_a_cut(losses):
+    settings = TrainingSettings()
+    states = [Snapshot(0, np.zeros(1), settings.learning_rate)]
+    for loss in losses:
+        states.append(states[-1].after_epoch(np.zeros(1), loss, settings))
+    assert [state.converged for state in states] == [False] * len(losses) + [True]
+    assert states[-1 - settings.patience].learning_rate < settings.learning_rate
 
 
 def test_a_users_snapshot_is_decoded_with_the_files_own_size(spark, tmp_path):
