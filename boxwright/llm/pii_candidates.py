@@ -48,7 +48,8 @@ CERTAIN = (
 )
 
 _AT, _DOT = r"(?:\x20?@\x20?|\x20?[\[(]at[\])]\x20?|\x20at\x20)", r"(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
-_SPELLED = f"{_HAS_AT} OR contains(text, 'at]') OR contains(text, 'at)') OR contains(text, ' dot ')"
+# Every form of ``_AT`` holds one of these, so no text with a match is ruled out.
+_SPELLED = f"{_HAS_AT} OR contains(text, 'at]') OR contains(text, 'at)') OR contains(text, ' at ')"
 
 # Wide nets, whose catch overlaps and is mostly harmless. The model chooses from it.
 LOOSE = (
