@@ -16,12 +16,14 @@ WORD = literal(r"[^\x20\x09-\x0D]+")
 # The columns that identify and order documents in interim tables.
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc bigint, variant int"
+ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1}L)"
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "labelled_spans": "text string, spans array<struct<kind string, start int, end int>>",
 }
 
@@ -41,11 +43,12 @@ class Corpus:
     labels = _table("labels")
     benchmark = _table("benchmark")
     pages = _table("pages")
+    conversations = _table("conversations")
     labelled_spans = _table("labelled_spans")
 
 
 def _key() -> list[Column]:
-    return named(doc=f"coalesce(bigint(doc_id), {2**63 - 1}L)", variant="hash(text)")
+    return named(doc=ID_ORDER, variant="hash(text)")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

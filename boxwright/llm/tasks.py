@@ -72,6 +72,27 @@ def map_texts(rows: DataFrame, work: Callable[[list[bytes]], tuple[Sequence[int]
     return rows.mapInArrow(on_partition, StructType([*kept, *added]))
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], returns: StructType) -> DataFrame:
+    """Stream each partition through ``work``, as tuples. What it yields goes back a few megabytes at a time."""
+    schema = to_arrow_schema(returns)
+
+    def as_batch(waiting: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*waiting))), schema=schema)
+
+    def on_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
+        for row in work(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            waiting.append(row)
+            n_bytes += sum(len(value) if isinstance(value, (bytes, str)) else 64 for value in row)
+            if n_bytes >= 8 * _CHUNK_BYTES:
+                yield as_batch(waiting)
+                waiting, n_bytes = [], 0
+        if waiting:
+            yield as_batch(waiting)
+
+    return rows.toDF(*(f"column_{n}" for n in range(len(rows.columns)))).mapInArrow(on_partition, returns)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
