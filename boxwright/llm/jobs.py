@@ -1,10 +1,15 @@
 """Ready-made jobs over a corpus folder. Each runs one operator on a whole table and reports on every row."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.sql import named
+from boxwright.llm.conversation_repair import repair_conversations
 from boxwright.llm.decontamination import LeakSettings, benchmark_matches
 from boxwright.llm.documents import Corpus
+from boxwright.llm.edit_path import EditCosts
+from boxwright.llm.filter_audit import audit_filters
 from boxwright.llm.language import fit_language_filters, identify_languages
 from boxwright.llm.line_dedup import LineSettings, remove_repeated_lines
 from boxwright.llm.main_text import extract_main_text, fit_token_weights
@@ -14,6 +19,7 @@ from boxwright.llm.pii_candidates import CERTAIN
 from boxwright.llm.plans import bounded_sample
 from boxwright.llm.quality_model import QualitySettings, fit_quality_model, grade_documents
 from boxwright.llm.quality_rules import BASE_RULES, apply_cascade, breaks_any, plan_cascade
+from boxwright.llm.sharding import ShardSettings, assign_shards
 from boxwright.llm.simhash import SimHashSettings, simhash_groups
 from boxwright.llm.suffix_dedup import RepeatSettings, remove_repeated_strings
 from boxwright.plans.lookups import lookup_table
@@ -108,3 +114,26 @@ def report_personal_data(spark: SparkSession, data_dir: str, model: SpanModel |
     counts = {f"n_{kind}": f"bigint(size(filter(base_spans, span -> span.kind = '{kind}')))" for kind, *_ in CERTAIN}
     digest = f"sha2({listed('base_spans')}, 256)"
     return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed("spans"), n_spans="size(spans)"))
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, in every order of applying them."""
+    corpus = Corpus(spark, data_dir)
+    return audit_filters(corpus.documents, corpus.labels)
+
+
+def mend_conversations(spark: SparkSession, data_dir: str, costs: EditCosts = EditCosts()) -> DataFrame:
+    """Every conversation with alternating roles, and without blank and repeated turns."""
+    return repair_conversations(Corpus(spark, data_dir).conversations, costs).turns()
+
+
+def plan_shards(spark: SparkSession, data_dir: str, settings: ShardSettings = ShardSettings()) -> DataFrame:
+    """The shard and slot of every document, for shards of nearly equal bytes that keep equal texts together.
+
+    The balance holds for one number of shards only, so ``grown_shard``, the place under one more, is null.
+    """
+    measures = named(size=settings.size, key=f"xxhash64({settings.group})", text_crc32="crc32(coalesce(text, ''))")
+    measured = Corpus(spark, data_dir).documents.select("doc_id", *measures)
+    return assign_shards(measured, replace(settings, size="size", group="key")).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
