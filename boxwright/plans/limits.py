@@ -14,12 +14,18 @@ class Limits:
         fold_rows: Rows of one image that are suppressed in a single pass, or joined under a single key.
         window_rows: Rows of one group that are sorted in one task before the group is cut into slices.
         broadcast_rows: Hot keys that are broadcast; a longer list is joined by shuffle.
+        slice_depth: One pass cuts a group or slice into about 2 ** slice_depth slices; more take further passes.
+        listed_files: Entries that one task lists from one start before it leaves the remaining folders to others.
+        document_bytes: Bytes of a JSON document that one task reads; a longer one is read in blocks of this size.
     """
 
     join_partners: int = 1024
     fold_rows: int = 2048
     window_rows: int = 200_000
     broadcast_rows: int = 100_000
+    slice_depth: int = 14
+    listed_files: int = 10_000
+    document_bytes: int = 2**23
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Limits":

@@ -20,9 +20,21 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """``lookup_table``, and whether it has any rows."""
     most = Limits.of(rows).broadcast_rows
-    # With an order, the limit takes one job instead of scanning ever more partitions until it is sure.
-    listed = rows.orderBy(*rows.columns).limit(most + 1).collect()
+    # As the last step, a limit has every task send its rows to the driver. Here one task takes them, and stops there.
+    listed = rows.limit(most + 1).coalesce(1).collect()
     if len(listed) > most:
         return materialize(rows), True
     table = pa.Table.from_pylist([row.asDict(recursive=True) for row in listed], to_arrow_schema(rows.schema))
     return F.broadcast(rows.sparkSession.createDataFrame(table)), bool(listed)
+
+
+def light_side(rows: DataFrame) -> DataFrame:
+    """Store the light side of a join with heavy rows, such as pictures, and settle how it is brought to them.
+
+    It is broadcast if its files are within Spark's own threshold, and merged otherwise. Left to itself, Spark would
+    start to shuffle the heavy side before it knew, or broadcast it on the strength of a wrong estimate.
+    """
+    table = materialize(rows)
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table.hint("broadcast" if n_bytes <= most else "merge")

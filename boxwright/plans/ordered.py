@@ -3,11 +3,15 @@
 A window sorts each group in one task, and here a group is a whole split or a whole class. Oversized groups are
 therefore cut into slices at sampled sort keys. Each slice is scanned on its own and then corrected by what the
 slices before it carry in, which gives exactly the result of the plain window.
+
+One pass makes a bounded number of slices. Where those are still too large, further passes cut each of them again, and
+what is carried in is summed up level by level. So no task's work grows with the size of a group.
 """
 
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +19,13 @@ from pyspark.sql import functions as F
 from boxwright.functions.sql import exprs, named
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.limits import Limits
-from boxwright.plans.lookups import lookup_table
+from boxwright.plans.lookups import light_side, lookup_table
 from boxwright.plans.shaping import computed_once, task_count
 from boxwright.plans.workspace import materialize
 
-# At most 16,384 slices, which also bounds the sample that one task sorts.
-_MAX_DEPTH = 14
 _SAMPLES_PER_SLICE = 32
+# How each aggregate takes in the result over earlier rows, which is null if there are none.
+_TAKING_IN = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -52,26 +56,31 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by the non-null ``keys`` and totally ordered by the ascending formulas in ``order``."""
+    """Rows grouped by the non-null ``keys`` and totally ordered by the ascending formulas in ``order``.
+
+    Where there are ``crowds``, the rows have a ``_slice``, of which each level of cutting takes its ``level_bits``.
+    """
 
     rows: DataFrame
     keys: list[str]
     order: list[str]
     crowds: Crowds
+    level_bits: Sequence[int] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Measure the groups and slice the oversized ones. Reads ``rows`` more than once."""
-        limit = Limits.of(rows).window_rows
-        crowds = Crowds.find(rows, keys, limit)
-        return cls(_sliced(rows, [*keys, *order], crowds, limit) if crowds else rows, list(keys), list(order), crowds)
+        limits = Limits.of(rows)
+        crowds = Crowds.find(rows, keys, limits.window_rows)
+        rows, level_bits = _sliced(rows, [*keys, *order], crowds, limits) if crowds else (rows, ())
+        return cls(rows, list(keys), list(order), crowds, level_bits)
 
     def running_sums(self, **terms: str) -> "OrderedGroups":
         """Add the sum of each term from the start of the group up to and including the row."""
         summed = self._scan_slices("sum", "ASC", terms)
         if self.crowds:
             carried = self._carried(self.rows, "sum", "ASC", terms)
-            summed = self._corrected(summed, carried, terms, "{name} + coalesce(_carried.{name}, 0)")
+            summed = self._corrected(summed, carried, terms, "sum")
         return replace(self, rows=summed)
 
     def max_ahead(self, **terms: str) -> "OrderedGroups":
@@ -81,7 +90,7 @@ class OrderedGroups:
             # The terms usually come from running sums, which would otherwise be shuffled and sorted a second time.
             maxima = materialize(maxima)
             carried = self._carried(maxima, "max", "DESC", {name: name for name in terms})
-            maxima = self._corrected(maxima, carried, terms, "greatest({name}, _carried.{name})")
+            maxima = self._corrected(maxima, carried, terms, "max")
         return replace(self, rows=maxima)
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame], *more_keys: str) -> "OrderedGroups":
@@ -102,32 +111,84 @@ class OrderedGroups:
     def _carried(self, rows: DataFrame, aggregate: str, direction: str, terms: dict[str, str]) -> DataFrame:
         """For each slice of an oversized group, the struct ``_carried`` with the totals of the slices before it."""
         totals = named(**{name: f"{aggregate}({term})" for name, term in terms.items()})
-        before = over(self.keys, [f"_slice {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        carried = "struct(" + ", ".join(f"{aggregate}({name}) {before} AS {name}" for name in terms) + ")"
         per_slice = self.crowds.inside(rows).groupBy(*self._slice_keys).agg(*totals)
-        return lookup_table(per_slice.select(*self._slice_keys, *named(_carried=carried)))
-
-    def _corrected(self, rows: DataFrame, carried: DataFrame, names: Iterable[str], formula: str) -> DataFrame:
-        corrections = exprs(**{name: formula.format(name=name) for name in names})
+        per_slice = materialize(per_slice) if len(self.level_bits) > 1 else per_slice
+        return lookup_table(self._scan_totals(per_slice, aggregate, direction, list(terms), self.level_bits))
+
+    def _scan_totals(
+        self, totals: DataFrame, aggregate: str, direction: str, names: list[str], level_bits: Sequence[int]
+    ) -> DataFrame:
+        """What a slice's earlier siblings carry in, together with what is carried into their parent."""
+        *upper_bits, own_bits = level_bits
+        placed = totals.withColumns(exprs(_parent=f"shiftright(_slice, {own_bits})"))
+        family = [*self.keys, "_parent"]
+        before = over(family, [f"_slice {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        carried = {name: f"{aggregate}({name}) {before}" for name in names}
+        if upper_bits:
+            parents = placed.groupBy(*family).agg(*named(**{name: f"{aggregate}({name})" for name in names}))
+            parents = parents.withColumnRenamed("_parent", "_slice")
+            above = self._scan_totals(parents, aggregate, direction, names, upper_bits)
+            placed = placed.join(above.withColumnRenamed("_slice", "_parent"), family)
+            carried = {name: _TAKING_IN[aggregate].format(own, f"_carried.{name}") for name, own in carried.items()}
+        return placed.select(*self._slice_keys, F.struct(*named(**carried)).alias("_carried"))
+
+    def _corrected(self, rows: DataFrame, carried: DataFrame, names: Iterable[str], aggregate: str) -> DataFrame:
+        corrections = exprs(**{name: _TAKING_IN[aggregate].format(name, f"_carried.{name}") for name in names})
         return rows.join(carried, self._slice_keys, "left").withColumns(corrections).drop("_carried")
 
 
-def _sliced(rows: DataFrame, sort_terms: list[str], crowds: Crowds, limit: int) -> DataFrame:
-    """Add ``_slice``, which rises with the sort key and changes after about half of ``limit`` rows of the crowds.
+def _sliced(rows: DataFrame, sort_terms: list[str], crowds: Crowds, limits: Limits) -> tuple[DataFrame, list[int]]:
+    """Add ``_slice``, which rises with the sort key and changes after at most about half of ``window_rows`` rows.
 
-    A row finds its slice by bisection. Each step is a column of its own, which keeps the search in generated code.
+    Also gives the number of its bits that each level takes, from the top.
     """
     n_rows = crowds.groups.agg(F.sum("crowd_size")).first()[0]
-    depth = min(_MAX_DEPTH, math.ceil(math.log2(2 * n_rows / limit)))
+    needed = math.ceil(math.log2(2 * n_rows / limits.window_rows))
+    depths = [*range(limits.slice_depth, needed, limits.slice_depth), needed]
+
+    def sample(source: DataFrame, depth: int) -> DataFrame:
+        return source.sample(min(1.0, _SAMPLES_PER_SLICE * 2**depth / n_rows), seed=depth - depths[0])
+
     sort_key = "struct(" + ", ".join(f"{term} AS term_{n}" for n, term in enumerate(sort_terms)) + ")"
-    sample = crowds.inside(rows.sample(min(1.0, _SAMPLES_PER_SLICE * 2**depth / n_rows), seed=0))
-    in_order = sample.agg(*named(keys=f"sort_array(collect_list({sort_key}))"))
+    first_keys = crowds.inside(sample(rows, depths[0])).select(*named(_key=sort_key))
+    sliced, level_bits = _first_cut(computed_once(rows, _key=sort_key), first_keys, depths[0]), depths[:1]
+    if len(depths) == 1:
+        return sliced.drop("_key"), level_bits
+
+    sliced = crowds.inside(sliced)
+    for above, depth in pairwise(depths):
+        # The spare bit lets a slice that came out too large be cut more often, so that errors do not add up.
+        level_bits.append(depth - above + 1)
+        spacing = min(_SAMPLES_PER_SLICE, math.ceil(n_rows / 2**depth))
+        sliced = _further_cut(sliced, sample(sliced, depth), level_bits[-1], spacing)
+    uncut = crowds.outside(rows).withColumns(exprs(_slice="0L"))
+    return materialize(sliced.drop("_key")).unionByName(uncut), level_bits
+
+
+def _first_cut(rows: DataFrame, sample: DataFrame, depth: int) -> DataFrame:
+    """Cut at 2 ** depth quantiles of the sampled ``_key``, which become constants in the plan.
+
+    A row finds its slice by bisection. Each step is a column of its own, which keeps the search in generated code.
+    """
+    in_order = sample.agg(*named(keys="sort_array(collect_list(_key))"))
     halfway_points = (
         f"transform(sequence(1L, {2 * n}, 2), odd -> get(keys, int(odd * size(keys) DIV {2 * n})))"
         for n in (2**step for step in range(depth))
     )
-    searched = computed_once(rows, _key=sort_key).withColumn("_slice", F.lit(0))
+    searched = rows.withColumn("_slice", F.lit(0))
     for cuts in in_order.selectExpr(*(f"to_json({points})" for points in halfway_points)).first():
         cut = F.get(F.from_json(F.lit(cuts), in_order.schema["keys"].dataType), "_slice")
         searched = searched.withColumn("_slice", 2 * F.col("_slice") + F.when(cut <= F.col("_key"), 1).otherwise(0))
-    return computed_once(searched, _slice="_slice").drop("_key")
+    return computed_once(searched, _slice="_slice")
+
+
+def _further_cut(rows: DataFrame, sample: DataFrame, bits: int, spacing: int) -> DataFrame:
+    """Cut every slice at each ``spacing``-th of its own sampled keys, which reach its rows by a join."""
+    stride = f"greatest({spacing}, shiftright(size(keys), {bits}) + 1)"
+    in_order = sample.groupBy("_slice").agg(*named(keys="sort_array(collect_list(_key))"))
+    cuts = in_order.select("_slice", *named(_cuts=f"filter(keys, (key, n) -> n > 0 AND n % {stride} = 0)"))
+    searched = rows.join(light_side(cuts), "_slice", "left").withColumn("_passed", F.lit(0))
+    for step in (2**bit for bit in reversed(range(bits))):
+        further = f"IF(get(_cuts, _passed + {step - 1}) <= _key, {step}, 0)"
+        searched = searched.withColumns(exprs(_passed=f"_passed + {further}"))
+    return computed_once(searched, _slice=f"shiftleft(bigint(_slice), {bits}) + _passed").drop("_cuts", "_passed")

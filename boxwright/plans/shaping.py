@@ -19,10 +19,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions a scan has: its buckets, what it was dealt out to, or else the splits of its files."""
+    return _dealt_partitions(rows) or rows.rdd.getNumPartitions()
+
+
+def keeps_cores_busy(rows: DataFrame) -> bool:
+    """Whether a scan has work for every core. Spark cuts small files to one split per core, most of them empty."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _dealt_partitions(rows) >= cores or partition_count(rows) > cores
+
+
+def _dealt_partitions(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few partitions to keep the cluster busy; leave a larger one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if keeps_cores_busy(rows) else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def detached(summary: DataFrame) -> DataFrame:
