@@ -1,7 +1,10 @@
 """The few file operations that the DataFrame API lacks, on whichever file system a path names."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,8 @@ class Location:
     """A file or folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         unqualified = self._hadoop_path(path)
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unqualified)
@@ -19,6 +23,23 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._path.toUri().getPath()
 
+    @property
+    def name(self) -> str:
+        """The path with its scheme and host, as Spark's readers and writers take it."""
+        return self._path.toString()
+
+    @property
+    def uri(self) -> str:
+        """The same with special characters escaped."""
+        return self._path.toUri().toASCIIString()
+
+    @property
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern, in order."""
         found = self._files.globStatus(self._hadoop_path(self._path, pattern)) or []
@@ -34,16 +55,43 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        with self._created() as stream:
+            stream.write(content)
+
+    def create_copy(self, *sources: "Location") -> None:
+        """Create a file with the bytes of others, end to end. They stream through a small buffer in the JVM."""
+        with self._created() as stream:
+            for source in sources:
+                with closing(source._files.open(source._path)) as given:
+                    self._hadoop.io.IOUtils.copyBytes(given, stream, 2**20)
+
+    def create_from(self, pieces: Sequence["Location"]) -> None:
+        """Create a file of pieces in its folder. HDFS relinks their blocks and uses them up; others have to copy."""
+        first, *others = pieces
+        if not (others and self._files.hasPathCapability(first._path, "fs.capability.paths.concat")):
+            self.create_copy(*pieces)
+            return
+        paths = SparkContext._gateway.new_array(self._hadoop_path, len(others))
+        for place, other in enumerate(others):
+            paths[place] = other._path
+        self._files.concat(first._path, paths)
+        self._take_over(first._path)
+
+    @contextmanager
+    def _created(self) -> Iterator[JavaObject]:
         unfinished = self._path.suffix(".unfinished")
-        stream = self._files.create(unfinished, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(unfinished, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+        with closing(self._files.create(unfinished, False)) as stream:
+            yield stream
+        self._take_over(unfinished)
+
+    def _take_over(self, finished: JavaObject) -> None:
+        if self.exists():
+            raise FileExistsError(self.name)
+        if not self._files.rename(finished, self._path):
+            raise OSError(f"could not create {self.name}")
 
     def move_into(self, folder: "Location") -> None:
         """Make this file or folder appear in another folder all at once."""
@@ -54,7 +102,7 @@ class Location:
         self._files.mkdirs(self._path)
 
     def remove_on_exit(self) -> Callable[[], None]:
-        """Have a folder that the caller just made removed when the application ends, or by the returned function."""
+        """Have what the caller just made here removed when the application ends, or by the returned function."""
         self._files.deleteOnExit(self._path)
 
         def remove_now() -> None:

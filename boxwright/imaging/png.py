@@ -1,4 +1,4 @@
-"""PNG bytes to pixels and back. Spark's own image source reads only files, not binary columns."""
+"""PNG bytes to pixels and back. Spark's own decoder corrects the gamma of some, so it does not give their samples."""
 
 import struct
 import zlib

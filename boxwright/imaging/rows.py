@@ -26,22 +26,26 @@ class Outlet(NamedTuple):
 
 
 def with_pixels(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray | None, Row]]:
-    """Each row with its ``pixels`` if it has them, else its decoded ``content``; ``None`` if that is unreadable."""
+    """Each row with its ``pixels``, what Spark has ``decoded``, or its PNG ``content``; ``None`` if unreadable."""
     for group in _bounded(rows, _decoded_size):
-        for decoded, row in zip(png.decode_all(row.get("content") or b"" for row in group), group):
-            yield (decoded if row.get("pixels") is None else _stored_pixels(row)), row
+        for pixels, row in zip(png.decode_all(row.get("content") or b"" for row in group), group):
+            if row.get("pixels") is not None:
+                pixels = _stored_pixels(row["pixels"], row)
+            elif image := row.get("decoded"):
+                pixels = _stored_pixels(image["data"], image)
+            yield pixels, row
 
 
 def unreadable(row: Row) -> Row:
-    """Not ``readable``, and the ``problem``: ``damaged``, or an ``unsupported_format`` that only folders can hold."""
+    """Not ``readable``, and the ``problem``: ``damaged``, or ``unsupported_format`` if it looks whole all the same."""
     content = row.get("content") or b""
     is_jpeg = content.startswith(b"\xff\xd8\xff") and content.rfind(b"\xff\xd9") > content.rfind(b"\xff\xda") > 0
     is_known = is_jpeg or content.startswith((b"BM", b"GIF8"))
     return {"readable": False, "problem": "unsupported_format" if is_known else "damaged"}
 
 
-def _stored_pixels(row: Row) -> np.ndarray:
-    samples = np.frombuffer(row["pixels"], np.uint8).reshape(row["height"], row["width"], -1)
+def _stored_pixels(data: bytes, size: Row) -> np.ndarray:
+    samples = np.frombuffer(data, np.uint8).reshape(size["height"], size["width"], -1)
     # Spark's image source also gives one channel for grey and four with alpha.
     return samples.repeat(3, axis=2) if samples.shape[2] == 1 else np.ascontiguousarray(samples[:, :, :3])
 
@@ -80,8 +84,19 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Row]:
 
 
 def in_batches(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack rows into Arrow batches of bounded size, however large their binary values are."""
-    return (pa.RecordBatch.from_pylist(group, schema) for group in _bounded(rows, _row_size))
+    """Pack rows into Arrow batches of bounded size, however large their values are.
+
+    A column of arrays may be given as one Arrow array in every row, which spares making Python objects of its elements.
+    """
+    for group in _bounded(rows, _row_size):
+        columns = [_column([row.get(field.name) for row in group], field.type) for field in schema]
+        yield pa.record_batch(columns, schema=schema)
+
+
+def _column(values: list, arrow_type: pa.DataType) -> pa.Array:
+    if not isinstance(values[0], pa.Array):
+        return pa.array(values, arrow_type)
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]), pa.concat_arrays(values), arrow_type)
 
 
 def _bounded(rows: Iterable[Row], size_of: Callable[[Row], int]) -> Iterator[list[Row]]:
@@ -107,4 +122,8 @@ def _row_size(row: Row) -> int:
 def _value_size(value: object) -> int:
     if isinstance(value, bytes):
         return len(value)
+    if isinstance(value, pa.Array):
+        return value.nbytes
+    if isinstance(value, dict):
+        return _row_size(value)
     return 256 * len(value) if isinstance(value, list) else 64

@@ -1,17 +1,34 @@
-"""Plain files as tables. Paths come back relative to the folder that was read, as the standard tables hold them."""
+"""Plain files as tables. Paths come back relative to the folder that was read, as the standard tables hold them.
 
+Executors list and open the files themselves. A folder that only Spark's own connectors can reach is read through
+Spark's binary file source instead. That lists on the driver, reads files whole, and passes over all names that start
+with an underscore.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.filesystem import Location
-from boxwright.functions.headers import is_whole_jpeg
 from boxwright.functions.sql import exprs, literal, named
-from boxwright.plans.lookups import lookup_table
+from boxwright.imaging.probing import WINDOW, condensed_header
+from boxwright.imaging.rows import Row
+from boxwright.plans.lookups import light_side, lookup_table
 from boxwright.plans.ordered import over
+from boxwright.plans.shaping import task_count
+from boxwright.plans.tasks import expand_rows
 from boxwright.plans.workspace import materialize
+from boxwright.sources.listing import NOT_DATA, list_files
+from boxwright.task_files import TaskFolder
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_DECODED_SUFFIXES = ("jpg", "jpeg", "bmp", "gif", "JPG", "JPEG", "BMP", "GIF")
+_BYTES_PER_TASK = 2**27
+# What opening a file is worth in bytes, and what a file is taken to hold where nothing says.
+_OPENING_BYTES = 2**15
+_USUAL_BYTES = 2**17
 
 
 def _relative(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> str:
@@ -21,12 +38,105 @@ def _relative(spark: SparkSession, folder: str, uri: str = "_metadata.file_path"
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``modified_at`` and binary ``content`` of the files that the pattern names, and of all below them."""
+    """``path``, ``modified_at`` and binary ``content`` of the files that the pattern names, and of all below them.
+
+    Empty files count too. A pattern that names nothing at all is an error.
+    """
+    if not (place := TaskFolder.at(spark, folder)):
+        return _through_spark(spark, folder, pattern)
+    return _opened(matching_files(spark, folder, pattern), place, "size", _whole).drop("size")
+
+
+def read_named_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` to every row of a table or stream that names a file by its ``path`` below the folder.
+
+    Nothing is listed, and no other file is opened. Rows whose file does not exist are left out.
+    """
+    spark = manifest.sparkSession
+    if not (place := TaskFolder.at(spark, folder)):
+        files = _through_spark(spark, folder, "*").drop("modified_at")
+        return files.join(manifest if manifest.isStreaming else light_side(manifest), "path")
+    return _opened(manifest, place, str(_USUAL_BYTES), _whole)
+
+
+def read_headers(spark: SparkSession, folder: str, files: str | DataFrame = "*") -> DataFrame:
+    """Like ``read_files`` for a pattern, or ``read_named_files`` for a manifest, but reading just pictures' headers.
+
+    ``content`` holds only what ``header_sizes`` needs, and ``bytes_read`` says how much was read to get it.
+    """
+    is_pattern = isinstance(files, str)
+    if not (place := TaskFolder.at(spark, folder)):
+        whole = read_files(spark, folder, files) if is_pattern else read_named_files(files, folder)
+        return whole.withColumns(exprs(bytes_read="bigint(length(content))"))
+    manifest = matching_files(spark, folder, files).drop("size") if is_pattern else files
+    return _opened(manifest, place, str(WINDOW), _header, "content binary, bytes_read bigint")
+
+
+def read_ranges(ranges: DataFrame, folder: TaskFolder, length: int) -> DataFrame:
+    """Add as ``content`` up to ``length`` bytes from each row's ``start`` in the file at its ``path``."""
+    return _opened(ranges, folder, str(length), lambda file, row: {"content": _range(file, row["start"], length)})
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``list_files`` in a folder that tasks can open. A pattern that names nothing at all is an error."""
+    listed = list_files(spark, TaskFolder.at(spark, folder), pattern)
+    if listed.isEmpty() and not Location(spark, folder).glob(pattern):
+        raise FileNotFoundError(f"{folder} holds no {pattern}")
+    return listed
+
+
+def _opened(
+    rows: DataFrame,
+    folder: TaskFolder,
+    size: str,
+    read: Callable[[pa.NativeFile, Row], Row],
+    schema: str = "content binary",
+) -> DataFrame:
+    """Deal the rows out by the formula ``size``, and add what ``read`` takes from the file at each ``path``."""
+
+    def work(row: Row) -> Iterator[Row]:
+        path = folder.resolve(row["path"])
+        try:
+            file = folder.files.open_input_file(path)
+        except (OSError, pa.ArrowInvalid):
+            if folder.holds_file(path):
+                raise
+            return
+        with file:
+            yield read(file, row)
+
+    named_rows, n_tasks = rows.where("path IS NOT NULL"), task_count(rows)
+    if not rows.isStreaming:
+        n_bytes = named_rows.selectExpr(f"sum(bigint({size}) + {_OPENING_BYTES})").first()[0] or 0
+        n_tasks = max(min(n_tasks, n_bytes // _OPENING_BYTES), math.ceil(n_bytes / _BYTES_PER_TASK), 1)
+    return expand_rows(named_rows.repartition(n_tasks), work, schema, rows.columns)
+
+
+def _whole(file: pa.NativeFile, _: Row) -> Row:
+    return {"content": file.read()}
+
+
+def _range(file: pa.NativeFile, start: int, length: int) -> bytes:
+    return file.read_at(length, start) if start < file.size() else b""
+
+
+def _header(file: pa.NativeFile, _: Row) -> Row:
+    lengths = []
+
+    def read(start: int, length: int) -> bytes:
+        lengths.append(len(window := _range(file, start, length)))
+        return window
+
+    return {"content": condensed_header(read), "bytes_read": sum(lengths)}
+
+
+def _through_spark(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{pattern}")
     filled = _as_files(scan, folder)
     # A scan passes over empty files, but an empty label file still stands for an image.
     listed = _listing(scan).select(*named(path=_relative(spark, folder, "value"), content="X''"))
-    return filled.unionByName(listed.join(filled, "path", "left_anti"), allowMissingColumns=True)
+    files = filled.unionByName(listed.join(filled, "path", "left_anti"), allowMissingColumns=True)
+    return files.where(f"path NOT RLIKE {literal(NOT_DATA)}")
 
 
 def _listing(scan: DataFrame) -> DataFrame:
@@ -76,21 +186,5 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def read_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder as a table of pictures.
-
-    Their first bytes decide how files are read, whatever their names. Whole JPEG files, and BMP and GIF files, are
-    decoded by Spark's image source into ``pixels``, ``height`` and ``width``. All others stay encoded in ``content``.
-    """
-    files = read_files(spark, folder).drop("modified_at")
-    decodable = f"({is_whole_jpeg('content')} OR startswith(content, X'424D') OR startswith(content, X'47494638'))"
-    named_so = f"array_contains({literal(_DECODED_SUFFIXES)}, substring_index(path, '.', -1))"
-    misleading = lookup_table(files.selectExpr("path", f"{decodable} AS decodable").where(f"decodable != {named_so}"))
-    # The image source can choose files only by name, so it gets to see all of them only if some need that.
-    names = f"*.{{{','.join(_DECODED_SUFFIXES)}}}" if misleading.where("decodable").isEmpty() else "*"
-    decoder = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter=names)
-    decoded = decoder.load(folder).select(
-        *named(path=_relative(spark, folder, "image.origin")),
-        *named(height="image.height", width="image.width", pixels="IF(image.width > 0, image.data, NULL)"),
-    )
-    chosen = decoded.join(misleading, "path", "left").where(f"coalesce(decodable, {named_so})").drop("decodable")
-    return files.where(f"NOT {decodable}").unionByName(chosen, allowMissingColumns=True)
+    """The files below a folder as a table of pictures. Their first bytes decide how they are decoded."""
+    return read_files(spark, folder).drop("modified_at")

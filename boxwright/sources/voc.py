@@ -120,5 +120,6 @@ def read_voc_dataset(
     strict: bool = False,
 ) -> Dataset:
     """``load_voc_dataset`` from the folder that holds ``Annotations`` and ``ImageSets``. Lists may be of any length."""
-    lists, documents = read_lines(spark, folder, "ImageSets/Main/*.txt"), read_documents(spark, folder, "Annotations")
+    lists = read_lines(spark, folder, "ImageSets/Main/*.txt")
+    documents = materialize(read_documents(spark, folder, "Annotations"))
     return _listed_dataset(lists, documents, labels, image_suffix).checked(strict)

@@ -8,12 +8,14 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boxwright.imaging import png
 from boxwright.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -53,6 +55,21 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def encoded_as(spark: SparkSession, kind: str, pixels: np.ndarray) -> bytes:
+    """BGR pixels as a file of one of the kinds that Java writes, such as ``jpg``."""
+    java, written = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    picture = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(png.encode(pixels)))
+    assert java.javax.imageio.ImageIO.write(picture, kind, written)
+    return bytes(written.toByteArray())
+
+
+def hadoop_only(spark: SparkSession, folder: Path) -> str:
+    """A name for a local folder that only Spark's own connectors can resolve."""
+    table = f"table{abs(hash(folder))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./mounted", folder.as_uri())
+    return f"viewfs://{table}/mounted"
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -95,6 +112,18 @@ def largest_shuffle_share(result: DataFrame) -> float:
     return max(shares(result._jdf.queryExecution().executedPlan()))
 
 
+def exchanged_columns(result: DataFrame) -> set[str]:
+    """The columns that a plan shuffles or broadcasts. Adaptive execution must be off."""
+
+    def names(node: object) -> Iterator[str]:
+        if "Exchange" in node.nodeName():
+            yield from node.schema().fieldNames()
+        for n in range(node.children().size()):
+            yield from names(node.children().apply(n))
+
+    return set(names(result._jdf.queryExecution().executedPlan()))
+
+
 def run_ahead(work: Callable[[Hashable], object], cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
     """For a fixture: work through the cases several at a time, since a tiny job leaves most cores idle."""
     pool = ThreadPoolExecutor(5)
