@@ -148,6 +148,11 @@ def export_coco_results(
     return read_coco_results(store).selectExpr("epoch", "image_id", "category_id", "score", *box)
 
 
+def export_coco_arrays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``export_coco_results`` as the COCO tools take them: one file with one JSON array for each epoch."""
+    return export_coco_results(spark, data_dir, output, arrays_per_epoch=1)
+
+
 def log_epoch_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the history of validation figures up to date, and return it.
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from boxwright.filesystem import Location
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import exprs, named
 from boxwright.operators.annotations import on_images
 from boxwright.operators.classes import map_labels
 from boxwright.operators.detections import DETECTION_COLUMNS, scoring_at_least
-from boxwright.plans.ordered import over
+from boxwright.plans.lookups import lookup_table
+from boxwright.plans.workspace import materialize
+from boxwright.sinks.files import join_files
 from boxwright.sinks.store import Store, Version
 
 RESULT_SCHEMA = "image_id bigint, category_id bigint, score double, bbox array<double>, epoch int"
@@ -24,8 +27,8 @@ def write_coco_results(
 ) -> Version | None:
     """Write each epoch's results and the ids of all processed images as JSON, superseding earlier output.
 
-    Results are JSON Lines, written in parallel. With ``arrays_per_epoch``, each epoch becomes that many files that
-    are each one JSON array; 1 gives the single file that the COCO tools expect, which a single task has to write.
+    Results are JSON Lines. With ``arrays_per_epoch``, each epoch becomes that many files that are each one JSON array,
+    by image and falling score; 1 gives the single file that the COCO tools expect. Either way all tasks write at once.
     Without any result no file is written, and earlier output is superseded by an empty version. Hand outside
     tools the ``folder`` of the version that is returned; the store's own folder holds the earlier ones too.
     """
@@ -35,10 +38,11 @@ def write_coco_results(
         return store.draft().publish() if store.current() else None
 
     bbox = f"array(x1, y1, {BOX.width}, {BOX.height})"
-    records = results.distinct().select("image_id", "category_id", "score", *named(bbox=bbox), "epoch")
+    distinct = results.distinct().withColumns(exprs(bbox=bbox))
+    records = distinct.select("image_id", "category_id", "score", "bbox", "epoch")
     version = store.draft()
     if arrays_per_epoch:
-        _as_array_lines(records, arrays_per_epoch).write.partitionBy("epoch", "part").text(version.path("arrays"))
+        _write_arrays(distinct, arrays_per_epoch, version.path("arrays"))
     else:
         records.write.partitionBy("epoch").json(version.path("results"))
     images.select("image_id").write.json(version.path("processed_images"))
@@ -48,14 +52,31 @@ def write_coco_results(
     return version.publish()
 
 
-def _as_array_lines(records: DataFrame, parts: int) -> DataFrame:
-    """Lines of text that, in the order given, make one JSON array for each epoch and part."""
+def _write_arrays(results: DataFrame, parts: int, folder: str) -> None:
+    """Sort the records across the cluster, write them as ordered pieces, and join each array's pieces into one file.
+
+    Every record but an array's first opens with a comma, so that no piece has to know its place.
+    """
+    spark, array = results.sparkSession, ["epoch", "part"]
     record = "to_json(struct(image_id, category_id, score, bbox))"
-    parted = records.select("epoch", *named(part=f"pmod(xxhash64(image_id), {parts})", record=record))
-    in_file = over(["epoch", "part"], ["record"])
-    framed = parted.withColumns(exprs(line_no=f"row_number() {in_file}", is_last=f"lead(record) {in_file} IS NULL"))
-    text = "concat(IF(line_no = 1, '[', ''), record, IF(is_last, ']', ','))"
-    return framed.sortWithinPartitions("epoch", "part", "line_no").select("epoch", "part", *named(value=text))
+    line = f"struct(image_id, -score AS turn, det_id, label, {record} AS text)"
+    lines = materialize(results.select("epoch", *named(part=f"pmod(xxhash64(image_id), {parts})", line=line)))
+    firsts = lookup_table(lines.groupBy(*array).agg(*named(line="min(line)")))
+    others = lines.join(firsts, [*array, "line"], "left_anti").orderBy(*array, "line")
+    others.select(*array, *named(value="concat(',', line.text)")).write.partitionBy(*array).text(folder)
+
+    pieces = {}
+    for epoch, part, first in firsts.collect():
+        own = f"{folder}/epoch={epoch}/part={part}"
+        opening, closing, middle = f"{own}/opening", f"{own}/closing", Location(spark, own).glob("part-*")
+        Location(spark, opening).create_text(f"[{first.text}\n")
+        Location(spark, closing).create_text("]\n")
+        by_task = sorted(middle, key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
+        pieces[f"{own}/part-{part:05d}.json"] = [opening, *by_task, closing]
+    removers = [Location(spark, piece).remove_on_exit() for own in pieces.values() for piece in own]
+    join_files(spark, pieces)
+    for remove in removers:
+        remove()
 
 
 def read_coco_results(store: Store) -> DataFrame:
