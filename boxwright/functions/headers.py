@@ -5,6 +5,8 @@ _PNG_OPENING = "X'89504E470D0A1A0A0000000D49484452'"
 _PNG_HEADER_END = 33
 # The JPEG markers from C0 to CF start a frame, except these three.
 _NOT_FRAMES = "(X'FFC4', X'FFC8', X'FFCC')"
+# A header that claims more is not believed: Spark's decoder fails the whole task at a billion samples.
+_MAX_PIXELS = 200_000_000
 
 
 def _number(content: str, start: str | int, length: int) -> str:
@@ -23,12 +25,27 @@ def png_size(content: str) -> str:
 
 def jpeg_size(content: str) -> str:
     """The size in a JPEG file's frame header."""
-    return _at_jpeg_frame(content, _size_if("true", _number(content, "at + 7", 2), _number(content, "at + 5", 2)))
+    sides = _number(content, "at + 7", 2), _number(content, "at + 5", 2)
+    return _at_jpeg_frame(content, _size_if(f"length({content}) >= at + 8", *sides))
 
 
-def is_whole_jpeg(content: str) -> str:
-    """True if the end-of-image marker follows the frame header. That of an embedded thumbnail comes before it."""
-    return f"""coalesce({_at_jpeg_frame(content, f"contains(substring({content}, at), X'FFD9')")}, false)"""
+def is_decodable(content: str) -> str:
+    """True for what is handed to Spark's decoder: whole JPEG files, and BMP and GIF files, of a size that it can hold.
+
+    A JPEG file is whole if the end-of-image marker follows the frame header. That of a thumbnail comes before it.
+    """
+
+    def fits(width: str, height: str) -> str:
+        return f"abs(bigint({width}) * {height}) <= {_MAX_PIXELS}"
+
+    def low_byte_first(start: int, length: int) -> str:
+        return " | ".join(f"shiftleft({_number(content, start + n, 1)}, {8 * n})" for n in range(length)).join("()")
+
+    frame = fits(_number(content, "at + 7", 2), _number(content, "at + 5", 2))
+    whole_jpeg = _at_jpeg_frame(content, f"{frame} AND contains(substring({content}, at), X'FFD9')")
+    return f"""CASE WHEN startswith({content}, X'424D') THEN {fits(low_byte_first(19, 4), low_byte_first(23, 4))}
+                    WHEN startswith({content}, X'47494638') THEN {fits(low_byte_first(7, 2), low_byte_first(9, 2))}
+                    ELSE {whole_jpeg} END"""
 
 
 def _at_jpeg_frame(content: str, result: str) -> str:

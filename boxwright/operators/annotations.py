@@ -13,11 +13,11 @@ from boxwright.plans.ordered import number_rows
 from boxwright.plans.shaping import detached
 
 IS_COMPLETE = f"(label IS NOT NULL AND {BOX.is_finite})"
-_STATUS = f"""CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete'
-                   WHEN NOT {HAS_SIZE} THEN 'no_size'
-                   WHEN x2 <= x1 OR y2 <= y1 THEN 'empty'
-                   WHEN x1 < 0 OR y1 < 0 OR x2 > width OR y2 > height THEN 'outside'
-                   ELSE 'valid' END"""
+BOX_STATUS = f"""CASE WHEN NOT {IS_COMPLETE} THEN 'incomplete'
+                      WHEN NOT {HAS_SIZE} THEN 'no_size'
+                      WHEN x2 <= x1 OR y2 <= y1 THEN 'empty'
+                      WHEN x1 < 0 OR y1 < 0 OR x2 > width OR y2 > height THEN 'outside'
+                      ELSE 'valid' END"""
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class FlagRules:
 def _with_status(annotations: DataFrame, images: DataFrame, how: str, *carried: str) -> DataFrame:
     sizes = images.select("image_id", "width", "height", *carried)
     sized = annotations.drop("width", "height").join(sizes, "image_id", how)
-    return sized.withColumns(exprs(status=_STATUS))
+    return sized.withColumns(exprs(status=BOX_STATUS))
 
 
 def valid_boxes(annotations: DataFrame, images: DataFrame, *carried: str) -> DataFrame:

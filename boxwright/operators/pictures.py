@@ -1,7 +1,9 @@
 """Jobs over tables of pictures.
 
 A picture is a row with either the encoded file in ``content``, or ``pixels`` (8-bit BGR, row by row) with ``height``
-and ``width``. Every operator takes both forms. Decoding comes last, so only encoded bytes are shuffled.
+and ``width``. Every operator takes both forms, from a table, a folder or a stream. Files are PNG, JPEG, BMP or GIF.
+
+Pictures are by far the largest rows, so whatever else an operator needs is brought to them. Decoding comes last.
 """
 
 import hashlib
@@ -9,28 +11,19 @@ import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from boxwright.functions.headers import jpeg_size, png_size
+from boxwright.functions.decoding import decoded_image
+from boxwright.functions.headers import is_decodable, jpeg_size, png_size
 from boxwright.functions.sql import named
 from boxwright.imaging import colour, resample
-from boxwright.imaging.rows import (
-    PIXELS,
-    Outlet,
-    Row,
-    Work,
-    describe,
-    from_batches,
-    in_batches,
-    unreadable,
-    with_pixels,
-)
+from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, unreadable, with_pixels
 from boxwright.operators.augmentation import COLOURS, one_epoch, size_free_transforms
 from boxwright.operators.resizing import SideLimits
-from boxwright.plans.shaping import computed_once, spread
+from boxwright.plans.lookups import light_side
+from boxwright.plans.shaping import computed_once, keeps_cores_busy, spread
+from boxwright.plans.tasks import map_partitions
 
 Normalise = Callable[[np.ndarray], np.ndarray]
 
@@ -47,6 +40,15 @@ def picture_columns(pictures: DataFrame) -> list[str]:
     return [name for name in ("content", *decoded) if name in pictures.columns]
 
 
+def for_pixel_work(pictures: DataFrame, *columns: str) -> DataFrame:
+    """The named columns and the picture, as ``with_pixels`` takes it. Call this last: all but PNG is decoded here."""
+    chosen = pictures.select(*dict.fromkeys([*columns, *picture_columns(pictures)]))
+    if "content" not in pictures.columns:
+        return chosen
+    content = F.expr(f"IF({is_decodable('content')}, content, NULL)")
+    return chosen.withColumn("decoded", decoded_image(pictures.sparkSession, content))
+
+
 def map_pictures(
     pictures: DataFrame, work: Work, schema: str, keep: Sequence[str], uses: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,29 +56,26 @@ def map_pictures(
 
     The result has the ``keep`` columns followed by those of ``schema``. The row also offers the ``uses`` columns.
     """
-    output = StructType([*pictures.select(*keep).schema, *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(output)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (
-            {**{name: row[name] for name in keep}, **result}
-            for pixels, row in with_pixels(from_batches(batches))
-            for result in work(pixels, row)
-        )
-        return in_batches(made, arrow_schema)
+    def on_partition(rows: Iterator[Row]) -> Iterator[tuple[Row, Row]]:
+        return ((row, result) for pixels, row in with_pixels(rows) for result in work(pixels, row))
 
-    return pictures.select(*dict.fromkeys([*keep, *uses, *picture_columns(pictures)])).mapInArrow(run, output)
+    return map_partitions(for_pixel_work(pictures, *keep, *uses), on_partition, schema, keep)
 
 
 def with_paths(rows: DataFrame, images: DataFrame) -> DataFrame:
-    """Give rows about images their file's ``path``, so that the files need to be shuffled for one join only."""
+    """Give rows about images their file's ``path``, so that the files take part in one join only."""
     return rows.join(images.select("image_id", "path"), "image_id")
 
 
 def with_details(pictures: DataFrame, details: DataFrame) -> DataFrame:
-    """Join pictures with one row of details each, by ``image_id`` or else ``path``, in enough tasks for pixel work."""
-    key = "image_id" if "image_id" in pictures.columns else "path"
-    return spread(pictures, key).join(details, key)
+    """Join pictures with one row of details each, by ``image_id`` or else ``path``, leaving the pictures in place.
+
+    Few details are broadcast, and many are shuffled to the buckets of a bucketed table; only without buckets do the
+    pictures then have to move. Of a scan too small to keep the cluster busy, those that have details are dealt out.
+    """
+    joined = pictures.join(light_side(details), "image_id" if "image_id" in pictures.columns else "path")
+    return joined if keeps_cores_busy(pictures) else spread(joined)
 
 
 def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -95,13 +94,13 @@ def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence
 def own_sizes(files: DataFrame, images: DataFrame, *keep: str) -> DataFrame:
     """``read_images`` without pixels for the files of these images, with their ``image_id``. No other is decoded."""
     wanted = images.select("path", "image_id", *keep)
-    return read_images(files.select("path", *picture_columns(files)).join(wanted, "path"), None, wanted.columns)
+    return read_images(with_details(files.select("path", *picture_columns(files)), wanted), None, wanted.columns)
 
 
-def header_sizes(files: DataFrame, jpeg: bool = True) -> DataFrame:
+def header_sizes(files: DataFrame, jpeg: bool = True, keep: Sequence[str] = ("path",)) -> DataFrame:
     """Each file's ``width``, ``height`` and ``aspect_ratio`` from its PNG or JPEG header, or nulls. Decodes nothing."""
     size = f"coalesce({png_size('content')}, {jpeg_size('content')})" if jpeg else png_size("content")
-    return computed_once(files, size=size).selectExpr("path", "size.*", "size.width / size.height AS aspect_ratio")
+    return computed_once(files, size=size).selectExpr(*keep, "size.*", "size.width / size.height AS aspect_ratio")
 
 
 def sizes_by_path(images: DataFrame) -> DataFrame:

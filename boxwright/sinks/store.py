@@ -7,7 +7,7 @@ The newest version that has a manifest is the current one. A stopped attempt is
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from boxwright.filesystem import Location
 from boxwright.plans.concurrency import side_by_side
 from boxwright.plans.workspace import fresh_folder
+from boxwright.sinks.buckets import Buckets
 
 MANIFEST = "_manifest.json"
 
@@ -39,12 +40,24 @@ class Version:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, tables: Mapping[str, DataFrame], divide_by: Sequence[str] = ()) -> "Version":
-        """Write Parquet tables side by side. Each is divided by those columns of ``divide_by`` that it has."""
+    def write(
+        self,
+        tables: Mapping[str, DataFrame],
+        divide_by: Sequence[str] = (),
+        buckets: Mapping[str, Buckets] | None = None,
+    ) -> "Version":
+        """Write Parquet tables side by side.
+
+        Each is laid out as ``buckets`` says for it, or else divided by those columns of ``divide_by`` that it has.
+        """
         saves = {}
         for name, rows in tables.items():
-            writer = rows.write.partitionBy([key for key in divide_by if key in rows.columns])
-            saves[name] = partial(writer.parquet, self.path(name))
+            if layout := (buckets or {}).get(name):
+                saves[name] = partial(layout.write, rows, self.path(name))
+                self.readers[name] = {"buckets": asdict(layout)}
+            else:
+                writer = rows.write.partitionBy([key for key in divide_by if key in rows.columns])
+                saves[name] = partial(writer.parquet, self.path(name))
         side_by_side(self.spark, saves)
         self.schemas |= {name: rows.schema for name, rows in tables.items()}
         return self
@@ -60,6 +73,8 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         schema, options = self.schemas[name], {"format": "parquet", **self.readers.get(name, {})}
+        if "buckets" in options:
+            return Buckets(**options["buckets"]).read(self.spark, self.path(name), schema).select(*schema.names)
         return self.spark.read.load(self.path(name), schema=schema, **options).select(*schema.names)
 
 

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwright.filesystem import Location
 from boxwright.plans.shaping import use_all_cores
+from boxwright.sinks.store import Store
+from boxwright.sources.files import read_files
 
 CLASS_FILE = "data/classes.csv"
 MODEL_FILE = "model/colour_model.json"
@@ -29,23 +32,28 @@ SCHEMAS = {
     "oid_lines": "file string, line_no bigint, edition string, kind string, line string",
     "label_files": "path string, layout string, content string",
     "meta_files": "path string, content string",
+    "exported_models": """model string, channels string, mode string, min_side int, max_side int, grid string,
+        sizes array<int>, strides array<int>, ratios array<double>, steps array<double>, content binary""",
 }
 
 
 def _table(name: str) -> property:
-    return property(lambda tables: tables.spark.read.schema(SCHEMAS[name]).parquet(f"{tables.folder}/{name}.parquet"))
+    return property(lambda tables: tables.read(name))
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in one folder. Only those that are used need to exist."""
+    """The tables in one folder. Only those that are used need to exist.
+
+    ``pictures`` takes the place of ``image_files``. It names the output of ``store_pictures``, or a folder of files.
+    """
 
     spark: SparkSession
     folder: str
+    pictures: str | None = None
 
     class_map = _table("class_map")
     images = _table("images")
-    image_files = _table("image_files")
     annotations = _table("annotations")
     augmentations = _table("augmentations")
     predictions = _table("predictions")
@@ -55,6 +63,19 @@ class Tables:
     oid_lines = _table("oid_lines")
     label_files = _table("label_files")
     meta_files = _table("meta_files")
+    exported_models = _table("exported_models")
+
+    @property
+    def image_files(self) -> DataFrame:
+        if self.pictures is None:
+            return self.read("image_files")
+        # Asked by name first, since looking for the newest version would list a plain folder on the driver.
+        store = Store(self.spark, self.pictures)
+        version = Location(self.spark, f"{store.folder}/v00001").exists() and store.current()
+        return version.read("pictures") if version else read_files(self.spark, self.pictures)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def class_file(self) -> DataFrame:
         """The document with the classes of ``csv_lines``."""
@@ -84,5 +105,5 @@ class Tables:
         return use_all_cores(self.image_files)
 
     def images_with_files(self) -> DataFrame:
-        """The images whose file is held."""
-        return self.images.join(self.image_files, "path", "left_semi")
+        """The images whose file is held. A folder is not asked, since that would open every file."""
+        return self.images if self.pictures else self.images.join(self.image_files, "path", "left_semi")

@@ -90,7 +90,7 @@ def medium(data_root: Path) -> str:
 def cramped(spark: SparkSession) -> SparkSession:
     """A session whose limits are so low that small data takes the plans meant for oversized groups and large tables."""
     session = spark.newSession()
-    for name, value in {"join_partners": 6, "fold_rows": 40, "window_rows": 3}.items():
+    for name, value in {"join_partners": 6, "fold_rows": 40, "window_rows": 3, "document_bytes": 64}.items():
         session.conf.set(f"spark.boxwright.{name}", value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
@@ -103,6 +103,6 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 @pytest.fixture(scope="session")
 def empty(spark: SparkSession, tiny: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Tables without any rows, apart from the class lists and the model."""
-    fixed = {name: stored_rows(tiny, name) for name in ("class_map", "meta_files")}
+    """Tables without any rows, apart from the class lists and the models."""
+    fixed = {name: stored_rows(tiny, name) for name in ("class_map", "meta_files", "exported_models")}
     return write_tables(tmp_path_factory.mktemp("empty"), **fixed)

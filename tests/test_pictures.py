@@ -151,7 +151,7 @@ def test_content_decides_how_a_file_is_read(spark, tmp_path):
         ("whole.jpg", 400, None),
     ]
     in_column = pictures.read_images(frame(spark, "path string, content binary", files.items()), None)
-    assert [row[1] for row in tuples(in_column, "path", "problem")] == ["unsupported_format"] * 3 + ["damaged", None]
+    assert [row[1] for row in tuples(in_column, "path", "problem")] == [None] * 3 + ["damaged", None]
 
 
 def test_uncatalogued_bad_files_are_reported_too(spark, gallery, tmp_path):
@@ -163,8 +163,10 @@ def test_uncatalogued_bad_files_are_reported_too(spark, gallery, tmp_path):
 
 def test_only_the_wanted_files_reach_the_decoder(spark, gallery):
     tables = Tables(spark, gallery)
-    plan = pictures.own_sizes(tables.image_files, tables.split("train"))._jdf.queryExecution().optimizedPlan()
-    assert plan.nodeName() == "MapInArrow" and "train" in plan.child().toString()
+    sizes = pictures.own_sizes(tables.image_files, tables.split("train"))
+    plan = sizes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("decoded") < plan.index("Repartition") < plan.index("Join")
+    assert tuples(sizes, "image_id") == [(n,) for n in DECLARED]
 
 
 def test_jpeg_sizes_are_found_behind_other_segments(spark):
