@@ -1,4 +1,4 @@
-"""Loading, checking and storing annotation data sets."""
+"""Loading, checking and storing annotation data sets, from the standard tables or from their own ``folder``."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,16 +9,15 @@ from boxwright.functions.boxes import BOX
 from boxwright.operators import dataset_sizes, label_selection
 from boxwright.operators.classes import with_class_names
 from boxwright.plans.concurrency import side_by_side
+from boxwright.sinks.csv_dataset import read_csv_datasets, write_csv_datasets
 from boxwright.sinks.store import output_store
-from boxwright.sources.coco import load_coco_dataset
-from boxwright.sources.csv_format import accepted_classes, check_lines, load_csv_dataset, parse_class_file
+from boxwright.sources.csv_format import accepted_classes, check_lines, parse_class_file
 from boxwright.sources.dataset import Dataset
-from boxwright.sources.formats import FORMATS, load_dataset
+from boxwright.sources.formats import FORMATS, DatasetFiles, load_dataset, load_picture_dataset
 from boxwright.sources.hierarchy import parse_hierarchy
-from boxwright.sources.kitti import load_kitti_dataset
 from boxwright.sources.open_images import CHALLENGE, load_open_images, parse_classes
 from boxwright.sources.tables import Tables
-from boxwright.sources.voc import load_voc_dataset, parse_voc_files
+from boxwright.sources.voc import parse_voc_files
 
 # What the two selection jobs keep unless they are told otherwise.
 WANTED_CLASSES = ("Quenlo", "Olbreths cap", "Nosuchthing", "Tarnwix", "Drusk, small")
@@ -39,12 +38,10 @@ def validate_csv_annotations(spark: SparkSession, data_dir: str, output: str | N
 
 
 def ingest_csv_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, folder: str | None = None
 ) -> DataFrame:
     """Store the CSV data set, unless it is stored already, and return one row per accepted line."""
-    tables = Tables(spark, data_dir)
-    store = output_store(spark, output, "csv-dataset")
-    stored = Dataset.stored(store, lambda: load_csv_dataset(tables.csv_lines, tables.class_file(), strict=strict))
+    stored = _ingested(Tables(spark, data_dir), "csv", output, DatasetFiles(folder, strict=strict))
     lines = stored.boxes.unionByName(stored.declarations, allowMissingColumns=True).fillna(0, ["box_no"])
     return lines.selectExpr(
         "file", "position AS line_no", "split", "image_key AS path", "image_ord", "box_no", "label", *BOX
@@ -57,11 +54,10 @@ def validate_voc_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_voc_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, folder: str | None = None
 ) -> DataFrame:
     """Store the Pascal VOC sets and return their boxes; an image without any has one row with ``box_no`` 0."""
-    files = Tables(spark, data_dir).label_documents("voc")
-    stored = Dataset.stored(output_store(spark, output, "voc-dataset"), lambda: load_voc_dataset(files, strict=strict))
+    stored = _ingested(Tables(spark, data_dir), "voc", output, DatasetFiles(folder, strict=strict))
     rows = stored.images.join(stored.boxes, ["split", "image_key", "line_no"], "left").fillna(0, ["position"])
     return rows.selectExpr(
         "split AS set_name", "line_no", "int(position) AS box_no", "image_key", "label", "truncated", "difficult", *BOX
@@ -69,12 +65,10 @@ def ingest_voc_dataset(
 
 
 def ingest_coco_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, folder: str | None = None
 ) -> DataFrame:
     """Store the COCO sets and return their trainable boxes; an image without any has one row with ``ann_no`` 0."""
-    files = Tables(spark, data_dir).label_documents("coco")
-    store = output_store(spark, output, "coco-dataset")
-    stored = Dataset.stored(store, lambda: load_coco_dataset(files, strict=strict))
+    stored = _ingested(Tables(spark, data_dir), "coco", output, DatasetFiles(folder, strict=strict))
     boxes = stored.boxes.join(stored.classes, ["split", "label"])
     rows = stored.images.join(boxes, ["split", "image_id"], "left").fillna(0, ["position"])
     image = ("file_name", "width", "height")
@@ -82,12 +76,10 @@ def ingest_coco_dataset(
 
 
 def ingest_kitti_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False, folder: str | None = None
 ) -> DataFrame:
     """Store the KITTI splits and return their boxes; an image without any has one row with ``line_no`` 0."""
-    files = Tables(spark, data_dir).label_documents("kitti")
-    store = output_store(spark, output, "kitti-dataset")
-    stored = Dataset.stored(store, lambda: load_kitti_dataset(files, strict))
+    stored = _ingested(Tables(spark, data_dir), "kitti", output, DatasetFiles(folder, strict=strict))
     boxes = with_class_names(stored.boxes, stored.classes)
     rows = stored.images.join(boxes, ["split", "image_key"], "left").fillna(0, ["position"])
     return rows.selectExpr("path AS image_path", "position AS line_no", "split", "label", "class_name", *BOX)
@@ -139,6 +131,41 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_sizes.compare_datasets(side_by_side(spark, loaders)).withColumnRenamed("split", "subset")
 
 
+def ingest_picture_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    layout: str = "csv",
+    files: DatasetFiles = DatasetFiles(),
+    pictures: DataFrame | str | None = None,
+    sizes_only: bool = False,
+) -> DataFrame:
+    """Store a data set with its pictures, unless it is stored already, and return each image's status and boxes.
+
+    ``pictures`` is a folder, a table or a stream. With ``sizes_only``, just their headers are read.
+    """
+    store = output_store(spark, output, "picture-dataset")
+    return load_picture_dataset(Tables(spark, data_dir), store, layout, files, pictures, sizes_only).images
+
+
+def export_csv_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    formats: Sequence[str] = FORMATS,
+    files: DatasetFiles = DatasetFiles(),
+) -> DataFrame:
+    """Convert data sets into clean CSV annotation and class files, and return the lines as read back."""
+    loaders = {layout: partial(load_dataset, Tables(spark, data_dir), layout, files) for layout in formats}
+    written = write_csv_datasets(side_by_side(spark, loaders), output_store(spark, output, "csv-export"))
+    return read_csv_datasets(written)
+
+
+def _ingested(tables: Tables, layout: str, output: str | None, files: DatasetFiles) -> Dataset:
+    store = output_store(tables.spark, output, f"{layout}-dataset")
+    return Dataset.stored(store, lambda: load_dataset(tables, layout, files))
+
+
 def _open_images(tables: Tables, editions: Sequence[str], strict: bool = False) -> Dataset:
     return load_open_images(tables.oid_lines, tables.open_images_documents(), tables.images, editions, strict=strict)
 

@@ -1,6 +1,8 @@
 """Jobs over picture files.
 
 The jobs that make pixels return a few figures about them. The operators behind them return the pixels themselves.
+Where a job takes ``source``, that is a folder of picture files or the output of ``store_pictures``, and stands in for
+the table ``image_files``.
 """
 
 from dataclasses import replace
@@ -22,39 +24,61 @@ from boxwright.operators.resizing import SideLimits
 from boxwright.operators.scoring import Model
 from boxwright.operators.training_set import InputBatches
 from boxwright.plans.workspace import materialize
+from boxwright.sinks.buckets import Buckets
 from boxwright.sinks.store import output_store
+from boxwright.sources.files import read_headers
+from boxwright.sources.formats import DatasetFiles, load_picture_dataset
 from boxwright.sources.tables import Tables
 
 
-def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_pictures(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Store the picture files bucketed by path, so that later jobs never shuffle them, and return each one's digest."""
+    files = Tables(spark, data_dir, source).image_files
+    version = output_store(spark, output, "pictures").draft()
+    version.write({"pictures": files}, buckets={"pictures": Buckets.like(files, "path")}).publish()
+    figures = "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS content_sha256"
+    return version.read("pictures").selectExpr("path", "modified_at", *figures)
+
+
+def read_images(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Decode every picture file, flag the unreadable ones, and fingerprint the pixels of the others."""
-    return pictures.read_images(Tables(spark, data_dir).picture_files(), pictures.DIGEST).drop("problem")
+    return pictures.read_images(Tables(spark, data_dir, source).picture_files(), pictures.DIGEST).drop("problem")
 
 
-def image_metadata(spark: SparkSession, data_dir: str, output: str | None = None, jpeg: bool = False) -> DataFrame:
-    """Store and return the size in each PNG (on request also JPEG) header, and whether the catalogue agrees."""
+def image_metadata(
+    spark: SparkSession, data_dir: str, output: str | None = None, jpeg: bool = False, folder: str | None = None
+) -> DataFrame:
+    """Store and return the size in each PNG (on request also JPEG) header, and whether the catalogue agrees.
+
+    With ``folder``, the files below it take the place of ``image_files``, and only their headers are read.
+    """
     tables = Tables(spark, data_dir)
-    sizes = pictures.compare_with_catalogue(pictures.header_sizes(tables.image_files, jpeg), tables.images)
+    files = read_headers(spark, folder) if folder else tables.image_files
+    sizes = pictures.compare_with_catalogue(pictures.header_sizes(files, jpeg), tables.images)
     return output_store(spark, output, "picture-sizes").replace({"sizes": sizes}).read("sizes")
 
 
-def preprocess_images(spark: SparkSession, data_dir: str, sides: SideLimits = SideLimits()) -> DataFrame:
+def preprocess_images(
+    spark: SparkSession, data_dir: str, sides: SideLimits = SideLimits(), source: str | None = None
+) -> DataFrame:
     """Normalise and resize every picture, in both normalisation modes."""
-    return pictures.preprocess_images(Tables(spark, data_dir).picture_files(), sides=sides, outlet=MAGNITUDES)
+    return pictures.preprocess_images(Tables(spark, data_dir, source).picture_files(), sides=sides, outlet=MAGNITUDES)
 
 
-def warp_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def warp_images(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Apply each image's affine augmentation to its pixels, under every interpolation and border rule."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, source)
     settings = pictures.with_paths(tables.augmentations, tables.images)
-    return pictures.warp_images(tables.picture_files(), settings, INTERPOLATIONS, BORDERS, outlet=MEANS)
+    return pictures.warp_images(tables.image_files, settings, INTERPOLATIONS, BORDERS, outlet=MEANS)
 
 
-def adjust_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjust_colors(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Apply each image's contrast, brightness, hue and saturation settings to its pixels."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, source)
     settings = pictures.with_paths(tables.augmentations, tables.images)
-    return pictures.adjust_colors(tables.picture_files(), settings, MEANS)
+    return pictures.adjust_colors(tables.image_files, settings, MEANS)
 
 
 def prepare_training_inputs(
@@ -66,16 +90,16 @@ def prepare_training_inputs(
 ) -> DataFrame:
     """Build one epoch of padded input tensors from the train pictures, and store the list of unreadable ones."""
     tables = Tables(spark, data_dir)
-    inputs = InputBatches.of(tables.split("train"), tables.picture_files(), tables.augmentations, batches, sides)
+    inputs = InputBatches.of(tables.split("train"), tables.image_files, tables.augmentations, batches, sides)
     output_store(spark, output, "training-inputs").replace({"unreadable": inputs.unreadable()})
     return inputs.per_slot()
 
 
 def score_images(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None, source: str | None = None
 ) -> DataFrame:
     """Run a model, by default the colour model, over every file; store its output and the unreadable files."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, source)
     model = model or colour_model(tables.model_definition())
     scored = {"scored": scoring.score_images(tables.picture_files(), model)}
     stored = output_store(spark, output, "scores").replace(scored, divide_by=["readable"])
@@ -108,12 +132,13 @@ def evaluate_model_from_files(
     settings: MatchSettings = MatchSettings(),
     sides: SideLimits | None = None,
     save_pictures: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Each class's average precision for a model, by default the colour model, straight from the validation files.
 
     The report is stored beside the images whose file is missing or unreadable, and on request the outlined pictures.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, source)
     model = model or colour_model(tables.model_definition())
     model = replace(model, geometry=replace(model.geometry, sides=sides)) if sides else model
     images = tables.split("val").select("image_id", "path")
@@ -130,11 +155,13 @@ def evaluate_model_from_files(
     return stored.selectExpr("label", "class_name", "n_images", "* EXCEPT (run, label, class_name, n_images)")
 
 
-def render_overlays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def render_overlays(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Store and return every picture with its true boxes and each epoch's detections outlined."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, source)
     trial = Trial.of_stored(tables.detections, tables.annotations, tables.class_map)
-    rendered = overlays.render_overlays(tables.picture_files(), tables.images_with_files(), trial)
+    rendered = overlays.render_overlays(tables.image_files, tables.images_with_files(), trial)
     return _stored_renderings(rendered, output).select(
         "epoch", "image_id", "width", "height", "n_truth", "n_detections", "captions", "png"
     )
@@ -146,10 +173,30 @@ def render_anchor_coverage(
     """Store and return every picture with the boxes that train outlined in green, and those that never do in red."""
     tables = Tables(spark, data_dir)
     images = tables.images_with_files()
-    rendered = overlays.render_anchor_coverage(tables.picture_files(), images, tables.annotations, geometry)
+    rendered = overlays.render_anchor_coverage(tables.image_files, images, tables.annotations, geometry)
     return _stored_renderings(rendered, output).select("image_id", "n_training", "n_idle", "png")
 
 
+def render_dataset_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dataset: str | None = None,
+    layout: str = "csv",
+    files: DatasetFiles = DatasetFiles(),
+    geometry: Geometry = Geometry(),
+) -> DataFrame:
+    """``render_anchor_coverage`` for the valid boxes of a data set that is stored with its pictures.
+
+    ``dataset`` is the output of ``ingest_picture_dataset``; the set is ingested first unless it is there already.
+    """
+    store = output_store(spark, dataset, "picture-dataset")
+    images, held, annotations = load_picture_dataset(Tables(spark, data_dir), store, layout, files).for_operators()
+    rendered = overlays.render_anchor_coverage(held, images, materialize(annotations), geometry)
+    split = "left(image_id, length(image_id) - length(path) - 1) AS split"
+    return _stored_renderings(rendered, output).selectExpr(split, "path", "n_training", "n_idle", "png")
+
+
 def render_training_views(
     spark: SparkSession,
     data_dir: str,
@@ -159,7 +206,7 @@ def render_training_views(
 ) -> DataFrame:
     """Store and return every picture augmented and resized, with its moved boxes and positive anchors outlined."""
     tables = Tables(spark, data_dir)
-    given = tables.picture_files(), tables.images, tables.annotations, tables.augmentations
+    given = tables.image_files, tables.images, tables.annotations, tables.augmentations
     stored = _stored_renderings(overlays.render_training_views(*given, geometry, show), output)
     return stored.select("image_id", "width", "height", "n_boxes", "n_training", "n_positive", "png")
 

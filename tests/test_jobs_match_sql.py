@@ -7,6 +7,8 @@ from boxwright.jobs import (
     evaluation_sql,
     inference,
     inference_sql,
+    pictures,
+    pictures_sql,
     preparation,
     preparation_sql,
     streams,
@@ -52,6 +54,7 @@ STATED = {
     evaluation.evaluate_raw_predictions: evaluation_sql.RAW_AVERAGE_PRECISION_SQL,
     evaluation.sweep_suppression_threshold: evaluation_sql.SUPPRESSION_SWEEP_SQL,
     evaluation.export_coco_results: evaluation_sql.COCO_RESULTS_SQL,
+    evaluation.export_coco_arrays: evaluation_sql.COCO_RESULTS_SQL,
     evaluation.log_epoch_metrics: evaluation_sql.METRIC_HISTORY_SQL,
     evaluation.focal_loss: evaluation_sql.FOCAL_LOSS_SQL,
     evaluation.smooth_l1_loss: evaluation_sql.SMOOTH_L1_LOSS_SQL,
@@ -62,17 +65,21 @@ STATED = {
     streams.stream_fuse_ocr: streams_sql.TIMELY_PAIRS_SQL,
     streams.stream_upsert_results: inference_sql.NEWEST_MARKS_SQL,
 }
+STATED_ON_FILES = {
+    pictures.store_pictures: pictures_sql.STORED_PICTURES_SQL,
+    pictures.image_metadata: pictures_sql.HEADER_SIZES_SQL,
+}
 
 
 def check_against_sql(job, session, data_dir):
-    actual, expected = job(session, data_dir).toArrow(), sql_result(data_dir, STATED[job])
+    actual, expected = job(session, data_dir).toArrow(), sql_result(data_dir, (STATED | STATED_ON_FILES)[job])
     assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.background
-@pytest.mark.parametrize("job", STATED)
+@pytest.mark.parametrize("job", STATED | STATED_ON_FILES)
 def test_on_the_sample_tables(spark, small, job):
     check_against_sql(job, spark, small)
 
