@@ -68,9 +68,11 @@ class OrderedGroups:
     level_bits: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups and slice the oversized ones. Reads ``rows`` more than once."""
-        limits = Limits.of(rows)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limits: Limits | None = None
+    ) -> "OrderedGroups":
+        """Measure the groups, and slice those beyond these or the session's limits. Reads ``rows`` more than once."""
+        limits = limits or Limits.of(rows)
         crowds = Crowds.find(rows, keys, limits.window_rows)
         rows, level_bits = _sliced(rows, [*keys, *order], crowds, limits) if crowds else (rows, ())
         return cls(rows, list(keys), list(order), crowds, level_bits)
