@@ -10,10 +10,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from boxwright.jobs import evaluation, inference, ingestion, learning, pictures, preparation, streams, workflow
+from boxwright.jobs import (
+    evaluation,
+    exported,
+    inference,
+    ingestion,
+    learning,
+    pictures,
+    preparation,
+    streams,
+    workflow,
+)
 from boxwright.session import build_session
 
-JOB_MODULES = (ingestion, preparation, pictures, inference, evaluation, learning, streams, workflow)
+JOB_MODULES = (ingestion, preparation, pictures, exported, inference, evaluation, learning, streams, workflow)
 
 
 def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:

@@ -6,11 +6,11 @@ to join with the full anchor table, which has some 200,000 rows per image shape.
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import BOX, CORNERS, Box
@@ -49,6 +49,7 @@ class AnchorSettings:
             and ``{level}``. It takes the place of ``partial_cells``.
         offset_mean: Subtracted from each of the four corner offsets.
         offset_std: What each of the four corner offsets is then divided by.
+        grid_table: What ``grid_rule`` gives for each side and level. ``Geometry.for_tasks`` fills it in.
     """
 
     levels: tuple[int, ...] = (3, 4, 5, 6, 7)
@@ -60,6 +61,7 @@ class AnchorSettings:
     grid_rule: str | None = None
     offset_mean: tuple[float, ...] = (0, 0, 0, 0)
     offset_std: tuple[float, ...] = (0.2, 0.2, 0.2, 0.2)
+    grid_table: tuple[tuple[int, ...], ...] | None = field(default=None, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if not len(self.levels) == len(self.sizes) == len(self.strides):
@@ -93,8 +95,10 @@ class AnchorSettings:
 
     def grid_shapes(self, height: int, width: int) -> list[tuple[int, int]]:
         """The rows and columns of each level's grid on one picture, for use inside tasks."""
+        if self.grid_rule and self.grid_table:
+            return list(zip(self.grid_table[height], self.grid_table[width]))
         if self.grid_rule:
-            raise ValueError("a grid_rule is SQL, and cannot be applied inside a task")
+            raise ValueError("a grid_rule is SQL; have Geometry.for_tasks work it out before it is used inside a task")
         whole = math.ceil if self.partial_cells else math.floor
         return [(whole(height / 2**level), whole(width / 2**level)) for level in self.levels]
 
@@ -108,6 +112,14 @@ class AnchorSettings:
             per_level.append(np.concatenate([centres - halves, centres + halves], axis=2).reshape(-1, 4))
         return np.concatenate(per_level)
 
+    def centred_inside(self, height: int, width: int) -> np.ndarray:
+        """For all anchors on one picture, in order, whether their centre lies on it. For use inside tasks."""
+        per_level = (
+            np.outer((np.arange(rows) + 0.5) * stride < height, (np.arange(columns) + 0.5) * stride < width).ravel()
+            for (rows, columns), stride in zip(self.grid_shapes(height, width), self.strides)
+        )
+        return np.concatenate(list(per_level)).repeat(self.per_cell)
+
     def cells(self, side: str, cells_per_pixel: str = "cells_per_pixel") -> str:
         """The number of grid cells along a side of the image."""
         if self.grid_rule:
@@ -158,6 +170,14 @@ class Geometry:
         anchors = {name: tuple(item) if isinstance(item, list) else item for name, item in stored["anchors"].items()}
         return cls(SideLimits(**stored["sides"]), AnchorSettings(**anchors))
 
+    def for_tasks(self, spark: SparkSession) -> "Geometry":
+        """This geometry with its ``grid_rule``, if any, worked out for every side that a resized picture can have."""
+        if not self.anchors.grid_rule:
+            return self
+        cells = (self.anchors.cells("int(id)", double(0.5**level)) for level in self.anchors.levels)
+        table = spark.range(0, self.sides.max_side + 1, numPartitions=1).selectExpr(*cells).collect()
+        return replace(self, anchors=replace(self.anchors, grid_table=tuple(map(tuple, table))))
+
     def of_images(self, images: DataFrame) -> DataFrame:
         """The scale, resized size and anchor ``level_starts`` of every image that has a size."""
         starts = named(level_starts=self.anchors.level_starts("resized_height", "resized_width"))

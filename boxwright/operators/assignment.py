@@ -120,10 +120,24 @@ def assign_anchors(
     annotations: DataFrame, images: DataFrame, geometry: Geometry = Geometry(), overlaps: Overlaps = Overlaps()
 ) -> DataFrame:
     """The positive and ignored anchors centred inside each image, with ``state``, ``iou`` and their true box."""
+    assigned = _assigned(annotations, images, geometry, overlaps)
+    return assigned.select("image_id", "anchor_idx", "state", "ann_id", "label", "iou", *BOX)
+
+
+def anchor_targets(
+    annotations: DataFrame, images: DataFrame, geometry: Geometry = Geometry(), overlaps: Overlaps = Overlaps()
+) -> DataFrame:
+    """The anchors of ``assign_anchors`` with their ``state``, and the ``label`` and offsets that lead to their box."""
+    offsets = named(**dict(zip(OFFSETS, geometry.anchors.encode(CELL_ANCHOR, BOX))))
+    assigned = _assigned(annotations, images, geometry, overlaps)
+    return assigned.select("image_id", "anchor_idx", "state", "label", *offsets)
+
+
+def _assigned(annotations: DataFrame, images: DataFrame, geometry: Geometry, overlaps: Overlaps) -> DataFrame:
     boxes = training_boxes(annotations, images, geometry.sides)
     crowds = crowded_with_boxes(annotations)
     matched = match_anchors(boxes, ["image_id"], overlaps.background, geometry.anchors, crowds=crowds)
-    return _with_state(matched, overlaps).select("image_id", "anchor_idx", "state", "ann_id", "label", "iou", *BOX)
+    return _with_state(matched, overlaps)
 
 
 def anchor_states(

@@ -26,6 +26,11 @@ class SideLimits:
         """The scale of one picture, for use inside tasks. ``with_input_size`` computes the same for a table."""
         return min(self.min_side / min(height, width), self.max_side / max(height, width))
 
+    def shape_for(self, height: int, width: int) -> tuple[int, int]:
+        """The resized height and width of one picture, likewise."""
+        scale = self.scale_for(height, width)
+        return round(height * scale), round(width * scale)
+
 
 def with_input_size(images: DataFrame, sides: SideLimits = SideLimits()) -> DataFrame:
     """Keep the images that have a size, and add ``scale``, ``resized_height`` and ``resized_width``."""
