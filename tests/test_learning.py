@@ -17,10 +17,11 @@ from boxwright.operators.augmentation import sample_augmentations
 from boxwright.operators.batching import BatchSettings
 from boxwright.operators.detections import FilterSettings
 from boxwright.operators.resizing import SideLimits
-from boxwright.operators.scoring import PREDICTIONS, Model, responding_anchors
+from boxwright.operators.scoring import PREDICTIONS, AnchorOutput, Model
 from boxwright.sinks.history import read_metrics
 from boxwright.sinks.store import Journal, Store
-from boxwright.sources.tables import SCHEMAS, Tables
+from boxwright.sources.tables import CLASS_FILE, SCHEMAS, Tables
+from tests import plain_detection, plain_readers
 from tests.support import NOON, assert_same_rows, frame, rows_of, sql_result, stored_rows, tuples, write_tables
 
 pytestmark = pytest.mark.background
@@ -122,21 +123,44 @@ def test_the_learning_rate_is_cut_when_the_loss_stalls():
     assert rates == pytest.approx([1, 1, 1, 0.1, 0.1, 0.1, 0.01])
 
 
-def test_the_detector_learns_and_resumes_from_its_snapshot(spark, medium, tmp_path):
-    settings = TrainingSettings(epochs=1, n_shares=4, batches_per_merge=6)
-    [first] = rows_of(learning.train_detector(spark, medium, str(tmp_path), settings))
-    resumed = learning.train_detector(spark, medium, str(tmp_path), replace(settings, epochs=2))
+def test_the_detector_learns_and_resumes_and_adapts_to_other_classes(spark, medium, tmp_path):
+    settings, folder = TrainingSettings(epochs=1, n_shares=4, batches_per_merge=6), str(tmp_path / "trained")
+    [first] = rows_of(learning.train_detector(spark, medium, folder, settings))
+    resumed = learning.train_detector(spark, medium, folder, replace(settings, epochs=2))
     kept, second = rows_of(resumed.orderBy("epoch"))
     assert kept == first
     assert second["loss"] < first["loss"] and second["val_loss"] < first["val_loss"]
     assert second["mean_ap"] > max(first["mean_ap"], 0.2)
 
+    files = stored_rows(medium, "image_files")
+    decoded = zip(files, png.decode_all(file["content"] for file in files))
+    readable = {file["path"] for file, pixels in decoded if pixels is not None}
+
+    def mean_ap(found, truth, held_out):
+        given = ([row for row in rows if row["path"] in held_out] for rows in (rows_of(found), truth))
+        return plain_detection.mean_precisions(*given, lambda row: row["path"])["mean_ap"]
+
+    paths = {row["image_id"]: row["path"] for row in stored_rows(medium, "images") if row["split"] == "val"}
+    labels = {row["label"] for row in stored_rows(medium, "class_map")}
+    known = (row for row in stored_rows(medium, "annotations") if row["label"] in labels)
+    truth = [row | {"path": paths.get(row["image_id"])} for row in known]
+    judged = [file for file in files if file["path"] in paths.values()]
+    data_dir = write_tables(tmp_path / "held out", image_files=judged, class_map=stored_rows(medium, "class_map"))
+    found = learning.detect_with_trained_model(spark, data_dir, folder, replace(settings, epochs=2))
+    assert 0.3 <= mean_ap(found, truth, readable & set(paths.values())) == pytest.approx(second["mean_ap"], abs=1e-3)
+
+    [classes] = (row["content"] for row in stored_rows(medium, "meta_files") if row["path"] == CLASS_FILE)
+    lines, _ = plain_readers.csv_dataset(stored_rows(medium, "csv_lines"), classes)
+    lines = [line for line in lines if line["split"] == "val"]
+    tuned = learning.fine_tune_detector(spark, medium, weights=folder, settings=replace(settings, measure_train=False))
+    assert mean_ap(tuned, [row for row in lines if row["box_no"]], readable & {row["path"] for row in lines}) >= 0.25
+
 
 def test_each_epoch_may_bring_its_own_augmentations(spark, small, tmp_path):
     tables, history = Tables(spark, small), Journal(spark, str(tmp_path))
     augmentations = sample_augmentations(tables.images, epochs=2)
     data = TrainingData(tables.images, tables.image_files, tables.annotations, augmentations, tables.class_map)
-    settings = TrainingSettings(epochs=2, batches=BatchSettings(size=3), geometry=THUMBNAILS)
+    settings = TrainingSettings(epochs=2, batches=BatchSettings(size=3), geometry=THUMBNAILS, monitor="loss")
     final = train_detector(data, PooledColourNetwork(n_classes=48), history, settings)
     (_, first), (_, second) = tuples(read_metrics(history).where("metric = 'loss'"), "epoch", "value")
     assert final.best_loss == second < first
@@ -178,8 +202,7 @@ def test_a_users_snapshot_is_decoded_with_the_files_own_size(spark, tmp_path):
     # The 8 by 4 picture is doubled, and has the anchors (0, 0, 8, 8) and (8, 0, 16, 8).
     geometry = Geometry(SideLimits(8, 16), AnchorSettings((3,), (8,), (8,), (1,), (1,)))
     scores, offsets = np.float32([[0.5, 0.25], [0.75, 0]]), np.float32([[0, 0, 0, 0], [-5, 0, -3.75, 2.5]])
-    rows = list(responding_anchors(scores, offsets, 0.05))
-    model = Model(lambda: lambda pixels: rows, PREDICTIONS, geometry=geometry)
+    model = Model(lambda: lambda pixels: AnchorOutput(offsets, scores), PREDICTIONS, geometry=geometry)
     files = [("a.png", NOON, png.encode(np.zeros((4, 8, 3), np.uint8))), ("bad.png", NOON, b"")]
     folder = write_tables(tmp_path / "in", image_files=files)
 
