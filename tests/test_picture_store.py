@@ -37,7 +37,7 @@ from tests.support import (
 PIXELS = np.random.default_rng(0).integers(0, 256, (30, 40, 3), np.uint8)
 FILES = "path string, content binary"
 LINES = {
-    "train": ["a.png,0,0,40,30,Cap", "a.png,0,0,40,30,Cap", "a.png,0,0,41,30,Cap", "b c.jpg,-1,0,5,5,Cap", "bad line"],
+    "train": [*["a.png,0,0,40,30,Cap"] * 2, "a.png,0,0,41,30,Cap", f"b c.jpg,{-(2**63)},0,5,5,Cap", "bad line"],
     "val": ["a.png,1,1,9,9,Cap", "b c.jpg,1,1,9,9,Cap", "cut.jpg,1,1,9,9,Cap", "empty.png,1,1,9,9,Cap", "gone,,,,,"],
 }
 

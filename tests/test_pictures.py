@@ -356,7 +356,8 @@ def test_a_model_may_find_one_class_several_times(spark, gallery):
 def test_exported_networks_with_and_without_their_own_filtering(spark, gallery, tmp_path, outputs, raw):
     pytest.importorskip("onnxruntime")
     folder = write_files(tmp_path, {"network.onnx": constant_network(outputs)})
-    geometry = Geometry(SideLimits(8, 99), AnchorSettings((3,), (8,), (8,), (1,), (1,)))
+    # The network always gives two anchors, so every picture has one cell with two.
+    geometry = Geometry(SideLimits(8, 99), AnchorSettings((3,), (8,), (8,), (1,), (1, 2), grid_rule="1"))
     model = onnx_model(spark, f"{folder}/network.onnx", raw, geometry=geometry)
     marks = jobs.detect_logos_from_files(spark, gallery, model=model).where("image_id = 3")
     assert tuples(marks, "class", "prob", *BOX) == [("Other", 0.75, 1, 2, 8, 6)]
