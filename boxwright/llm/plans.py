@@ -46,8 +46,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, salt: str) -
 
 
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
-    """The ``most`` rows with the lowest hash of their keys: a uniform sample that is the same in every run."""
-    draw = uniform(0, *keys)
+    """One row for each of the ``most`` keys with the lowest hash: a uniform sample, in which copies count once."""
+    drawn = rows.withColumn("_draw", F.expr(uniform(0, *keys)))
     # Without this filter, every task would send its own best rows to the one that takes the limit.
-    generous_share = (1.1 * most + 100) / max(1, rows.count())
-    return rows.where(f"{draw} < {double(generous_share)}").orderBy(F.expr(draw)).limit(most)
+    generous_share = (1.15 * most + 100) / max(1, drawn.agg(F.approx_count_distinct("_draw", 0.03)).first()[0])
+    candidates = drawn.where(f"_draw < {double(generous_share)}").dropDuplicates(["_draw"])
+    return candidates.orderBy("_draw").limit(most).drop("_draw")

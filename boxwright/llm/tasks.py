@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from boxwright.llm.arrays import changes, starts_of
-from boxwright.plans.shaping import task_count
+from boxwright.plans.shaping import partition_count
 
 # Small enough for the arrays made from a chunk to stay near the processor's cache.
 _CHUNK_BYTES = 2**19
@@ -156,8 +156,10 @@ def sum_over_texts(
     def on_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield encoded(added_up(part.as_py() for batch in batches for part in batch["total"]))
 
-    sums, n_tasks = rows.select("text").mapInArrow(on_texts, "total binary"), max(2, task_count(rows))
+    texts = rows.select("text")
+    sums, n_tasks = texts.mapInArrow(on_texts, "total binary"), max(2, partition_count(texts))
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _SUMS_PER_TASK)
-        sums = sums.repartition(n_tasks).mapInArrow(on_sums, "total binary")
+        dealt = sums.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+        sums = dealt.mapInArrow(on_sums, "total binary")
     return added_up(row.total for row in sums.collect())

@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boxwright.llm import tasks
 from boxwright.llm.arrays import SPACED_WORDS, stem_hashes, word_hashes
 from boxwright.llm.components import connected_components, shortened_links
 from boxwright.llm.formulas import running
 from boxwright.llm.plans import bounded_sample, look_up, stored
-from boxwright.llm.tasks import map_groups
+from boxwright.llm.tasks import map_groups, sum_over_texts
 from tests.support import frame, session_with, tuples
 
 
@@ -71,6 +72,28 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     assert len(one) == 50 and one == many
 
 
+def test_a_million_copies_leave_a_sample_unchanged(spark):
+    once, often = (spark.range(400).union(spark.range(n).selectExpr("7L")) for n in (1, 1_000_000))
+    for most in (50, 1000):
+        assert tuples(bounded_sample(often, most, "id")) == tuples(bounded_sample(once, most, "id"))
+
+
+def test_the_tree_of_sums_follows_the_scans_partitions(spark, monkeypatch):
+    def add(total, texts):
+        total += len(texts)
+
+    session, levels, deal = spark.newSession(), [], type(spark.range(0)).repartitionById
+
+    def noting(rows, n_tasks, key):
+        levels.extend([n_tasks] * (rows.sparkSession is session))
+        return deal(rows, n_tasks, key)
+
+    monkeypatch.setattr(tasks, "_SUMS_PER_TASK", 4)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", noting)
+    texts = session.range(0, 100, numPartitions=20).selectExpr("'a' AS text")
+    assert sum_over_texts(texts, add, (1,), np.int64).tolist() == [100] and levels == [5, 2, 1]
+
+
 def test_groups_are_never_cut_between_portions(spark):
     def sizes(batch, groups):
         yield {"size": np.bincount(groups)}
