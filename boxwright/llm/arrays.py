@@ -1,9 +1,12 @@
 """NumPy kernels for the texts of one chunk: cutting them into words and hashing those."""
 
 import string
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
@@ -53,6 +56,16 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def folded(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts with what ``PLAIN_WORDS`` does within ASCII done beyond it: no case, and spaces for punctuation."""
+    caseless = [
+        text if text.isascii() else unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold().encode()
+        for text in texts
+    ]
+    spaced = pc.replace_substring_regex(pa.array(caseless, pa.large_string()), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    return spaced.cast(pa.large_binary()).to_pylist()
+
+
 def word_hashes(texts: Sequence[bytes], spelling: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the number of words in each text."""
     data = b" ".join(texts).translate(spelling)

@@ -1,14 +1,15 @@
 """Finding the documents that hold benchmark items, word for word or reworded.
 
 Passages of the items and of all documents are mapped into a latent semantic space. A high cosine there proposes a
-place in a document, and the longest common subsequence of words, together with the item's answer, decides.
+place in a document, and the longest common subsequence of words, together with the item's answer, decides. Cosines
+are taken only where a document's passage holds one of the rarest words of an item's, which an inverted index tells.
 The words around a short copy can hide it from the cosine, so hashed runs of words propose every verbatim match too.
 """
 
 import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -16,14 +17,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from boxwright.functions.sql import named
-from boxwright.llm.arrays import PLAIN_WORDS, expanded, starts_of, word_hashes
+from boxwright.llm.arrays import PLAIN_WORDS, changes, expanded, folded, starts_of, word_hashes
 from boxwright.llm.documents import KEY, keyed_rows, keyed_texts, unpacked
 from boxwright.llm.latent import LatentSettings, LatentSpace, fit_latent_space, in_rows, unit_rows
 from boxwright.llm.plans import stored
 from boxwright.llm.tasks import broadcast, map_texts
 
 _MATCH = "item_id bigint, kind string, common_share double"
-_COSINES_AT_ONCE = 2**17
+_COSINES_AT_ONCE = 2**12
 _RUN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Thai, Lao, Tibetan, Burmese, Khmer, kana and Han are written without spaces between words.
@@ -31,29 +32,29 @@ _UNSPACED = re.compile(
     r"([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff"
     r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
 )
-_WIDE_SEPARATORS = re.compile(
-    r"[\u00a0\u00b7\u2000-\u206f\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
-)
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """When a document holds an item. Words are compared without ASCII case and punctuation.
+    """When a document holds an item. Words are compared without case and punctuation, in any script.
 
     Attributes:
         min_cosine: The latent cosine from which two passages are looked at.
-        min_words: Shorter items occur by chance, and are skipped with a warning unless they have ``min_letters``.
+        index_words: How many of its rarest words lead to a benchmark passage.
+        min_words: A shorter item matches only as a whole, and with its answer nearby if it has one.
         run_words: This many consecutive words of an item, or all of a shorter one, are a ``verbatim`` match.
         edited_share: A common subsequence of this share of the item, and of ``run_words``, is an ``edited`` match.
         paraphrase_share: One of this share and of ``min_words`` is a ``paraphrase`` if the answer stands nearby.
         answer_share: The share of the answer's words, weighted by rarity, that must be there.
         block_bytes: About this much benchmark text is broadcast at once; each block takes a pass over the corpus.
-        min_letters: From this length on, items of few words or in a script without spaces are also searched with each
-            character of such a script as a word, for ``verbatim`` matches. Such a character counts as three letters.
-        run_characters: What ``run_words`` is in that search.
+        min_letters: Items with fewer letters and digits are skipped with a warning. Set it where a benchmark has items
+            so short that they occur by chance. A character of a script without spaces counts as three.
+        run_characters: Items in such a script are also searched with each character as a word, for ``verbatim``
+            matches. This is what ``run_words`` is in that search.
     """
 
     min_cosine: float = 0.4
+    index_words: int = 8
     min_words: int = 5
     run_words: int = 13
     edited_share: float = 0.7
@@ -61,7 +62,7 @@ class LeakSettings:
     answer_share: float = 0.5
     block_bytes: int = 2**22
     latent: LatentSettings = LatentSettings()
-    min_letters: int = 30
+    min_letters: int = 0
     run_characters: int = 26
 
 
@@ -70,7 +71,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, the last quarter of the text is
     taken for it. Null and empty texts match nothing, nor does anything match an empty benchmark. Every row of ``docs``
-    is returned, and each is searched from its first word to its last. Items too short to search are logged by id.
+    is returned, and each is searched from its first word to its last. Items without a word are logged by id. Other
+    columns pass through, whatever their names; the three results replace columns of their names.
     """
     answer = "answer" if "answer" in benchmark.columns else "NULL"
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"string({answer}) AS answer").distinct()
@@ -116,20 +118,24 @@ class _Item:
     item_id: int | None
     words: list[int]
     answer: dict[int, float]
+    needs_answer: bool
 
     def judge(self, region: list[int], settings: LeakSettings) -> tuple[float, str] | None:
         """The common share and the kind of match, if the region holds this item."""
         common = common_subsequence(self.words, region)
         share, run = common / len(self.words), min(settings.run_words, len(self.words))
         if common >= run and not set(_runs(self.words, run)).isdisjoint(_runs(region, run)):
-            return share, "verbatim"
+            return (share, "verbatim") if not self.needs_answer or self._is_answered(region, settings) else None
         if common >= settings.run_words and share >= settings.edited_share:
             return share, "edited"
-        if common >= settings.min_words and share >= settings.paraphrase_share:
-            present = sum(self.answer[word] for word in self.answer.keys() & region)
-            return (share, "paraphrase") if present > settings.answer_share * sum(self.answer.values()) else None
+        if common >= settings.min_words and share >= settings.paraphrase_share and self._is_answered(region, settings):
+            return share, "paraphrase"
         return None
 
+    def _is_answered(self, region: list[int], settings: LeakSettings) -> bool:
+        present = sum(self.answer[word] for word in self.answer.keys() & region)
+        return present > settings.answer_share * sum(self.answer.values())
+
 
 class _RunIndex:
     """The hash of every run of ``run_words`` words in the items, and of each shorter item as a whole."""
@@ -171,34 +177,38 @@ class _Searcher:
         self.items, self.dense_items, self.skipped = [], [], []
         for number, row in enumerate(rows):
             text, answer = row.text or "", row.answer or ""
-            item = self._item(number, row.item_id, text, answer)
-            if has_words := len(item.words) >= max(1, settings.min_words):
-                self.items.append(item)
-            if (not has_words or _UNSPACED.search(text)) and _n_letters(text) >= max(1, settings.min_letters):
-                self.dense_items.append(self._item(number, row.item_id, _spaced(text), _spaced(answer)))
-            elif not has_words:
+            if _n_letters(text) < max(1, settings.min_letters):
                 self.skipped.append(row.item_id)
+                continue
+            self.items.append(self._item(number, row.item_id, text, answer))
+            if _UNSPACED.search(text):
+                self.dense_items.append(self._item(number, row.item_id, text, answer, _spaced))
         self.places = [
             (number, min(start, max(0, len(item.words) - self.width)))
             for number, item in enumerate(self.items)
+            if len(item.words) >= settings.min_words
             for start in range(0, max(1, len(item.words) - self.stride), self.stride)
         ]
         self.passages = np.zeros((len(self.places), self.width), np.int64)
         for passage, (number, start) in zip(self.passages, self.places):
             words = self.items[number].words[start : start + self.width]
             passage[: len(words)] = space.settings.terms(np.array(words, np.uint64))
-        self.directions = np.ascontiguousarray(unit_rows(space.project(self.passages)).T)
+        self.directions = unit_rows(space.project(self.passages))
+        by_rarity = np.argsort(-np.abs(space.weights[self.passages]), axis=1, kind="stable")
+        rarest = np.take_along_axis(self.passages, by_rarity[:, : settings.index_words], axis=1)
+        holders, terms = np.nonzero(rarest)[0], rarest[rarest > 0]
+        self.postings = holders[np.argsort(terms, kind="stable")]
+        self.first_postings = starts_of(np.bincount(terms, minlength=len(space.weights) + 1)).astype(np.int32)
         self.runs = _RunIndex(self.items, settings.run_words)
         self.dense_runs = _RunIndex(self.dense_items, settings.run_characters)
 
     def search(self, texts: list[bytes]) -> tuple[list[int], dict]:
         """The best match of each text and item."""
-        hashes, counts = word_hashes(texts, PLAIN_WORDS)
+        hashes, counts = word_hashes(folded(texts), PLAIN_WORDS)
         candidates = {*self._candidates(hashes, counts), *self.runs.candidates(hashes, counts)}
         verdicts = _verdicts(self.items, candidates, hashes, counts, self.settings)
         if self.dense_items:
-            spaced = [text if text.isascii() else _spaced(text.decode(errors="replace")).encode() for text in texts]
-            hashes, counts = word_hashes(spaced, PLAIN_WORDS)
+            hashes, counts = word_hashes(_spaced(texts), PLAIN_WORDS)
             candidates = set(self.dense_runs.candidates(hashes, counts))
             settings = replace(self.settings, run_words=self.settings.run_characters)
             verdicts += _verdicts(self.dense_items, candidates, hashes, counts, settings)
@@ -215,26 +225,33 @@ class _Searcher:
         halves, n_halves = in_rows(self.space.settings.terms(hashes), counts, self.stride, least=2)
         texts, steps = expanded(n_halves - 1)
         first_halves = starts_of(n_halves)[texts] + steps
-        tile = max(64, _COSINES_AT_ONCE // max(64, len(self.places)))
-        for first in range(0, len(texts), tile):
-            chosen = first_halves[first : first + tile]
-            vectors = self.space.project(halves[chosen[0] : chosen[-1] + 2])
-            cosines = unit_rows((vectors[:-1] + vectors[1:])[chosen - chosen[0]]) @ self.directions
-            near, queries = np.divmod(np.flatnonzero(cosines >= self.settings.min_cosine), len(self.places))
+        terms = np.hstack([halves[first_halves], halves[first_halves + 1]])
+        firsts = self.first_postings[terms]
+        n_postings = self.first_postings[terms + 1] - firsts
+        listed = np.flatnonzero(n_postings.any(axis=1))
+        tiles = starts_of(n_postings[listed].sum(axis=1)) // _COSINES_AT_ONCE
+        for chosen in np.split(listed, np.flatnonzero(changes(tiles)))[1:]:
+            words, entries = expanded(n_postings[chosen].ravel())
+            pairs = words // self.width * len(self.places) + self.postings[firsts[chosen].ravel()[words] + entries]
+            own, queries = np.divmod(np.unique(pairs), len(self.places))
+            vectors = unit_rows(self.space.project(terms[chosen]))
+            is_near = np.einsum("ij,ij->i", vectors[own], self.directions[queries]) >= self.settings.min_cosine
+            near, queries = chosen[own[is_near]], queries[is_near]
             # Most chance neighbours in the latent space have hardly a word in common, which is quick to see.
-            terms, asked = np.hstack([halves[chosen[near]], halves[chosen[near] + 1]]), self.passages[queries]
-            shared = ((asked[:, :, None] == terms[:, None, :]).any(axis=2) & (asked > 0)).sum(axis=1)
+            asked = self.passages[queries]
+            shared = ((asked[:, :, None] == terms[near, None, :]).any(axis=2) & (asked > 0)).sum(axis=1)
             likely = shared >= self.settings.min_words - 1
-            for passage, query in zip((first + near[likely]).tolist(), queries[likely].tolist()):
+            for passage, query in zip(near[likely].tolist(), queries[likely].tolist()):
                 number, offset = self.places[query]
                 yield int(texts[passage]), number, int(steps[passage]) * self.stride - offset
 
-    def _item(self, row: int, item_id: int | None, text: str, answer_text: str) -> _Item:
-        words, answer = (word_hashes([each.encode()], PLAIN_WORDS)[0] for each in (text, answer_text))
+    def _item(self, row: int, item_id: int | None, text: str, answer_text: str, spell: Callable = folded) -> _Item:
+        words, answer = (word_hashes(spell([each.encode()]), PLAIN_WORDS)[0] for each in (text, answer_text))
+        needs_answer = len(answer) > 0 and len(words) < self.settings.min_words
         if not len(answer):
             answer = words[-max(1, len(words) // 4) :]
         weights = np.abs(self.space.weights[self.space.settings.terms(answer)])
-        return _Item(row, item_id, words.tolist(), dict(zip(answer.tolist(), weights.tolist())))
+        return _Item(row, item_id, words.tolist(), dict(zip(answer.tolist(), weights.tolist())), needs_answer)
 
 
 def _verdicts(
@@ -254,9 +271,9 @@ def _verdicts(
     return [(verdict, text, items[number]) for (text, number), verdict in best.items()]
 
 
-def _spaced(text: str) -> str:
-    """The text with each character of an unspaced script as a word, and without non-ASCII spaces and punctuation."""
-    return " ".join(_UNSPACED.split(_WIDE_SEPARATORS.sub(" ", text)))
+def _spaced(texts: Sequence[bytes]) -> list[bytes]:
+    """The ``folded`` texts with each character of an unspaced script as a word."""
+    return [text if text.isascii() else " ".join(_UNSPACED.split(text.decode())).encode() for text in folded(texts)]
 
 
 def _n_letters(text: str) -> int:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from boxwright.llm.arrays import PLAIN_WORDS, starts_of, word_hashes
+from boxwright.llm.arrays import PLAIN_WORDS, folded, starts_of, word_hashes
 from boxwright.llm.tasks import broadcast, sum_over_texts
 
 _GATHERED_WORDS = 1024
@@ -85,7 +85,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _passages(texts: Sequence[bytes], settings: LatentSettings) -> np.ndarray:
-    hashes, counts = word_hashes(texts, PLAIN_WORDS)
+    hashes, counts = word_hashes(folded(texts), PLAIN_WORDS)
     return in_rows(settings.terms(hashes), counts, settings.passage_words)[0]
 
 

@@ -53,7 +53,8 @@ def test_kinds_of_match_and_the_answer_check(spark):
     rows = by_id(benchmark_matches(documents(spark, texts), benchmark, LeakSettings(block_bytes=400)))
     kinds = [[match["kind"] for match in row["matches"]] for row in rows]
     assert kinds[:6] == [["verbatim"], ["verbatim"], ["edited"], ["paraphrase"], [], ["verbatim"]]
-    assert rows[0]["item_ids"] == [7] and not any(row["contaminated"] for row in rows[6:])
+    assert rows[0]["item_ids"] == [7]
+    assert [row["item_ids"] for row in rows[6:]] == [[None] * (t == "x") for t in ODD_TEXTS]
 
 
 @pytest.mark.background
@@ -92,7 +93,7 @@ def test_items_of_few_words_are_found_by_their_characters_or_reported(spark, cap
     texts = [f"练习题{chinese}答案是十", f"摘录{chinese[4:34].replace('，', ', ')}完", f"問題{japanese}富士山です"]
     texts += [f"请问{spaced}呢", spaced, f"Die {long_words}!", "你好 what is it", chinese[:12], *ODD_TEXTS]
     benchmark = frame(spark, SCHEMAS["benchmark"], list(enumerate(items, 100)))
-    rows = by_id(benchmark_matches(documents(spark, texts), benchmark))
+    rows = by_id(benchmark_matches(documents(spark, texts), benchmark, LeakSettings(min_letters=30)))
     found = [[(match["item_id"], match["kind"]) for match in row["matches"]] for row in rows]
     assert found[:6] == [[(item_id, "verbatim")] for item_id in (100, 100, 101, 102, 102, 103)]
     assert not any(found[6:])
@@ -100,6 +101,42 @@ def test_items_of_few_words_are_found_by_their_characters_or_reported(spark, cap
     assert {104, 105} in [set(record.args[0]) for record in caplog.records if "too short" in record.getMessage()]
 
 
+@pytest.mark.background
+def test_short_items_and_typographic_variants_are_found(spark):
+    items = [(1, "Who wrote Moby Dick?", None), (2, "Capital of Peru?", "Lima"), (3, "你好", None)]
+    items += [(4, "Which planet has the most moons", None), (5, "Où est l'École de la rue", None)]
+    texts = {
+        "Quiz: who wrote Moby Dick? Nobody knew.": [1],
+        "Who wrote that? Moby Dick did not.": [],
+        "The capital of Peru is Lima.": [2],
+        "We flew to the capital of Peru.": [],
+        "他说你好吗": [3],
+        "“Which planet has the most moons”": [4],
+        "Which\xa0planet\xa0has\u2009the most\u3000ｍｏｏｎｓ…": [4],
+        "«OÙ EST L’E\u0301COLE DE LA RUE»": [5],
+    }
+    benchmark = frame(spark, "item_id bigint, text string, answer string", items)
+    rows = by_id(benchmark_matches(documents(spark, texts), benchmark))
+    assert [row["item_ids"] for row in rows] == list(texts.values())
+
+
+@pytest.mark.background
+def test_recall_of_paraphrases_against_judging_every_planted_place(spark, small):
+    items = [row | {"answer": "zanzibar"} for row in stored_rows(small, "benchmark")]
+    hosts, shares = [row["text"] for row in stored_rows(small, "documents")], [0.15, 0.3, 0.4, 0.5, 0.5]
+    cases = [(items[n % len(items)], shares[n // len(items) % len(shares)]) for n in range(len(hosts))]
+    leaks = [edited(item["text"], share, n) for n, (item, share) in enumerate(cases)]
+    texts = [f"{host[:500]} {leak} zanzibar {host[500:]}" for host, leak in zip(hosts, leaks)]
+    benchmark = frame(spark, "item_id bigint, text string, answer string", items)
+    found = {}
+    for (item, share), leak, row in zip(cases, leaks, by_id(benchmark_matches(documents(spark, texts), benchmark))):
+        asked, planted = (re.findall(r"\w+", text.casefold()) for text in (item["text"], leak))
+        if common_subsequence(asked, planted) >= LeakSettings.paraphrase_share * len(asked):
+            found.setdefault(share, []).append(item["item_id"] in row["item_ids"])
+    print("recall by share of replaced words:", {share: (sum(own), len(own)) for share, own in found.items()})
+    assert all(sum(own) >= 0.9 * len(own) > 50 for own in found.values())
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(None, prose(0, 30))])
