@@ -6,7 +6,7 @@ slot, so one probe tells which languages know an n-gram. The language that knows
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -21,7 +21,10 @@ from boxwright.llm.tasks import broadcast, map_texts, text_function
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 512
+# The filters are broadcast, so together they may not take more than this.
+_MAX_FILTER_BYTES = 2**30
+_SLOTS_PER_NGRAM = 10
+_MIN_SLOT_BITS = 19
 _TILE_BYTES = 2**12
 _LETTERS = bytes(byte if chr(byte) in string.ascii_letters or byte > 127 else 32 for byte in range(256))
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -36,16 +39,16 @@ class LanguageSettings:
         sample_documents: Each language is learned from a hashed sample of about this many of its distinct texts.
         coverage: A filter takes the commonest n-grams that make up this share of its language. The rest is mostly
             quotation and wrong labels.
-        profile_size: About the most n-grams that one filter takes.
-        slot_bits: A filter has ``2 ** slot_bits`` slots.
+        profile_size: If set, about the most n-grams that one filter takes.
+        slot_bits: A filter has ``2 ** slot_bits`` slots. By default the language with most n-grams decides.
         probes: Slots per n-gram. Together they use ``probes * slot_bits`` bits of a 64-bit hash.
     """
 
     orders: tuple[int, ...] = (3, 5)
     sample_documents: int = 2000
     coverage: float = 0.98
-    profile_size: int = 50_000
-    slot_bits: int = 19
+    profile_size: int | None = None
+    slot_bits: int | None = None
     probes: int = 2
 
     def ngrams(self, text: str) -> Iterator[np.ndarray]:
@@ -97,20 +100,23 @@ def fit_language_filters(labelled: DataFrame, settings: LanguageSettings = Langu
     """Learn from the rows that have both ``text`` and ``lang``; copies count once. Without any, nothing is known."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     per_language = labelled.groupBy("lang").agg(*named(n_rows="count(*)", n_texts="count(DISTINCT xxhash64(text))"))
-    sizes = per_language.orderBy(F.desc("n_rows"), "lang").limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
-    languages = [row.lang for row in sizes]
-    planes = np.zeros((-(-len(languages) // 8), 2**settings.slot_bits), np.uint8)
-    fills = np.zeros(len(languages))
-    if languages:
+    most = 8 * _MAX_FILTER_BYTES >> (settings.slot_bits or _MIN_SLOT_BITS)
+    sizes = per_language.orderBy(F.desc("n_rows"), "lang").limit(most + 1).collect()
+    languages, usual = [row.lang for row in sizes], []
+    if 0 < len(languages) <= most:
         shares = [settings.sample_documents / row.n_texts for row in sizes]
         profiles = _profiles(labelled, languages, shares, settings).toArrow()
-        for number in range(len(languages)):
-            usual = profiles.filter(pc.field("language") == number)["ngram"].to_numpy()
-            slots = np.unique(settings.slots(usual))
-            planes[number // 8, slots] |= 1 << number % 8
-            fills[number] = len(slots) / planes.shape[1]
+        usual = [profiles.filter(pc.field("language") == n)["ngram"].to_numpy() for n in range(len(languages))]
+    needed_bits = (_SLOTS_PER_NGRAM * max(map(len, usual), default=0)).bit_length()
+    settings = replace(settings, slot_bits=settings.slot_bits or max(_MIN_SLOT_BITS, needed_bits))
+    if len(languages) << settings.slot_bits > 8 * _MAX_FILTER_BYTES:
+        raise ValueError(f"the filters for {len(languages)} or more values of lang are too large to broadcast")
+    planes = np.zeros((-(-len(languages) // 8), 2**settings.slot_bits), np.uint8)
+    fills = np.zeros(len(languages))
+    for number, ngrams in enumerate(usual):
+        slots = np.unique(settings.slots(ngrams))
+        planes[number // 8, slots] |= 1 << number % 8
+        fills[number] = len(slots) / planes.shape[1]
     return LanguageFilters(settings, languages, planes, fills**settings.probes)
 
 
@@ -153,6 +159,6 @@ def _profiles(labelled: DataFrame, languages: list[str], shares: list[float], se
 
 def _least_count(counts: np.ndarray, n_ngrams: np.ndarray, settings: LanguageSettings) -> float:
     """The count from which n-grams are usual. Its fraction is the share of the rarest that a full filter leaves out."""
-    mass, room = counts * n_ngrams, settings.profile_size - starts_of(n_ngrams)
+    mass, room = counts * n_ngrams, (settings.profile_size or np.inf) - starts_of(n_ngrams)
     needed = (starts_of(mass) < settings.coverage * mass.sum()) & (room > 0)
     return float((counts + np.maximum(0, 1 - room / n_ngrams))[needed].min(initial=mass.sum() + 1))

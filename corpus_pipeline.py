@@ -1,8 +1,12 @@
 """From raw documents to a training mix: five stages, each on the stored output of the one before.
 
 A stage takes the session, the documents and the corpus folder. All but the last return the columns that they got.
+In every stage, texts of any length are read whole, an empty table stays empty, and further columns pass through
+whatever their names. Repeated rows are one document, and share its fate. Null ids come last where order matters.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.llm.decontamination import benchmark_matches
@@ -16,30 +20,46 @@ from boxwright.plans.workspace import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or fit none of the languages that ``lang`` names anywhere."""
-    judged = identify_languages(_set_aside(docs), fit_language_filters(docs))
+    """Drop the documents whose text is null, has no letter, or fits none of the languages that ``lang`` names anywhere.
+
+    A document's own ``lang`` may be null. If all are, there is nothing to judge by, and only the first two kinds go.
+    """
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        logging.getLogger(__name__).warning("no document names its language, so all that have a letter are kept")
+        return docs.where(r"text RLIKE r'\p{L}'")
+    judged = identify_languages(_set_aside(docs), filters)
     return _like(docs, judged.where("accepted"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that match an earlier one and recount ``n_chars``. A document that loses all its lines goes."""
+    """Remove the lines that match an earlier one and recount ``n_chars``. A document that loses all its lines goes.
+
+    Null and empty texts have no line to lose, and stay.
+    """
     cleaned = remove_repeated_lines(_set_aside(docs)).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     return _like(docs, cleaned, n_chars="bigint(length(text))")
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash neighbours: that with the smallest id."""
+    """Keep one document of each group of SimHash neighbours: that with the smallest id.
+
+    Null, empty and blank texts all have the fingerprint zero, and so form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none, and stay."""
     judged = benchmark_matches(_set_aside(docs), Corpus(spark, sf_dir).benchmark)
     return _like(docs, judged.where("NOT contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents to the standard source weights; ``copy_no`` tells the repeats apart."""
+    """Repeat and thin the documents to the standard source weights; ``copy_no`` tells the repeats apart.
+
+    It replaces a column of that name. A null source is a source of its own, and a null text has no words.
+    """
     return mix_sources(docs)
 
 

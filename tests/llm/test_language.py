@@ -51,6 +51,24 @@ def test_a_large_group_of_copies_does_not_thin_the_sample(spark):
     assert skewed.identify(prose(100, 30))[1] > 0.8
 
 
+@pytest.mark.background
+def test_six_hundred_filters_agree_with_exact_sets_of_ngrams(spark):
+    def ngrams(text):
+        data = f" {text} ".encode()
+        return [data[at : at + n] for n in LanguageSettings.orders for at in range(len(data) - n + 1)]
+
+    syllables = [" ".join(chr(0x4E00 + 2 * number + n) for n in range(4)) for number in range(600)]
+    texts = {f"{number:03d}": prose(number, 150, own) for number, own in enumerate(syllables)}
+    rows = frame(spark, "lang string, text string", texts.items())
+    filters = fit_language_filters(rows, LanguageSettings(coverage=1))
+    known = [set(ngrams(texts[lang])) for lang in filters.languages]
+    for number in (0, 511, 599):
+        text = prose(-1, 80, syllables[number])
+        exact = [sum(ngram in own for ngram in ngrams(text)) / len(ngrams(text)) for own in known]
+        assert filters.known_shares(text) == pytest.approx(exact, abs=0.02)
+        assert filters.identify(text)[0] == f"{number:03d}"
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     filters = fit_language_filters(unruly(spark))

@@ -2,8 +2,9 @@ import pytest
 
 import corpus_pipeline
 from boxwright.llm.documents import SCHEMAS
+from boxwright.llm.plans import stored
 from tests.llm.support import kept_intact, prose, unruly, write_corpus
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, tuples
 
 
 @pytest.mark.background
@@ -37,6 +38,15 @@ def test_stages_keep_their_columns_on_unruly_rows(spark, tmp_path):
         assert {(row["score"], row["n_lines"], row["contaminated"]) for row in kept_intact(result)} == {(7, 8, 9)}
 
 
+@pytest.mark.background
+def test_a_corpus_without_languages_keeps_its_very_long_text_and_gets_new_copy_numbers(spark, tmp_path):
+    rows = [(1, prose(1, 150_000)), (2, "123"), (3, None)]
+    docs = frame(spark, SCHEMAS["documents"], rows).selectExpr("*", "'mine' AS copy_no")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, write_corpus(tmp_path)))
+    assert set(tuples(docs, "doc_id", "text")) == {rows[0]} and (1,) in tuples(docs, "copy_no")
+
+
 @pytest.mark.background
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
