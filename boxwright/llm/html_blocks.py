@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -22,11 +23,15 @@ _ITEMS = set("li dt dd td th caption".split())
 _CONTAINERS = set("article aside div footer form header main nav section".split())
 _BLOCKS = _HEADINGS | _PROSE | _ITEMS | _CONTAINERS
 _BLOCKS |= set("address body br center details dialog dl fieldset figure hr menu ol summary table tr ul".split())
-_FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+_FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg video".split())
+# These are furniture as a rule, but may also frame an article or open one.
+_DOUBTFUL = {"form", "header"}
+# The names of these say nothing against their text.
+_NAMED_FREELY = _HEADINGS | set("html body main thead tbody tr th".split())
 
-# ARIA roles, and parts of class names and ids, that stand for page furniture.
+# ARIA roles that stand for page furniture, and parts of class names and ids that do so until pages show otherwise.
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_NAMES = set(
+FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments
     consent cookie cookies copyright foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
     notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor
@@ -47,6 +52,7 @@ class Block(NamedTuple):
         seam: How the readable blocks on both sides of those tags are related: ``siblings``, ``titled``, ``alike``,
             ``nested`` or ``apart``.
         marked: Whether it lies in the element that the page marks as its article; None if there is no such element.
+        holder: The element in which it begins.
     """
 
     text: str
@@ -55,6 +61,7 @@ class Block(NamedTuple):
     role: str
     seam: str
     marked: bool | None
+    holder: "_Element"
 
     @property
     def readable(self) -> bool:
@@ -74,17 +81,25 @@ class _Element:
         self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
         self.is_article = tag == "article" or given.get("itemprop") == "articleBody"
         self.is_main = tag == "main" or given.get("role") == "main"
-        self.furniture = tag in _FURNITURE or bool(given) and self._declared_furniture(given)
-        self.own_words, self.n_words, self.has_title, self.marked = 0, 0, tag == "h1", False
+        is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+        self.declared = tag in _FURNITURE or is_hidden or given.get("role") in _FURNITURE_ROLES
+        self.in_declared = self.declared or bool(parent and parent.in_declared)
+        is_named = bool(given) and not self.in_code and tag not in _NAMED_FREELY
+        self.class_parts, self.id_parts = (_parts(given.get(key, "") * is_named) for key in ("class", "id"))
+        self.own_words = self.n_words = self.prose_words = 0
+        self.has_title, self.has_heading = tag == "h1", tag in _HEADINGS
+        self.furniture = self.in_furniture = self.marked = self.in_opening = False
 
-    def _declared_furniture(self, given: dict[str, str]) -> bool:
-        if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-            return True
-        if self.in_code or self.tag in _HEADINGS or self.tag in ("html", "body", "main"):
-            return False
-        names = (_NAME_PART.findall(name) for name in f"{self.name} {given.get('id', '')}".split())
-        parts = {part.lower() for name in names if name and name[0] not in _QUALIFIERS for part in name}
-        return given.get("role") in _FURNITURE_ROLES or not parts.isdisjoint(_FURNITURE_NAMES)
+    def suspect_parts(self, is_furniture_name: Callable[[str], bool]) -> set[str]:
+        """What speaks against it in its names. A section's id of several words is a topic, unless all of them do."""
+        of_id = set(filter(is_furniture_name, self.id_parts))
+        is_topic = self.tag == "section" and self.prose_words and of_id != self.id_parts
+        return {*filter(is_furniture_name, self.class_parts), *(() if is_topic else of_id), *_DOUBTFUL & {self.tag}}
+
+
+def _parts(names: str) -> set[str]:
+    split = map(_NAME_PART.findall, names.split())
+    return {part.lower() for name in split if name and name[0] not in _QUALIFIERS for part in name}
 
 
 class _Run(NamedTuple):
@@ -92,20 +107,39 @@ class _Run(NamedTuple):
     pieces: list[tuple[_Element, str]]
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The blocks that have any text, in page order."""
+def page_blocks(page: str, is_furniture_name: Callable[[str], bool] = FURNITURE_NAMES.__contains__) -> list[Block]:
+    """The blocks that have any text, in page order, given which parts of class names and ids stand for furniture."""
     elements, runs = _parsed(_LONG_REFERENCE.sub(r"&#\1", page))
-    has_mark = _settle(elements)
+    has_mark = _settle(elements, is_furniture_name)
     described = [(run, *_text_and_role(run)) for run in runs]
     readable = [holder for _, _, role, holder in described if role not in ("furniture", "menu")]
     seams, n_readable, blocks = ["apart", *map(_seam, readable, readable[1:]), "apart"], 0, []
     for run, words, role, holder in described:
         marked = holder.marked if has_mark else None
-        blocks.append(Block(" ".join(words), len(words), run.n_tags, role, seams[n_readable], marked))
+        blocks.append(Block(" ".join(words), len(words), run.n_tags, role, seams[n_readable], marked, holder))
         n_readable += blocks[-1].readable
     return blocks
 
 
+def words_by_name(blocks: Sequence[Block], is_content: Sequence[bool]) -> Iterator[tuple[str, int, int]]:
+    """For each part of each element's names, the words below that element, and how many of them are content."""
+    below, ordered = {}, []
+    for block, counts in zip(blocks, is_content):
+        element, unseen = block.holder, []
+        while element and element not in below:
+            below[element] = [0, 0]
+            unseen.append(element)
+            element = element.parent
+        ordered += reversed(unseen)
+        below[block.holder][bool(counts)] += block.n_words
+    for element in reversed(ordered):
+        others, content = below[element]
+        yield from ((part, others + content, content) for part in element.class_parts | element.id_parts)
+        if element.parent:
+            below[element.parent][0] += others
+            below[element.parent][1] += content
+
+
 def _parsed(page: str) -> tuple[list[_Element], list[_Run]]:
     """The elements, parents first, and the text between block boundaries. Unclosed tags end with their parent."""
     current = _Element("", "", None)
@@ -152,27 +186,67 @@ def _parsed(page: str) -> tuple[list[_Element], list[_Run]]:
     return elements, runs
 
 
-def _settle(elements: list[_Element]) -> bool:
-    """Pass ``furniture`` and ``marked`` down the tree, and say whether the page marks an article."""
-    inner, n_words = elements[1:], sum(element.own_words for element in elements)
+def _settle(elements: list[_Element], is_furniture_name: Callable[[str], bool]) -> bool:
+    """Decide which elements are ``in_furniture`` and which are ``marked``, and say whether any is marked."""
+    inner, n_words, openings = elements[1:], sum(element.own_words for element in elements), set()
     for element in reversed(inner):
         element.n_words += element.own_words
+        element.prose_words += 0 if element.block.tag in _HEADINGS else element.own_words
+        suspect = element.suspect_parts(is_furniture_name)
+        if suspect == {"header"} and not element.declared:
+            openings.add(element)
         # A frame around the title and half the text is no furniture, whatever it is called.
-        if element.has_title and element.n_words > max(20, n_words / 2):
-            element.furniture = False
-        element.parent.n_words += 0 if element.furniture else element.n_words
+        is_frame = element.has_title and element.n_words > max(20, n_words / 2)
+        element.furniture = (element.declared or bool(suspect)) and not is_frame
+        if not element.furniture:
+            element.parent.n_words += element.n_words
+            element.parent.prose_words += 0 if element.tag == "article" else element.prose_words
         element.parent.has_title |= element.has_title
-    for element in inner:
-        element.furniture |= element.parent.furniture
+        element.parent.has_heading |= element.has_heading
+
+    mark = _article_mark(_readable(elements))
+    if framed := None if mark and not mark.is_main else _framed_article(elements):
+        while framed:
+            framed.furniture, framed = False, framed.parent
+        mark = _article_mark(_readable(elements))
 
-    mark = _article_mark([element for element in elements if not element.furniture])
     for element in inner:
         element.marked = element is mark or element.parent.marked
-        if element.marked and element.block.tag == "h1" and element.tag not in _FURNITURE:
-            element.furniture = False
+        is_nested = element.parent.marked and element.tag == mark.tag == "article"
+        if is_nested and mark.prose_words and not element.has_title:
+            _set_aside_comment(element)
+    for element in inner:
+        # The article's own header holds its title and lead, beside loose bylines and dates.
+        is_opening = element.marked and element in openings
+        element.in_opening = is_opening or element.parent.in_opening
+        element.furniture = element.parent.furniture or element.furniture and not is_opening
+        is_title = element.marked and element.block.tag == "h1" and not element.declared
+        is_byline = element.in_opening and element.block.tag not in _HEADINGS | _PROSE
+        element.in_furniture = (element.furniture or is_byline) and not is_title
     return mark is not None
 
 
+def _readable(elements: list[_Element]) -> list[_Element]:
+    for element in elements[1:]:
+        element.in_furniture = element.furniture or element.parent.in_furniture
+    return [element for element in elements if not element.in_furniture]
+
+
+def _framed_article(elements: list[_Element]) -> _Element | None:
+    """A titled text that only the names above it would hide, on a page that has little else to show."""
+    shown = elements[0].n_words
+    hidden = (each for each in elements if each.in_furniture and not (each.furniture or each.in_declared))
+    titled = [each for each in hidden if each.has_heading and each.n_words > shown and (each.is_article or shown < 5)]
+    return max(titled, key=lambda element: (element.is_article, element.has_title, element.prose_words), default=None)
+
+
+def _set_aside_comment(article: _Element) -> None:
+    """An article within the article is a comment on it. So is the section around it, if that has no other prose."""
+    while not (article.furniture or article.parent.prose_words or article.parent.has_title):
+        article.furniture, article = True, article.parent
+    article.furniture = True
+
+
 def _article_mark(elements: list[_Element]) -> _Element | None:
     """The ``<article>``; else the container with the title and the longest run of paragraphs; else ``<main>``."""
     n_words, paragraphs = sum(element.own_words for element in elements), defaultdict(list)
@@ -189,7 +263,7 @@ def _article_mark(elements: list[_Element]) -> _Element | None:
 
 
 def _text_and_role(run: _Run) -> tuple[list[str], str, _Element]:
-    pieces = [(element, text) for element, text in run.pieces if not element.furniture]
+    pieces = [(element, text) for element, text in run.pieces if not element.in_furniture]
     words, holder = "".join(text for _, text in pieces).split(), run.pieces[0][0]
     if not words:
         return "".join(text for _, text in run.pieces).split(), "furniture", holder
@@ -197,7 +271,8 @@ def _text_and_role(run: _Run) -> tuple[list[str], str, _Element]:
     links = [text for element, text in pieces if element.in_link]
     if tag in _HEADINGS:
         return words, "heading", holder
-    if len(links) > (tag in _PROSE) and _letters(links) >= 0.8 * _letters(words):
+    is_data = holder.marked and tag in ("td", "th")
+    if not is_data and len(links) > (tag in _PROSE) and _letters(links) >= 0.8 * _letters(words):
         return words, "menu", holder
     return words, "prose" if tag in _PROSE else "item" if tag in _ITEMS else "loose", holder
 

@@ -1,22 +1,26 @@
 """Extracting the article of a web page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 A page is a sequence of words and tags. Words score positive and tags negative, by weights that are counted on labelled
-pages, and one linear scan finds the contiguous region with the highest sum.
+pages, and one linear scan finds the contiguous region with the highest sum. The parts of class names and ids are
+counted too: words below a name that hardly ever holds content weigh next to nothing.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxwright.functions.sql import named
 from boxwright.llm.documents import packed, unpacked
-from boxwright.llm.html_blocks import Block, page_blocks
+from boxwright.llm.html_blocks import FURNITURE_NAMES, Block, page_blocks, words_by_name
 from boxwright.llm.plans import bounded_sample
 from boxwright.llm.tasks import text_function
 
-# A kind of token: the zone of the page, and a block's role for a word or its seam for a tag.
+# A kind of token: the zone of the page, and a block's role for a word or its seam for a tag. In place of a zone,
+# "name" goes with a part of a class name or id.
 Feature = tuple[str, str]
 
 # The share of such words and tags that is expected inside the article, before any page has been seen.
@@ -24,6 +28,9 @@ _WORD_PRIORS = {"furniture": 0.01, "menu": 0.02, "heading": 0.9, "prose": 0.95,
 _TAG_PRIORS = {"siblings": 0.998, "titled": 0.99, "alike": 0.75, "nested": 0.8, "apart": 0.02}
 _ZONES = ("inside", "outside", "unmarked")
 _PRIOR_TOKENS = 100
+# A name stands for furniture if less than this share of its words is content. Only the commonest names are learned.
+_FURNITURE_SHARE = 0.2
+_LEARNED_NAMES = 20_000
 
 
 def fit_token_weights(pages: DataFrame, sample_pages: int = 5000, tag_cost: float = 8.0) -> dict[Feature, float]:
@@ -32,15 +39,16 @@ def fit_token_weights(pages: DataFrame, sample_pages: int = 5000, tag_cost: floa
     A page is labelled by its ``main_text`` column, one block per line, where it has one, and otherwise by its own
     markup, such as ``<article>``. Each also counts with that markup hidden, so that pages without any profit.
     A word weighs the share of its kind inside articles. A tag costs up to ``tag_cost`` words, by the share outside.
+    A name weighs the share of the words below it that are content.
     Kinds that no page shows keep a built-in estimate, so an empty table gives usable weights.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, inside = Counter(), Counter()
         for page in (page for batch in batches for page in batch.to_pylist()):
-            for feature, n_tokens, is_content in _labelled(page["html"].decode(errors="replace"), page["main_text"]):
+            for feature, n_tokens, n_content in _labelled(page["html"].decode(errors="replace"), page["main_text"]):
                 seen[feature] += n_tokens
-                inside[feature] += n_tokens * is_content
+                inside[feature] += n_content
         if seen:
             yield pa.record_batch([*zip(*seen), list(seen.values()), list(inside.values())], names=list("abcd"))
 
@@ -50,14 +58,16 @@ def fit_token_weights(pages: DataFrame, sample_pages: int = 5000, tag_cost: floa
     sample = bounded_sample(usable, sample_pages, "html").repartition(cores)
     partial = sample.mapInArrow(counted, "zone string, kind string, seen bigint, inside bigint")
     totals = partial.groupBy("zone", "kind").agg(*named(seen="sum(seen)", inside="sum(inside)"))
-    counts = {(row.zone, row.kind): (row.seen, row.inside) for row in totals.collect()}
+    commonest = totals.orderBy(F.col("zone") == "name", F.desc("seen"), "kind").limit(_LEARNED_NAMES)
+    counts = {(row.zone, row.kind): (row.seen, row.inside) for row in commonest.collect()}
 
     def weight(zone: str, kind: str) -> float:
         seen, inside = counts.get((zone, kind), (0, 0))
         share = (inside + _PRIOR_TOKENS * _prior(zone, kind)) / (seen + _PRIOR_TOKENS)
-        return share if kind in _WORD_PRIORS else -tag_cost * (1 - share)
+        return share if zone == "name" or kind in _WORD_PRIORS else -tag_cost * (1 - share)
 
-    return {(zone, kind): weight(zone, kind) for zone in _ZONES for kind in _WORD_PRIORS | _TAG_PRIORS}
+    expected = [*product(_ZONES, _WORD_PRIORS | _TAG_PRIORS), *product(["name"], FURNITURE_NAMES)]
+    return {feature: weight(*feature) for feature in [*expected, *counts]}
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[Feature, float]) -> DataFrame:
@@ -75,7 +85,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[Feature, float]) -> Dat
 
 
 def main_text(page: str, weights: Mapping[Feature, float]) -> str:
-    blocks = page_blocks(page)
+    blocks = page_blocks(page, lambda part: weights.get(("name", part), 1) < _FURNITURE_SHARE)
     start, end = best_region([n_tokens * weights[feature] for feature, n_tokens in _token_runs(blocks)])
     return "\n".join(block.text for block in blocks[start // 2 : end // 2] if block.readable)
 
@@ -102,7 +112,8 @@ def _token_runs(blocks: Sequence[Block]) -> Iterator[tuple[Feature, int]]:
         was_marked = block.marked
 
 
-def _labelled(page: str, article: str | None) -> Iterator[tuple[Feature, int, bool]]:
+def _labelled(page: str, article: str | None) -> Iterator[tuple[Feature, int, int]]:
+    """Features of a page, each with its tokens and those of them that are content."""
     blocks = page_blocks(page)
     lines = set((article or "").split("\n"))
     content = [block.readable and block.marked if article is None else block.text in lines for block in blocks]
@@ -111,10 +122,13 @@ def _labelled(page: str, article: str | None) -> Iterator[tuple[Feature, int, bo
         labels = [each for at, own in enumerate(content) for each in (places[0] < at <= places[-1], bool(own))]
         hidden = [block._replace(marked=None) for block in blocks]
         for view in [blocks] if blocks == hidden else [blocks, hidden]:
-            yield from ((*run, label) for run, label in zip(_token_runs(view), labels))
+            yield from ((feature, n, n * label) for (feature, n), label in zip(_token_runs(view), labels))
+        yield from ((("name", part), *counts) for part, *counts in words_by_name(blocks, content))
 
 
 def _prior(zone: str, kind: str) -> float:
+    if zone == "name":
+        return 0.01 if kind in FURNITURE_NAMES else 0.9
     if zone == "unmarked" or kind in ("furniture", "menu"):
         return (_WORD_PRIORS | _TAG_PRIORS)[kind]
     return 0.999 if zone == "inside" else 0.01
