@@ -1,13 +1,15 @@
 """Ready-made jobs over a corpus folder. Each runs one operator on a whole table and reports on every row."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwright.filesystem import Location
 from boxwright.functions.sql import named
 from boxwright.llm.conversation_repair import repair_conversations
 from boxwright.llm.decontamination import LeakSettings, benchmark_matches
-from boxwright.llm.documents import Corpus
+from boxwright.llm.documents import SCHEMAS, Corpus
 from boxwright.llm.edit_path import EditCosts
 from boxwright.llm.filter_audit import audit_filters
 from boxwright.llm.language import fit_language_filters, identify_languages
@@ -102,13 +104,17 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_personal_data(spark: SparkSession, data_dir: str, model: SpanModel | None = None) -> DataFrame:
     """Where every document holds personal data. The report gives positions only, so it can be passed around.
 
-    Without a model, one is fitted on the folder's table ``labelled_spans``.
+    Without a model, one is fitted on the folder's table ``labelled_spans``. Where that is missing too, only the
+    strict patterns count.
     """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     corpus = Corpus(spark, data_dir)
+    if not (model or Location(spark, f"{data_dir}/labelled_spans.parquet").exists()):
+        logging.getLogger(__name__).warning("%s holds no labelled_spans, so only the strict patterns count", data_dir)
+        model = fit_span_model(spark.createDataFrame([], SCHEMAS["labelled_spans"]))
     model = model or fit_span_model(corpus.labelled_spans)
     found = redact_personal_data(corpus.documents.select("doc_id", "text"), model)
     counts = {f"n_{kind}": f"bigint(size(filter(base_spans, span -> span.kind = '{kind}')))" for kind, *_ in CERTAIN}

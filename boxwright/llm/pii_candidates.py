@@ -76,6 +76,12 @@ _CUES = {
 _HARMLESS_CUES = (
     r"order|invoice|tracking|serial|isbn|version|commit|checksum|sha|md5|ticket|total|price|date|time|ref\b|sku|\bid\b"
 )
+# Words that stand before "at" in plain sentences, and endings of file names that look like a country's domain.
+_PROSE_BEFORE_AT = (
+    r"\w{3,}(able|ed|ing|ly)|looks?|see|seen|found|sold|is|are|was|were|be|it|us|me|him|her|them|you|more|online|now|"
+    r"here|there|out|up|work|works|shop|buy|visit|site|website|page|docs|details|info|free|today|only|and|or"
+)
+_FILE_ENDINGS = "py|js|ts|md|sh|rb|rs|go|cs|gz|db|html?|php|txt|pdf|json|xml|ya?ml|csv|png|jpe?g"
 
 
 def _count(pattern: str) -> str:
@@ -106,6 +112,11 @@ FEATURES = {
     "slashes": _count("/"),
     "brackets": _count(r"[(\[]"),
     "at_signs": _count("@"),
+    "plain_at": _found("value", " at "),
+    "prose_before_at": _found("value", f"(?i)^({_PROSE_BEFORE_AT}) at "),
+    "bare_word_first": _found("value", r"^\p{L}+ "),
+    "spelled_dot": _found("value", r"[ \[(]dot[ \])]"),
+    "file_ending": _found("value", rf"\.({_FILE_ENDINGS})$"),
     "dialling_prefix": _found("value", r"^\(?[+0]"),
     "date": _found("value", r"^((19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](19|20)\d\d)\b"),
     "domain": _found("value", r"(?i)\b(com|org|net|edu|gov|info|[a-z]{2})$"),
