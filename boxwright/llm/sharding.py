@@ -11,7 +11,7 @@ Karmarkar-Karp differencing is sequential, so it runs on bundles of a bounded nu
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -22,13 +22,16 @@ from boxwright.functions.sql import exprs, literal, named
 from boxwright.llm.differencing import largest_differencing
 from boxwright.llm.documents import ID_ORDER, packed, unpacked
 from boxwright.llm.plans import stored
+from boxwright.plans.limits import Limits
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import OrderedGroups
-from boxwright.plans.shaping import spread
+from boxwright.plans.shaping import spread, task_count
 from boxwright.plans.workspace import release
 
 _SIZE_CLASS = "length(bin(bytes))"
 _N_SIZE_CLASSES = 64
+# A group is numbered by several tasks once it exceeds one task's share of all rows, and has at least this many.
+_WORTH_SPLITTING = 500
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,9 @@ def assign_shards(docs: DataFrame, settings: ShardSettings = ShardSettings()) ->
     places = _with_first_slots(_in_waves(groups, settings))
     release(groups)
 
-    ordered = OrderedGroups.of(rows, ["key"], ["doc", "serial"])
+    limits, fair_share = Limits.of(rows), max(_WORTH_SPLITTING, rows.count() // task_count(rows))
+    limits = replace(limits, window_rows=min(limits.window_rows, fair_share))
+    ordered = OrderedGroups.of(rows, ["key"], ["doc", "serial"], limits)
     placed = ordered.crowds.join(ordered.running_sums(member_no="1").result(), places, by="member_no")
     return unpacked(placed, size="size", shard="shard", slot="first_slot + member_no - 1")
 
