@@ -79,8 +79,8 @@ def read_ranges(ranges: DataFrame, folder: TaskFolder, length: int) -> DataFrame
 
 def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``list_files`` in a folder that tasks can open. A pattern that names nothing at all is an error."""
-    listed = list_files(spark, TaskFolder.at(spark, folder), pattern)
-    if listed.isEmpty() and not Location(spark, folder).glob(pattern):
+    listed, root = list_files(spark, TaskFolder.at(spark, folder), pattern), Location(spark, folder)
+    if listed.isEmpty() and not (root.exists() if pattern == "*" else root.glob(pattern)):
         raise FileNotFoundError(f"{folder} holds no {pattern}")
     return listed
 

@@ -62,7 +62,7 @@ def test_a_folder_that_only_spark_can_open_gives_the_same_rows(spark, tree):
 
 def test_naming_nothing_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
     (tmp_path / "labels").mkdir()
-    assert read_files(spark, str(tmp_path), "labels").isEmpty()
+    assert read_files(spark, str(tmp_path), "labels").isEmpty() and read_files(spark, f"{tmp_path}/labels").isEmpty()
     with pytest.raises(FileNotFoundError, match="lables"):
         read_files(spark, str(tmp_path), "lables")
 
