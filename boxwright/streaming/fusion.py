@@ -1,20 +1,21 @@
 """Fusing logos and OCR words that arrive on separate streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxwright.functions.boxes import BOX
 from boxwright.functions.sql import double, exprs, named
-from boxwright.operators.annotations import on_images
 from boxwright.operators.detections import DETECTION_COLUMNS
 from boxwright.operators.fusion import FusionSettings, logos_from_stored, newest_marks, usable_words, with_fused_class
 from boxwright.operators.overlap import OTHER
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.store import Journal
-from boxwright.streaming.outputs import StreamJob, appended, journalled
+from boxwright.streaming.histories import key_histories
+from boxwright.streaming.outputs import StreamJob, appended, journalled, newest_rows, stamped
 from boxwright.streaming.repeats import without_repeats
-from boxwright.streaming.tables import GrowingTable, UpsertTable
 
 _RESULTS = """image_id bigint, source string, entry bigint, word_id bigint,
               x1 double, y1 double, x2 double, y2 double, class string, prob double"""
@@ -79,30 +80,30 @@ def keep_results_current(
     class_map: DataFrame,
     folder: str,
     settings: FusionSettings = FusionSettings(),
-    n_buckets: int = 16,
+    page_rows: int = 1024,
 ) -> StreamJob:
     """Keep ``results``: each image's merged marks, from the detections of its newest epoch and all its words.
 
-    What has arrived is kept in a table rather than in per-image state, which would put a crowded image in one task.
-    Each batch recomputes the images that it touched, with the batch operators, and replaces only their rows. It reads
-    only those of the ``n_buckets`` hash buckets that hold such an image. A folder must keep its number of buckets.
+    An image's words and confident detections wait in Spark's state store, in pages of about ``page_rows``. Each batch
+    gets the pages of the images that it touched, recomputes those with the batch operators, and writes only their
+    rows. Nothing about any other image is read. A folder must keep its ``page_rows``.
     """
     words = usable_words(ocr_words).select(*_WORD_COLUMNS)
-    events = detections.select(*DETECTION_COLUMNS).unionByName(words, allowMissingColumns=True)
-    journal = Journal(detections.sparkSession, f"{folder}/results")
-    arrivals = GrowingTable(journal, "arrivals", events.schema, ["image_id"], n_buckets=n_buckets)
-    results = UpsertTable(journal, "changes", StructType.fromDDL(_RESULTS), ["image_id"], n_buckets=n_buckets)
+    arrivals = detections.select(*DETECTION_COLUMNS).unionByName(words, allowMissingColumns=True)
+    # Of the detections that are not confident, all that matters is each image's highest epoch.
+    matters = f"word_id IS NOT NULL OR score > {double(settings.confidence)}"
+    item = f"IF({matters}, struct({', '.join(arrivals.drop('image_id').columns)}), NULL)"
+    events = arrivals.select("image_id", *named(item=item, version="epoch"))
+    first, pages = key_histories(events, "image_id", f"{folder}/arrivals", page_rows)
 
     def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        touched = materialize(batch.groupBy("image_id").agg(*named(epoch="max(epoch)")))
-        # Of the detections that are not confident, all that matters is each image's highest epoch.
-        relevant = batch.where(f"word_id IS NOT NULL OR score > {double(settings.confidence)}")
-        new = relevant.unionByName(touched, allowMissingColumns=True)
-        # Where ids rise with time, this range lets the scan skip all files but the recent ones.
-        *ids, buckets = touched.selectExpr("min(image_id)", "max(image_id)", f"collect_set({arrivals.bucket})").first()
-        earlier = arrivals.read(buckets).where(F.col("image_id").between(*ids))
-        known = materialize(new.unionByName(on_images(earlier, touched)))
-        marks = newest_marks(known, known.where("word_id IS NOT NULL"), class_map, settings)
-        return arrivals.additions(new, number) | results.changes(marks, number, touched)
+        batch = materialize(batch)
+        touched = batch.where("page = 0").selectExpr("image_id", "version AS epoch")
+        remembered = batch.selectExpr("image_id", "inline(items)")
+        known = materialize(remembered.unionByName(touched, allowMissingColumns=True))
+        marks = newest_marks(known, known.where("word_id IS NOT NULL"), class_map, settings).select(*schema.names)
+        return {"changes": stamped(marks, number), "touched": stamped(touched.select("image_id"), number)}
 
-    return StreamJob([journalled(events, journal, refresh)], {"results": results.read})
+    journal, schema = Journal(detections.sparkSession, f"{folder}/results"), StructType.fromDDL(_RESULTS)
+    results = partial(newest_rows, journal, "changes", schema, ["image_id"], "touched")
+    return StreamJob([first], {"results": results}, [journalled(pages, journal, refresh).outputMode("update")])

@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxwright.functions.sql import exprs, named
+from boxwright.operators.annotations import on_images
 from boxwright.operators.classes import with_class_names, with_known_label
 from boxwright.operators.detections import scoring_above
 from boxwright.operators.matching import true_boxes
-from boxwright.operators.overlap import best_overlap, busy_images, crowded_with_boxes
+from boxwright.operators.overlap import best_overlap, busy_images
+from boxwright.plans.lookups import lookup_table
 from boxwright.plans.workspace import materialize
-from boxwright.sinks.store import Journal
-from boxwright.streaming.outputs import StreamJob, journalled, upserted
+from boxwright.sinks.store import Journal, Store
+from boxwright.streaming.outputs import StreamJob, journalled, relayed, upserted
 from boxwright.streaming.repeats import without_repeats
-from boxwright.streaming.tables import GrowingTable
 
 _FIGURES = """epoch int, label bigint, n_detections bigint, n_found bigint, n_truth bigint,
               precision double, recall double"""
+_FINDINGS = "epoch int, label bigint, ann_id bigint, n_detections bigint"
 
 
 def count_logos(
@@ -47,34 +49,38 @@ def track_precision_and_recall(
 ) -> StreamJob:
     """Keep ``figures``: per epoch and class, the confident detections and the distinct true boxes that they found.
 
-    A batch adds its own counts to the last figures, so old detections are never matched again.
+    The first run stores the true boxes and their counts in the folder, and the figures refer to those from then on.
+    A batch is matched with the true boxes of its own images. Spark's state store holds the counts and the boxes that
+    were found, so old detections are never read again.
     """
-    truth = true_boxes(annotations, class_map)
-    truth_counts = truth.groupBy("label").agg(*named(n_truth="count(*)"))
-    crowds = crowded_with_boxes(annotations)
-    journal = Journal(detections.sparkSession, f"{folder}/evaluation")
-    found = GrowingTable(journal, "found", StructType.fromDDL("epoch int, ann_id bigint"), ["epoch", "ann_id"])
+    spark, boxes = detections.sparkSession, true_boxes(annotations, class_map)
 
-    def refresh(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+    def truth_tables() -> dict[str, DataFrame]:
+        by_image = boxes.repartitionByRange("image_id", "ann_id").sortWithinPartitions("image_id")
+        return {"boxes": by_image, "counts": boxes.groupBy("label").agg(*named(n_truth="count(*)"))}
+
+    truth = Store(spark, f"{folder}/truth").build_once(truth_tables)
+
+    def match(batch: DataFrame) -> DataFrame:
         # The batch is counted and then joined, and that of a stateful stream must be read only once.
         batch = materialize(batch)
-        picks = best_overlap(
-            batch, truth, ["det_id"], iou_threshold, same_label=True, crowds=crowds, busy=busy_images(batch)
-        )
-        per_box = materialize(picks.groupBy("epoch", "label", "ann_id").agg(*named(n_detections="count(*)")))
-        hit = per_box.where("ann_id IS NOT NULL").select("epoch", "label", "ann_id")
-        newly_found = hit.join(found.read(), found.keys, "left_anti")
-        totals = (
-            journal.read_last("figures", _FIGURES)
-            .unionByName(per_box, allowMissingColumns=True)
-            .unionByName(newly_found.withColumns(exprs(n_found="1L")), allowMissingColumns=True)
-            .groupBy("epoch", "label")
-            .agg(*named(n_detections="sum(n_detections)", n_found="sum(n_found)"))
-        )
-        figures = totals.join(truth_counts, "label", "left").fillna(0)
+        # Where ids rise with time, this range lets the scan skip all files but a few.
+        in_range = F.col("image_id").between(*batch.selectExpr("min(image_id)", "max(image_id)").first())
+        nearby = on_images(truth.read("boxes").where(in_range), lookup_table(batch.select("image_id").distinct()))
+        picks = best_overlap(batch, nearby, ["det_id"], iou_threshold, same_label=True, busy=busy_images(batch))
+        return picks.groupBy("epoch", "label", "ann_id").agg(*named(n_detections="count(*)"))
+
+    def report(totals: DataFrame, _: int) -> dict[str, DataFrame]:
+        figures = totals.join(truth.read("counts"), "label", "left").fillna(0)
         shares = exprs(precision="n_found / n_detections", recall="try_divide(n_found, n_truth)")
-        return {"figures": figures.withColumns(shares), **found.additions(newly_found, number)}
+        return {"figures": figures.withColumns(shares)}
 
     confident = with_known_label(scoring_above(detections, confidence), class_map)
-    writer = journalled(without_repeats(confident, "det_id", "scored_at", lateness), journal, refresh)
-    return StreamJob([writer], {"figures": lambda: journal.read_last("figures", _FIGURES)})
+    distinct = without_repeats(confident, "det_id", "scored_at", lateness)
+    matcher, findings = relayed(distinct, f"{folder}/findings", match, StructType.fromDDL(_FINDINGS))
+    first_finds = findings.where("ann_id IS NOT NULL").drop("n_detections").dropDuplicates()
+    both = findings.drop("ann_id").unionByName(first_finds, allowMissingColumns=True)
+    totals = both.groupBy("epoch", "label").agg(*named(n_detections="sum(n_detections)", n_found="count(ann_id)"))
+    journal = Journal(spark, f"{folder}/evaluation")
+    reporter = journalled(totals, journal, report).outputMode("complete")
+    return StreamJob([matcher], {"figures": lambda: journal.read_last("figures", _FIGURES)}, [reporter])

@@ -13,10 +13,11 @@ from boxwright.operators.fusion import fuse_ocr, logos_from_stored
 from boxwright.sinks.store import Journal
 from boxwright.sources.tables import SCHEMAS, Tables
 from boxwright.streaming.fusion import keep_results_current, pair_logos_and_words
+from boxwright.streaming.histories import key_histories
 from boxwright.streaming.ingestion import ingest_lines
 from boxwright.streaming.monitoring import count_logos, track_precision_and_recall
+from boxwright.streaming.outputs import StreamJob, journalled, newest_rows, stamped
 from boxwright.streaming.replay import replay
-from boxwright.streaming.tables import BUCKET, GrowingTable, UpsertTable
 from tests.support import NOON, arrow_table, assert_same_rows, frame, sql_result, tuples
 
 HERE, THERE = (0, 0, 9, 9), (50, 50, 59, 59)
@@ -113,33 +114,68 @@ def test_lines_go_to_the_boxes_or_the_quarantine_while_the_job_runs(session, cla
     assert tuples(job.read("index"), "path", "n_boxes") == [("a.jpg", 1), ("b.jpg", 0)]
 
 
-def test_readers_start_at_the_last_snapshot(session, tmp_path):
+def test_each_key_has_the_rows_of_the_last_batch_that_touched_it(session, tmp_path):
     journal, schema = Journal(session, str(tmp_path)), "key int, value string"
-    current = UpsertTable(journal, "current", StructType.fromDDL(schema), ["key"], snapshot_every=2)
-    everything = GrowingTable(journal, "everything", StructType.fromDDL(schema), ["key"], snapshot_every=2)
+    current = partial(newest_rows, journal, "rows", StructType.fromDDL(schema), ["key"], "touched")
+    assert tuples(current()) == []
     batches = [([(1, "a"), (2, "a"), (3, "a")], [1, 2, 3]), ([(1, "b"), (1, "c")], [1]), ([], [2]), ([(4, "d")], [4])]
     for number, (values, keys) in enumerate(batches):
         rows, touched = frame(session, schema, values), frame(session, "key int", zip(keys))
-        journal.entry(number).replace(current.changes(rows, number, touched) | everything.additions(rows, number))
-    assert tuples(current.read()) == [(1, "b"), (1, "c"), (3, "a"), (4, "d")]
-    assert tuples(everything.read()) == sorted(row for values, _ in batches for row in values)
-    for table in (current, everything):
-        assert all("entry_2" in file or "entry_3" in file for file in table.read().inputFiles())
+        journal.entry(number).replace({"rows": stamped(rows, number), "touched": stamped(touched, number)})
+    assert tuples(current()) == [(1, "b"), (1, "c"), (3, "a"), (4, "d")]
 
 
 @pytest.mark.background
-def test_buckets_are_read_alone_and_rewritten_in_turn(spark, tmp_path):
-    journal, schema = Journal(spark, str(tmp_path)), StructType.fromDDL("key bigint, value int")
-    current = UpsertTable(journal, "current", schema, ["key"], snapshot_every=2, n_buckets=2)
-    everything = GrowingTable(journal, "everything", schema, ["key"], snapshot_every=2, n_buckets=2)
-    for number in range(4):
-        rows = spark.range(10 * number, 10 * number + 15).selectExpr("id AS key", f"{number} AS value")
-        tables = current.changes(rows, number) | everything.additions(rows, number)
-        journal.entry(number).replace(tables, [BUCKET])
-    assert tuples(current.read()) == [(key, min(3, key // 10)) for key in range(45)]
-    assert everything.read().count() == 60 > journal.entry(3).current().read("everything").count()
-    assert tuples(everything.read([1])) == tuples(everything.read().where(f"{everything.bucket} = 1"))
-    assert all(f"entry_3/v00001/everything/{BUCKET}=1/" in file for file in everything.read([1]).inputFiles())
+def test_a_hot_key_is_kept_in_pages_and_only_touched_keys_come_back(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "detections")
+    events = inbox.stream.selectExpr("image_id", "IF(score > 0.5, det_id, NULL) AS item", "epoch AS version")
+    first, pages = key_histories(events, "image_id", str(tmp_path / "relay"), page_rows=100)
+    journal = Journal(spark, str(tmp_path / "pages"))
+    job = StreamJob([first], {}, [journalled(pages, journal, lambda batch, _: {"pages": batch}).outputMode("update")])
+    hot = [*range(450), *[7] * 500]
+    inbox.deliver(*map(detection, hot), detection(1000, image_id=2), detection(1001, image_id=3))
+    job.catch_up()
+    inbox.deliver(detection(450), *(detection(n, image_id=n, epoch=2, score=0.1) for n in (3, 4)))
+    job.catch_up()
+
+    last = journal.read_last("pages", pages.schema)
+    assert tuples(last.where("image_id > 1")) == [(3, 0, 2, [1001]), (4, 0, 2, [])]
+    of_hot_key = [items for (items,) in tuples(last.where("image_id = 1"), "items")]
+    assert sorted(item for items in of_hot_key for item in items) == sorted([*hot, 450])
+    assert len(of_hot_key) == 10 and max(map(len, of_hot_key)) < 170
+
+
+@pytest.mark.background
+def test_results_survive_a_crash_of_either_query_and_reread_no_arrival(spark, tmp_path):
+    logos, words = Inbox(spark, tmp_path, "detections"), Inbox(spark, tmp_path, "ocr_words")
+    classes = frame(spark, "class_map", [("Acme", 0, 1, 1)])
+    job = keep_results_current(logos.stream, words.stream, classes, str(tmp_path / "out"), page_rows=1)
+    logos.deliver(detection(1), detection(2, score=0.8), detection(3, place=THERE))
+    job.catch_up()
+    for record in tmp_path.glob("out/*_checkpoint/commits/*"):
+        record.unlink()
+    job.catch_up()
+    # Spoilt on purpose: a batch that opened these files again would fail.
+    for earlier in [*logos.folder.glob("*.parquet"), *tmp_path.glob("out/arrivals/*/*.parquet")]:
+        earlier.write_bytes(b"spoilt")
+    words.deliver((7, 1, *HERE, 80, "x", NOON))
+    job.catch_up()
+    assert tuples(job.read("results"), "entry", "source") == [(1, "pair"), (3, "logo")]
+
+
+@pytest.mark.background
+def test_a_box_is_found_once_per_epoch_and_earlier_findings_are_not_reread(spark, tmp_path):
+    inbox, classes = Inbox(spark, tmp_path, "detections"), frame(spark, "class_map", [("Acme", 0, 1, 1)])
+    truth = frame(spark, "annotations", [(1, 1, 0, *HERE), (2, 1, 0, *THERE)])
+    job = track_precision_and_recall(inbox.stream, truth, classes, str(tmp_path / "out"), lateness="1 day")
+    inbox.deliver(detection(1))
+    job.catch_up()
+    # Spoilt on purpose: a batch that opened these files again would fail.
+    for earlier in tmp_path.glob("out/findings/*/*.parquet"):
+        earlier.write_bytes(b"spoilt")
+    inbox.deliver(detection(2), detection(3, epoch=2), detection(4, place=THERE, at=LONG_AGO))
+    job.catch_up()
+    assert tuples(job.read("figures")) == [(1, 0, 2, 1, 2, 0.5, 0.5), (2, 0, 1, 1, 2, 1.0, 0.5)]
 
 
 @pytest.mark.background
