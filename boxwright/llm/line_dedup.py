@@ -24,6 +24,7 @@ from boxwright.llm.set_join import (
     TOKEN_BITS,
     candidate_pairs,
     least_token,
+    prefix_postings,
     sketch_lines,
     word_rarity,
 )
@@ -44,12 +45,14 @@ class LineSettings:
     Attributes:
         threshold: The Jaccard similarity from which two lines match.
         first_candidates: Candidates per prefix word that a line tries in the first pass.
-        lane_lines: A word in the prefix of more lines is split into lanes of about this size.
+        lane_lines: A word or pair of words in the prefix of more lines is split into lanes of about this size.
+        pair_lines: A word in the prefix of more lines brings together only those that share a second word.
     """
 
     threshold: float = 0.8
     first_candidates: int = 3
     lane_lines: int = 100_000
+    pair_lines: int = 4096
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -91,12 +94,13 @@ class _LineJoin:
     def __init__(self, docs: DataFrame, settings: LineSettings) -> None:
         self.texts, self.settings = keyed_texts(docs).drop("doc_id"), settings
         self.sketches = stored(self._distinct_sketches())
-        common = _postings(self.sketches).where(f"token >= {least_token(settings.lane_lines)}")
-        self.crowds = Crowds.find(common, ["token"], settings.lane_lines)
+        words = prefix_postings(self.sketches, settings.ratio)
+        self.frequent = _crowded_tokens(words, min(settings.pair_lines, settings.lane_lines))
+        self.crowds = self.frequent and _crowded_tokens(self._postings(self.sketches), settings.lane_lines)
 
     def matched_lines(self) -> DataFrame:
         """The lines that match an earlier one."""
-        postings = self._with_lanes(_postings(self.sketches))
+        postings = self._with_lanes(self._postings(self.sketches))
         in_own_lane = postings.selectExpr("*", f"pmod({_LINE_HASH}, lanes) AS lane", "true AS seeks")
         candidates = self._candidates(in_own_lane, self.settings.first_candidates)
         matched = self._verified(candidates)
@@ -105,7 +109,7 @@ class _LineJoin:
         undecided, any_undecided = measured(unfinished.distinct().join(matched, LINE, "left_anti"))
         if not any_undecided:
             return matched
-        seekers = stored(_postings(self.sketches.join(undecided, LINE, "left_semi")))
+        seekers = stored(self._postings(self.sketches.join(undecided, LINE, "left_semi")))
         return matched.unionByName(self._verified(self._candidates(self._grid(seekers, postings), None)))
 
     def _distinct_sketches(self) -> DataFrame:
@@ -115,6 +119,9 @@ class _LineJoin:
         first = f"min(({', '.join(sketches.drop('digest', 'second_digest').columns)}))"
         return sketches.groupBy("digest", "second_digest").agg(*named(first=first)).select("first.*")
 
+    def _postings(self, sketches: DataFrame) -> DataFrame:
+        return prefix_postings(sketches, self.settings.ratio, self.frequent.groups)
+
     def _with_lanes(self, postings: DataFrame) -> DataFrame:
         """Add the number of ``lanes`` over which the lines with that token are spread."""
         if not self.crowds:
@@ -168,5 +175,5 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.selectExpr(*KEY, "posexplode(split(text, '\\n')) AS (line_no, text)")
 
 
-def _postings(sketches: DataFrame) -> DataFrame:
-    return sketches.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
+def _crowded_tokens(postings: DataFrame, n_lines: int) -> Crowds:
+    return Crowds.find(postings.where(f"token >= {least_token(n_lines)}"), ["token"], n_lines)

@@ -3,8 +3,12 @@
 A line is the set of its words, ordered from the rarest in the corpus to the commonest. Two similar lines must share a
 word within short prefixes of that order, have similar sizes, and have enough words left behind the shared one. A
 bitmap of each set bounds the number of words in which two differ. None of these filters rejects a similar pair.
+
+A word that stands in very many prefixes tells little. But the second word that two similar lines share lies at most
+one place beyond those prefixes, so such a word is indexed in pairs with each later one (Wang, Li and Feng, 2012).
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -12,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from boxwright.functions.sql import ceil_div
 from boxwright.llm.arrays import SPACED_WORDS, changes, expanded, word_hashes
 from boxwright.llm.tasks import sum_over_texts
 
@@ -26,6 +31,8 @@ _STEPS_PER_DOUBLING = 6
 _HASH_BITS = 36
 TOKEN_BITS = 8 + _HASH_BITS
 _PAIRS_AT_ONCE = 2**18
+# The word pairs of a prefix grow with the square of its length, so longer prefixes are indexed by single words.
+_LONGEST_PAIRED_PREFIX = 16
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -43,7 +50,7 @@ def least_token(count: int) -> int:
 
 
 def sketch_lines(lines: Sequence[bytes], rarity: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, dict]:
-    """The numbers of the lines that have a word, and their columns in ``SKETCH_SCHEMA``."""
+    """The numbers of the lines that have a word, and their ``SKETCH_SCHEMA``. A prefix has one word to spare."""
     hashes, counts = word_hashes(lines, SPACED_WORDS)
     tokens = rarity[_counters(hashes)].astype(np.uint64) << _HASH_BITS | hashes & (2**_HASH_BITS - 1)
     in_order = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint64) << TOKEN_BITS, counts) | tokens)
@@ -53,7 +60,7 @@ def sketch_lines(lines: Sequence[bytes], rarity: np.ndarray, threshold: Fraction
 
     bits, high = 1 << (tokens & 63), tokens >> 6 & 1
     high_bitmaps = np.bitwise_xor.reduceat(bits * high, firsts)
-    lengths = sizes + 1 - _rounded_up(sizes, threshold)
+    lengths = np.minimum(sizes, sizes + 2 - _rounded_up(sizes, threshold))
     owners, places = expanded(lengths)
     prefixes = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), tokens[firsts[owners] + places])
     return np.flatnonzero(counts), {
@@ -64,6 +71,30 @@ def sketch_lines(lines: Sequence[bytes], rarity: np.ndarray, threshold: Fraction
     }
 
 
+def prefix_postings(sketches: DataFrame, threshold: Fraction, frequent: DataFrame | None = None) -> DataFrame:
+    """Each sketch once for every ``token`` under which it meets others. Any two similar lines share a token.
+
+    A token is a word of the prefix or, for the words listed in ``frequent``, a pair of that and a later word. Lines
+    that share nothing before it have at most ``size - position`` words in common.
+    """
+    least_shared = ceil_div(f"bigint(size) * {threshold.numerator}", threshold.denominator)
+    prefix = f"slice(prefix, 1, int(size + 1 - ({least_shared})))"
+    words = sketches.selectExpr("*", f"posexplode({prefix}) AS (position, token)")
+    if frequent is None:
+        return words.drop("prefix")
+
+    # Lines up to this size meet under pairs. Those that could match a longer one, or by one word, need the word too.
+    most_words = math.ceil(_LONGEST_PAIRED_PREFIX / (1 - threshold)) - 1 if threshold < 1 else 2**31
+    alone = f"is_frequent IS NULL OR {least_shared} = 1 OR size >= {math.ceil((most_words + 1) * threshold)}"
+    n_later = f"IF(is_frequent AND size <= {most_words}, size(prefix) - position - 1, 0)"
+    marked = words.join(frequent.selectExpr("token", "true AS is_frequent"), "token", "left")
+    return marked.selectExpr("*", f"explode(sequence(IF({alone}, 0, 1), {n_later})) AS ahead").selectExpr(
+        *sketches.drop("prefix").columns,
+        "position + greatest(0, ahead - 1) AS position",
+        f"IF(ahead = 0, token, token ^ (xxhash64(token, prefix[position + ahead]) & {2**_HASH_BITS - 1})) AS token",
+    )
+
+
 def candidate_pairs(
     postings: pa.RecordBatch, groups: np.ndarray, threshold: Fraction, enough: int | None
 ) -> Iterator[dict]:

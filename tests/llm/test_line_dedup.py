@@ -1,12 +1,16 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from boxwright.llm import jobs
 from boxwright.llm.line_dedup import LineSettings, remove_repeated_lines
+from boxwright.llm.set_join import prefix_postings, sketch_lines
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, kept_intact, prose, unruly
-from tests.support import stored_rows
+from tests.support import stored_rows, tuples
 
 
 def plain_dedup(texts, threshold=Fraction(4, 5)):
@@ -48,6 +52,38 @@ def test_split_tokens_and_cut_candidates_lose_no_match(cramped, threshold, lane_
     assert cleaned(remove_repeated_lines(documents(cramped, texts), settings)) == [*plain_dedup(texts, settings.ratio)]
 
 
+def postings_by_words_and_by_pairs(spark, lines, threshold):
+    numbers, columns = sketch_lines([line.encode() for line in lines], np.zeros(2**22, np.uint8), threshold)
+    sketches = spark.createDataFrame(pa.table({"line_no": numbers, **columns}))
+    words = prefix_postings(sketches, threshold)
+    return words, prefix_postings(sketches, threshold, words.select("token").distinct())
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_similar_lines_of_all_sizes_meet_when_every_word_is_frequent(spark, threshold):
+    chance, vocabulary = random.Random(0), [f"w{n}" for n in range(130)]
+    sets = [set(chance.sample(vocabulary[: size + spare], size)) for size in range(1, 110) for spare in (0, 0, 2, 9)]
+    _, paired = postings_by_words_and_by_pairs(spark, map(" ".join, sets), threshold)
+    room = [{} for _ in sets]
+    for line_no, token, size, position in tuples(paired, "line_no", "token", "size", "position"):
+        room[line_no][token] = size - position
+    for (a, room_a), (b, room_b) in combinations(zip(sets, room), 2):
+        if len(a & b) >= threshold * len(a | b):
+            assert any(min(room_a[token], room_b[token]) >= len(a & b) for token in room_a.keys() & room_b.keys())
+
+
+@pytest.mark.background
+def test_unlike_lines_that_share_one_word_are_not_compared(spark):
+    def comparisons(n_lines):
+        lines = [f"shared a{n} b{n} c{n} d{n}" for n in range(n_lines)]
+        tables = postings_by_words_and_by_pairs(spark, lines, Fraction(4, 5))
+        return [table.groupBy("token").count().selectExpr("sum(count * count)").first()[0] for table in tables]
+
+    (by_words, by_pairs), (doubled_by_words, doubled_by_pairs) = comparisons(4000), comparisons(8000)
+    assert doubled_by_words > 3 * by_words and doubled_by_pairs == 2 * by_pairs
+
+
 @pytest.mark.background
 def test_unruly_and_empty_tables(spark):
     rows = kept_intact(remove_repeated_lines(unruly(spark)))
