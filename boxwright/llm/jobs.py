@@ -97,7 +97,7 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic measures of every document, and whether it passes the standard rules."""
     docs = Corpus(spark, data_dir).documents.select("doc_id", "text")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = apply_cascade(docs, plan_cascade(docs), report=measures)
+    judged = apply_cascade(docs, plan_cascade(docs, report=measures), report=measures)
     return judged.selectExpr("doc_id", *measures, f"{breaks_any(BASE_RULES)} AS base_failed", "kept")
 
 

@@ -87,18 +87,25 @@ class Step:
     cost: float
 
 
-def plan_cascade(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_documents: int = 2000) -> list[Step]:
-    """Time and count the rules on a hashed sample of at most ``sample_documents``, and put them in order."""
-    sample = stored(bounded_sample(docs.select("text"), sample_documents, "text"))
+def plan_cascade(
+    docs: DataFrame, rules: Mapping[str, str] = RULES, sample_documents: int = 2000, report: Sequence[str] = ()
+) -> list[Step]:
+    """Time and count the rules on a hashed sample of at most ``sample_documents``, and put them in order.
+
+    The measures that ``apply_cascade`` will ``report`` are computed for every row anyway, so they cost no rule anything.
+    """
+    drawn = _with_words(bounded_sample(docs.select("text"), sample_documents, "text"))
+    sample = stored(drawn.select("text", "words", *named(**_formulas(report))))
 
     def seconds(condition: str) -> float:
         started = time.perf_counter()
-        _with_words(sample).selectExpr(f"count_if({_spelled_out(condition)})").collect()
+        sample.selectExpr(f"count_if({_spelled_out(condition, report)})", "count(text)", "sum(size(words))").collect()
         return time.perf_counter() - started
 
-    verdicts = ", ".join(f"coalesce({_spelled_out(condition)}, false)" for condition in rules.values())
-    patterns = _with_words(sample).selectExpr(f"array({verdicts}) AS verdicts").groupBy("verdicts").count().collect()
-    overhead = seconds("{n_words} < 0")
+    verdicts = ", ".join(f"coalesce({_spelled_out(condition, report)}, false)" for condition in rules.values())
+    patterns = sample.selectExpr(f"array({verdicts}) AS verdicts").groupBy("verdicts").count().collect()
+    # The first run also pays for compiling the scan.
+    overhead = min(seconds("false") for _ in range(2))
     costs = {name: max(_TIMER_RESOLUTION, seconds(condition) - overhead) for name, condition in rules.items()}
     release(sample)
     outcomes = [({name for name, fails in zip(rules, row.verdicts) if fails}, row["count"]) for row in patterns]
@@ -129,7 +136,7 @@ def apply_cascade(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str
     Other measures are computed only for the documents that reach a rule which needs them. A null text counts as an
     empty one, and a condition that is null rejects nothing.
     """
-    measured = computed_once(_with_words(docs), **{name: f"bigint({MEASURES[name]})" for name in report})
+    measured = computed_once(_with_words(docs), **_formulas(report))
     branches = " ".join(f"WHEN {_spelled_out(step.condition, report)} THEN {literal(step.name)}" for step in cascade)
     judged = computed_once(measured, rejected_by=f"CASE {branches} END" if cascade else "string(NULL)")
     return unpacked(judged, **{name: name for name in report}, rejected_by="rejected_by", kept="rejected_by IS NULL")
@@ -145,6 +152,10 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return computed_once(texts, words=f"regexp_extract_all(text, {WORD}, 0)")
 
 
+def _formulas(measures: Sequence[str]) -> dict[str, str]:
+    return {name: f"bigint({MEASURES[name]})" for name in measures}
+
+
 def _spelled_out(condition: str, columns: Sequence[str] = ()) -> str:
     for name, formula in MEASURES.items():
         condition = condition.replace(f"{{{name}}}", name if name in columns else f"bigint({formula})")

@@ -57,6 +57,13 @@ def test_planning_puts_the_rejecting_rule_first_and_later_rules_are_not_evaluate
     assert tuples(apply_cascade(docs, cascade), "rejected_by") == [("short",)] * 3 + [(None,)]
 
 
+def test_a_measure_that_is_reported_anyway_is_not_charged_to_its_rule(spark):
+    docs = documents(spark, [f"{prose(seed, 500)} " * 4 for seed in range(150)])
+    rule = {"repeated_phrases": RULES["repeated_phrases"]}
+    (alone,), (reported,) = (plan_cascade(docs, rule, report=names) for names in ((), ["n_repeat_words"]))
+    assert alone.selectivity == reported.selectivity == 1 and reported.cost < alone.cost
+
+
 @pytest.mark.background
 def test_each_rule_rejects_its_kind_of_junk(spark):
     good, lines = prose(0, 120), [prose(seed, 12) for seed in range(8)]
