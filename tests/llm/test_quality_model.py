@@ -1,9 +1,11 @@
+import math
 import random
 
+import numpy as np
 import pytest
 
 from boxwright.llm import jobs
-from boxwright.llm.quality_model import QualitySettings, fit_quality_model, grade_documents
+from boxwright.llm.quality_model import QualitySettings, fit_quality_model, grade_documents, text_features
 from tests.llm.support import ODD_TEXTS, by_id, documents, kept_intact, prose, unruly, write_corpus
 from tests.support import frame, stored_rows, tuples
 
@@ -33,6 +35,41 @@ def test_grades_are_recovered_in_order(spark):
     assert grade_documents(docs.limit(0), model, 2).count() == 0
 
 
+def plain_chances(score, thresholds):
+    """The chance of each grade, straight from the definition of the cumulative logit."""
+    up_to = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in thresholds), 1]
+    return [high - low for low, high in zip(up_to, up_to[1:])]
+
+
+@pytest.mark.background
+def test_the_fit_is_a_peak_of_the_plain_likelihood_and_grades_follow_from_it(spark):
+    chance = random.Random(0)
+    # Made-up ratings: the marker word tells the grade only roughly, so the likelihood has a finite peak.
+    levels = [n % 4 for n in range(600)]
+    texts = [" ".join(["spam"] * (4 - level) + ["fine"] * (1 + level) + [f"{n:04}"]) for n, level in enumerate(levels)]
+    ranks = [min(3, max(0, round(chance.gauss(level, 1)))) for level in levels]
+    rated = frame(spark, "text string, grade int", [(text, GRADES[rank]) for text, rank in zip(texts, ranks)])
+    model = fit_quality_model(rated, QualitySettings(penalty=0, steps=1000))
+
+    used, cells = np.flatnonzero(model.weights).tolist(), [{} for _ in texts]
+    for owner, feature, value in zip(*text_features([text.encode() for text in texts], 20)):
+        cells[owner][feature] = value
+
+    def chances(parameters):
+        scores = (sum(row.get(feature, 0) * weight for feature, weight in zip(used, parameters)) for row in cells)
+        return [plain_chances(score, parameters[len(used) :]) for score in scores]
+
+    def log_likelihood(parameters):
+        return sum(math.log(of_text[rank]) for of_text, rank in zip(chances(parameters), ranks))
+
+    fitted = np.array([*model.weights[used], *model.thresholds], float)
+    nudges = 0.02 * np.vstack([np.eye(len(fitted)), -np.eye(len(fitted))])
+    assert used and max(log_likelihood(fitted + nudge) for nudge in nudges) < log_likelihood(fitted)
+    for row, of_text in zip(by_id(grade_documents(documents(spark, texts), model, 3)), chances(fitted), strict=True):
+        assert row["expected_grade"] == pytest.approx(np.dot(GRADES, of_text))
+        assert row["tail_probability"] == pytest.approx(sum(of_text[2:]))
+
+
 @pytest.mark.background
 def test_one_grade_or_none(spark):
     for rated, expected in [([], (None, None, True)), ([("a", 1), ("b", 1)], (1, 0, False))]:
