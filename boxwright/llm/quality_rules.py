@@ -92,7 +92,7 @@ def plan_cascade(
 ) -> list[Step]:
     """Time and count the rules on a hashed sample of at most ``sample_documents``, and put them in order.
 
-    The measures that ``apply_cascade`` will ``report`` are computed for every row anyway, so they cost no rule anything.
+    The measures that ``apply_cascade`` will ``report`` are computed for every row anyway, so no rule pays for them.
     """
     drawn = _with_words(bounded_sample(docs.select("text"), sample_documents, "text"))
     sample = stored(drawn.select("text", "words", *named(**_formulas(report))))

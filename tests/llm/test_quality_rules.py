@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from boxwright.llm import jobs
-from boxwright.llm.quality_rules import RULES, Step, apply_cascade, order_rules, plan_cascade
+from boxwright.llm.quality_rules import MEASURES, RULES, Step, apply_cascade, order_rules, plan_cascade
 from tests.llm.support import (
     ODD_TEXTS,
     WORD,
@@ -57,11 +57,13 @@ def test_planning_puts_the_rejecting_rule_first_and_later_rules_are_not_evaluate
     assert tuples(apply_cascade(docs, cascade), "rejected_by") == [("short",)] * 3 + [(None,)]
 
 
-def test_a_measure_that_is_reported_anyway_is_not_charged_to_its_rule(spark):
-    docs = documents(spark, [f"{prose(seed, 500)} " * 4 for seed in range(150)])
-    rule = {"repeated_phrases": RULES["repeated_phrases"]}
-    (alone,), (reported,) = (plan_cascade(docs, rule, report=names) for names in ((), ["n_repeat_words"]))
-    assert alone.selectivity == reported.selectivity == 1 and reported.cost < alone.cost
+def test_a_measure_that_is_reported_anyway_is_not_computed_while_its_rule_is_timed(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted_length", lambda text: calls.add(1) or len(text), "int")
+    monkeypatch.setattr("boxwright.llm.quality_rules.MEASURES", MEASURES | {"n_chars": "counted_length(text)"})
+    docs = documents(spark, ["a", "b", "c", "d e f"])
+    [step] = plan_cascade(docs, {"short": "{n_chars} < 2"}, report=["n_chars"])
+    assert (step.selectivity, calls.value) == (0.75, 4)
 
 
 @pytest.mark.background
