@@ -8,7 +8,7 @@ from boxwright.operators.models import colour_model
 from boxwright.plans.workspace import fresh_folder, materialize
 from boxwright.sources.csv_format import accepted_classes, parse_class_file
 from boxwright.sources.tables import Tables
-from boxwright.streaming.fusion import keep_results_current, pair_logos_and_words
+from boxwright.streaming.fusion import find_piles, keep_results_current, pair_logos_and_words
 from boxwright.streaming.ingestion import ingest_lines, score_files
 from boxwright.streaming.monitoring import count_logos, track_precision_and_recall
 from boxwright.streaming.replay import replay
@@ -46,7 +46,9 @@ def stream_evaluation(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_fuse_ocr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair logos and OCR words that arrive on two streams within an hour of each other."""
     tables, folder = Tables(spark, data_dir), output or fresh_folder(spark, "pair-stream")
-    job = partial(pair_logos_and_words, class_map=tables.class_map, folder=folder)
+    # All that will arrive is stored already, so its piles are known and no other place needs lanes.
+    piles = find_piles(tables.detections, tables.ocr_words, tables.class_map)
+    job = partial(pair_logos_and_words, class_map=tables.class_map, folder=folder, lanes=1, piles=piles)
     return replay({"detections": tables.detections, "ocr_words": tables.ocr_words}, job, folder).read("pairs")
 
 

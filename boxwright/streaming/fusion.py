@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxwright.functions.boxes import BOX
-from boxwright.functions.sql import double, exprs, named
+from boxwright.functions.sql import ceil_div, double, exprs, named
 from boxwright.operators.detections import DETECTION_COLUMNS
 from boxwright.operators.fusion import FusionSettings, logos_from_stored, newest_marks, usable_words, with_fused_class
 from boxwright.operators.overlap import OTHER
+from boxwright.plans.limits import Limits
+from boxwright.plans.lookups import lookup_table
 from boxwright.plans.workspace import materialize
-from boxwright.sinks.store import Journal
+from boxwright.sinks.store import Journal, Store
 from boxwright.streaming.histories import key_histories
 from boxwright.streaming.outputs import StreamJob, appended, journalled, newest_rows, stamped
 from boxwright.streaming.repeats import without_repeats
@@ -20,7 +22,7 @@ from boxwright.streaming.repeats import without_repeats
 _RESULTS = """image_id bigint, source string, entry bigint, word_id bigint,
               x1 double, y1 double, x2 double, y2 double, class string, prob double"""
 _WORD_COLUMNS = ("image_id", "word_id", *BOX, "conf_ocr", "text")
-_PLACE = ["image_id", "size_class", "cell_x", "cell_y", "lane"]
+_PLACE = ["image_id", "size_class", "cell_x", "cell_y"]
 # All larger boxes share this size class and one cell, since their arithmetic may overflow.
 _LARGEST_SIZE_CLASS = 200
 
@@ -34,26 +36,62 @@ def pair_logos_and_words(
     max_gap: str = "1 hour",
     lateness: str | None = None,
     lanes: int = 4,
+    piles: DataFrame | None = None,
 ) -> StreamJob:
     """Append to ``pairs`` every logo and word that overlap and were produced at most ``max_gap`` apart.
 
-    Each logo takes one of ``lanes`` lanes and each word all of them, which shares out the work on a pile of boxes.
+    Where boxes pile up, each takes one of its own side's lanes and visits all of the other side's, so that a pair meets
+    under exactly one of many join keys. ``piles``, from ``find_piles``, gives the lanes of the places that are known to
+    be full; elsewhere the logos have ``lanes`` and the words one. Waiting rows cannot change their key, so the first
+    run stores both arguments in the folder, and later runs follow those.
     """
-    if settings.iou_threshold <= 0:
-        raise ValueError("pairing streams needs a positive iou_threshold")
+    if lanes < 1:
+        raise ValueError("lanes must be at least 1")
     logos = without_repeats(logos_from_stored(detections, class_map, settings), "det_id", "scored_at", lateness)
     words = without_repeats(usable_words(ocr_words), "word_id", "read_at", lateness)
     in_time = f"read_at BETWEEN scored_at - INTERVAL {max_gap} AND scored_at + INTERVAL {max_gap}"
     placed_words = _placed(words, min_iou=1).withColumnsRenamed(dict(zip(BOX, OTHER)))
-    placed_words = placed_words.withColumns(exprs(lane=f"explode(sequence(0, {lanes - 1}))"))
-    placed_logos = _placed(logos, settings.iou_threshold).withColumns(exprs(lane=f"pmod(hash(det_id), {lanes})"))
-    pairs = placed_logos.join(placed_words, _PLACE).where(f"{in_time} AND {settings.is_pair}")
-    fused = with_fused_class(pairs, settings).selectExpr(
+    pairs = _joined_in_lanes(_placed(logos, settings.iou_threshold), placed_words, f"{folder}/lanes", lanes, piles)
+    fused = with_fused_class(pairs.where(f"{in_time} AND {settings.is_pair}"), settings).selectExpr(
         "det_id", "word_id", "epoch", "image_id", "iou", "class", "prob", "greatest(scored_at, read_at) AS paired_at"
     )
     return appended(fused, folder, "pairs")
 
 
+def find_piles(
+    detections: DataFrame, ocr_words: DataFrame, class_map: DataFrame, settings: FusionSettings = FusionSettings()
+) -> DataFrame:
+    """The places where stored rows, such as a backlog, are too many for one join key, and each side's lanes there.
+
+    With ``logo_lanes`` and ``word_lanes``, a key brings together about ``Limits.join_partners`` rows of each side.
+    """
+    logos = _placed(logos_from_stored(detections, class_map, settings), settings.iou_threshold)
+    words = _placed(usable_words(ocr_words), min_iou=1)
+    both = logos.selectExpr(*_PLACE, "true AS is_logo").union(words.selectExpr(*_PLACE, "false AS is_logo"))
+    counts = {"logo_lanes": "count_if(is_logo)", "word_lanes": "count_if(NOT is_logo)"}
+    lanes = {name: f"greatest(1, {ceil_div(count, Limits.of(both).join_partners)})" for name, count in counts.items()}
+    return both.groupBy(*_PLACE).agg(*named(**lanes)).where("logo_lanes > 1 OR word_lanes > 1")
+
+
+def _joined_in_lanes(logos: DataFrame, words: DataFrame, folder: str, lanes: int, piles: DataFrame | None) -> DataFrame:
+    """Every logo beside every word of its place, under the lanes that ``folder`` was started with."""
+    spark = logos.sparkSession
+    if piles is None:
+        piles = spark.createDataFrame([], logos.select(*_PLACE, *named(logo_lanes="1L", word_lanes="1L")).schema)
+    given = {"piles": piles, "elsewhere": spark.range(1).select(*named(lanes=str(lanes)))}
+    stored = Store(spark, folder).build_once(lambda: given)
+    piles, lanes = lookup_table(stored.read("piles")), stored.read("elsewhere").first().lanes
+
+    logo_lanes, word_lanes = f"greatest(logo_lanes, {lanes})", "coalesce(word_lanes, 1)"
+    of_logo = exprs(logo_lane=f"pmod(hash(det_id), {logo_lanes})", word_lane=f"explode(sequence(0, {word_lanes} - 1))")
+    of_word = exprs(word_lane=f"pmod(hash(word_id), {word_lanes})", logo_lane=f"explode(sequence(0, {logo_lanes} - 1))")
+    logos, words = (
+        side.join(piles, _PLACE, "left").withColumns(lane).drop("logo_lanes", "word_lanes")
+        for side, lane in ((logos, of_logo), (words, of_word))
+    )
+    return logos.join(words, [*_PLACE, "logo_lane", "word_lane"])
+
+
 def _placed(boxes: DataFrame, min_iou: float) -> DataFrame:
     """Repeat each box for every size class and grid cell in which a box with that IoU could be centred.
 
@@ -61,6 +99,8 @@ def _placed(boxes: DataFrame, min_iou: float) -> DataFrame:
     as large as its largest box. This spreads a crowded image over many join keys. With an IoU of 1, a box gets
     just its own place.
     """
+    if min_iou <= 0:
+        raise ValueError("pairing streams needs a positive iou_threshold")
     side = f"(greatest({BOX.width}, {BOX.height}) + 1)"
     share = double(min_iou)
     smallest, largest = (f"floor(least({_LARGEST_SIZE_CLASS}, log(4, {side} {sign} {share})))" for sign in "*/")

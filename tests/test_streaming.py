@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from boxwright.jobs import inference_sql
 from boxwright.operators.fusion import fuse_ocr, logos_from_stored
 from boxwright.sinks.store import Journal
 from boxwright.sources.tables import SCHEMAS, Tables
-from boxwright.streaming.fusion import keep_results_current, pair_logos_and_words
+from boxwright.streaming.fusion import find_piles, keep_results_current, pair_logos_and_words
 from boxwright.streaming.histories import key_histories
 from boxwright.streaming.ingestion import ingest_lines
 from boxwright.streaming.monitoring import count_logos, track_precision_and_recall
@@ -201,6 +202,28 @@ def test_streams_pair_boxes_of_any_size(session, class_map, tmp_path):
     assert tuples(job.read("pairs"), "det_id") == tuples(at_once, "det_id") == [(n,) for n in range(5)]
 
 
+@pytest.mark.background
+def test_a_known_pile_is_split_on_both_sides_and_keeps_its_lanes_across_restarts(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "out")
+    session.conf.set("spark.boxwright.join_partners", 20)
+    classes = frame(session, "class_map", [("Acme", 0, 1, 1)])
+    logo_rows = [*map(detection, range(200)), detection(200, image_id=2)]
+    word_rows = [(n, 1 if n < 100 else 2, *HERE, 80, "x", NOON) for n in range(101)]
+    piles = find_piles(frame(session, "detections", logo_rows), frame(session, "ocr_words", word_rows), classes)
+    assert tuples(piles.where("word_lanes > 1"), "image_id", "logo_lanes", "word_lanes") == [(1, 10, 5)]
+
+    logos, words = Inbox(session, tmp_path, "detections"), Inbox(session, tmp_path, "ocr_words")
+    for half, options in enumerate([{"lanes": 2, "piles": piles}, {"lanes": 7}]):
+        logos.deliver(*logo_rows[half::2])
+        words.deliver(*word_rows[1 - half :: 2])
+        job = pair_logos_and_words(logos.stream, words.stream, classes, folder, **options)
+        job.catch_up()
+    assert tuples(job.read("pairs"), "det_id", "word_id") == sorted([*product(range(200), range(100)), (200, 100)])
+    for side in ("left", "right"):
+        waiting = session.read.format("statestore").option("joinSide", side).load(f"{folder}/pairs_checkpoint")
+        assert max(tuples(waiting.groupBy("key").count(), "count")) < (40,)
+
+
 def test_a_replay_runs_in_a_reused_session_and_keeps_its_settings(spark, awkward, tmp_path):
     reused = SparkSession.builder.config(map={"spark.driver.memory": "1g", "spark.boxwright.note": "a"}).getOrCreate()
     tables, notes = Tables(reused, awkward), []
