@@ -13,6 +13,9 @@ def _number(content: str, start: str | int, length: int) -> str:
     return f"try_cast(conv(hex(substring({content}, {start}, {length})), 16, 10) AS INT)"
 
 
+_FRAME_SIDES = _number("file", "at + 7", 2), _number("file", "at + 5", 2)
+
+
 def _size_if(condition: str, width: str, height: str) -> str:
     return f"IF({condition} AND {width} > 0 AND {height} > 0, struct({width} AS width, {height} AS height), NULL)"
 
@@ -25,8 +28,7 @@ def png_size(content: str) -> str:
 
 def jpeg_size(content: str) -> str:
     """The size in a JPEG file's frame header."""
-    sides = _number(content, "at + 7", 2), _number(content, "at + 5", 2)
-    return _at_jpeg_frame(content, _size_if(f"length({content}) >= at + 8", *sides))
+    return _at_jpeg_frame(content, _size_if("length(file) >= at + 8", *_FRAME_SIDES))
 
 
 def is_decodable(content: str) -> str:
@@ -41,21 +43,21 @@ def is_decodable(content: str) -> str:
     def low_byte_first(start: int, length: int) -> str:
         return " | ".join(f"shiftleft({_number(content, start + n, 1)}, {8 * n})" for n in range(length)).join("()")
 
-    frame = fits(_number(content, "at + 7", 2), _number(content, "at + 5", 2))
-    whole_jpeg = _at_jpeg_frame(content, f"{frame} AND contains(substring({content}, at), X'FFD9')")
+    whole_jpeg = _at_jpeg_frame(content, f"{fits(*_FRAME_SIDES)} AND contains(substring(file, at), X'FFD9')")
     return f"""CASE WHEN startswith({content}, X'424D') THEN {fits(low_byte_first(19, 4), low_byte_first(23, 4))}
                     WHEN startswith({content}, X'47494638') THEN {fits(low_byte_first(7, 2), low_byte_first(9, 2))}
                     ELSE {whole_jpeg} END"""
 
 
 def _at_jpeg_frame(content: str, result: str) -> str:
-    """A formula over the position ``at`` of the frame header, found by hopping over all segments before it; or null."""
-    marker = f"substring({content}, at, 2)"
+    """A formula over the ``file`` and the position ``at`` of its frame header, reached segment by segment; or null."""
+    marker = "substring(file, at, 2)"
     is_frame = f"({marker} BETWEEN X'FFC0' AND X'FFCF' AND {marker} NOT IN {_NOT_FRAMES})"
     hop = f"""CASE WHEN {is_frame} THEN at WHEN {marker} = X'FFFF' THEN at + 1
-                   WHEN {marker} > X'FF' THEN at + 2 + {_number(content, "at + 2", 2)} END"""
+                   WHEN {marker} > X'FF' THEN at + 2 + {_number("file", "at + 2", 2)} END"""
     # A fold cannot stop early. Two nested ones can reach the end of the file, yet idle only briefly once done.
-    steps = f"sequence(0, int(sqrt(length({content}))))"
+    steps = "sequence(0, int(sqrt(length(file))))"
     stretch = f"IF(at IS NULL OR {is_frame}, at, aggregate({steps}, at, (at, n) -> {hop}))"
     walk = f"aggregate({steps}, 3, (at, n) -> {stretch}, at -> IF({is_frame}, {result}, NULL))"
-    return f"IF(startswith({content}, X'FFD8'), {walk}, NULL)"
+    # Every mention of a column copies its bytes out of the row. A lambda's variable is read in place.
+    return f"IF(startswith({content}, X'FFD8'), transform(array({content}), file -> {walk})[0], NULL)"

@@ -1,5 +1,7 @@
 """JPEG files are decoded without needless copies, to the samples that Spark's image source gives."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -20,3 +22,11 @@ def test_a_jpeg_file_gives_the_image_sources_samples_without_its_pixel_by_pixel_
     monkeypatch.setattr(decoding, "_as_spark_decodes", lambda *_: nothing)
     read = pictures.read_images(frame(spark, FILES, files.items()), pictures.DIGEST)
     assert tuples(read, "height", "width", "pixels_sha256") == expected
+
+
+def test_the_search_for_a_frame_header_does_not_copy_the_file_at_every_step(spark):
+    # Made up for the test: a small picture with 20 MB behind it, which a copy per step would turn into some 500 GB.
+    content = encoded_as(spark, "jpg", PIXELS) + bytes(20_000_000)
+    sizes, started = pictures.header_sizes(frame(spark, FILES, [("a", content)]).repartition(2)), time.monotonic()
+    assert tuples(sizes, "height", "width") == [(31, 43)]
+    assert time.monotonic() - started < 30
