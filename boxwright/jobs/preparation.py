@@ -186,11 +186,20 @@ def prepare_dataset_targets(
     geometry: Geometry = Geometry(),
     make_targets: MakeTargets = assignment.batch_targets,
 ) -> DataFrame:
-    """Take data sets from their annotation files to stored, batched anchor targets, and report on each slot."""
+    """Take data sets from their annotation files to stored, batched anchor targets, and report on each slot.
+
+    Under the standard rule the files hold each box's anchors in one row, and under your own the rows that it returns.
+    Either way the stored version's ``read("targets")`` gives one row per anchor.
+    """
+    packed = make_targets is assignment.batch_targets
+    make_targets = partial(make_targets, packed=True) if packed else make_targets
     loaders = {layout: partial(load_sized_dataset, Tables(spark, data_dir), layout, files) for layout in formats}
     prepared = prepare_datasets(side_by_side(spark, loaders), batches, geometry, make_targets=make_targets)
     runs = ["source", "subset"]
-    stored = output_store(spark, output, "dataset-targets").replace(prepared, divide_by=runs)
+    stored = output_store(spark, output, "dataset-targets").draft().write(prepared, divide_by=runs)
+    if packed:
+        stored.readers["targets"] = {"packed_for": geometry.to_json()}
+    stored.publish()
     # A folder name cannot tell an empty subset name from a missing one, and here none is missing.
     slots, targets = (stored.read(name).fillna("", runs) for name in ("batches", "targets"))
     return with_target_figures(slots, targets, runs).select(

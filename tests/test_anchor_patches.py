@@ -1,14 +1,17 @@
 import random
 
+import numpy as np
 import pytest
 
+from boxwright.imaging import png
 from boxwright.jobs import preparation
 from boxwright.operators.anchors import AnchorSettings, Geometry
-from boxwright.operators.assignment import match_anchors
+from boxwright.operators.assignment import batch_targets, match_anchors
 from boxwright.operators.training_set import prepare_epochs
 from boxwright.sinks.store import Store
+from boxwright.sources.formats import DatasetFiles
 from boxwright.sources.tables import Tables
-from tests.support import frame, session_with, tuples, write_tables
+from tests.support import frame, session_with, tuples, write_files, write_tables
 
 BOXES = "image_id int, ann_id int, x1 double, y1 double, x2 double, y2 double, resized_height int, resized_width int"
 
@@ -43,3 +46,21 @@ def test_a_run_stores_a_row_per_box_and_reads_back_every_anchor(spark, project,
     per_anchor = tuples(prepare_epochs(tables.images, tables.annotations, [1, 2], geometry=geometry)["targets"])
     assert tuples(stored.read("targets")) == per_anchor
     assert spark.read.parquet(stored.path("targets")).count() == 2 * 24 * 4 < len(per_anchor) / 20
+
+
+def test_a_data_set_stores_a_row_per_box_and_reads_back_every_anchor(spark, tmp_path):
+    lines = [f"a.png,{','.join(str(round(corner)) for corner in box)},cat" for box in scattered_boxes(6)]
+    picture = png.encode(np.zeros((200, 250, 3), np.uint8))
+    folder = write_files(tmp_path / "in", {"classes.csv": "cat,3", "train.csv": "\n".join(lines), "a.png": picture})
+
+    def prepared(name, **options):
+        output, files = str(tmp_path / name), DatasetFiles(folder)
+        slots = preparation.prepare_dataset_targets(spark, "", output, ["csv"], files, **options)
+        return tuples(slots), Store(spark, output).current()
+
+    slots, packed = prepared("packed")
+    plain_slots, plain = prepared("plain", make_targets=lambda *given: batch_targets(*given))
+    per_anchor = tuples(plain.read("targets"))
+    assert slots == plain_slots and packed.read("targets").columns == plain.read("targets").columns
+    assert tuples(packed.read("targets")) == per_anchor
+    assert spark.read.parquet(packed.path("targets")).count() == 8 * 6 < len(per_anchor) / 20
