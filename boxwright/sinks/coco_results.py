@@ -12,7 +12,7 @@ from boxwright.operators.detections import DETECTION_COLUMNS, scoring_at_least
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.workspace import materialize
 from boxwright.sinks.files import join_files
-from boxwright.sinks.store import Store, Version
+from boxwright.sinks.store import ARRAY_LINES, Store, Version
 
 RESULT_SCHEMA = "image_id bigint, category_id bigint, score double, bbox array<double>, epoch int"
 
@@ -48,14 +48,16 @@ def write_coco_results(
     images.select("image_id").write.json(version.path("processed_images"))
     tables = {"arrays" if arrays_per_epoch else "results": records, "processed_images": images.select("image_id")}
     for name, rows in tables.items():
-        version.schemas[name], version.readers[name] = rows.schema, {"format": "json", "multiLine": name == "arrays"}
+        reader = {"format": ARRAY_LINES, "divided_by": ["epoch"]} if name == "arrays" else {"format": "json"}
+        version.schemas[name], version.readers[name] = rows.schema, reader
     return version.publish()
 
 
 def _write_arrays(results: DataFrame, parts: int, folder: str) -> None:
     """Sort the records across the cluster, write them as ordered pieces, and join each array's pieces into one file.
 
-    Every record but an array's first opens with a comma, so that no piece has to know its place.
+    Every record but an array's first opens with a comma, so that no piece has to know its place. Each has a line of
+    its own, so that the array can be read in parallel too.
     """
     spark, array = results.sparkSession, ["epoch", "part"]
     record = "to_json(struct(image_id, category_id, score, bbox))"
