@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.decoding import decoded_image
 from boxwright.functions.headers import is_decodable, jpeg_size, png_size
-from boxwright.functions.sql import named
+from boxwright.functions.sql import exprs, named
 from boxwright.imaging import colour, resample
 from boxwright.imaging.rows import PIXELS, Outlet, Row, Work, describe, unreadable, with_pixels
 from boxwright.operators.augmentation import COLOURS, one_epoch, size_free_transforms
@@ -31,7 +31,11 @@ SHAPE = "height int, width int"
 FILE_STATUS = ("readable", "problem")
 FILE_SCHEMA = f"readable boolean, problem string, {SHAPE}"
 TRANSFORM = ("m00", "m01", "m10", "m11", "move_x", "move_y")
-DIGEST = Outlet("pixels_sha256 string", lambda pixels: {"pixels_sha256": hashlib.sha256(pixels).hexdigest()})
+DIGEST = Outlet(
+    "pixels_sha256 string",
+    lambda pixels: {"pixels_sha256": hashlib.sha256(pixels).hexdigest()},
+    ["sha2(image.data, 256) AS pixels_sha256"],
+)
 
 
 def picture_columns(pictures: DataFrame) -> list[str]:
@@ -56,11 +60,14 @@ def map_pictures(
 
     The result has the ``keep`` columns followed by those of ``schema``. The row also offers the ``uses`` columns.
     """
+    return _map_pixels(for_pixel_work(pictures, *keep, *uses), work, schema, keep)
 
+
+def _map_pixels(prepared: DataFrame, work: Work, schema: str, keep: Sequence[str]) -> DataFrame:
     def on_partition(rows: Iterator[Row]) -> Iterator[tuple[Row, Row]]:
         return ((row, result) for pixels, row in with_pixels(rows) for result in work(pixels, row))
 
-    return map_partitions(for_pixel_work(pictures, *keep, *uses), on_partition, schema, keep)
+    return map_partitions(prepared, on_partition, schema, keep)
 
 
 def with_paths(rows: DataFrame, images: DataFrame) -> DataFrame:
@@ -82,13 +89,26 @@ def read_images(files: DataFrame, outlet: Outlet | None = PIXELS, keep: Sequence
     """Decode every file; an unreadable one names its ``problem``. Without an outlet, only sizes come back."""
 
     def work(pixels: np.ndarray | None, row: Row) -> Iterator[Row]:
-        if pixels is None:
-            yield unreadable(row)
-        else:
+        if pixels is not None:
             made = outlet.emit(pixels) if outlet else {}
             yield {"readable": True, "height": pixels.shape[0], "width": pixels.shape[1], **made}
+        elif image := row.get("decoded"):
+            yield {"readable": True, **image}
+        else:
+            yield unreadable(row)
+
+    prepared, formulas = for_pixel_work(files, *keep), outlet.formulas if outlet else ()
+    if formulas is not None and "decoded" in prepared.columns:
+        prepared = prepared.withColumns(exprs(decoded=_summarised("decoded", formulas)))
+    return _map_pixels(prepared, work, FILE_SCHEMA + (f", {outlet.schema}" if outlet else ""), keep)
+
 
-    return map_pictures(files, work, FILE_SCHEMA + (f", {outlet.schema}" if outlet else ""), keep)
+def _summarised(decoded: str, formulas: Sequence[str]) -> str:
+    """A decoded image with the formulas' values in place of its ``data``. Grey or alpha samples are left to Python."""
+    is_bgr = "length(image.data) = 3L * image.height * image.width"
+    sides = "image.height AS height", "image.width AS width"
+    fields = ", ".join([*sides, f"IF({is_bgr}, NULL, image.data) AS data", *formulas])
+    return f"transform(array({decoded}), image -> IF(image IS NULL, NULL, struct({fields})))[0]"
 
 
 def own_sizes(files: DataFrame, images: DataFrame, *keep: str) -> DataFrame:
