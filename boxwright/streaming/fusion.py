@@ -1,5 +1,6 @@
 """Fusing logos and OCR words that arrive on separate streams."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,12 @@ _RESULTS = """image_id bigint, source string, entry bigint, word_id bigint,
               x1 double, y1 double, x2 double, y2 double, class string, prob double"""
 _WORD_COLUMNS = ("image_id", "word_id", *BOX, "conf_ocr", "text")
 _PLACE = ["image_id", "size_class", "cell_x", "cell_y"]
-# All larger boxes share this size class and one cell, since their arithmetic may overflow.
-_LARGEST_SIZE_CLASS = 200
+# The factor that a size class spans. The finer the grid, the more copies of each logo have to wait in the state store.
+_SIZE_STEP = 16
+# The step of a folder that does not name its own.
+_UNNAMED_SIZE_STEP = 4
+# All boxes from this size up share one size class and one cell, since their arithmetic may overflow.
+_LARGEST_SIDE = 2.0**400
 
 
 def pair_logos_and_words(
@@ -50,8 +55,7 @@ def pair_logos_and_words(
     logos = without_repeats(logos_from_stored(detections, class_map, settings), "det_id", "scored_at", lateness)
     words = without_repeats(usable_words(ocr_words), "word_id", "read_at", lateness)
     in_time = f"read_at BETWEEN scored_at - INTERVAL {max_gap} AND scored_at + INTERVAL {max_gap}"
-    placed_words = _placed(words, min_iou=1).withColumnsRenamed(dict(zip(BOX, OTHER)))
-    pairs = _joined_in_lanes(_placed(logos, settings.iou_threshold), placed_words, f"{folder}/lanes", lanes, piles)
+    pairs = _joined_in_lanes(logos, words, settings.iou_threshold, f"{folder}/lanes", lanes, piles)
     fused = with_fused_class(pairs.where(f"{in_time} AND {settings.is_pair}"), settings).selectExpr(
         "det_id", "word_id", "epoch", "image_id", "iou", "class", "prob", "greatest(scored_at, read_at) AS paired_at"
     )
@@ -73,14 +77,20 @@ def find_piles(
     return both.groupBy(*_PLACE).agg(*named(**lanes)).where("logo_lanes > 1 OR word_lanes > 1")
 
 
-def _joined_in_lanes(logos: DataFrame, words: DataFrame, folder: str, lanes: int, piles: DataFrame | None) -> DataFrame:
-    """Every logo beside every word of its place, under the lanes that ``folder`` was started with."""
+def _joined_in_lanes(
+    logos: DataFrame, words: DataFrame, min_iou: float, folder: str, lanes: int, piles: DataFrame | None
+) -> DataFrame:
+    """Every logo beside every word of its places, under the grid and the lanes that ``folder`` was started with."""
     spark = logos.sparkSession
-    if piles is None:
-        piles = spark.createDataFrame([], logos.select(*_PLACE, *named(logo_lanes="1L", word_lanes="1L")).schema)
-    given = {"piles": piles, "elsewhere": spark.range(1).select(*named(lanes=str(lanes)))}
+    no_piles = _placed(logos, min_iou).select(*_PLACE, *named(logo_lanes="1L", word_lanes="1L")).schema
+    given = {
+        "piles": spark.createDataFrame([], no_piles) if piles is None else piles,
+        "elsewhere": spark.range(1).select(*named(lanes=str(lanes), size_step=str(_SIZE_STEP))),
+    }
     stored = Store(spark, folder).build_once(lambda: given)
-    piles, lanes = lookup_table(stored.read("piles")), stored.read("elsewhere").first().lanes
+    piles, elsewhere = lookup_table(stored.read("piles")), stored.read("elsewhere").first().asDict()
+    lanes, step = elsewhere["lanes"], elsewhere.get("size_step", _UNNAMED_SIZE_STEP)
+    logos, words = _placed(logos, min_iou, step), _placed(words, 1, step).withColumnsRenamed(dict(zip(BOX, OTHER)))
 
     logo_lanes, word_lanes = f"greatest(logo_lanes, {lanes})", "coalesce(word_lanes, 1)"
     of_logo = exprs(logo_lane=f"pmod(hash(det_id), {logo_lanes})", word_lane=f"explode(sequence(0, {word_lanes} - 1))")
@@ -92,24 +102,24 @@ def _joined_in_lanes(logos: DataFrame, words: DataFrame, folder: str, lanes: int
     return logos.join(words, [*_PLACE, "logo_lane", "word_lane"])
 
 
-def _placed(boxes: DataFrame, min_iou: float) -> DataFrame:
+def _placed(boxes: DataFrame, min_iou: float, step: int = _SIZE_STEP) -> DataFrame:
     """Repeat each box for every size class and grid cell in which a box with that IoU could be centred.
 
-    A stream cannot be measured beforehand, so the grid is fixed: each size class spans a factor of 4 and has cells
-    as large as its largest box. This spreads a crowded image over many join keys. With an IoU of 1, a box gets
+    A stream cannot be measured beforehand, so the grid is fixed: each size class spans a factor of ``step`` and has
+    cells as large as its largest box. This spreads a crowded image over many join keys. With an IoU of 1, a box gets
     just its own place.
     """
     if min_iou <= 0:
         raise ValueError("pairing streams needs a positive iou_threshold")
     side = f"(greatest({BOX.width}, {BOX.height}) + 1)"
-    share = double(min_iou)
-    smallest, largest = (f"floor(least({_LARGEST_SIZE_CLASS}, log(4, {side} {sign} {share})))" for sign in "*/")
+    share, last_class = double(min_iou), round(math.log(_LARGEST_SIDE, step))
+    smallest, largest = (f"floor(least({last_class}, log({step}, {side} {sign} {share})))" for sign in "*/")
     placed = boxes.where(f"least({BOX.width}, {BOX.height}) > -1")
     placed = placed.withColumns(exprs(size_class=f"explode(sequence({smallest}, {largest}))"))
     for name, centre, length in (("cell_x", BOX.centre_x, BOX.width), ("cell_y", BOX.centre_y, BOX.height)):
         reach = f"({length} + 1) * {double((1 - min_iou) / (2 * min_iou))}"
-        first, last = (f"floor(({centre} {sign} {reach}) / pow(4, size_class + 1))" for sign in "-+")
-        cells = f"IF(size_class = {_LARGEST_SIZE_CLASS}, array(0L), sequence({first}, {last}))"
+        first, last = (f"floor(({centre} {sign} {reach}) / pow({step}, size_class + 1))" for sign in "-+")
+        cells = f"IF(size_class = {last_class}, array(0L), sequence({first}, {last}))"
         placed = placed.withColumn(name, F.expr(f"explode({cells})"))
     return placed
 
