@@ -12,6 +12,7 @@ from boxwright.operators.anchors import ANCHOR, OFFSETS, AnchorSettings, Geometr
 from boxwright.operators.suppression import crowded_with_candidates, suppress
 from boxwright.plans.crowds import Crowds
 from boxwright.plans.ordered import over, top_per_group
+from boxwright.plans.shaping import in_portions
 from boxwright.plans.workspace import materialize
 
 DETECTION_COLUMNS = ("det_id", "epoch", "image_id", "label", "score", *BOX)
@@ -199,17 +200,22 @@ def non_max_suppression(
 def top_k_detections(detections: DataFrame, score_threshold: float = 0.05, k: int = 100) -> DataFrame:
     """The ``k`` best distinct detections of each epoch and image, across labels, with their ``rank``."""
     candidates = scoring_above(detections, score_threshold)
-    return best_distinct(candidates, PER_SNAPSHOT, k, crowded_with_candidates(detections, PER_SNAPSHOT))
+    crowds = crowded_with_candidates(detections, PER_SNAPSHOT)
+    return best_distinct(candidates, PER_SNAPSHOT, k, crowds, detections.count())
 
 
-def best_distinct(detections: DataFrame, keys: Sequence[str], k: int, crowds: Crowds) -> DataFrame:
+def best_distinct(
+    detections: DataFrame, keys: Sequence[str], k: int, crowds: Crowds, n_rows: int | None = None
+) -> DataFrame:
     """The ``k`` best distinct detections of each group within an image, with their ``rank``.
 
     One shuffle by image serves the removal of repeats, the ranking and whatever is done per image afterwards. Only
-    the groups in ``crowds`` are first cut down to their best rows, by shuffles that spread them.
+    the groups in ``crowds`` are first cut down to their best rows, by shuffles that spread them. The number of
+    tasks follows that of the detections; ``n_rows`` is a bound on it, if a cheaper table reveals one.
     """
     rows, order = detections.select(*DETECTION_COLUMNS), ["-score", "det_id"]
     if crowds:
         rows = crowds.outside(rows).unionByName(top_per_group(crowds.inside(rows).distinct(), keys, order, k))
     ranks = exprs(rank=f"dense_rank() {over(keys, order)}", is_repeat=f"det_id <=> lag(det_id) {over(keys, order)}")
-    return rows.repartition("image_id").withColumns(ranks).where(f"rank <= {k} AND NOT is_repeat").drop("is_repeat")
+    by_image = in_portions(rows, detections.count() if n_rows is None else n_rows, "image_id")
+    return by_image.withColumns(ranks).where(f"rank <= {k} AND NOT is_repeat").drop("is_repeat")
