@@ -5,19 +5,27 @@ class, and it differs for each of 10 IoU thresholds and 4 object sizes. The 40 s
 number, and a single fold settles them all at once.
 """
 
+from collections import Counter
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from boxwright.functions.boxes import BOX, intersection, iou
 from boxwright.functions.sql import double, exprs, literal, named
 from boxwright.operators.classes import for_every_class, with_known_label
 from boxwright.operators.detections import PER_SNAPSHOT, best_distinct, scoring_at_least
-from boxwright.operators.overlap import OTHER, nearby_join
+from boxwright.operators.overlap import OTHER, crowded_with_boxes, nearby_join
 from boxwright.operators.precision import BY_FALLING_SCORE
 from boxwright.operators.suppression import crowded_with_candidates
 from boxwright.plans.concurrency import side_by_side
 from boxwright.plans.lookups import lookup_table
 from boxwright.plans.ordered import OrderedGroups, over
-from boxwright.plans.shaping import computed_once
+from boxwright.plans.tasks import whole_groups
 from boxwright.plans.workspace import materialize
 
 # The protocol's IoU thresholds, inclusive area ranges, and caps on the detections per image and class.
@@ -50,7 +58,9 @@ _THRESHOLD_ROWS = f"posexplode({literal(IOU_PERCENTS)}) AS (bit, iou_pct)"
 _SHARE_INSIDE = f"IF({intersection(BOX, OTHER)} > 0, try_divide({intersection(BOX, OTHER)}, {BOX.area()}), 0D)"
 _OVERLAP = f"IF(is_crowd, {_SHARE_INSIDE}, {iou(BOX, OTHER, inclusive=False)})"
 _GROUP = ["image_id", "epoch", "label"]
+_DETECTION = [*_GROUP, "det_id", "rank", "score"]
 _CURVE = ["epoch", "label", "size"]
+_POINTS = "size string, iou_pct int, recall_pct array<bigint>, precision array<double>"
 
 
 def coco_match_counts(
@@ -93,8 +103,8 @@ def coco_metrics(
         "outcomes": lambda: materialize(_match(_ranked_detections(detections, class_map, score_threshold), truth)),
     }
     truth_counts, packed = side_by_side(detections.sparkSession, steps).values()
-    outcomes = _by_size(packed)
-    totals = _precision_totals(outcomes, truth_counts).unionByName(_recall_totals(outcomes, truth_counts))
+    found = _by_size(packed.where("tp > 0"))
+    totals = _precision_totals(packed, truth_counts).unionByName(_recall_totals(found, truth_counts))
     metrics = literal({"metric": name, "figure": figure, "size": size} for name, (figure, size) in METRICS.items())
     return (
         (detections if epochs is None else epochs)
@@ -131,62 +141,78 @@ def _truth_counts(truth: DataFrame) -> DataFrame:
 
 def _ranked_detections(detections: DataFrame, class_map: DataFrame, score_threshold: float) -> DataFrame:
     usable = with_known_label(scoring_at_least(detections, score_threshold), class_map)
-    return best_distinct(usable, _GROUP, max(CAPS), crowded_with_candidates(detections, PER_SNAPSHOT))
+    crowds = crowded_with_candidates(detections, PER_SNAPSHOT)
+    return best_distinct(usable, _GROUP, max(CAPS), crowds, detections.count())
 
 
 def _match(ranked: DataFrame, truth: DataFrame) -> DataFrame:
     """One row per detection, with the settings in which it is a true (``tp``) and a false positive (``fp``)."""
     close_enough = f"{_OVERLAP} >= {double(min(IOU_PERCENTS) / 100)}"
-    return nearby_join(ranked, truth, close_enough, same_label=True, keep_unpaired=True, then=_settle_claims)
+    crowds = crowded_with_boxes(truth)
+
+    def settle(pairs: DataFrame) -> DataFrame:
+        rated = pairs.withColumns(exprs(overlap=_OVERLAP, own_sizes=_sizes_of(BOX.area()))).drop(*BOX, *OTHER)
+        return _settle_claims(_candidates(rated) if crowds else rated)
+
+    return nearby_join(ranked, truth, close_enough, same_label=True, keep_unpaired=True, crowds=crowds, then=settle)
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
+def _candidates(rated: DataFrame) -> DataFrame:
     """Every detection with the boxes that it could come to claim.
 
     The detection at rank r finds at most r - 1 boxes taken, so among boxes that are treated alike it never gets past
     its r best. That bounds what the fold sees, however many boxes an image has, and changes no outcome.
     """
-    rated = pairs.withColumns(exprs(overlap=_OVERLAP, own_sizes=_sizes_of(BOX.area()))).drop(*BOX, *OTHER)
     choice = f"row_number() {over(['det_id', *_GROUP, 'is_crowd', 'counts_in'], ['overlap DESC', 'ann_id DESC'])}"
     return rated.withColumns(exprs(choice=choice)).where(f"choice <= {max(CAPS)} AND choice <= rank")
 
 
-def _settle_claims(pairs: DataFrame) -> DataFrame:
-    """Go through each image's and label's bids in order.
-
-    A bid offers a detection to a box in some settings. It wins those in which neither has a claim yet.
-    """
+def _settle_claims(rated: DataFrame) -> DataFrame:
+    """Line up each image's and label's pairs in the order of their claims, and fold them as they stream by."""
     reached = " + ".join(f"IF(overlap >= {double(pct / 100)}, {1 << n}, 0)" for n, pct in enumerate(IOU_PERCENTS))
+    terms = named(
+        reached=f"IF(ann_id IS NULL, 0, {reached})",
+        box="to_json(ann_id)" if isinstance(rated.schema["ann_id"].dataType, (StructType, ArrayType)) else "ann_id",
+        counts_in="coalesce(counts_in, 0L)",
+        is_crowd="coalesce(is_crowd, false)",
+    )
+    starts_group = f"row_number() {over(_GROUP, ['rank', 'overlap DESC', 'ann_id DESC'])} = 1"
+    lined_up = (
+        rated.withColumns(exprs(starts_group=starts_group))
+        .sortWithinPartitions(*_GROUP, "rank", F.desc("overlap"), F.desc("ann_id"))
+        .select(*_DETECTION, "starts_group", "own_sizes", *terms)
+    )
+    schema = rated.select(*_DETECTION, *named(tp="0L", fp="0L")).schema
+    return lined_up.mapInArrow(lambda batches: map(_fold, whole_groups(batches, "starts_group")), schema)
 
-    def bid(counts: str, sizes: str) -> str:
-        # Sorted downwards, these fields give the order of claims: by rank, counted boxes first, then by overlap.
-        return f"struct(-rank AS turn, {counts} AS counts, overlap, ann_id, is_crowd, ({reached}) * {sizes} AS bits)"
 
-    both_bids = f"array({bid('true', 'counts_in')}, {bid('false', f'({_EVERY_SIZE}L - counts_in)')})"
-    gathered = named(
-        detections="collect_set(struct(det_id, rank, score, own_sizes))",
-        bids=f"sort_array(flatten(collect_list(IF(ann_id IS NULL, NULL, {both_bids}))), false)",
-    )
-    groups = _candidates(pairs).groupBy(*_GROUP).agg(*gathered)
-
-    def claimed(condition: str) -> str:
-        return f"aggregate(claims, 0L, (bits, claim) -> IF({condition}, bits | claim.bits, bits))"
-
-    blocked = claimed("claim.turn = bid.turn OR (claim.ann_id = bid.ann_id AND NOT bid.is_crowd)")
-    fold = f"""aggregate(
-        bids,
-        slice(bids, 1, 0),
-        (claims, bid) -> concat(claims, filter(
-            array(struct(bid.turn AS turn, bid.counts AS counts, bid.overlap AS overlap, bid.ann_id AS ann_id,
-                         bid.is_crowd AS is_crowd, bid.bits & ~{blocked} AS bits)),
-            won -> won.bits != 0)))"""
-    outcomes = f"""transform(detections, d -> struct(
-        d.det_id AS det_id, d.rank AS rank, d.score AS score,
-        {claimed("claim.turn = -d.rank AND claim.counts")} AS tp,
-        (d.own_sizes * {_EVERY_THRESHOLD}) & ~{claimed("claim.turn = -d.rank")} AS fp))"""
-    # The two bids of a lone pair cover different settings, so both win in full.
-    settled = computed_once(groups, claims=f"IF(size(bids) <= 2, bids, {fold})", outcomes=outcomes)
-    return settled.selectExpr(*_GROUP, "inline(outcomes)")
+def _fold(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """Go through each group's bids in order, all groups in step.
+
+    A bid offers a detection to a box in some settings. It wins those in which neither has a claim yet. A pair bids
+    once for the sizes in which its box counts and once for the others, and a detection makes the former bids first.
+    """
+    names = "starts_group", "rank", "own_sizes", "reached", "counts_in", "is_crowd"
+    starts_group, rank, own_sizes, reached, counts_in, is_crowd = (np.asarray(pairs[name]) for name in names)
+    n_pairs, starts_detection = len(pairs), starts_group | (np.diff(rank, prepend=0) != 0)
+    group, detection = np.cumsum(starts_group) - 1, np.cumsum(starts_detection) - 1
+    box_number = np.asarray(pairs["box"].dictionary_encode().indices.fill_null(0))
+    box = np.unique(group * n_pairs + box_number, return_inverse=True)[1]
+
+    offered = np.concatenate([reached * counts_in, reached * (_EVERY_SIZE - counts_in)])
+    bids = np.flatnonzero(offered)
+    bids = bids[np.argsort(detection[bids % n_pairs], kind="stable")]
+    turn = np.arange(len(bids)) - np.searchsorted(group[bids % n_pairs], group[bids % n_pairs])
+    taken, (tp, claimed) = np.zeros(n_pairs, np.int64), np.zeros((2, detection[-1] + 1), np.int64)
+    for now in np.split(bids[np.argsort(turn, kind="stable")], np.cumsum(np.bincount(turn))[:-1]):
+        pair = now % n_pairs
+        won = offered[now] & ~(claimed[detection[pair]] | taken[box[pair]] * ~is_crowd[pair])
+        taken[box[pair]] |= won
+        claimed[detection[pair]] |= won
+        tp[detection[pair]] |= won * (now < n_pairs)
+    fp = own_sizes[starts_detection] * _EVERY_THRESHOLD & ~claimed
+    detections = pairs.select(_DETECTION).filter(starts_detection)
+    return pa.record_batch([*detections.columns, tp, fp], [*_DETECTION, "tp", "fp"])
 
 
 def _by_size(outcomes: DataFrame) -> DataFrame:
@@ -203,19 +229,20 @@ def _recall_totals(outcomes: DataFrame, truth_counts: DataFrame) -> DataFrame:
 
 
 def _precision_totals(outcomes: DataFrame, truth_counts: DataFrame) -> DataFrame:
-    """Average precision at 101 recall points, summed over classes. All thresholds share one sort."""
+    """Average precision at 101 recall points, summed over classes. All sizes and thresholds share one sort."""
     sums = {}
-    for bit, pct in enumerate(IOU_PERCENTS):
-        sums |= {f"tp_{pct}": f"getbit(tp, {bit})", f"seen_{pct}": f"getbit(tp | fp, {bit})"}
-    curves = OrderedGroups.of(outcomes, _CURVE, BY_FALLING_SCORE).running_sums(**sums).result()
-    stacked = ", ".join(f"{pct}, getbit(tp, {bit}), tp_{pct}, seen_{pct}" for bit, pct in enumerate(IOU_PERCENTS))
+    for bit in range(len(SIZES) * len(IOU_PERCENTS)):
+        sums |= {f"tp_{bit}": f"getbit(tp, {bit})", f"seen_{bit}": f"getbit(tp | fp, {bit})"}
+    # There are no more classes than a network has outputs.
+    n_truth = {(row.label, row.size): row.n_truth for row in truth_counts.collect()}
+    schema = StructType([outcomes.schema["epoch"], outcomes.schema["label"], *StructType.fromDDL(_POINTS)])
+    best_points = partial(_best_points, n_truth=n_truth, schema=to_arrow_schema(schema))
     points = (
-        curves.where("tp > 0")
-        .join(truth_counts, ["label", "size"])
-        .selectExpr(*_CURVE, "n_truth", f"stack({len(IOU_PERCENTS)}, {stacked}) AS (iou_pct, hit, n_tp, n_seen)")
-        .where("hit = 1")
-        .groupBy(*_CURVE, "iou_pct", *named(recall_pct="100 * n_tp DIV n_truth"))
-        .agg(*named(precision="max(n_tp / n_seen)"))
+        OrderedGroups.of(outcomes.drop("rank"), ["epoch", "label"], BY_FALLING_SCORE)
+        .map_slices(best_points, schema, **sums)
+        .selectExpr(*_CURVE, "iou_pct", "inline(arrays_zip(recall_pct, precision))")
+        .groupBy(*_CURVE, "iou_pct", "recall_pct")
+        .agg(*named(precision="max(precision)"))
     )
     backwards = over([*_CURVE, "iou_pct"], ["recall_pct DESC"])
     area = f"max(precision) {backwards} * (recall_pct - lead(recall_pct, 1, -1) {backwards}) / 101"
@@ -227,6 +254,21 @@ def _precision_totals(outcomes: DataFrame, truth_counts: DataFrame) -> DataFrame
     return _totals(points.withColumns(exprs(area=area)), figures)
 
 
+def _best_points(ranked: pa.Table, before: Counter, n_truth: dict[tuple, int], schema: pa.Schema) -> pa.Table:
+    """For each size and threshold, the best precision in every percent of recall that a stretch of a ranking spans."""
+    epoch, label, curves = ranked["epoch"][0].as_py(), ranked["label"][0].as_py(), []
+    tp, fp = np.asarray(ranked["tp"]), np.asarray(ranked["fp"])
+    for size in (size for size in SIZES if (label, size) in n_truth):
+        own_tp, own_seen = (np.int16(bits >> _FIRST_BIT[size] & _EVERY_THRESHOLD) for bits in (tp, tp | fp))
+        for bit, pct in enumerate(IOU_PERCENTS):
+            hits = np.flatnonzero(own_tp[own_seen >> bit & 1 == 1] >> bit & 1)
+            n_tp = before[f"tp_{_FIRST_BIT[size] + bit}"] + np.arange(1, len(hits) + 1)
+            n_seen = before[f"seen_{_FIRST_BIT[size] + bit}"] + hits + 1
+            percents, starts = np.unique(100 * n_tp // n_truth[label, size], return_index=True)
+            curves.append((epoch, label, size, pct, percents, np.maximum.reduceat(n_tp / n_seen, starts)))
+    return pa.Table.from_pylist([dict(zip(schema.names, curve)) for curve in curves], schema)
+
+
 def _totals(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
     wide = rows.groupBy("epoch", "size").agg(*named(**figures))
     return wide.unpivot(["epoch", "size"], list(figures), "figure", "total")

@@ -9,12 +9,15 @@ what is carried in is summed up level by level. So no task's work grows with the
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxwright.functions.sql import exprs, named
 from boxwright.plans.crowds import Crowds
@@ -95,6 +98,23 @@ class OrderedGroups:
             maxima = self._corrected(maxima, carried, terms, "max")
         return replace(self, rows=maxima)
 
+    def map_slices(self, work: Callable[[pa.Table, Counter], pa.Table], schema: StructType, **terms: str) -> DataFrame:
+        """Run ``work`` on every slice, or group that is not cut. For running sums that are reduced straight away.
+
+        It gets the rows in order, with the ``order`` as further columns, and each term's sum over the earlier slices.
+        """
+        order = {f"_order_{n}": term for n, term in enumerate(self.order)}
+
+        def run(rows: pa.Table, carried: dict[str, int | None]) -> pa.Table:
+            in_order = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+            return work(in_order, Counter({name: total or 0 for name, total in carried.items()}))
+
+        slices = self.rows.withColumns(exprs(**order)).groupBy(*self._slice_keys)
+        if not self.crowds:
+            return slices.applyInArrow(lambda rows: run(rows, {}), schema)
+        both = slices.cogroup(self._carried(self.rows, "sum", "ASC", terms).groupBy(*self._slice_keys))
+        return both.applyInArrow(lambda rows, own: run(rows, own["_carried"][0].as_py() if len(own) else {}), schema)
+
     def narrowed(self, step: Callable[[DataFrame], DataFrame], *more_keys: str) -> "OrderedGroups":
         """Go on with what a row-by-row step leaves, optionally in finer groups. Needs no new shuffle."""
         return replace(self, rows=step(self.rows), keys=[*self.keys, *more_keys])
